@@ -1,32 +1,26 @@
-"""Predict whether a pull will fail and how long it will take, from what is known when it starts.
-
-Both models are ridge-regularised linear ones over hashed categories. Hashing needs no dictionary
-of hosts or images, gives unseen ones a prediction, and keeps the model's size fixed. Regularising
-makes a host or image with little history fall back on its site and registry.
-"""
+"""Predict whether a pull will fail and how long it will take, from what is known when it starts."""
 
 from __future__ import annotations
 
 from dataclasses import dataclass
 from datetime import datetime
 
-from pyspark.ml import Estimator, Pipeline, PipelineModel
-from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.feature import FeatureHasher
-from pyspark.ml.functions import vector_to_array
-from pyspark.ml.regression import LinearRegression
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fleetframe.functions import image_names
-from fleetframe.functions.times import instant, millis_between
+from fleetframe.functions.times import instant
+from fleetframe.learning import effects
 from fleetframe.schemas import REQUEST_KEY
+from fleetframe.sources import outputs
+from fleetframe.sources.scratch import materialize
 
-FEATURES = ("registry", "repository", "site", "host")
-# An effect is trusted about as far as this many observations of no effect allow.
-PRIOR_OBSERVATIONS = 4.0
+# Coarse features come first, so that finer ones only explain what is left.
+FAILURE_FEATURES = ("registry", "site", "registry_shift", "host")
+DURATION_FEATURES = ("registry", "warmth", "site", "repository")
 
-_MIN_HASH_BITS, _MAX_HASH_BITS = 10, 20
+_SHIFT_SECONDS = 4 * 3600
+_LEAST_RISK = 0.001
 
 
 @dataclass(frozen=True)
@@ -37,79 +31,78 @@ class Evaluation:
     errors: DataFrame
 
 
-def examples(outcomes: DataFrame) -> DataFrame:
-    """The finished pulls among ``transfers.outcomes``, with their features and both targets."""
-    return with_features(outcomes.where((F.col("op") == "image_pull") & (F.col("outcome") != "incomplete"))).select(
-        *REQUEST_KEY,
-        "started_at",
-        "registry",
-        "repository",
-        "site",
-        (F.col("outcome") == "failed").alias("failed"),
-        millis_between("started_at", "ended_at").alias("duration_ms"),
+def finished(outcomes: DataFrame) -> DataFrame:
+    """The pulls among ``transfers.outcomes`` that succeeded or failed."""
+    return outcomes.where((F.col("op") == "image_pull") & (F.col("outcome") != "incomplete")).select(
+        *REQUEST_KEY, "target", "started_at", "ended_at", "duration_ms", (F.col("outcome") == "failed").alias("failed")
     )
 
 
 def with_features(pulls: DataFrame) -> DataFrame:
-    """Add the features of planned or recorded pulls, which need only ``host`` and ``target``."""
-    target = F.col("target")
+    """Add the features that follow from a planned or recorded pull's host, target and ``started_at``.
+
+    A host's site is the domain it lies in, and a shift is a part of the UTC day.
+    """
+    registry, image = image_names.registry_label(F.col("target")), image_names.try_canonical(F.col("target"))
+    shift = F.floor(F.pmod(F.unix_seconds("started_at"), F.lit(86400)) / _SHIFT_SECONDS)
     return pulls.withColumns(
         {
-            "registry": image_names.registry_label(target),
-            "repository": image_names.without_tag(image_names.try_canonical(target)),
+            "registry": registry,
+            "image": image,
+            "repository": image_names.without_tag(image),
             "site": F.regexp_replace("host", r"\A[^.]*\.?", ""),
+            "registry_shift": F.concat_ws(" ", registry, shift.cast("string")),
         }
     )
 
 
-def evaluate_failure(examples: DataFrame, cutoff: datetime, model_path: str) -> Evaluation:
-    """Train on pulls that start before ``cutoff``, save the model, and score the rest with the saved copy."""
-    labelled = examples.withColumn("label", F.col("failed").cast("double"))
-    training, later = _split(labelled, cutoff)
-    # One observation of a rare event carries about a quarter of the information of a measurement.
-    _train(LogisticRegression(family="binomial"), training, PRIOR_OBSERVATIONS / 2, model_path)
-    scored = failure_risk(later, model_path)
-    return Evaluation(scored.select(*REQUEST_KEY, "registry", "failed", "risk"), _errors(training, scored, F.col("risk")))
+def with_warmth(pulls: DataFrame, successes: DataFrame) -> DataFrame:
+    """Add whether the host had finished pulling the same image, or repository, before the pull began.
 
+    It then holds some of the layers. Both tables come from ``with_features``.
+    """
+    warmed = pulls
+    for name in ("image", "repository"):
+        first = successes.groupBy("host", name).agg(F.min("ended_at").alias(f"{name}_since"))
+        warmed = warmed.join(first, ["host", name], "left")
+    start = F.col("started_at")
+    warmth = F.when(F.col("image_since") < start, "image").when(F.col("repository_since") < start, "repository").otherwise("cold")
+    return warmed.select(*pulls.columns, warmth.alias("warmth"))
 
-def evaluate_duration(examples: DataFrame, cutoff: datetime, model_path: str) -> Evaluation:
-    """As ``evaluate_failure``, for successful pulls; errors are in ln(1 + milliseconds)."""
-    labelled = examples.where(~F.col("failed")).withColumn("label", F.log1p("duration_ms"))
-    training, later = _split(labelled, cutoff)
-    _train(LinearRegression(solver="l-bfgs"), training, PRIOR_OBSERVATIONS, model_path)
-    scored = expected_duration(later, model_path)
-    return Evaluation(
-        scored.select(*REQUEST_KEY, "registry", "duration_ms", "predicted_ms"), _errors(training, scored, F.log1p("predicted_ms"))
-    )
 
+def failure_risk(pulls: DataFrame, model: DataFrame) -> DataFrame:
+    """Add ``risk``, the probability of failure."""
+    risk = F.least(F.greatest("prediction", F.lit(_LEAST_RISK)), F.lit(1 - _LEAST_RISK))
+    return effects.predict(pulls, model, FAILURE_FEATURES).select(*pulls.columns, risk.alias("risk"))
 
-def failure_risk(pulls: DataFrame, model_path: str) -> DataFrame:
-    """Add ``risk``, the probability of failure, to rows from ``with_features``."""
-    scored = PipelineModel.load(model_path).transform(pulls)
-    return scored.select(*pulls.columns, vector_to_array("probability")[1].alias("risk"))
 
+def expected_duration(pulls: DataFrame, model: DataFrame) -> DataFrame:
+    """Add ``predicted_ms``; the model is of ln(1 + milliseconds)."""
+    milliseconds = F.greatest(F.expm1("prediction"), F.lit(0.0))
+    return effects.predict(pulls, model, DURATION_FEATURES).select(*pulls.columns, milliseconds.alias("predicted_ms"))
 
-def expected_duration(pulls: DataFrame, model_path: str) -> DataFrame:
-    """Add ``predicted_ms`` to rows from ``with_features``."""
-    scored = PipelineModel.load(model_path).transform(pulls)
-    return scored.select(*pulls.columns, F.greatest(F.expm1("prediction"), F.lit(0.0)).alias("predicted_ms"))
 
+def evaluate_failure(finished: DataFrame, cutoff: datetime, model_table: str) -> Evaluation:
+    """Train on pulls that start before ``cutoff``, save the model, and score the rest with the saved copy."""
+    training, later = _split(with_features(finished).withColumn("label", F.col("failed").cast("double")), cutoff)
+    model = outputs.publish(effects.fit(training, FAILURE_FEATURES, "label", default=0.5), model_table)
+    scored = materialize(failure_risk(later, model))
+    return Evaluation(scored.select(*REQUEST_KEY, "registry", "failed", "risk"), _errors(training, scored, F.col("risk")))
 
-def _split(labelled: DataFrame, cutoff: datetime) -> tuple[DataFrame, DataFrame]:
-    is_earlier = F.col("started_at") < instant(cutoff)
-    return labelled.where(is_earlier), labelled.where(~is_earlier)
+
+def evaluate_duration(finished: DataFrame, cutoff: datetime, model_table: str) -> Evaluation:
+    """As ``evaluate_failure``, for successful pulls; errors are in ln(1 + milliseconds)."""
+    successes = materialize(with_features(finished.where(~F.col("failed"))))
+    training, later = _split(with_warmth(successes, successes).withColumn("label", F.log1p("duration_ms")), cutoff)
+    model = outputs.publish(effects.fit(training, DURATION_FEATURES, "label"), model_table)
+    scored = materialize(expected_duration(later, model))
+    predictions = scored.select(*REQUEST_KEY, "registry", "duration_ms", "predicted_ms")
+    return Evaluation(predictions, _errors(training, scored, F.log1p("predicted_ms")))
 
 
-def _train(estimator: Estimator, training: DataFrame, penalty: float, model_path: str) -> None:
-    rows = training.count()
-    if not rows:
-        # With no history at all, the labels 0 and 1 give a model that knows only its intercept.
-        nothing = (F.lit(None).cast("string").alias(name) for name in FEATURES)
-        training, rows = training.sparkSession.range(2).select(*nothing, F.col("id").cast("double").alias("label")), 2
-    bits = min(max((rows * 8).bit_length(), _MIN_HASH_BITS), _MAX_HASH_BITS)
-    hasher = FeatureHasher(inputCols=list(FEATURES), outputCol="features", numFeatures=1 << bits)
-    estimator.setParams(regParam=penalty / rows, standardization=False, maxIter=60, tol=1e-5)
-    Pipeline(stages=[hasher, estimator]).fit(training).save(model_path)
+def _split(labelled: DataFrame, cutoff: datetime) -> tuple[DataFrame, DataFrame]:
+    stored, is_earlier = materialize(labelled), F.col("started_at") < instant(cutoff)
+    return stored.where(is_earlier), stored.where(~is_earlier)
 
 
 def _errors(training: DataFrame, scored: DataFrame, prediction: Column) -> DataFrame:
@@ -118,7 +111,7 @@ def _errors(training: DataFrame, scored: DataFrame, prediction: Column) -> DataF
     means = training.groupBy("registry").agg(F.avg("label").alias("registry_mean"))
     baseline = F.coalesce("registry_mean", F.lit(overall))
     return scored.join(means, "registry", "left").agg(
-        F.lit(count).alias("training_pulls"),
+        F.lit(count).cast("long").alias("training_pulls"),
         F.count("*").alias("scored_pulls"),
         F.avg((prediction - F.col("label")) ** 2).alias("model_error"),
         F.avg((baseline - F.col("label")) ** 2).alias("baseline_error"),

@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import uuid
 from collections.abc import Callable
 from datetime import datetime, timezone
 
@@ -24,7 +23,7 @@ def predict_pull_failure(
 ) -> DataFrame:
     """Learn from the pulls before ``cutoff`` how likely each later one is to fail.
 
-    The table ``errors`` gives the saved model's location and its error beside a baseline's.
+    Writes the tables ``model`` and ``errors``, which gives its error beside a baseline's.
     """
     return _evaluate(spark, data_dir, output_dir, cutoff, pulls.evaluate_failure)
 
@@ -34,7 +33,7 @@ def predict_pull_duration(
 ) -> DataFrame:
     """Learn from the successful pulls before ``cutoff`` how long each later one takes.
 
-    The table ``errors`` gives the saved model's location and its error beside a baseline's.
+    Writes the tables ``model`` and ``errors``, which gives its error beside a baseline's.
     """
     return _evaluate(spark, data_dir, output_dir, cutoff, pulls.evaluate_duration)
 
@@ -66,8 +65,7 @@ def _evaluate(
     evaluate: Callable[[DataFrame, datetime, str], pulls.Evaluation],
 ) -> DataFrame:
     output = inputs.output_folder(spark, output_dir)
-    model_path = f"{output}/models/{uuid.uuid4().hex}"
-    examples = materialize(pulls.examples(transfers.outcomes(read_captures(spark, data_dir))))
-    evaluation = evaluate(examples, cutoff, model_path)
-    outputs.publish(evaluation.errors.withColumn("model_path", F.lit(model_path)), f"{output}/errors")
+    finished = pulls.finished(transfers.outcomes(read_captures(spark, data_dir)))
+    evaluation = evaluate(finished, cutoff, f"{output}/model")
+    outputs.publish(evaluation.errors, f"{output}/errors")
     return evaluation.predictions

@@ -7,6 +7,7 @@ import stat
 from collections import deque
 from collections.abc import Iterator
 from functools import partial, reduce
+from pathlib import PurePosixPath
 
 from pyarrow import fs
 from pyspark.sql import DataFrame
@@ -75,7 +76,13 @@ def _walk(starts: Iterator[Row], limit: int) -> Iterator[Row]:
                 mode = stat.S_IMODE(os.stat(info.path).st_mode) if local else None
                 yield {**start, "path": path, "is_dir": is_dir, "size": info.size or 0, "mode": mode, "unvisited": False}
                 seen += 1
-                if is_dir:
+                if is_dir and not (local and _loops_back(root, path)):
                     directories.append(path)
         for directory in directories:
             yield {**start, "path": directory, "unvisited": True}
+
+
+def _loops_back(root: str, path: str) -> bool:
+    """Whether a directory is a link to one that the walk passed through on its way there."""
+    passed = (f"{root}{parent}" for parent in PurePosixPath(path).parents)
+    return os.path.islink(root + path) and any(os.path.samefile(root + path, earlier) for earlier in passed)
