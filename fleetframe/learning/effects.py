@@ -26,7 +26,10 @@ def fit(training: DataFrame, features: Sequence[str], label: str, default: float
     residuals = training.select(*features, (F.col(label) - mean).alias("residual"))
     for feature in features:
         parts.append(_fit_feature(residuals, feature))
-        residuals = _with_effect(residuals, feature, parts[-1]).select(*features, (F.col("residual") - F.col("effect")).alias("residual"))
+        residuals = (
+            _with_effect(residuals, feature, parts[-1])
+            .select(*features, (F.col("residual") - F.col("effect")).alias("residual"))
+        )
     return reduce(DataFrame.union, parts)
 
 
@@ -35,7 +38,10 @@ def predict(df: DataFrame, model: DataFrame, features: Sequence[str]) -> DataFra
     scored = df.withColumn("prediction", F.lit(model.where(F.col("feature") == INTERCEPT).first()["effect"]))
     for feature in features:
         effects = model.where(F.col("feature") == feature)
-        scored = _with_effect(scored, feature, effects).select(*df.columns, (F.col("prediction") + F.col("effect")).alias("prediction"))
+        scored = (
+            _with_effect(scored, feature, effects)
+            .select(*df.columns, (F.col("prediction") + F.col("effect")).alias("prediction"))
+        )
     return scored
 
 
@@ -44,9 +50,13 @@ def _fit_feature(residuals: DataFrame, feature: str) -> DataFrame:
     values = materialize(
         residuals.dropna(subset=feature)
         .groupBy(feature)
-        .agg(F.count("*").alias("rows"), F.sum("residual").alias("total"), F.sum(F.col("residual") ** 2).alias("squares"))
+        .agg(
+            F.count("*").alias("rows"), F.sum("residual").alias("total"), F.sum(F.col("residual") ** 2).alias("squares")
+        )
     )
-    count, all_rows, between, squares = values.agg(F.count("*"), F.sum(rows), F.sum(total * total / rows), F.sum("squares")).first()
+    count, all_rows, between, squares = values.agg(
+        F.count("*"), F.sum(rows), F.sum(total * total / rows), F.sum("squares")
+    ).first()
     if not count or all_rows == count:
         return values.limit(0).select(*_model_columns(feature, F.col(feature), total))
     # A one-way analysis of variance splits the spread into noise and true differences.

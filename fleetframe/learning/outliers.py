@@ -29,7 +29,9 @@ def describe(inspections: DataFrame) -> DataFrame:
 
     def order_of_magnitude(name: str) -> Column:
         limit = host["limits"][name]
-        return F.concat(F.lit(f"{name}:"), F.when(limit > 0, F.format_string("2^%d", F.floor(F.log2(limit)))).otherwise("unset"))
+        return F.concat(
+            F.lit(f"{name}:"), F.when(limit > 0, F.format_string("2^%d", F.floor(F.log2(limit)))).otherwise("unset")
+        )
 
     host = F.col("host_config")
     published = F.filter(host["port_bindings"], lambda port: F.size(port["bindings"]) > 0)
@@ -50,16 +52,25 @@ def describe(inspections: DataFrame) -> DataFrame:
     )
     image = F.col("config.image")
     return inspections.select(
-        *CONTAINER_KEY, image.alias("image"), without_tag(image).alias("repository"), F.array_distinct(traits).alias("traits")
+        *CONTAINER_KEY,
+        image.alias("image"),
+        without_tag(image).alias("repository"),
+        F.array_distinct(traits).alias("traits"),
     )
 
 
 def learn(described: DataFrame) -> DataFrame:
     """Per repository and trait: its ``holders`` among the repository's ``containers`` and in the fleet."""
     sizes = described.groupBy("repository").agg(F.count("*").alias("containers"))
-    holders = described.select("repository", F.explode("traits").alias("trait")).groupBy("repository", "trait").agg(F.count("*").alias("holders"))
+    holders = (
+        described.select("repository", F.explode("traits").alias("trait"))
+        .groupBy("repository", "trait")
+        .agg(F.count("*").alias("holders"))
+    )
     fleet = holders.groupBy("trait").agg(F.sum("holders").alias("fleet_holders"))
-    return holders.join(sizes, "repository").join(fleet, "trait").withColumn("fleet_containers", F.lit(described.count()))
+    return (
+        holders.join(sizes, "repository").join(fleet, "trait").withColumn("fleet_containers", F.lit(described.count()))
+    )
 
 
 def rank(described: DataFrame, model: DataFrame) -> DataFrame:
@@ -71,7 +82,10 @@ def rank(described: DataFrame, model: DataFrame) -> DataFrame:
         return (count - 1 + PRIOR_CONTAINERS * fleet_rate) / (F.col("containers") - 1 + PRIOR_CONTAINERS)
 
     holders, fleet_holders = F.col("holders"), F.col("fleet_holders")
-    rare = model.select("repository", "trait", likelihood(holders, fleet_holders).alias("likelihood")).where(F.col("likelihood") < UNUSUAL_BELOW)
+    rare = (
+        model.select("repository", "trait", likelihood(holders, fleet_holders).alias("likelihood"))
+        .where(F.col("likelihood") < UNUSUAL_BELOW)
+    )
     lacking = likelihood(F.col("containers") - holders, F.col("fleet_containers") - fleet_holders)
     # Nearly every container of an image has these, so they are about as few as one container's traits.
     usual = (
@@ -79,7 +93,10 @@ def rank(described: DataFrame, model: DataFrame) -> DataFrame:
         .groupBy("repository")
         .agg(F.collect_list(F.struct("trait", lacking.alias("likelihood"))).alias("usual"))
     )
-    has = described.select(*CONTAINER_KEY, "repository", F.explode("traits").alias("trait")).join(rare, ["repository", "trait"])
+    has = (
+        described.select(*CONTAINER_KEY, "repository", F.explode("traits").alias("trait"))
+        .join(rare, ["repository", "trait"])
+    )
     lacks = described.join(usual, "repository").select(
         *CONTAINER_KEY, F.inline(F.filter("usual", lambda entry: ~F.array_contains("traits", entry["trait"])))
     )
@@ -101,5 +118,7 @@ def rank(described: DataFrame, model: DataFrame) -> DataFrame:
         F.coalesce(bits, F.lit(0.0)).alias("score"),
         F.coalesce("found.finding", F.array()).alias("findings"),
     )
-    ranked = numbered(scored.withColumn("usualness", -F.col("score")), [], ["usualness", *CONTAINER_KEY], "rank", first=1)
+    ranked = numbered(
+        scored.withColumn("usualness", -F.col("score")), [], ["usualness", *CONTAINER_KEY], "rank", first=1
+    )
     return ranked.select("rank", *scored.columns)

@@ -66,7 +66,11 @@ def with_warmth(pulls: DataFrame, successes: DataFrame) -> DataFrame:
         first = successes.groupBy("host", name).agg(F.min("ended_at").alias(f"{name}_since"))
         warmed = warmed.join(first, ["host", name], "left")
     start = F.col("started_at")
-    warmth = F.when(F.col("image_since") < start, "image").when(F.col("repository_since") < start, "repository").otherwise("cold")
+    warmth = (
+        F.when(F.col("image_since") < start, "image")
+        .when(F.col("repository_since") < start, "repository")
+        .otherwise("cold")
+    )
     return warmed.select(*pulls.columns, warmth.alias("warmth"))
 
 
@@ -87,7 +91,9 @@ def evaluate_failure(finished: DataFrame, cutoff: datetime, model_table: str) ->
     training, later = _split(with_features(finished).withColumn("label", F.col("failed").cast("double")), cutoff)
     model = outputs.publish(effects.fit(training, FAILURE_FEATURES, "label", default=0.5), model_table)
     scored = materialize(failure_risk(later, model))
-    return Evaluation(scored.select(*REQUEST_KEY, "registry", "failed", "risk"), _errors(training, scored, F.col("risk")))
+    return Evaluation(
+        scored.select(*REQUEST_KEY, "registry", "failed", "risk"), _errors(training, scored, F.col("risk"))
+    )
 
 
 def evaluate_duration(finished: DataFrame, cutoff: datetime, model_table: str) -> Evaluation:

@@ -63,10 +63,16 @@ def _generalise(forms: DataFrame, min_variants: int) -> DataFrame:
     def word_hash(word: Column, pos: Column) -> Column:
         return F.xxhash64(word, pos)
 
-    whole = F.aggregate(F.transform("words", word_hash), F.xxhash64("source", F.size("words")), lambda left, right: left.bitwiseXOR(right))
+    whole = F.aggregate(
+        F.transform("words", word_hash),
+        F.xxhash64("source", F.size("words")),
+        lambda left, right: left.bitwiseXOR(right),
+    )
     hashed = forms.withColumn("form", whole)
     places = hashed.select(
-        "form", F.size(F.array_remove("words", WILDCARD)).alias("fixed_words"), F.posexplode("words").alias("pos", "word")
+        "form",
+        F.size(F.array_remove("words", WILDCARD)).alias("fixed_words"),
+        F.posexplode("words").alias("pos", "word"),
     ).withColumn("rest", F.col("form").bitwiseXOR(word_hash(F.col("word"), F.col("pos"))))
 
     # A form that already has a wildcard here stands for enough variants on its own.

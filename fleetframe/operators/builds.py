@@ -72,7 +72,9 @@ def steps(captures: DataFrame) -> DataFrame:
     )
     placed = OrderedGroups.by_seq(marks, REQUEST_KEY).looking_back(latest={"open_step": F.when(begins, F.col("seq"))})
     # The line that begins a step is also filed under the open step, which it ends.
-    filed = placed.rows.withColumn("step", F.explode(F.array_compact(F.array("open_step", F.when(begins, F.col("seq"))))))
+    filed = placed.rows.withColumn(
+        "step", F.explode(F.array_compact(F.array("open_step", F.when(begins, F.col("seq")))))
+    )
     own = F.col("step") == F.col("seq")
     per_step = filed.groupBy(*REQUEST_KEY, "step").agg(
         F.max(F.when(own, F.col("instruction"))).alias("instruction"),
@@ -119,7 +121,9 @@ def context_summaries(context_files: DataFrame) -> DataFrame:
 def report(build_requests: DataFrame, contexts: DataFrame, outcomes: DataFrame) -> DataFrame:
     """Each requested build with its effective options, its context's summary and its recorded result."""
     status = (
-        F.when(F.col("members").isNull(), "missing").when(F.col("unsafe_path").isNotNull(), "unsafe").otherwise("packed")
+        F.when(F.col("members").isNull(), "missing")
+        .when(F.col("unsafe_path").isNotNull(), "unsafe")
+        .otherwise("packed")
     )
     return (
         build_requests.distinct()

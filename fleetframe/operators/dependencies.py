@@ -30,7 +30,9 @@ def dependencies(inspections: DataFrame) -> DataFrame:
         name = bare(F.substring_index(entry, ":", 1))
         return named(bare_name=name, inherits=F.lit(True), writable=~entry.endswith(":ro"))
 
-    mentions = F.concat(F.transform("host_config.links.name", link), F.transform("host_config.volumes_from", inheritance))
+    mentions = F.concat(
+        F.transform("host_config.links.name", link), F.transform("host_config.volumes_from", inheritance)
+    )
     holders = name_holders(inspections).select("host", "bare_name", F.col("container_id").alias("dst"))
     return inspections.select("host", F.col("container_id").alias("src"), F.inline(mentions)).join(
         holders, ["host", "bare_name"], "left"

@@ -21,7 +21,9 @@ def distances(edges: DataFrame, targets: DataFrame, scope: Sequence[str]) -> Dat
     no interest are never all listed, and a chain gives each answer once.
     """
     jumps = edges.select(*scope, "src", "dst", F.lit(1).cast("long").alias("hops"), F.lit(False).alias("found"))
-    found = targets.select(*scope, F.col("dst").alias("src"), "dst", F.lit(0).cast("long").alias("hops"), F.lit(True).alias("found"))
+    found = targets.select(
+        *scope, F.col("dst").alias("src"), "dst", F.lit(0).cast("long").alias("hops"), F.lit(True).alias("found")
+    )
 
     def double(state: DataFrame) -> DataFrame:
         first_legs = state.where(~F.col("found")).select(
@@ -86,7 +88,9 @@ def longest_paths(edges: DataFrame, scope: Sequence[str]) -> DataFrame:
             F.max(F.when(is_open, F.col("length"))).alias("to_next"),
         )
         length, open_terms = F.col("length"), F.zeroifnull("open")
-        constant = F.struct(F.lit(None).cast("string").alias("dst"), F.try_add(length, F.zeroifnull("at_least")).alias("length"))
+        constant = F.struct(
+            F.lit(None).cast("string").alias("dst"), F.try_add(length, F.zeroifnull("at_least")).alias("length")
+        )
         onward = F.struct(F.col("next").alias("dst"), F.try_add(length, "to_next").alias("length"))
         replacement = (
             F.when(open_terms == 0, F.array(constant))
@@ -104,5 +108,7 @@ def longest_paths(edges: DataFrame, scope: Sequence[str]) -> DataFrame:
 
     # If a pass settles no node, every open one depends on another open one, and so on a loop.
     open_nodes = F.count_distinct(F.when(is_open, F.struct(*scope, "src")))
-    terms = iterate(edges.select(*scope, "src", "dst", F.lit(1).cast("long").alias("length")).distinct(), substitute, open_nodes)
+    terms = iterate(
+        edges.select(*scope, "src", "dst", F.lit(1).cast("long").alias("length")).distinct(), substitute, open_nodes
+    )
     return terms.groupBy(*scope, "src").agg(F.when(F.count("dst") == 0, F.max("length")).alias("length"))

@@ -77,7 +77,9 @@ def usage(containers: DataFrame) -> DataFrame:
 def tag_drift(images: DataFrame) -> DataFrame:
     """Tags that stand for several images across the fleet, with each image's share of the hosts."""
     meanings = (
-        image_tags(images).groupBy("image", "image_id").agg(F.count("*").alias("hosts"), F.max("created").alias("created"))
+        image_tags(images)
+        .groupBy("image", "image_id")
+        .agg(F.count("*").alias("hosts"), F.max("created").alias("created"))
     )
     # A tag that every host builds for itself has as many meanings as hosts: aggregate, not window.
     drifting = (

@@ -179,5 +179,10 @@ def last_words(crashes: DataFrame, chunks: DataFrame, lookback: timedelta = time
         )
     )
     return crashes.join(found, crash_key).select(
-        *crash_key, "exit_code", "image", "stderr_chunks", F.col("last.text").alias("last_text"), F.col("last.ts").alias("last_ts")
+        *crash_key,
+        "exit_code",
+        "image",
+        "stderr_chunks",
+        F.col("last.text").alias("last_text"),
+        F.col("last.ts").alias("last_ts"),
     )

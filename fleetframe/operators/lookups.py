@@ -47,7 +47,9 @@ def plan_retags(requests: DataFrame, images: DataFrame) -> DataFrame:
     source, target = F.col("source_ref"), F.col("target")
     index = _index(images, F.col("image_id"), F.col("tags"), ["image_id", "tags"])
     wanted = requests.withColumn("target", image_names.try_canonical(F.col("target_ref")))
-    sources = _resolve(wanted, "retag_id", source, image_names.try_canonical(source), index, ["host", "target", "forced"])
+    sources = _resolve(
+        wanted, "retag_id", source, image_names.try_canonical(source), index, ["host", "target", "forced"]
+    )
     holders = image_tags(images).groupBy("host", F.col("image").alias("target")).agg(F.count("*").alias("holders"))
 
     has_target = F.array_contains("tags", target)
@@ -115,7 +117,11 @@ def _resolve(
     best = (
         probes.join(index, ["host", "level", "term"], "left")
         .groupBy(key_id, *carried)
-        .agg(F.min_by(F.struct("level", "matches", "details"), F.when(F.col("matches") > 0, F.col("level"))).alias("best"))
+        .agg(
+            F.min_by(
+                F.struct("level", "matches", "details"), F.when(F.col("matches") > 0, F.col("level"))
+            ).alias("best")
+        )
     )
     matches = F.zeroifnull("best.matches")
     return best.select(

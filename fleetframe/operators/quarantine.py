@@ -35,7 +35,11 @@ def of_specs(specs: DataFrame) -> DataFrame:
     """One row per invalid document of ``decode.specs``, so a spec can appear twice."""
     documents = F.array(
         *(
-            F.struct(F.lit(name).alias("origin"), F.col(f"{name}_error").alias("error_reason"), F.col(f"{name}_json").alias("body"))
+            F.struct(
+                F.lit(name).alias("origin"),
+                F.col(f"{name}_error").alias("error_reason"),
+                F.col(f"{name}_json").alias("body"),
+            )
             for name in ("config", "host_config")
         )
     )
@@ -45,10 +49,17 @@ def of_specs(specs: DataFrame) -> DataFrame:
 
 def of_logins(logins: DataFrame) -> DataFrame:
     """Invalid login entries. Their text may hold passwords, so it is never kept."""
-    return _layout(logins.where(~is_valid()), F.lit("login"), F.col("host"), F.col("ordinal"), F.lit(None).cast("string"))
+    return _layout(
+        logins.where(~is_valid()), F.lit("login"), F.col("host"), F.col("ordinal"), F.lit(None).cast("string")
+    )
 
 
 def _layout(invalid: DataFrame, origin: Column, source_key: Column, pos: Column, body: Column) -> DataFrame:
     return invalid.select(
-        origin.alias("origin"), "host", source_key.alias("source_key"), pos.alias("pos"), "error_reason", body.alias("body")
+        origin.alias("origin"),
+        "host",
+        source_key.alias("source_key"),
+        pos.alias("pos"),
+        "error_reason",
+        body.alias("body"),
     )

@@ -90,7 +90,9 @@ def drift(specs: DataFrame, inspections: DataFrame) -> DataFrame:
     actual = name_holders(inspections).select("host", "bare_name", "container_id", named(**compared).alias("actual"))
     differences = names_where({name: F.col("wanted")[name] != F.col("actual")[name] for name in compared})
     verdict = (
-        F.when(F.col("container_id").isNull(), "absent").when(F.size("differences") == 0, "in_sync").otherwise("drifted")
+        F.when(F.col("container_id").isNull(), "absent")
+        .when(F.size("differences") == 0, "in_sync")
+        .otherwise("drifted")
     )
     return (
         wanted.join(actual, ["host", "bare_name"], "left")

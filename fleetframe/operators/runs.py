@@ -41,7 +41,10 @@ def events(captures: DataFrame) -> DataFrame:
         )
     )
     starts = rows.where(F.col("op") == "container_start").select(
-        *shared, F.lit(1).alias("phase"), F.lit("container_started").alias("kind"), F.col("target").alias("container_id")
+        *shared,
+        F.lit(1).alias("phase"),
+        F.lit("container_started").alias("kind"),
+        F.col("target").alias("container_id"),
     )
     return pulls.unionByName(starts, allowMissingColumns=True)
 

@@ -80,7 +80,12 @@ def _candidates(sets: DataFrame, threshold: float, shard_rows: int) -> DataFrame
     can_share = F.least(size_a - F.col("pos_a"), size_b - F.col("pos_b"))
     must_share = (size_a + size_b) * (threshold / (1 + threshold)) - _SLACK
     in_order = (size_a > size_b) | ((size_a == size_b) & (F.col("set_id_a") > F.col("set_id_b")))
-    return probes.join(index, ["tag", "shard"]).where(in_order & (can_share >= must_share)).select("set_id_a", "set_id_b").distinct()
+    return (
+        probes.join(index, ["tag", "shard"])
+        .where(in_order & (can_share >= must_share))
+        .select("set_id_a", "set_id_b")
+        .distinct()
+    )
 
 
 def _host_pairs(set_pairs: DataFrame, members: DataFrame, shard_rows: int) -> DataFrame:

@@ -46,7 +46,9 @@ def layer_progress(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def registry_reliability(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per registry and day, how many transfers failed, why, and how many bytes moved."""
-    return transfers.registry_reliability(transfers.outcomes(read_captures(spark, data_dir)), layer_progress(spark, data_dir))
+    return transfers.registry_reliability(
+        transfers.outcomes(read_captures(spark, data_dir)), layer_progress(spark, data_dir)
+    )
 
 
 def approx_transfer_times(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -56,7 +58,9 @@ def approx_transfer_times(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def run_outcomes(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Write to ``run_outcomes`` the container that each run started, or where it stopped."""
-    return outputs.publish(runs.outcomes(read_captures(spark, data_dir)), f"{inputs.output_folder(spark, output_dir)}/run_outcomes")
+    return outputs.publish(
+        runs.outcomes(read_captures(spark, data_dir)), f"{inputs.output_folder(spark, output_dir)}/run_outcomes"
+    )
 
 
 def run_timeline(spark: SparkSession, data_dir: str) -> DataFrame:

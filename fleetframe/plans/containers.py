@@ -22,13 +22,18 @@ def list_containers(spark: SparkSession, data_dir: str, output_dir: str | None =
     with cached(quarantine.without_valid_text(decode.containers(newest))) as decoded:
         outputs.publish(quarantine.rejected(decoded), f"{output}/quarantine")
         listed = current.latest_containers(quarantine.accepted(decoded))
-        up, every = (containers.list_containers(listed, flag).select(F.lit(flag).alias("show_all"), "*") for flag in (False, True))
+        up, every = (
+            containers.list_containers(listed, flag).select(F.lit(flag).alias("show_all"), "*")
+            for flag in (False, True)
+        )
         return outputs.publish(up.union(every), f"{output}/containers")
 
 
 def resolve_containers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Inspect the containers of ``lookup_keys`` by full id, name or short id."""
-    return lookups.resolve_containers(inputs.lookup_keys(spark, data_dir, "container"), inputs.current_inspections(spark, data_dir))
+    return lookups.resolve_containers(
+        inputs.lookup_keys(spark, data_dir, "container"), inputs.current_inspections(spark, data_dir)
+    )
 
 
 def container_ports(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -69,7 +74,9 @@ def container_privileges(spark: SparkSession, data_dir: str) -> DataFrame:
 def label_index(spark: SparkSession, data_dir: str) -> DataFrame:
     """One searchable table of container, image, config and node labels."""
     return containers.label_index(
-        inputs.current_containers(spark, data_dir), inputs.current_images(spark, data_dir), inputs.current_inspections(spark, data_dir)
+        inputs.current_containers(spark, data_dir),
+        inputs.current_images(spark, data_dir),
+        inputs.current_inspections(spark, data_dir),
     )
 
 
@@ -90,7 +97,9 @@ def node_allocation(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def exposure_audit(spark: SparkSession, data_dir: str, *, team_label: str = audit.TEAM_LABEL) -> DataFrame:
     """Running containers with power over their host, and whether the network can reach them."""
-    return audit.exposure(inputs.current_inspections(spark, data_dir), inputs.current_containers(spark, data_dir), team_label)
+    return audit.exposure(
+        inputs.current_inspections(spark, data_dir), inputs.current_containers(spark, data_dir), team_label
+    )
 
 
 def container_history(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:

@@ -28,7 +28,9 @@ def list_images(spark: SparkSession, data_dir: str, output_dir: str | None = Non
     with cached(quarantine.without_valid_text(decode.images(newest))) as decoded:
         outputs.publish(quarantine.rejected(decoded), f"{output}/quarantine")
         listed = current.latest_images(quarantine.accepted(decoded))
-        top, every = (images.list_images(listed, flag).select(F.lit(flag).alias("show_all"), "*") for flag in (False, True))
+        top, every = (
+            images.list_images(listed, flag).select(F.lit(flag).alias("show_all"), "*") for flag in (False, True)
+        )
         return outputs.publish(top.union(every), f"{output}/images")
 
 
@@ -47,9 +49,14 @@ def resolve_images(spark: SparkSession, data_dir: str) -> DataFrame:
     return lookups.resolve_images(inputs.lookup_keys(spark, data_dir, "image"), inputs.current_images(spark, data_dir))
 
 
-def match_registry_logins(spark: SparkSession, data_dir: str, *, default_url: str = lookups.DEFAULT_REGISTRY_URL) -> DataFrame:
+def match_registry_logins(
+    spark: SparkSession, data_dir: str, *, default_url: str = lookups.DEFAULT_REGISTRY_URL
+) -> DataFrame:
     """The login that each valid name in ``image_refs`` would use on its host."""
-    names = read_table(spark, data_dir, "image_refs").select("ref_id", "host", try_canonical(F.col("image_ref")).alias("image"))
+    names = (
+        read_table(spark, data_dir, "image_refs")
+        .select("ref_id", "host", try_canonical(F.col("image_ref")).alias("image"))
+    )
     return lookups.match_logins(names.dropna(subset="image"), inputs.logins(spark, data_dir), default_url).drop("host")
 
 
@@ -66,7 +73,9 @@ def tag_drift(spark: SparkSession, data_dir: str) -> DataFrame:
 def stale_containers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Running containers whose image name no longer points to the image they run."""
     return images.stale_containers(
-        inputs.current_inspections(spark, data_dir), inputs.current_containers(spark, data_dir), inputs.current_images(spark, data_dir)
+        inputs.current_inspections(spark, data_dir),
+        inputs.current_containers(spark, data_dir),
+        inputs.current_images(spark, data_dir),
     )
 
 
@@ -78,7 +87,9 @@ def image_ancestry(spark: SparkSession, data_dir: str) -> DataFrame:
 def image_prune_plan(spark: SparkSession, data_dir: str) -> DataFrame:
     """The unused images that each host can delete, and in which order."""
     return lineage.prune_plan(
-        inputs.current_images(spark, data_dir), inputs.current_inspections(spark, data_dir), inputs.current_containers(spark, data_dir)
+        inputs.current_images(spark, data_dir),
+        inputs.current_inspections(spark, data_dir),
+        inputs.current_containers(spark, data_dir),
     )
 
 

@@ -41,7 +41,11 @@ def upsert_container_inventory(
         outputs.append_missing(outputs.with_day(quarantine.rejected(decoded)), f"{output}/quarantine", RECORD_KEY)
         changes = materialize(inventory.changes(lists, quarantine.accepted(decoded), _BATCH), _BATCH)
 
-    table = outputs.read_current(spark, location) if done else changes.drop(_BATCH).withColumn("present", F.lit(False)).limit(0)
+    table = (
+        outputs.read_current(spark, location)
+        if done
+        else changes.drop(_BATCH).withColumn("present", F.lit(False)).limit(0)
+    )
     days = sorted(row[_BATCH] for row in changes.select(_BATCH).distinct().collect())
     for number, day in enumerate(days, start=len(done) + 1):
         merged = inventory.merge(table, changes.where(F.col(_BATCH) == day).drop(_BATCH))
@@ -52,7 +56,9 @@ def upsert_container_inventory(
 
 def finished_days(spark: SparkSession, output_dir: str) -> list[date]:
     """The days of arrival that the inventory already holds."""
-    return sorted(date.fromisoformat(label.partition("_")[2]) for label in outputs.versions(spark, f"{output_dir}/inventory"))
+    return sorted(
+        date.fromisoformat(label.partition("_")[2]) for label in outputs.versions(spark, f"{output_dir}/inventory")
+    )
 
 
 def _arrived_on(days: list[date]) -> Column:

@@ -38,7 +38,9 @@ def predict_pull_duration(
     return _evaluate(spark, data_dir, output_dir, cutoff, pulls.evaluate_duration)
 
 
-def mine_log_templates(spark: SparkSession, data_dir: str, output_dir: str | None = None, *, min_variants: int = 3) -> DataFrame:
+def mine_log_templates(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, *, min_variants: int = 3
+) -> DataFrame:
     """Write to ``templates`` the templates of log lines and the causes of failed transfers and builds."""
     captures = read_captures(spark, data_dir)
     lines = logs.lines(logs.chunks(captures)).select(

@@ -31,7 +31,9 @@ def prepare_rollout(
     with cached(inputs.specs(spark, data_dir)) as specs:
         outputs.publish(quarantine.of_specs(specs), f"{output}/quarantine")
         outputs.publish_json(export.create_requests(specs), f"{output}/create_requests")
-        actions = rollouts.plan(specs, inputs.current_images(spark, data_dir), inputs.logins(spark, data_dir), default_url)
+        actions = rollouts.plan(
+            specs, inputs.current_images(spark, data_dir), inputs.logins(spark, data_dir), default_url
+        )
         plan = outputs.publish(actions, f"{output}/plan")
     outputs.publish(rollouts.pulls(plan), f"{output}/pulls")
     return plan
@@ -103,7 +105,10 @@ def config_policy() -> list[Rule]:
         "network_disabled": True,
     }
     return [
-        (image_names.registry(image) == "old-reg.example:8443", {"image": image_names.with_registry(image, "reg.corp.example")}),
+        (
+            image_names.registry(image) == "old-reg.example:8443",
+            {"image": image_names.with_registry(image, "reg.corp.example")},
+        ),
         (F.try_element_at("config.labels", F.lit("tier")) == "batch", batch_job),
     ]
 

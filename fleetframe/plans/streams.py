@@ -43,13 +43,20 @@ def stream_run_events(spark: SparkSession, data_dir: str, output_dir: str | None
 
 
 def stream_transfer_outcomes(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, *, wait: timedelta = timedelta(days=1), **options: Any
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    *,
+    wait: timedelta = timedelta(days=1),
+    **options: Any,
 ) -> DataFrame:
     """Announce each pull's or push's outcome once, when it is decided or times out."""
     return transfers.transfer_outcomes(_stream(spark, data_dir, output_dir, options), wait).drop("last_chunk_at")
 
 
-def stream_container_state(spark: SparkSession, data_dir: str, output_dir: str | None = None, **options: Any) -> DataFrame:
+def stream_container_state(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, **options: Any
+) -> DataFrame:
     """Keep a table of each container's last known state, with removals applied."""
     return state.container_state(_stream(spark, data_dir, output_dir, options))
 
@@ -59,12 +66,16 @@ def stream_call_windows(spark: SparkSession, data_dir: str, output_dir: str | No
     return monitors.call_windows(_stream(spark, data_dir, output_dir, options))
 
 
-def stream_start_latency(spark: SparkSession, data_dir: str, output_dir: str | None = None, **options: Any) -> DataFrame:
+def stream_start_latency(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, **options: Any
+) -> DataFrame:
     """Match creations to their starts, and flag containers not started within ten minutes."""
     return monitors.start_latency(_stream(spark, data_dir, output_dir, options))
 
 
-def stream_stderr_bursts(spark: SparkSession, data_dir: str, output_dir: str | None = None, **options: Any) -> DataFrame:
+def stream_stderr_bursts(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, **options: Any
+) -> DataFrame:
     """Detect bursts of error output per container."""
     return monitors.stderr_bursts(_stream(spark, data_dir, output_dir, options))
 

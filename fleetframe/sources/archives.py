@@ -38,7 +38,9 @@ _MEMBERS = (
 _END_OF_ARCHIVE = bytes(2 * tarfile.BLOCKSIZE)
 
 
-def pack(context_files: DataFrame, summaries: DataFrame, output_dir: str, large_bytes: int = LARGE_CONTEXT_BYTES) -> DataFrame:
+def pack(
+    context_files: DataFrame, summaries: DataFrame, output_dir: str, large_bytes: int = LARGE_CONTEXT_BYTES
+) -> DataFrame:
     """Write one archive per context without unsafe paths, and return where each lies.
 
     ``summaries`` is the stored result of ``builds.context_summaries``. The table ``archives`` in
@@ -50,7 +52,9 @@ def pack(context_files: DataFrame, summaries: DataFrame, output_dir: str, large_
     outputs.publish(summaries.where(unsafe).select("context", "unsafe_path"), f"{output_dir}/rejected_contexts")
 
     default_mode = F.when(F.col("is_dir"), DIRECTORY_MODE).otherwise(FILE_MODE)
-    members = context_files.select("context", "path", "is_dir", F.coalesce("mode", default_mode).alias("mode"), "content")
+    members = context_files.select(
+        "context", "path", "is_dir", F.coalesce("mode", default_mode).alias("mode"), "content"
+    )
     small_members = members.join(summaries.where(unsafe | large), "context", "left_anti")
     in_order = small_members.repartition("context").sortWithinPartitions("context", "path")
     archives = map_rows(in_order, partial(_write_archives, folder=folder), _ARCHIVES)
@@ -76,7 +80,9 @@ def _pack_in_segments(members: DataFrame, staging: str, folder: str) -> DataFram
     """Encode ranges of paths in parallel. Only appending the finished bytes is left to one task."""
     in_order = members.distinct().repartitionByRange("context", "path").sortWithinPartitions("context", "path")
     segments = materialize(
-        map_rows(in_order, partial(_write_segments, folder=staging), "context string, first_path string, segment string")
+        map_rows(
+            in_order, partial(_write_segments, folder=staging), "context string, first_path string, segment string"
+        )
     )
     per_context = segments.groupBy("context").agg(
         F.sort_array(F.collect_list(F.struct("first_path", "segment")))["segment"].alias("segments")
@@ -137,9 +143,13 @@ def _read_members(archives: Iterator[Row]) -> Iterator[Row]:
     locate = locator()
     for row in archives:
         storage, root = locate(row["root"])
-        with storage.open_input_stream(root + row["path"]) as stream, tarfile.open(fileobj=stream, mode="r|", encoding="utf-8") as archive:
+        with storage.open_input_stream(root + row["path"]) as stream, tarfile.open(
+            fileobj=stream, mode="r|", encoding="utf-8"
+        ) as archive:
             for pos, member in enumerate(archive):
-                digest = hashlib.file_digest(archive.extractfile(member), "sha256").hexdigest() if member.isfile() else None
+                digest = (
+                    hashlib.file_digest(archive.extractfile(member), "sha256").hexdigest() if member.isfile() else None
+                )
                 yield {
                     "context": row["context"],
                     "pos": pos,

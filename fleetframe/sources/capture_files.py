@@ -28,13 +28,17 @@ _OPTIONAL = dict.fromkeys(("run_id", "target", "channel", "body"), TEXT)
 _COLUMNS = schemas.column_names("captures")
 
 
-def load(spark: SparkSession, output_dir: str, json_dirs: Sequence[str] = (), parquet_dirs: Sequence[str] = ()) -> DataFrame:
+def load(
+    spark: SparkSession, output_dir: str, json_dirs: Sequence[str] = (), parquet_dirs: Sequence[str] = ()
+) -> DataFrame:
     """Add the rows of JSON-lines and Parquet folders to ``captures.parquet`` in ``output_dir``.
 
     The table is partitioned by ``capture_date`` and holds each row once, however often it was
     delivered or loaded. Lines that cannot be read or lack a required column go to ``quarantine``.
     """
-    parts = [read_json_lines(spark, folder) for folder in json_dirs] + [read_parquet(spark, folder) for folder in parquet_dirs]
+    parts = [read_json_lines(spark, folder) for folder in json_dirs] + [
+        read_parquet(spark, folder) for folder in parquet_dirs
+    ]
     if not parts:
         raise ValueError("Name at least one folder to load.")
     with cached(reduce(DataFrame.unionByName, parts).distinct()) as rows:
@@ -52,7 +56,11 @@ def read_json_lines(spark: SparkSession, folder: str) -> DataFrame:
 
 def read_parquet(spark: SparkSession, folder: str) -> DataFrame:
     """As ``read_json_lines``; a rejected row's ``line`` is the row as JSON."""
-    rows = spark.read.schema(schemas.CAPTURES).parquet(folder).select(*_COLUMNS, F.col("_metadata.file_path").alias("file"))
+    rows = (
+        spark.read.schema(schemas.CAPTURES)
+        .parquet(folder)
+        .select(*_COLUMNS, F.col("_metadata.file_path").alias("file"))
+    )
     incomplete = any_true(F.col(name).isNull() for name in _REQUIRED)
     judged = rows.withColumn("error_reason", F.when(incomplete, "missing_field"))
     return _with_reject_details(judged, F.to_json(F.struct(*_COLUMNS)))
@@ -60,7 +68,9 @@ def read_parquet(spark: SparkSession, folder: str) -> DataFrame:
 
 def _with_reject_details(judged: DataFrame, line: Column) -> DataFrame:
     rejected = ~decode.is_valid()
-    return judged.select(*_COLUMNS, "error_reason", F.when(rejected, F.col("file")).alias("file"), F.when(rejected, line).alias("line"))
+    return judged.select(
+        *_COLUMNS, "error_reason", F.when(rejected, F.col("file")).alias("file"), F.when(rejected, line).alias("line")
+    )
 
 
 def _instant(value: Json) -> Column:

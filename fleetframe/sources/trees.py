@@ -40,7 +40,10 @@ def scan(roots: DataFrame, entries_per_walk: int = ENTRIES_PER_WALK) -> DataFram
     total_bytes = entries.agg(F.sum("size")).first()[0] or 0
     tasks = max(roots.sparkSession.sparkContext.defaultParallelism, total_bytes // BYTES_PER_TASK)
     files = with_contents(entries.repartition(tasks, "context", "path"))
-    return files.withColumn("size", F.coalesce(F.octet_length("content"), "size")).select(*schemas.column_names("context_files"))
+    return (
+        files.withColumn("size", F.coalesce(F.octet_length("content"), "size"))
+        .select(*schemas.column_names("context_files"))
+    )
 
 
 def list_entries(roots: DataFrame, entries_per_walk: int = ENTRIES_PER_WALK) -> DataFrame:
@@ -74,7 +77,14 @@ def _walk(starts: Iterator[Row], limit: int) -> Iterator[Row]:
                     continue
                 path = f"{directory}/{info.base_name}"
                 mode = stat.S_IMODE(os.stat(info.path).st_mode) if local else None
-                yield {**start, "path": path, "is_dir": is_dir, "size": info.size or 0, "mode": mode, "unvisited": False}
+                yield {
+                    **start,
+                    "path": path,
+                    "is_dir": is_dir,
+                    "size": info.size or 0,
+                    "mode": mode,
+                    "unvisited": False,
+                }
                 seen += 1
                 if is_dir and not (local and _loops_back(root, path)):
                     directories.append(path)

@@ -16,7 +16,9 @@ from fleetframe.sources.scratch import cached
 from fleetframe.streaming.source import CaptureStream
 
 
-def follow_logs(stream: CaptureStream, stdout: bool = True, stderr: bool = False, since: datetime | None = None) -> DataFrame:
+def follow_logs(
+    stream: CaptureStream, stdout: bool = True, stderr: bool = False, since: datetime | None = None
+) -> DataFrame:
     """Append every wanted log chunk to the table ``logs``, once."""
     wanted = is_ok("container_logs") & logs.is_wanted(stdout, stderr, since)
     return stream.append_to(logs.delivered_chunks(stream.distinct_rows(wanted)), "logs", day_of="ts")
@@ -42,12 +44,19 @@ def messages(stream: CaptureStream) -> DataFrame:
             outputs.commit_batch(rejects, f"{stream.output}/quarantine", batch_id)
 
     stream.run(stream.distinct_rows(is_ok(*MESSAGE_OPS)).writeStream.foreachBatch(write))
-    return _in_one_layout(*(outputs.read_all(stream.spark, f"{stream.output}/{table}") for table in decode.MESSAGE_TABLES))
+    return _in_one_layout(
+        *(outputs.read_all(stream.spark, f"{stream.output}/{table}") for table in decode.MESSAGE_TABLES)
+    )
 
 
 def _in_one_layout(transfers: DataFrame, builds: DataFrame, removals: DataFrame) -> DataFrame:
     shared = [*RECORD_KEY, "op", "target", "ts", "kind"]
-    others = builds.select(*shared, F.coalesce("error", "text")).union(removals.select(*shared, F.coalesce("image", "image_id")))
-    return transfers.select(*shared, F.coalesce("error", "status").alias("detail"), "layer_id", "current_bytes").unionByName(
+    others = (
+        builds.select(*shared, F.coalesce("error", "text"))
+        .union(removals.select(*shared, F.coalesce("image", "image_id")))
+    )
+    return transfers.select(
+        *shared, F.coalesce("error", "status").alias("detail"), "layer_id", "current_bytes"
+    ).unionByName(
         others.toDF(*shared, "detail"), allowMissingColumns=True
     )

@@ -25,7 +25,9 @@ def call_windows(
     """
 
     def latest_totals(rows: DataFrame) -> DataFrame:
-        return rows.groupBy("window_start", "op").agg(F.max("calls").alias("calls"), F.max("failures").alias("failures"))
+        return (
+            rows.groupBy("window_start", "op").agg(F.max("calls").alias("calls"), F.max("failures").alias("failures"))
+        )
 
     totals = (
         stream.rows()
@@ -53,7 +55,10 @@ def start_latency(stream: CaptureStream, wait: timedelta = timedelta(minutes=10)
         return F.floor(F.unix_seconds(ts) / int(wait.total_seconds() + 1))
 
     created = decode.create_responses(stream.rows(), valid_only=True).select(
-        *ROW_KEY, "container_id", F.col("ts").alias("created_at"), F.explode(F.array(slot("ts"), slot("ts") + 1)).alias("slot")
+        *ROW_KEY,
+        "container_id",
+        F.col("ts").alias("created_at"),
+        F.explode(F.array(slot("ts"), slot("ts") + 1)).alias("slot"),
     )
     started = stream.rows().where(is_ok("container_start") & F.col("target").isNotNull()).select(
         F.col("host").alias("start_host"), "target", slot("ts").alias("start_slot"), "ts"

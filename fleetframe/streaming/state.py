@@ -40,7 +40,13 @@ def container_state(stream: CaptureStream) -> DataFrame:
 
     stream.run(stream.rows().where(is_ok("container_inspect", "container_remove")).writeStream.foreachBatch(write))
     return table.read().where(F.col("seen").isNotNull()).select(
-        *CONTAINER_KEY, "seen.name", "seen.image", "seen.running", "seen.exit_code", F.col("seen.ts").alias("inspected_at"), "removed_at"
+        *CONTAINER_KEY,
+        "seen.name",
+        "seen.image",
+        "seen.running",
+        "seen.exit_code",
+        F.col("seen.ts").alias("inspected_at"),
+        "removed_at",
     )
 
 

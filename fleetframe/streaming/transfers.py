@@ -42,15 +42,24 @@ def transfer_outcomes(stream: CaptureStream, wait: timedelta = timedelta(days=1)
     """
     rows = stream.rows().where(F.col("op").isin(*TRANSFER_OPS))
     shared = [*ROW_KEY, "op", "target", "is_last", F.unix_millis("ts").alias("ms")]
-    faults = decode.transfer_messages(rows).select(*shared, fault_text().alias("error")).where(F.col("error").isNotNull())
-    chunks = rows.select(*shared, F.when(~is_ok(), http_error()).alias("refusal")).unionByName(faults, allowMissingColumns=True)
+    faults = (
+        decode.transfer_messages(rows).select(*shared, fault_text().alias("error")).where(F.col("error").isNotNull())
+    )
+    chunks = (
+        rows.select(*shared, F.when(~is_ok(), http_error()).alias("refusal"))
+        .unionByName(faults, allowMissingColumns=True)
+    )
 
     spans = chunks.mapInPandas(_to_spans, _SPANS).withColumn("ts", F.timestamp_millis("last_ms"))
     outcomes = (
         stream.in_event_time(spans)
         .groupBy(*REQUEST_KEY)
         .applyInPandasWithState(
-            partial(_track, wait_ms=wait // timedelta(milliseconds=1)), _OUTCOMES, _STATE, "append", GroupStateTimeout.EventTimeTimeout
+            partial(_track, wait_ms=wait // timedelta(milliseconds=1)),
+            _OUTCOMES,
+            _STATE,
+            "append",
+            GroupStateTimeout.EventTimeTimeout,
         )
     )
     dated = outcomes.withColumn("last_chunk_at", F.timestamp_millis("last_ms")).drop("last_ms")
@@ -62,7 +71,9 @@ def _to_spans(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     for chunks in batches:
         chunks = chunks.sort_values(list(ROW_KEY), ignore_index=True)
         before = chunks[list(REQUEST_KEY)].shift()
-        begins = (chunks[list(REQUEST_KEY)] != before).any(axis=1) | (chunks["seq"] - chunks["seq"].shift(fill_value=0) > 1)
+        begins = (
+            (chunks[list(REQUEST_KEY)] != before).any(axis=1) | (chunks["seq"] - chunks["seq"].shift(fill_value=0) > 1)
+        )
         chunks["error_seq"] = chunks["seq"].where(chunks["error"].notna(), _NO_FAULT)
         totals = chunks.groupby(begins.cumsum()).agg(
             last_seq=("seq", "max"),
@@ -123,7 +134,9 @@ class _Transfer:
             result = ("failed", self.error, self.error_seq)
         else:
             result = ("succeeded" if self.is_complete() else "incomplete", None, None)
-        return dict(zip(("outcome", "error", "error_seq"), result), op=self.op, target=self.target, last_ms=self.last_ms)
+        return dict(
+            zip(("outcome", "error", "error_seq"), result), op=self.op, target=self.target, last_ms=self.last_ms
+        )
 
 
 def _track(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState, wait_ms: int) -> Iterator[pd.DataFrame]:

@@ -19,7 +19,11 @@ _ARROW_TYPES = {
     "binary": pa.binary(),
     "timestamp": pa.timestamp("us", "UTC"),
 }
-_SUCCESS = {"container_create": 201, "image_tag": 201, **{f"container_{verb}": 204 for verb in ("start", "stop", "restart", "remove")}}
+_SUCCESS = {
+    "container_create": 201,
+    "image_tag": 201,
+    **{f"container_{verb}": 204 for verb in ("start", "stop", "restart", "remove")},
+}
 _STREAMED = ("container_logs", "image_pull", "image_push", "image_build")
 
 
@@ -45,11 +49,26 @@ def capture(op, request_id, body=None, *, host="h1", seq=0, ts=START, **override
 
 
 def listed_container(container_id, **overrides):
-    return {"Id": container_id, "Command": "serve", "Created": 1741000000, "Image": "app", "Status": "Up 1 hour", **overrides}
+    return {
+        "Id": container_id,
+        "Command": "serve",
+        "Created": 1741000000,
+        "Image": "app",
+        "Status": "Up 1 hour",
+        **overrides,
+    }
 
 
 def image(image_id, parent_id="", tags=(), **overrides):
-    return {"Id": image_id, "ParentId": parent_id, "Created": 1741000000, "Size": 10, "VirtualSize": 99, "RepoTags": list(tags), **overrides}
+    return {
+        "Id": image_id,
+        "ParentId": parent_id,
+        "Created": 1741000000,
+        "Size": 10,
+        "VirtualSize": 99,
+        "RepoTags": list(tags),
+        **overrides,
+    }
 
 
 def inspection(container_id, *, state=None, **overrides):

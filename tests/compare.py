@@ -8,7 +8,10 @@ from tests.model.records import as_json
 
 # Columns that are compared as JSON values, not as text.
 JSON_COLUMNS = {
-    **dict.fromkeys(("export_containers", "export_images", "export_inspections", "export_messages", "export_create_requests"), ("body",)),
+    **dict.fromkeys(
+        ("export_containers", "export_images", "export_inspections", "export_messages", "export_create_requests"),
+        ("body",),
+    ),
     "migrate_specs": ("config", "host_config"),
 }
 
@@ -16,7 +19,10 @@ JSON_COLUMNS = {
 def rows_of(df, json_columns=()):
     """Rows as tuples, with instants in UTC."""
     rows = df.toArrow().to_pylist()
-    return [tuple(as_json(json.loads(value)) if name in json_columns else value for name, value in row.items()) for row in rows]
+    return [
+        tuple(as_json(json.loads(value)) if name in json_columns else value for name, value in row.items())
+        for row in rows
+    ]
 
 
 def assert_same_rows(actual, expected):
@@ -36,7 +42,9 @@ def _hashable(value):
 
 def expected_rows(job_name):
     """The plain Python version of a job, if its result is exact."""
-    return next((getattr(module, job_name) for module in (records, inventory, traffic) if hasattr(module, job_name)), None)
+    return next(
+        (getattr(module, job_name) for module in (records, inventory, traffic) if hasattr(module, job_name)), None
+    )
 
 
 def assert_matches_model(job_name, result, fleet):

@@ -181,7 +181,9 @@ class Fleet:
         for row in self.table("container_specs"):
             cfg, cfg_reason = decode("config", parse(row.config))
             hc, hc_reason = decode("host_config", {} if row.host_config is None else parse(row.host_config))
-            specs.append(extend(row, cfg=cfg, cfg_reason=cfg_reason, hc=hc, hc_reason=hc_reason, reason=cfg_reason or hc_reason))
+            specs.append(
+                extend(row, cfg=cfg, cfg_reason=cfg_reason, hc=hc, hc_reason=hc_reason, reason=cfg_reason or hc_reason)
+            )
         return specs
 
     @property

@@ -29,7 +29,9 @@ def list_containers(fleet):
     for key, record in fleet.containers.items():
         c = record.doc
         for show_all in {True, not _is_up(c)}:
-            yield show_all, *key, c["Image"], c["Command"], c["Status"], c["Names"], c["Created"], port_texts(c["Ports"]), record.ts
+            yield show_all, *key, c["Image"], c["Command"], c["Status"], c["Names"], c["Created"], port_texts(
+                c["Ports"]
+            ), record.ts
 
 
 def resolve_containers(fleet):
@@ -42,7 +44,9 @@ def resolve_containers(fleet):
                 name=[i for i in docs if bare(i["Name"]) == bare(key)],
                 short_id=[i for i in docs if i["Id"][:12] == key],
             )
-            details = [(i["Id"], i["Config"]["Image"], i["State"]["Running"], i["NetworkSettings"]["IPAddress"]) for i in found]
+            details = [
+                (i["Id"], i["Config"]["Image"], i["State"]["Running"], i["NetworkSettings"]["IPAddress"]) for i in found
+            ]
             yield row.lookup_id, *_verdict(matched_by, found), *(details[0] if len(found) == 1 else [None] * 4)
 
 
@@ -120,14 +124,20 @@ def container_runtimes(fleet):
         started, finished = state["StartedAt"], state["FinishedAt"]
         run_ms = millis(started, finished)
         run_ms = None if state["Running"] or (run_ms or 0) < 0 else run_ms
-        yield *key, i["Created"], started, finished, millis(i["Created"], started), run_ms, state["Running"], state["ExitCode"]
+        yield *key, i["Created"], started, finished, millis(
+            i["Created"], started
+        ), run_ms, state["Running"], state["ExitCode"]
 
 
 def restart_policy_summary(fleet):
-    by_policy = group(fleet.inspections.values(), lambda r: (r.host, POLICY_KINDS[r.doc["HostConfig"]["RestartPolicy"]["Name"]]))
+    by_policy = group(
+        fleet.inspections.values(), lambda r: (r.host, POLICY_KINDS[r.doc["HostConfig"]["RestartPolicy"]["Name"]])
+    )
     for key, records in by_policy.items():
         retries = [r.doc["HostConfig"]["RestartPolicy"].get("MaximumRetryCount") for r in records]
-        yield *key, len(records), sum(r.doc["State"]["Running"] for r in records), max(retries) if key[1] == "on_failure" else None
+        yield *key, len(records), sum(
+            r.doc["State"]["Running"] for r in records
+        ), max(retries) if key[1] == "on_failure" else None
 
 
 def node_allocation(fleet):
@@ -137,7 +147,9 @@ def node_allocation(fleet):
         running = [r.doc["HostConfig"] for r in records if r.doc["State"]["Running"]]
         memory, shares = ([host[name] for host in running] for name in ("Memory", "CpuShares"))
         ratio = sum(memory) / node["Memory"] if node["Memory"] else None
-        yield *key, node["Name"], node["Memory"], node["Cpus"], len(running), sum(memory), sum(shares), memory.count(0), shares.count(0), ratio
+        yield *key, node["Name"], node[
+            "Memory"
+        ], node["Cpus"], len(running), sum(memory), sum(shares), memory.count(0), shares.count(0), ratio
 
 
 def exposure_audit(fleet):
@@ -152,7 +164,9 @@ def exposure_audit(fleet):
         }
         findings = [name for name, holds in checks.items() if holds]
         ports = i["NetworkSettings"]["Ports"].items()
-        opened = {(public, port[1]) for port, bindings in ports for ip, public in bindings if ip in ("", "0.0.0.0", "::")}
+        opened = {
+            (public, port[1]) for port, bindings in ports for ip, public in bindings if ip in ("", "0.0.0.0", "::")
+        }
         if findings:
             team = i["Config"]["Labels"].get("org.example.team")
             yield *key, i["Config"]["Image"], team, findings, len(opened), bool(opened) or checks["host_network"]
@@ -186,7 +200,9 @@ def stream_container_state(fleet):
     removals = group(fleet.ok_rows("container_remove"), lambda row: (row.host, row.target))
     for key, record in fleet.inspections.items():
         i, removed_at = record.doc, min((row.ts for row in removals[key]), default=None)
-        yield *key, bare(i["Name"]), i["Config"]["Image"], i["State"]["Running"], i["State"]["ExitCode"], record.ts, removed_at
+        yield *key, bare(i["Name"]), i["Config"]["Image"], i["State"]["Running"], i["State"][
+            "ExitCode"
+        ], record.ts, removed_at
 
 
 def stream_start_latency(fleet):
@@ -245,7 +261,9 @@ def link_start_order(fleet):
 def inherited_mounts(fleet):
     def steps(keep):
         return {
-            key: [(key[0], fleet.leads_to(key[0], e.partition(":")[0])) for e in i["HostConfig"]["VolumesFrom"] if keep(e)]
+            key: [
+                (key[0], fleet.leads_to(key[0], e.partition(":")[0])) for e in i["HostConfig"]["VolumesFrom"] if keep(e)
+            ]
             for key, i in _docs(fleet.inspections)
         }
 
@@ -277,7 +295,9 @@ def resolve_images(fleet):
         if row.kind == "image":
             matched_by, found = fleet.find_images(row.host, row.lookup_key)
             only = found[0] if len(found) == 1 else {}
-            yield row.lookup_id, *_verdict(matched_by, found), only.get("Id"), only.get("Created"), only.get("VirtualSize")
+            yield row.lookup_id, *_verdict(
+                matched_by, found
+            ), only.get("Id"), only.get("Created"), only.get("VirtualSize")
 
 
 def match_registry_logins(fleet):
@@ -315,14 +335,18 @@ def tag_drift(fleet):
         meanings = group((i for _, i in tagged), lambda i: i["Id"])
         newest = max((i["Created"], i["Id"]) for _, i in tagged)[1]
         for image_id, copies in meanings.items() if len(meanings) > 1 else ():
-            yield tag, image_id, len(copies), max(i["Created"] for i in copies), image_id == newest, len(copies) / len(tagged)
+            yield tag, image_id, len(copies), max(
+                i["Created"] for i in copies
+            ), image_id == newest, len(copies) / len(tagged)
 
 
 def stale_containers(fleet):
     for key, i in _running(fleet):
         holders = fleet.tag_holders.get((key[0], i["Config"]["Image"]), [])
         if i["Image"] not in holders:
-            yield *key, i["Config"]["Image"], i["Image"], min(holders, default=None), "tag_moved" if holders else "tag_missing"
+            yield *key, i["Config"]["Image"], i["Image"], min(
+                holders, default=None
+            ), "tag_moved" if holders else "tag_missing"
 
 
 def _chain(fleet, key):
@@ -342,7 +366,9 @@ def image_ancestry(fleet):
             yield *key, "cyclic", None, None, None, None
         else:
             base = next((i["Id"] for i in chain[1:] if tags(i)), None)
-            yield *key, "broken" if beyond else "rooted", chain[-1]["Id"], len(chain) - 1, sum(i["Size"] for i in chain), base
+            yield *key, "broken" if beyond else "rooted", chain[-1]["Id"], len(chain) - 1, sum(
+                i["Size"] for i in chain
+            ), base
 
 
 def image_prune_plan(fleet):
@@ -400,7 +426,10 @@ def rollout_port_conflicts(fleet):
         return {(port[1], public, ip or "0.0.0.0") for port, bindings in ports.items() for ip, public in bindings}
 
     def clashes(claim, ports):
-        return any(claim[:2] == other[:2] and (claim[2] == other[2] or "0.0.0.0" in (claim[2], other[2])) for other in claims(ports))
+        return any(
+            claim[:2] == other[:2] and (claim[2] == other[2] or "0.0.0.0" in (claim[2], other[2]))
+            for other in claims(ports)
+        )
 
     up = group((r for r in fleet.containers.values() if _is_up(r.doc)), lambda r: r.host)
     for (host, rollout), specs in group(fleet.valid_specs, lambda spec: (spec.host, spec.rollout)).items():

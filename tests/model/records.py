@@ -18,7 +18,9 @@ def _pick(doc, *keys):
 
 
 def ingest_fleet(fleet):
-    entries = [(DECODED[r.op][1], r, bool(r.doc)) for r in fleet.records(*DECODED)] + [("logs", c, True) for c in fleet.chunks]
+    entries = [(DECODED[r.op][1], r, bool(r.doc)) for r in fleet.records(*DECODED)] + [
+        ("logs", c, True) for c in fleet.chunks
+    ]
     for key, members in group(entries, lambda entry: (entry[0], entry[1].ts.date())).items():
         accepted = sum(valid for _, _, valid in members)
         yield *key, accepted, len(members) - accepted, len({record.host for _, record, _ in members})
@@ -39,7 +41,12 @@ def quarantine_records(fleet):
 
 def ingest_containers(fleet):
     def fields(c):
-        return *_pick(c, "Id", "Command", "Created", "Image", "Names"), port_texts(c["Ports"]), pairs(c["Labels"]), c["Status"]
+        return (
+            *_pick(c, "Id", "Command", "Created", "Image", "Names"),
+            port_texts(c["Ports"]),
+            pairs(c["Labels"]),
+            c["Status"],
+        )
 
     newest = fleet.newest_lists("container_list")
     for r in fleet.records("container_list"):
@@ -84,7 +91,9 @@ def ingest_transfer_messages(fleet):
 def ingest_build_messages(fleet):
     for r in fleet.records("image_build"):
         kind, stream, error, detail = _pick(r.doc, "kind", "Stream", "Error", "ErrorDetail")
-        yield *row_key(r), r.ts, kind, stream, stream and trim(stream), error, *_pick(detail, "Code", "Message"), r.reason
+        yield *row_key(r), r.ts, kind, stream, stream and trim(stream), error, *_pick(
+            detail, "Code", "Message"
+        ), r.reason
 
 
 def ingest_removal_messages(fleet):
@@ -167,7 +176,9 @@ def rewrite_host_configs(fleet):
 def migrate_specs(fleet):
     for spec in fleet.valid_specs:
         config, host = _rewritten_config(spec.cfg)[1], _rewritten_host_config(spec.hc)[1]
-        yield spec.spec_id, spec.rollout, spec.host, spec.container_name, as_json(_config_json(config)), as_json(_host_config_json(host))
+        yield spec.spec_id, spec.rollout, spec.host, spec.container_name, as_json(_config_json(config)), as_json(
+            _host_config_json(host)
+        )
 
 
 def as_json(value):
@@ -217,7 +228,9 @@ def export_containers(fleet):
         ]
 
     for host, listed in _by_host(fleet.containers):
-        body = [r.doc | {"Created": int(r.doc["Created"].timestamp()), "Ports": port_rows(r.doc["Ports"])} for r in listed]
+        body = [
+            r.doc | {"Created": int(r.doc["Created"].timestamp()), "Ports": port_rows(r.doc["Ports"])} for r in listed
+        ]
         yield host, len(body), sum(len(element["Ports"]) for element in body), as_json(body)
 
 

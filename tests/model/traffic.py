@@ -25,9 +25,18 @@ def classify_api_calls(fleet):
             return "server_error"
         if r.op == "container_stop" and r.http_status == 304:
             return "already_stopped"
-        if r.http_status == 404 and subject == "container" and verb in ("inspect", "start", "stop", "restart", "remove", "logs"):
+        if r.http_status == 404 and subject == "container" and verb in (
+            "inspect",
+            "start",
+            "stop",
+            "restart",
+            "remove",
+            "logs",
+        ):
             return "container_not_found"
-        if r.http_status == 404 and (r.op == "container_create" or subject == "image" and verb in ("get", "push", "tag", "remove")):
+        if r.http_status == 404 and (
+            r.op == "container_create" or subject == "image" and verb in ("get", "push", "tag", "remove")
+        ):
             return "image_not_found"
         return "server_error" if r.http_status == 500 else "unknown_response"
 
@@ -66,7 +75,9 @@ def host_outages(fleet):
     failures = group((r for r in fleet.requests.values() if r.op != "ping" and not r.ok), lambda r: r.host)
     for host, pings in group((row for row in fleet.rows if row.op == "ping"), lambda row: row.host).items():
         runs = [list(run) for _, run in groupby(pings, lambda ping: ping.http_status == 200)]
-        outages = [(run, after and after[0].ts) for run, after in zip(runs, runs[1:] + [None]) if run[0].http_status != 200]
+        outages = [
+            (run, after and after[0].ts) for run, after in zip(runs, runs[1:] + [None]) if run[0].http_status != 200
+        ]
         for number, (run, recovered) in enumerate(outages, start=1):
             began = run[0].ts
             calls = sum(began <= r.start and (recovered is None or r.start < recovered) for r in failures[host])
@@ -86,7 +97,9 @@ def stream_call_windows(fleet):
 
 def transfer_outcomes(fleet):
     for r in fleet.requests_of(*TRANSFERS):
-        yield r.host, r.request_id, r.op, r.target, r.outcome, r.error, r.fault and r.fault.seq, len(r.rows), r.start, r.end
+        yield r.host, r.request_id, r.op, r.target, r.outcome, r.error, r.fault and r.fault.seq, len(
+            r.rows
+        ), r.start, r.end
 
 
 def stream_transfer_outcomes(fleet):
@@ -106,12 +119,18 @@ def registry_reliability(fleet):
     moved = Counter()
     for host, request_id, _, _, current, _, _ in layer_progress(fleet):
         moved[host, request_id] += current or 0
-    for key, transfers in group(fleet.requests_of(*TRANSFERS), lambda r: (registry_of(r.target), r.op, r.start.date())).items():
-        succeeded, failed, incomplete = (sum(r.outcome == name for r in transfers) for name in ("succeeded", "failed", "incomplete"))
+    for key, transfers in group(
+        fleet.requests_of(*TRANSFERS), lambda r: (registry_of(r.target), r.op, r.start.date())
+    ).items():
+        succeeded, failed, incomplete = (
+            sum(r.outcome == name for r in transfers) for name in ("succeeded", "failed", "incomplete")
+        )
         errors = Counter(r.error for r in transfers if r.outcome == "failed")
         top_error = min(errors, key=lambda error: (-errors[error], error), default=None)
         rate = failed / (succeeded + failed) if succeeded + failed else None
-        yield *key, len(transfers), succeeded, failed, incomplete, rate, top_error, sum(moved[r.host, r.request_id] for r in transfers)
+        yield *key, len(transfers), succeeded, failed, incomplete, rate, top_error, sum(
+            moved[r.host, r.request_id] for r in transfers
+        )
 
 
 def stream_messages(fleet):
@@ -119,7 +138,9 @@ def stream_messages(fleet):
         doc = r.doc
         detail = next(doc[key] for key in ("Status", "Error", "Stream", "Untagged", "Deleted") if key in doc)
         detail = trim(detail) if doc["kind"] == "output" else detail
-        yield *row_key(r), r.pos, r.op, r.target, r.ts, doc["kind"], detail, doc.get("Id"), doc.get("ProgressDetail", {}).get("Current")
+        yield *row_key(r), r.pos, r.op, r.target, r.ts, doc["kind"], detail, doc.get("Id"), doc.get(
+            "ProgressDetail", {}
+        ).get("Current")
 
 
 def _run_events(fleet):
@@ -143,7 +164,9 @@ def run_timeline(fleet):
 
 
 def run_outcomes(fleet):
-    for key, calls in group((r for r in fleet.requests.values() if r.run_id is not None), lambda r: (r.host, r.run_id)).items():
+    for key, calls in group(
+        (r for r in fleet.requests.values() if r.run_id is not None), lambda r: (r.host, r.run_id)
+    ).items():
         rows = sorted((row for call in calls for row in call.rows), key=order)
         creates, starts = ([row for row in rows if row.op == op] for op in ("container_create", "container_start"))
         pulls = [call for call in calls if call.op == "image_pull"]
@@ -168,7 +191,9 @@ def build_outcomes(fleet):
     for r in fleet.requests_of("image_build"):
         texts = [text for text in map(_output, r.messages) if text is not None]
         code = r.fault and r.fault.doc and r.fault.doc["ErrorDetail"].get("Code")
-        yield r.host, r.request_id, r.target, r.outcome, r.error, code, len(texts), "\n".join(texts), millis(r.start, r.end)
+        yield r.host, r.request_id, r.target, r.outcome, r.error, code, len(texts), "\n".join(texts), millis(
+            r.start, r.end
+        )
 
 
 def build_step_times(fleet):
@@ -229,7 +254,11 @@ def follow_logs(fleet):
 
 
 def filter_logs(fleet):
-    wanted = {(row.host, row.lookup_key) for row in fleet.table("lookup_keys") if row.kind == "container" and row.lookup_key is not None}
+    wanted = {
+        (row.host, row.lookup_key)
+        for row in fleet.table("lookup_keys")
+        if row.kind == "container" and row.lookup_key is not None
+    }
     for c in fleet.chunks:
         if (c.host, c.container) in wanted and c.channel == "stdout" and c.ts >= _march(8):
             yield *row_key(c), c.container, c.ts, f"{c.ts:%Y-%m-%dT%H:%M:%S.%fZ} {c.text}"
@@ -261,7 +290,9 @@ def assemble_log_lines(fleet):
 
 def frequent_log_patterns(fleet):
     for channel in CHANNELS:
-        patterns = Counter(re.sub("[0-9]+", "#", trim(c.text)) for c in fleet.chunks if c.channel == channel and trim(c.text))
+        patterns = Counter(
+            re.sub("[0-9]+", "#", trim(c.text)) for c in fleet.chunks if c.channel == channel and trim(c.text)
+        )
         for pattern, chunks in patterns.items():
             if chunks * 100 >= patterns.total():
                 yield channel, pattern, chunks, patterns.total()

@@ -16,7 +16,14 @@ HOSTS = ["h1.east.example", "h2.east.example", "h3.west.example", "hö4", "h5.we
 IDS = [f"{'abcdef012345' if n < 3 else f'{n:012x}'}{n:020x}" for n in range(14)]
 NAMES = ["db", "web", "cache", "Web", "größe", "a.b", "proxy", "queue", IDS[5][:12], IDS[6]]
 IMAGES = [
-    "app", "app:latest", "app:v1", "App1", "team/app:v1", "localhost/tool", "localhost:5000", "reg.example:5000/team/app",
+    "app",
+    "app:latest",
+    "app:v1",
+    "App1",
+    "team/app:v1",
+    "localhost/tool",
+    "localhost:5000",
+    "reg.example:5000/team/app",
     "old-reg.example:8443/team/a/b:v2", "REG.example/app", "app@sha256:ab12", "🚢x:1", "<none>:<none>",
 ]
 BAD_IMAGES = ["", "a/b/c", "/app", "APP", "app:", "app:v1\n", "x" * 256]
@@ -27,20 +34,43 @@ LOG_TEXTS = [
     "größe 12 🚢\n", "\x00\x1b 7 \n", "\u2028x\x85\n",
 ]
 TRANSFER_CHUNKS = [
-    "", None, {"status": "Pulling"}, {"Status": "Waiting", "Id": "l1"}, {"status": "Done", "id": "l2", "progressDetail": {}},
+    "",
+    None,
+    {"status": "Pulling"},
+    {"Status": "Waiting", "Id": "l1"},
+    {"status": "Done", "id": "l2", "progressDetail": {}},
     {"status": "Fetching", "id": "l1", "progress": "=>", "progressDetail": {"current": 5, "total": 9}},
-    {"status": "Fetching", "id": "l1", "progress": "=>", "ProgressDetail": {"Current": 3, "start": 1}, "error": "ignored"},
+    {
+        "status": "Fetching",
+        "id": "l1",
+        "progress": "=>",
+        "ProgressDetail": {"Current": 3, "start": 1},
+        "error": "ignored",
+    },
     {"status": "Fetching", "id": "l2", "progress": "=>", "progressDetail": {"current": "5"}},
 ]
 TRANSFER_FAULTS = [{"error": "denied"}, {"Error": "", "status": "x", "id": "l1"}, {"aux": 1}, "{", "[]", " "]
 BUILD_CHUNKS = [
-    "", {"stream": "Step 1 : FROM base\n"}, {"Stream": "Step 22 : RUN a\nb\n"}, {"stream": "Step 3 : "}, {"stream": " => cached\n"},
+    "",
+    {"stream": "Step 1 : FROM base\n"},
+    {"Stream": "Step 22 : RUN a\nb\n"},
+    {"stream": "Step 3 : "},
+    {"stream": " => cached\n"},
     {"stream": "\x1b[91mwarning: old\n"}, {"stream": "\n"}, {"stream": "\u00a0x\u00a0"},
 ]
 BUILD_FAULTS = [
-    {"error": "broke", "errorDetail": {"code": 2, "message": "m"}}, {"Error": "e", "ErrorDetail": {"Message": "m"}}, {"error": "bare"}, "{",
+    {"error": "broke", "errorDetail": {"code": 2, "message": "m"}},
+    {"Error": "e", "ErrorDetail": {"Message": "m"}},
+    {"error": "bare"},
+    "{",
+]
+REMOVALS = [
+    {"Untagged": "app"},
+    {"Deleted": "i1"},
+    {"Untagged": "a:", "Deleted": "i2"},
+    {"Untagged": 1, "Deleted": "i3"},
+    {"deleted": "i4"},
 ]
-REMOVALS = [{"Untagged": "app"}, {"Deleted": "i1"}, {"Untagged": "a:", "Deleted": "i2"}, {"Untagged": 1, "Deleted": "i3"}, {"deleted": "i4"}]
 
 
 def odd_fleet(seed=7):
@@ -106,10 +136,14 @@ class _Generator:
     def host_config(self):
         return {
             "PortBindings": self.port_map(),
-            "Links": [self.pick("{}", "/{}:alias", "{}::").format(name) for name in self.some(NAMES, self.pick(0, 1, 2))],
+            "Links": [
+                self.pick("{}", "/{}:alias", "{}::").format(name) for name in self.some(NAMES, self.pick(0, 1, 2))
+            ],
             "VolumesFrom": [name + self.pick("", ":ro", ":rw") for name in self.some(NAMES, self.pick(0, 1, 2))],
             "Binds": self.rarely([["/a:/b:rw"]], self.some(["/a:/b", "/a:/b:", "/a:/b:ro", ":/c"], 2), 0.04),
-            "Devices": self.some([{"pathOnHost": "/dev/a", "PathInContainer": "/dev/b", "cgroupPermissions": "rw"}], self.pick(0, 2)),
+            "Devices": self.some(
+                [{"pathOnHost": "/dev/a", "PathInContainer": "/dev/b", "cgroupPermissions": "rw"}], self.pick(0, 2)
+            ),
             "CapAdd": self.some(["NET_ADMIN", "net_admin"], self.pick(0, 2)),
             "CapDrop": self.some(["ALL"], 1),
             "NetworkMode": self.pick(None, "", "host", "bridge"),
@@ -117,12 +151,22 @@ class _Generator:
             "Memory": self.pick(None, 0, -1, 1 << 40),
             "CpuShares": self.pick(None, 512),
             "RestartPolicy": self.pick(
-                None, {"Name": ""}, {"Name": "always", "MaximumRetryCount": "x"}, {"Name": "on-failure", "MaximumRetryCount": self.pick(0, 5)}
+                None,
+                {"Name": ""},
+                {"Name": "always", "MaximumRetryCount": "x"},
+                {"Name": "on-failure", "MaximumRetryCount": self.pick(0, 5)},
             ),
         }
 
     def inspection(self):
-        node = {"ID": self.pick("n1", "n2"), "Name": self.pick("x", "y"), "Addr": "a", "IP": "i", "Memory": self.pick(0, 1 << 35), "Cpus": 4}
+        node = {
+            "ID": self.pick("n1", "n2"),
+            "Name": self.pick("x", "y"),
+            "Addr": "a",
+            "IP": "i",
+            "Memory": self.pick(0, 1 << 35),
+            "Cpus": 4,
+        }
         doc = inspection(
             self.pick(*IDS),
             Name=self.pick("/", "/", "") + self.pick(*NAMES),
@@ -150,26 +194,50 @@ class _Generator:
             public = {"PublicPort": self.pick(None, 80, 8080), "IP": self.pick(None, *IPS)}
             return {"PrivatePort": self.pick(80, 9), "Type": self.pick("tcp", "tcp", "udp", "TCP"), **public}
 
-        status, ports = self.pick("Up 1 hour", "Up 2 days (Paused)", "Exited (1)", "up"), [port_row() for _ in range(self.pick(0, 2, 5))]
-        return listed_container(self.pick(*IDS), Image=self.image_name(), Status=status, Ports=ports, Labels=self.labels(), Names=self.some(NAMES, 2))
+        status, ports = (
+            self.pick("Up 1 hour", "Up 2 days (Paused)", "Exited (1)", "up"),
+            [port_row() for _ in range(self.pick(0, 2, 5))],
+        )
+        return listed_container(
+            self.pick(*IDS),
+            Image=self.image_name(),
+            Status=status,
+            Ports=ports,
+            Labels=self.labels(),
+            Names=self.some(NAMES, 2),
+        )
 
     def image(self):
         tags = [self.image_name() for _ in range(self.pick(0, 0, 0, 1, 3))]
-        return image(self.pick(*IDS), self.pick("", "gone", *IDS), tags, Created=self.pick(1, 2), Size=self.pick(0, 7), Labels=self.labels())
+        return image(
+            self.pick(*IDS),
+            self.pick("", "gone", *IDS),
+            tags,
+            Created=self.pick(1, 2),
+            Size=self.pick(0, 7),
+            Labels=self.labels(),
+        )
 
     def call(self, host, op, body=None, **overrides):
         status = self.rarely([{"http_status": code} for code in (304, 404, 500, 503)], {}, 0.15)
         body = self.rarely(BROKEN_BODIES, body, 0.07)
-        self.rows.append(capture(op, next(self.request_ids), body, host=host, ts=self.moment(), **{**status, **overrides}))
+        self.rows.append(
+            capture(op, next(self.request_ids), body, host=host, ts=self.moment(), **{**status, **overrides})
+        )
 
     def response(self, host, op, bodies, **overrides):
         """A chunked response that may have gaps, jump far ahead in seq, or lack its end."""
         request_id, seq, ts = next(self.request_ids), self.rarely([1], 0), self.moment()
-        shared = {**self.rarely([{"http_status": 404}, {"http_status": 500}, {"chunked": False}], {"chunked": True}), **overrides}
+        shared = {
+            **self.rarely([{"http_status": 404}, {"http_status": 500}, {"chunked": False}], {"chunked": True}),
+            **overrides,
+        }
         for number, body in enumerate(bodies, start=1):
             channel = self.pick("stdout", "stderr", "stderr", "stderr", None) if op == "container_logs" else None
             is_last = number == len(bodies) and self.rarely([False], True)
-            self.rows.append(capture(op, request_id, body, host=host, seq=seq, ts=ts, is_last=is_last, channel=channel, **shared))
+            self.rows.append(
+                capture(op, request_id, body, host=host, seq=seq, ts=ts, is_last=is_last, channel=channel, **shared)
+            )
             seq += self.rarely([2, 70_000], 1, 0.06)
             ts += timedelta(seconds=self.pick(0, 0.0005, 1, 60, 300, 300.000001, -2))
 
@@ -186,48 +254,121 @@ class _Generator:
         for _ in range(45):
             self.call(host, "container_inspect", self.inspection(), target=self.container_key())
             self.call(host, "ping", "OK", http_status=self.pick(200, 200, 500, 404))
-            self.call(host, self.pick("container_stop", "container_restart", "container_remove", "image_tag"), target=self.container_key())
+            self.call(
+                host,
+                self.pick("container_stop", "container_restart", "container_remove", "image_tag"),
+                target=self.container_key(),
+            )
         for _ in range(12):
             created = {"Id": self.pick(*IDS[:3]), "Warnings": self.pick(None, ["w", "w"])}
             self.call(host, "container_create", created, target=self.image_name(), run_id=run_id())
             self.call(host, "container_start", target=self.pick(None, *IDS[:3]), run_id=run_id())
-            chunks = [self.rarely(TRANSFER_FAULTS, self.pick(*TRANSFER_CHUNKS), 0.08) for _ in range(self.pick(1, 4, 9))]
-            self.response(host, self.pick("image_pull", "image_pull", "image_push"), chunks, target=self.rarely([None], self.image_name()), run_id=run_id())
-            self.response(host, "container_logs", self.random.choices(LOG_TEXTS, k=self.pick(2, 12, 40)), target=self.container_key())
+            chunks = [
+                self.rarely(TRANSFER_FAULTS, self.pick(*TRANSFER_CHUNKS), 0.08) for _ in range(self.pick(1, 4, 9))
+            ]
+            self.response(
+                host,
+                self.pick("image_pull", "image_pull", "image_push"),
+                chunks,
+                target=self.rarely([None], self.image_name()),
+                run_id=run_id(),
+            )
+            self.response(
+                host,
+                "container_logs",
+                self.random.choices(LOG_TEXTS, k=self.pick(2, 12, 40)),
+                target=self.container_key(),
+            )
         for _ in range(5):
-            self.response(host, "image_build", [self.rarely(BUILD_FAULTS, self.pick(*BUILD_CHUNKS)) for _ in range(10)], target="app")
+            self.response(
+                host,
+                "image_build",
+                [self.rarely(BUILD_FAULTS, self.pick(*BUILD_CHUNKS)) for _ in range(10)],
+                target="app",
+            )
 
     def edge_cases(self):
         """Boundaries that chance would rarely hit."""
-        crash = inspection("c" * 64, Name="/crashy", state={"Running": False, "ExitCode": 9, "FinishedAt": f"{at(300):%Y%m%dT%H%M%S}.000Z"})
+        crash = inspection(
+            "c" * 64,
+            Name="/crashy",
+            state={"Running": False, "ExitCode": 9, "FinishedAt": f"{at(300):%Y%m%dT%H%M%S}.000Z"},
+        )
         self.rows.append(capture("container_inspect", "crash", crash, host="edge"))
         for seq, seconds in enumerate([-0.000001, 0, 150, 300.000999, 300.001]):
             target = ["crashy", "/crashy", "c" * 12][seq % 3]
-            self.rows.append(capture("container_logs", "words", f"{seq}", host="edge", seq=seq, ts=at(seconds), target=target, channel="stderr"))
+            self.rows.append(
+                capture(
+                    "container_logs",
+                    "words",
+                    f"{seq}",
+                    host="edge",
+                    seq=seq,
+                    ts=at(seconds),
+                    target=target,
+                    channel="stderr",
+                )
+            )
         for name, seconds in {"same": 0, "limit": 600, "late": 600.000001, "early": -0.000001}.items():
             self.rows.append(capture("container_create", f"create-{name}", {"Id": name}, host="edge", ts=at(299)))
-            self.rows.append(capture("container_start", f"start-{name}", host="edge", ts=at(299 + seconds), target=name))
+            self.rows.append(
+                capture("container_start", f"start-{name}", host="edge", ts=at(299 + seconds), target=name)
+            )
         self.rows.append(capture("container_list", "old", [listed_container("gone")], host="edge"))
         self.rows.append(capture("container_list", "new", [], host="edge", ts=at(1)))
-        for host, tags in {"twin1": "abcd", "twin2": "abcd", "twin3": "abcd", "half": "ab", "near": "abcef", "far": "axyz"}.items():
+        for host, tags in {
+            "twin1": "abcd",
+            "twin2": "abcd",
+            "twin3": "abcd",
+            "half": "ab",
+            "near": "abcef",
+            "far": "axyz",
+        }.items():
             self.rows.append(capture("image_list", "list", [image(tag, tags=[tag]) for tag in tags], host=host))
 
     def login_file(self):
         def entry():
-            credentials = self.pick("me:not-a-real-password", ":not-a-real-password:2", "büro:not-a-real-password", "no colon")
-            return self.rarely([5, {}, {"auth": 1}, {"auth": "%%%"}, {"auth": "/zo="}], {"auth": base64.b64encode(credentials.encode()).decode()}, 0.2)
-
-        urls = ["https://reg.example/v1/", "reg.example:5000", "http://REG.example:1", "localhost", "index.hub.example", "https://index.hub.example/v1/"]
+            credentials = self.pick(
+                "me:not-a-real-password", ":not-a-real-password:2", "büro:not-a-real-password", "no colon"
+            )
+            return self.rarely(
+                [5, {}, {"auth": 1}, {"auth": "%%%"}, {"auth": "/zo="}],
+                {"auth": base64.b64encode(credentials.encode()).decode()},
+                0.2,
+            )
+
+        urls = [
+            "https://reg.example/v1/",
+            "reg.example:5000",
+            "http://REG.example:1",
+            "localhost",
+            "index.hub.example",
+            "https://index.hub.example/v1/",
+        ]
         return json.dumps({url: entry() for url in self.some(urls, 8)})
 
     def context_files(self):
         paths = ["/a", "/a-b", "/d/.hidden", "/d/_x[1] %20", "/🚢", "/\uffee", "/" + "long/" * 40 + "n" * 120]
         for context in ["plain", "a/../b", "ünï 🚢", "unsafe1", "unsafe2", "unused"]:
             yield {"context": context, "path": "/d", "is_dir": True, "size": 4096}
-            yield {"context": context, "path": "/empty", "is_dir": True, "size": 0, "mode": 0o700, "content": b"ignored"}
+            yield {
+                "context": context,
+                "path": "/empty",
+                "is_dir": True,
+                "size": 0,
+                "mode": 0o700,
+                "content": b"ignored",
+            }
             for path in paths + {"unsafe1": ["/d/../x"], "unsafe2": ["relative", "/x//y", "/x/"]}.get(context, []):
                 content = self.pick(None, b"", self.random.randbytes(512), self.random.randbytes(700))
-                yield {"context": context, "path": path, "is_dir": False, "size": 1, "mode": self.pick(None, 0o4755, 0), "content": content}
+                yield {
+                    "context": context,
+                    "path": path,
+                    "is_dir": False,
+                    "size": 1,
+                    "mode": self.pick(None, 0o4755, 0),
+                    "content": content,
+                }
 
     def tables(self):
         def with_repeats(rows):
@@ -245,7 +386,9 @@ class _Generator:
         for row in self.rows:
             row["received_at"] = row["ts"] + timedelta(seconds=self.pick(-0.0005, 1, 3600, 3600.000001, 2 * 86400))
         self.random.shuffle(self.rows)
-        builds = {(row["host"], row["request_id"]) for row in self.rows if row["op"] == "image_build"} | {("edge", "crash"), ("unseen", "x")}
+        builds = {
+            (row["host"], row["request_id"]) for row in self.rows if row["op"] == "image_build"
+        } | {("edge", "crash"), ("unseen", "x")}
         contexts = [None, "unknown", "plain", "a/../b", "ünï 🚢", "unsafe1"]
         return {
             "captures": with_repeats(self.rows),
@@ -261,13 +404,31 @@ class _Generator:
             ),
             "login_files": [{"host": host, "login_json": self.login_file()} for host in HOSTS]
             + [{"host": f"broken{n}", "login_json": text} for n, text in enumerate(BROKEN_BODIES)],
-            "lookup_keys": numbered("lookup_id", 300, lambda: self.pick({"kind": "container", "lookup_key": self.container_key()}, {"kind": "image", "lookup_key": image_key()})),
-            "retag_requests": numbered("retag_id", 300, lambda: {"source_ref": image_key(), "target_ref": image_key(), "forced": self.pick(None, True, False)}),
+            "lookup_keys": numbered(
+                "lookup_id",
+                300,
+                lambda: self.pick(
+                    {"kind": "container", "lookup_key": self.container_key()},
+                    {"kind": "image", "lookup_key": image_key()},
+                ),
+            ),
+            "retag_requests": numbered(
+                "retag_id",
+                300,
+                lambda: {"source_ref": image_key(), "target_ref": image_key(), "forced": self.pick(None, True, False)},
+            ),
             "image_refs": numbered("ref_id", 200, lambda: {"image_ref": self.pick(None, *IMAGES, *BAD_IMAGES)}),
             "context_files": with_repeats(list(self.context_files())),
             "build_requests": with_repeats(
                 [
-                    {"host": host, "request_id": request_id, "sent_at": at(0), "context": self.pick(*contexts), "image_ref": image_key(), "use_cache": self.pick(None, False)}
+                    {
+                        "host": host,
+                        "request_id": request_id,
+                        "sent_at": at(0),
+                        "context": self.pick(*contexts),
+                        "image_ref": image_key(),
+                        "use_cache": self.pick(None, False),
+                    }
                     for host, request_id in sorted(builds)
                 ]
             ),

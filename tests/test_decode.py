@@ -23,7 +23,9 @@ CONFIG = {
     "Volumes": {"/v": {}},
     "Labels": {"k": "v"},
     **dict.fromkeys(["WorkingDir", "User", "Hostname", "DomainName"], "text"),
-    **dict.fromkeys(["AttachStdin", "AttachStdout", "AttachStderr", "Tty", "OpenStdin", "StdinOnce", "NetworkDisabled"], True),
+    **dict.fromkeys(
+        ["AttachStdin", "AttachStdout", "AttachStderr", "Tty", "OpenStdin", "StdinOnce", "NetworkDisabled"], True
+    ),
 }
 HOST_CONFIG = {
     "PortBindings": {"80/tcp": [{"HostIp": "", "HostPort": "80"}]},
@@ -37,10 +39,23 @@ HOST_CONFIG = {
 }
 NODE = {"ID": "n", "Name": "node", "Addr": "a", "IP": "i", "Memory": 1 << 40, "Cpus": 4, "Labels": {"k": "v"}}
 INSPECTION = inspection(
-    "c1", Config=CONFIG, HostConfig=HOST_CONFIG, Node=NODE, Volumes={"/v": "/h"}, VolumesRW={"/v": True}, MountLabel="m", ProcessLabel="p"
+    "c1",
+    Config=CONFIG,
+    HostConfig=HOST_CONFIG,
+    Node=NODE,
+    Volumes={"/v": "/h"},
+    VolumesRW={"/v": True},
+    MountLabel="m",
+    ProcessLabel="p",
 )
 PORT_ROW = {"PrivatePort": 80, "Type": "tcp", "PublicPort": 8080, "IP": "::"}
-PROGRESS = {"status": "s", "id": "l", "progress": "p", "error": "e", "progressDetail": {"current": 1, "Total": 2, "start": 3}}
+PROGRESS = {
+    "status": "s",
+    "id": "l",
+    "progress": "p",
+    "error": "e",
+    "progressDetail": {"current": 1, "Total": 2, "start": 3},
+}
 BUILD_ERROR = {"error": "e", "errorDetail": {"code": 1, "message": "m"}}
 
 ABSENT = object()
@@ -80,8 +95,12 @@ def mutated(tmp_path_factory):
         "image_build": BUILD_ERROR,
         "image_remove": [{"Untagged": "app", "Deleted": "i1"}],
     }
-    captures = [capture(op, f"{op}{n}", changed) for op, body in bodies.items() for n, changed in enumerate(mutations(body))]
-    documents = [(config, HOST_CONFIG) for config in mutations(CONFIG)] + [(CONFIG, host) for host in mutations(HOST_CONFIG)]
+    captures = [
+        capture(op, f"{op}{n}", changed) for op, body in bodies.items() for n, changed in enumerate(mutations(body))
+    ]
+    documents = [(config, HOST_CONFIG) for config in mutations(CONFIG)] + [
+        (CONFIG, host) for host in mutations(HOST_CONFIG)
+    ]
     specs = [
         {"spec_id": n, "rollout": "r", "host": "h", "config": json.dumps(config), "host_config": json.dumps(host)}
         for n, (config, host) in enumerate(documents)
@@ -91,7 +110,17 @@ def mutated(tmp_path_factory):
 
 @pytest.mark.parametrize(
     "table",
-    ["inspections", "containers", "images", "create_responses", "transfer_messages", "build_messages", "removal_messages", "container_configs", "host_configs"],
+    [
+        "inspections",
+        "containers",
+        "images",
+        "create_responses",
+        "transfer_messages",
+        "build_messages",
+        "removal_messages",
+        "container_configs",
+        "host_configs",
+    ],
 )
 def test_every_field_with_every_wrong_value(spark, mutated, table):
     name = f"ingest_{table}"
@@ -126,15 +155,31 @@ def test_image_names(spark):
     normalized = images.normalize_names(given, "name")
     assert_same_rows(rows_of(normalized.drop("image", "name_without_tag")), expected)
 
-    again = images.normalize_names(normalized.select(F.col("image").alias("once"), F.col("image").alias("name")).dropna(), "name")
+    again = images.normalize_names(
+        normalized.select(F.col("image").alias("once"), F.col("image").alias("name")).dropna(), "name"
+    )
     assert all(row.once == row.image for row in again.collect())
 
 
 def test_times(spark):
-    same_instant = ["2025-03-04T10:00:00.123987654Z", "20250304T100000.123Z", "2025-03-04T15:30:00.1239+05:30", "20250304T060000.123-0400"]
+    same_instant = [
+        "2025-03-04T10:00:00.123987654Z",
+        "20250304T100000.123Z",
+        "2025-03-04T15:30:00.1239+05:30",
+        "20250304T060000.123-0400",
+    ]
     no_instant = [
-        "0001-01-01T00:00:00Z", "2025-03-04T10:00:00Z", "2025-03-04T10:00:00.123", "2025-02-30T10:00:00.1Z", "2025-03-04T24:00:00.1Z",
-        "2025-03-04T10:00:00.1234567890Z", "2025-03-04T10:00:00.1Z\n", "20250304T10:00:00.1Z", "0000-01-01T00:00:00.0Z", "2025", "",
+        "0001-01-01T00:00:00Z",
+        "2025-03-04T10:00:00Z",
+        "2025-03-04T10:00:00.123",
+        "2025-02-30T10:00:00.1Z",
+        "2025-03-04T24:00:00.1Z",
+        "2025-03-04T10:00:00.1234567890Z",
+        "2025-03-04T10:00:00.1Z\n",
+        "20250304T10:00:00.1Z",
+        "0000-01-01T00:00:00.0Z",
+        "2025",
+        "",
     ]
     texts = spark.createDataFrame([(text,) for text in same_instant + no_instant], "text string")
     parsed = dict(texts.select("text", F.unix_micros(parse_time(F.col("text")))).collect())
@@ -162,7 +207,10 @@ def test_json_is_read_strictly_and_the_last_repeated_key_counts(spark, text, exp
 
 def test_inspections_survive_export_and_decoding(spark, odd):
     original = current.inspections(read_captures(spark, odd.data_dir))
-    responses = export.inspections(original).select("host", "body", F.lit("container_inspect").alias("op"), F.lit(200).alias("http_status"))
+    responses = (
+        export.inspections(original)
+        .select("host", "body", F.lit("container_inspect").alias("op"), F.lit(200).alias("http_status"))
+    )
     again = decode.inspections(responses).drop("body", "op", "http_status", "pos", "error_reason")
     record = F.to_json(F.struct(*again.columns))
     assert_same_rows(rows_of(again.select(record)), rows_of(original.select(record)))

@@ -18,7 +18,10 @@ def fleet(request):
 
 def assert_close(row, records):
     assert row.sightings == len(records)
-    for estimate, exact in ((row.containers, len({(r.host, r.doc["Id"]) for r in records})), (row.hosts, len({r.host for r in records}))):
+    for estimate, exact in (
+        (row.containers, len({(r.host, r.doc["Id"]) for r in records})),
+        (row.hosts, len({r.host for r in records})),
+    ):
         assert abs(estimate - exact) <= max(2, 0.05 * exact)
 
 
@@ -42,7 +45,9 @@ def test_image_reach(spark, fleet, tmp_path):
 
 
 def test_transfer_times(spark, fleet):
-    succeeded = group((r for r in fleet.requests_of(*TRANSFERS) if r.outcome == "succeeded"), lambda r: (registry_of(r.target), r.op))
+    succeeded = group(
+        (r for r in fleet.requests_of(*TRANSFERS) if r.outcome == "succeeded"), lambda r: (registry_of(r.target), r.op)
+    )
     rows = calls.approx_transfer_times(spark, fleet.data_dir).collect()
     assert sorted((row.registry, row.op) for row in rows) == sorted(succeeded)
     for row in rows:

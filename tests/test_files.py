@@ -71,7 +71,9 @@ def test_dumps_are_read_in_their_charset(spark, tmp_path):
     for n, (_, content, *_) in enumerate(cases):
         if content is not None:
             (folder / f"_{n}.gz").write_bytes(content)
-    index = spark.createDataFrame([(n, case[0], f"_{n}.gz") for n, case in enumerate(cases)], "dump_id int, charset string, file_name string")
+    index = spark.createDataFrame(
+        [(n, case[0], f"_{n}.gz") for n, case in enumerate(cases)], "dump_id int, charset string, file_name string"
+    )
     assert_same_rows(rows_of(dumps.read_dumps(index, str(folder))), [(n, *case[2:]) for n, case in enumerate(cases)])
 
 
@@ -85,11 +87,15 @@ def test_scanning_skips_and_renames_nothing(spark, tmp_path, entries_per_walk):
     (root / "empty").mkdir()
     os.chmod(root / ".hidden", 0o751)
 
-    roots = spark.createDataFrame([("plain", str(root)), ("uri", root.as_uri()), ("gone", f"{root}-gone")], "context string, root string")
+    roots = spark.createDataFrame(
+        [("plain", str(root)), ("uri", root.as_uri()), ("gone", f"{root}-gone")], "context string, root string"
+    )
     manifest = trees.scan(roots, entries_per_walk)
     entries = [(path, False, len(content), content) for path, content in files.items()]
     entries += [(path, True, 0, None) for path in ("/_out", "/_out/deep", "/_out/deep/er", "/empty")]
-    assert_same_rows(rows_of(manifest.drop("mode")), [(context, *entry) for context in ("plain", "uri") for entry in entries])
+    assert_same_rows(
+        rows_of(manifest.drop("mode")), [(context, *entry) for context in ("plain", "uri") for entry in entries]
+    )
     assert manifest.where("path = '/.hidden'").first().mode == 0o751
 
 
@@ -97,7 +103,9 @@ def test_a_link_to_an_enclosing_folder_is_not_followed_for_ever(spark, tmp_path)
     (tmp_path / "root" / "sub").mkdir(parents=True)
     (tmp_path / "root" / "sub" / "up").symlink_to(tmp_path / "root")
     (tmp_path / "root" / "dangling").symlink_to(tmp_path / "nowhere")
-    manifest = trees.write_manifest(spark.createDataFrame([("c", f"{tmp_path}/root")], "context string, root string"), f"{tmp_path}/out")
+    manifest = trees.write_manifest(
+        spark.createDataFrame([("c", f"{tmp_path}/root")], "context string, root string"), f"{tmp_path}/out"
+    )
     assert sorted(row.path for row in manifest.collect()) == ["/sub", "/sub/up"]
 
 
@@ -123,5 +131,9 @@ def test_the_build_job_packs_each_requested_context_once(spark, odd, tmp_path):
         copy.write(archive_bytes(index)["plain"])
         copy.seek(0)
         with tarfile.open(fileobj=copy) as archive:
-            digests = {member.name: hashlib.sha256(archive.extractfile(member).read()).hexdigest() for member in archive if member.isfile()}
+            digests = {
+                member.name: hashlib.sha256(archive.extractfile(member).read()).hexdigest()
+                for member in archive
+                if member.isfile()
+            }
     assert digests == {row[2]: row[6] for row in traffic.pack_build_contexts(odd) if row[0] == "plain" and not row[3]}

@@ -50,7 +50,9 @@ def shapes(tmp_path_factory):
     for host, parents in parent_maps():
         listed = [image(name, parent, [f"t{name}"] * (rng.random() < 0.02)) for name, parent in parents.items()]
         captures.append(capture("image_list", "list", listed, host=host))
-        captures.append(capture("container_inspect", "user", inspection("user", Image=rng.choice(list(parents))), host=host))
+        captures.append(
+            capture("container_inspect", "user", inspection("user", Image=rng.choice(list(parents))), host=host)
+        )
     for host, needs in dependency_maps():
         for name, others in needs.items():
             volumes = {"/v": f"/{name}"} if rng.random() < 0.1 else {}
@@ -61,11 +63,14 @@ def shapes(tmp_path_factory):
 
 
 @pytest.mark.parametrize(
-    "name", ["image_ancestry", "image_prune_plan", "base_image_impact", "link_groups", "link_start_order", "inherited_mounts"]
+    "name",
+    ["image_ancestry", "image_prune_plan", "base_image_impact", "link_groups", "link_start_order", "inherited_mounts"],
 )
 def test_long_chains_take_few_passes(spark, shapes, name, monkeypatch):
     labels = []
     new_folder = scratch.new_folder
-    monkeypatch.setattr(scratch, "new_folder", lambda session, label: labels.append(label) or new_folder(session, label))
+    monkeypatch.setattr(
+        scratch, "new_folder", lambda session, label: labels.append(label) or new_folder(session, label)
+    )
     assert_matches_model(name, jobs()[name](spark, shapes.data_dir), shapes)
     assert 0 < labels.count("iteration") <= CHAIN.bit_length() + 4

@@ -52,10 +52,19 @@ def test_ingest_resumes_after_a_stop_and_takes_in_further_captures(spark, odd, t
     assert_matches_model("ingest_fleet", ingestion.ingest_fleet(spark, odd.data_dir, output), odd)
 
     for table in {"logs", "quarantine", *(table for _, table in DECODED.values())}:
-        assert {"host", "request_id", "seq", "ts", "target", "capture_date"} <= set(spark.read.parquet(f"{output}/{table}").columns)
-    assert {"config", "host_config", "mounts", "state", "network", "node"} <= set(spark.read.parquet(f"{output}/inspections").columns)
-    rejected = spark.read.parquet(f"{output}/quarantine").select("host", "request_id", "seq", "pos", "error_reason", "body")
-    assert_same_rows(rows_of(rejected), [(r.host, r.request_id, r.seq, r.pos, r.reason, r.body) for r in odd.records(*DECODED) if r.reason])
+        assert {"host", "request_id", "seq", "ts", "target", "capture_date"} <= set(
+            spark.read.parquet(f"{output}/{table}").columns
+        )
+    assert {"config", "host_config", "mounts", "state", "network", "node"} <= set(
+        spark.read.parquet(f"{output}/inspections").columns
+    )
+    rejected = (
+        spark.read.parquet(f"{output}/quarantine").select("host", "request_id", "seq", "pos", "error_reason", "body")
+    )
+    assert_same_rows(
+        rows_of(rejected),
+        [(r.host, r.request_id, r.seq, r.pos, r.reason, r.body) for r in odd.records(*DECODED) if r.reason],
+    )
 
 
 def test_inventory_resumes_without_rereading_finished_days(spark, odd, tmp_path, monkeypatch):
@@ -67,20 +76,32 @@ def test_inventory_resumes_without_rereading_finished_days(spark, odd, tmp_path,
     assert len(finished) == 2
 
     # If rows of finished days were read again, these renamed ones would show up as new hosts.
-    rows = [vars(row) | ({"host": "reread"} if row.received_at.date() in finished else {}) for row in odd.table("captures")]
+    rows = [
+        vars(row) | ({"host": "reread"} if row.received_at.date() in finished else {}) for row in odd.table("captures")
+    ]
     data_dir = write_data(f"{tmp_path}/data", captures=rows)
     inventory.upsert_container_inventory(spark, data_dir, output, before=date(2025, 3, 10))
     assert max(inventory.finished_days(spark, output)) < date(2025, 3, 10)
     for _ in range(2):
-        assert_matches_model("upsert_container_inventory", inventory.upsert_container_inventory(spark, data_dir, output), odd)
-    assert spark.read.parquet(f"{output}/quarantine").count() == sum(bool(r.reason) for r in odd.records("container_list"))
+        assert_matches_model(
+            "upsert_container_inventory", inventory.upsert_container_inventory(spark, data_dir, output), odd
+        )
+    assert spark.read.parquet(f"{output}/quarantine").count() == sum(
+        bool(r.reason) for r in odd.records("container_list")
+    )
 
 
 def test_listing_quarantines_the_bad_elements_of_the_newest_lists(spark, odd, tmp_path):
     containers.list_containers(spark, odd.data_dir, str(tmp_path))
     newest = odd.newest_lists("container_list")
-    expected = [(r.host, r.pos, r.reason) for r in odd.records("container_list") if r.reason and (r.host, r.request_id, r.seq) in newest]
-    assert_same_rows(rows_of(outputs.read_current(spark, f"{tmp_path}/quarantine").select("host", "pos", "error_reason")), expected)
+    expected = [
+        (r.host, r.pos, r.reason)
+        for r in odd.records("container_list")
+        if r.reason and (r.host, r.request_id, r.seq) in newest
+    ]
+    assert_same_rows(
+        rows_of(outputs.read_current(spark, f"{tmp_path}/quarantine").select("host", "pos", "error_reason")), expected
+    )
 
 
 def test_rollout_outputs_and_their_replacement(spark, odd, empty_dir, tmp_path):
@@ -88,8 +109,12 @@ def test_rollout_outputs_and_their_replacement(spark, odd, empty_dir, tmp_path):
     rollouts.prepare_rollout(spark, odd.data_dir, output)
     pulls = {(row[2], row[4]) for row in expected_inventory.prepare_rollout(odd) if row[3] == "pull_then_run"}
     assert_same_rows(rows_of(outputs.read_current(spark, f"{output}/pulls").select("host", "image")), pulls)
-    requests = [json.loads(row.value) for row in outputs.read_current(spark, f"{output}/create_requests", "text").collect()]
-    assert {request["spec_id"]: request["body"]["Image"] for request in requests} == {s.spec_id: s.cfg["Image"] for s in odd.valid_specs}
+    requests = [
+        json.loads(row.value) for row in outputs.read_current(spark, f"{output}/create_requests", "text").collect()
+    ]
+    assert {request["spec_id"]: request["body"]["Image"] for request in requests} == {
+        s.spec_id: s.cfg["Image"] for s in odd.valid_specs
+    }
     rejected = {row.source_key for row in outputs.read_current(spark, f"{output}/quarantine").collect()}
     assert rejected == {str(spec.spec_id) for spec in odd.specs if spec.reason}
 
@@ -109,6 +134,8 @@ def test_no_output_holds_a_password(spark, odd, tmp_path):
 
 def test_iterating_keeps_only_the_last_state(spark, tmp_path, monkeypatch):
     monkeypatch.setattr(scratch, "_shared_root", lambda session: str(tmp_path))
-    halved = scratch.iterate(spark.range(9), lambda state: state.select(F.floor(F.col("id") / 2).alias("id")), F.max("id"))
+    halved = scratch.iterate(
+        spark.range(9), lambda state: state.select(F.floor(F.col("id") / 2).alias("id")), F.max("id")
+    )
     assert [row.id for row in halved.collect()] == [0] * 9
     assert len(list(Path(tmp_path, "fleetframe").iterdir())) == 1

@@ -13,16 +13,31 @@ from tests.compare import assert_same_rows, rows_of
 
 @pytest.fixture(scope="module")
 def specs(spark):
-    rows = [(1, '{"Image": "app", "User": "me", "Env": ["OLD=1"]}', '{"Memory": 5, "CpusetCpus": "0"}'), (2, '{"Image": "b"}', None)]
+    rows = [
+        (1, '{"Image": "app", "User": "me", "Env": ["OLD=1"]}', '{"Memory": 5, "CpusetCpus": "0"}'),
+        (2, '{"Image": "b"}', None),
+    ]
     return decode.specs(spark.createDataFrame(rows, "spec_id bigint, config string, host_config string"))
 
 
 def test_values_replace_only_where_the_condition_is_true(specs):
     changed = rewrites.rewrite_configs(
-        specs, F.col("config.user_name") == "me", image="new", entry_point=None, env={"A": "1"}, user_name="", labels={}, exposed_ports=[]
+        specs,
+        F.col("config.user_name") == "me",
+        image="new",
+        entry_point=None,
+        env={"A": "1"},
+        user_name="",
+        labels={},
+        exposed_ports=[],
+    )
+    columns = (
+        changed.select("matched", *flat.config_columns())
+        .select("matched", "image", "entry_point", "env", "user_name", "labels")
+    )
+    assert_same_rows(
+        rows_of(columns), [(True, "new:latest", None, ["A=1"], None, []), (False, "b:latest", None, [], None, [])]
     )
-    columns = changed.select("matched", *flat.config_columns()).select("matched", "image", "entry_point", "env", "user_name", "labels")
-    assert_same_rows(rows_of(columns), [(True, "new:latest", None, ["A=1"], None, []), (False, "b:latest", None, [], None, [])])
 
 
 def test_host_values_in_every_spelling(specs):
@@ -41,7 +56,10 @@ def test_host_values_in_every_spelling(specs):
     assert (row.restart_policy, row.max_retries, row.network_mode) == ("always", None, "net-1")
 
 
-@pytest.mark.parametrize("changes", [{"colour": "red"}, {"restart_policy": "on_failure"}, {"restart_policy": "often"}, {"limits": {"disk": 1}}])
+@pytest.mark.parametrize(
+    "changes",
+    [{"colour": "red"}, {"restart_policy": "on_failure"}, {"restart_policy": "often"}, {"limits": {"disk": 1}}],
+)
 def test_unknown_fields_and_values_are_refused(specs, changes):
     with pytest.raises(ValueError):
         rewrites.rewrite_host_configs(specs, F.lit(True), **changes)

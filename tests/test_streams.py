@@ -56,7 +56,9 @@ def test_batches_restarts_and_replays_change_nothing(spark, odd, tmp_path, name)
     if quarantined:
         location = f"{feed.output}/quarantine"
         stored = outputs.read_all(spark, location) if name == "stream_messages" else spark.read.parquet(location)
-        expected = [(r.host, r.request_id, r.seq, r.pos, r.reason, r.body) for r in odd.records(*quarantined) if r.reason]
+        expected = [
+            (r.host, r.request_id, r.seq, r.pos, r.reason, r.body) for r in odd.records(*quarantined) if r.reason
+        ]
         assert_same_rows(rows_of(stored.select("host", "request_id", "seq", "pos", "error_reason", "body")), expected)
 
 
@@ -68,7 +70,9 @@ def test_transfers_are_announced_when_decided_and_forgotten_later(spark, tmp_pat
         return sorted(rows_of(feed.run().select("request_id", "outcome", "error_seq")))
 
     feed = Feed(spark, tmp_path, streams.stream_transfer_outcomes, lateness=timedelta(hours=1), wait=timedelta(hours=1))
-    feed.deliver(chunk("whole", 0, is_last=True), chunk("gap", 0), chunk("gap", 2, {"error": "second"}), chunk("stalled", 0))
+    feed.deliver(
+        chunk("whole", 0, is_last=True), chunk("gap", 0), chunk("gap", 2, {"error": "second"}), chunk("stalled", 0)
+    )
     assert announced() == [("whole", "succeeded", None)]
 
     feed.deliver(chunk("gap", 1, {"error": "first"}), chunk("whole", 0, is_last=True))
@@ -100,7 +104,10 @@ def test_open_windows_are_visible_and_closed_ones_leave_no_state(spark, tmp_path
 def test_an_unstarted_container_is_reported_once_its_wait_is_over(spark, tmp_path):
     feed = Feed(spark, tmp_path, streams.stream_start_latency, lateness=timedelta(minutes=1))
     assert feed.deliver(capture("container_create", 1, {"Id": "idle"})).run().count() == 0
-    later = [capture("container_create", 2, {"Id": "next"}, ts=at(HOUR)), capture("container_start", 3, target="next", ts=at(HOUR))]
+    later = [
+        capture("container_create", 2, {"Id": "next"}, ts=at(HOUR)),
+        capture("container_start", 3, target="next", ts=at(HOUR)),
+    ]
     assert rows_of(feed.deliver(*later).run().select("container_id", "timed_out")) == [("idle", True)]
 
 
@@ -115,7 +122,9 @@ def test_old_rows_that_arrive_late_are_kept_but_their_copies_are_not(spark, tmp_
 
 
 def test_upserts_survive_compaction_and_replay(spark, tmp_path):
-    table = UpsertTable(spark, str(tmp_path), lambda rows: rows.groupBy("key").sum("n").toDF("key", "n"), compact_every=2)
+    table = UpsertTable(
+        spark, str(tmp_path), lambda rows: rows.groupBy("key").sum("n").toDF("key", "n"), compact_every=2
+    )
     for batch_id in (0, 1, 1, 2, 2):
         table.upsert(spark.sql(f"SELECT explode(array('all', 'only {batch_id}')) AS key, 1L AS n"), batch_id)
     assert dict(table.read().collect()) == {"all": 3, "only 0": 1, "only 1": 1, "only 2": 1}
