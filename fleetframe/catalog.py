@@ -1,27 +1,48 @@
-"""The runnable jobs by name."""
+"""The runnable jobs by name: the public functions of the modules in ``fleetframe.plans``."""
 
 from __future__ import annotations
 
 import inspect
 from collections.abc import Callable
+from types import ModuleType
 
 from pyspark.sql import DataFrame
 
 from fleetframe.plans import (
-    builds, calls, containers, exports, images, ingestion, inventory, logs, models, rollouts, streams,
+    builds,
+    calls,
+    containers,
+    exports,
+    images,
+    ingestion,
+    inventory,
+    loading,
+    logs,
+    models,
+    rollouts,
+    streams,
 )
 
-_MODULES = (ingestion, containers, inventory, images, rollouts, exports, logs, calls, builds, streams, models)
+Job = Callable[..., DataFrame]
 
 
-def jobs() -> dict[str, Callable[..., DataFrame]]:
-    """Every public function of ``fleetframe.plans`` that starts with ``(spark, data_dir)``."""
+def jobs() -> dict[str, Job]:
+    """The jobs that take ``(spark, data_dir)``."""
+    return _jobs_of(ingestion, containers, inventory, images, rollouts, exports, logs, calls, builds, streams, models)
+
+
+def loaders() -> dict[str, Job]:
+    """The jobs that read files from elsewhere."""
+    return _jobs_of(loading)
+
+
+def _jobs_of(*modules: ModuleType) -> dict[str, Job]:
     return {
         name: function
-        for module in _MODULES
+        for module in modules
         for name, function in vars(module).items()
         if inspect.isfunction(function)
         and function.__module__ == module.__name__
         and not name.startswith("_")
-        and list(inspect.signature(function).parameters)[:2] == ["spark", "data_dir"]
+        and function.__annotations__["return"] == "DataFrame"
     }

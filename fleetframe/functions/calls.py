@@ -11,8 +11,16 @@ from pyspark.sql import functions as F
 # The operations of the engine's API, by the HTTP status that means success.
 SUCCESS_STATUS = {
     200: (
-        "container_list", "container_inspect", "container_logs", "image_list", "image_get",
-        "image_pull", "image_push", "image_build", "image_remove", "ping",
+        "container_list",
+        "container_inspect",
+        "container_logs",
+        "image_list",
+        "image_get",
+        "image_pull",
+        "image_push",
+        "image_build",
+        "image_remove",
+        "ping",
     ),
     201: ("container_create", "image_tag"),
     204: ("container_start", "container_stop", "container_restart", "container_remove"),
@@ -22,8 +30,12 @@ STREAMED_OPS = ("container_logs", "image_pull", "image_push", "image_build")
 # What a 404 means, and for which operations.
 NOT_FOUND = {
     "container_not_found": (
-        "container_inspect", "container_start", "container_stop", "container_restart",
-        "container_remove", "container_logs",
+        "container_inspect",
+        "container_start",
+        "container_stop",
+        "container_restart",
+        "container_remove",
+        "container_logs",
     ),
     "image_not_found": ("container_create", "image_get", "image_push", "image_tag", "image_remove"),
 }

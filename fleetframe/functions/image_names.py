@@ -14,12 +14,20 @@ from fleetframe.functions.reasons import Check, first_reason
 DEFAULT_TAG = "latest"
 NONE = "<none>"
 UNTAGGED = f"{NONE}:{NONE}"
-REASONS = ("invalid_registry", "invalid_namespace", "invalid_repository", "invalid_tag")
 
 _REGISTRY = r"[^/.:]*+[.:][^/]*+|localhost"
 # Groups: registry, namespace with its slash, repository, tag with its colon.
 _PARTS = rf"(?s)\A(?:({_REGISTRY})/)?+([^/]*+/)?+([^:]*+)(.*)"
-_NAME = r"(?=.*[a-z0-9]).{1,255}"
+_PAST_REGISTRY = rf"\A(?:(?:{_REGISTRY})/)?+"
+_PAST_NAMESPACE = rf"{_PAST_REGISTRY}(?:[^/]*+/)?+"
+# What rules a text out. A namespace or repository needs one of a-z or 0-9 and has at most 255
+# characters; a tag is a word character and up to 128 more, among which dots and hyphens may be.
+FLAWS = {
+    "invalid_registry": rf"\A(?!(?:{_REGISTRY})/)[^/]*+/[^/]*+/",
+    "invalid_namespace": rf"{_PAST_REGISTRY}(?:[^/a-z0-9]*+|[^/]{{256,}}+)/",
+    "invalid_repository": rf"{_PAST_NAMESPACE}(?:[^:a-z0-9]*+(?::|\z)|[^:]{{256}})",
+    "invalid_tag": rf"{_PAST_NAMESPACE}[^:]*+:(?!(?:\w[\w.-]{{0,128}}+|{NONE})\z)",
+}
 
 
 def _part(name: Column, group: int) -> Column:
@@ -28,13 +36,7 @@ def _part(name: Column, group: int) -> Column:
 
 def checks(name: Column) -> list[Check]:
     """The ways in which a non-null text can fail to be an image name."""
-    conditions = (
-        name.rlike(rf"\A(?!(?:{_REGISTRY})/)[^/]*+/[^/]*+/"),
-        ~_part(name, 2).rlike(rf"(?s)\A(?:{_NAME}/)?\z"),
-        ~_part(name, 3).rlike(rf"(?s)\A{_NAME}\z"),
-        ~_part(name, 4).rlike(rf"\A(?::\w[\w.-]{{0,128}}|:{NONE})?\z"),
-    )
-    return list(zip(REASONS, conditions))
+    return [(reason, name.rlike(flaw)) for reason, flaw in FLAWS.items()]
 
 
 def error_reason(name: Column) -> Column:
@@ -43,7 +45,8 @@ def error_reason(name: Column) -> Column:
 
 def canonical(name: Column) -> Column:
     """The canonical form of a name known to be valid."""
-    return F.concat(name, F.when(_part(name, 4) == "", f":{DEFAULT_TAG}").otherwise(""))
+    has_tag = F.substring_index(name, "/", -1).contains(":")
+    return F.concat(name, F.when(has_tag, "").otherwise(f":{DEFAULT_TAG}"))
 
 
 def try_canonical(name: Column) -> Column:

@@ -18,7 +18,16 @@ from fleetframe.functions import image_names, ports, settings
 from fleetframe.functions.arrays import named
 from fleetframe.functions.reasons import Check
 from fleetframe.functions.strict_json import (
-    ANYTHING, FLAG, INT, LONG, TEXT, TEXT_MAP, TEXTS, Json, any_true, shape,
+    ANYTHING,
+    FLAG,
+    INT,
+    LONG,
+    TEXT,
+    TEXT_MAP,
+    TEXTS,
+    Json,
+    any_true,
+    shape,
 )
 from fleetframe.functions.times import from_epoch_seconds, parse_time
 
@@ -109,7 +118,11 @@ _INSPECTION = shape(
         "NetworkSettings": _NETWORK,
     },
     optional={
-        "MountLabel": TEXT, "ProcessLabel": TEXT, "Volumes": TEXT_MAP, "VolumesRW": _FLAG_MAP, "Node": _NODE,
+        "MountLabel": TEXT,
+        "ProcessLabel": TEXT,
+        "Volumes": TEXT_MAP,
+        "VolumesRW": _FLAG_MAP,
+        "Node": _NODE,
     },
 )
 _LOGIN = shape(required={"auth": TEXT})
@@ -117,12 +130,15 @@ _LOGIN = shape(required={"auth": TEXT})
 
 @dataclass(frozen=True, eq=False)
 class RecordKind:
+    """A kind of document: its declared shape, its further rules, and how its typed fields are read."""
+
     shape: T.StructType
     rules: Callable[[Json], list[Check]]
     fields: Callable[[Json], dict[str, Column]]
 
     def checks(self, doc: Json) -> list[Check]:
         return [
+            ("malformed_json", doc.is_malformed()),
             ("wrong_type", ~doc.is_object() | doc.is_mistyped(self.shape)),
             ("missing_field", doc.is_incomplete(self.shape)),
             *self.rules(doc),
@@ -150,11 +166,11 @@ def _container_fields(doc: Json) -> dict[str, Column]:
 
 
 def _image_rules(doc: Json) -> list[Check]:
-    def any_tag_has(reason: str) -> Column:
-        return F.exists(doc["RepoTags"].read(TEXTS), lambda tag: dict(image_names.checks(tag))[reason])
+    def any_tag_has(flaw: str) -> Column:
+        return F.exists(doc["RepoTags"].read(TEXTS), lambda tag: tag.rlike(flaw))
 
     return [
-        *((reason, any_tag_has(reason)) for reason in image_names.REASONS),
+        *((reason, any_tag_has(flaw)) for reason, flaw in image_names.FLAWS.items()),
         ("bad_timestamp", from_epoch_seconds(doc["Created"].read(LONG)).isNull()),
     ]
 

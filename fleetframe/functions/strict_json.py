@@ -18,6 +18,9 @@ TEXTS = T.ArrayType(TEXT)
 TEXT_MAP = T.MapType(TEXT, TEXT)
 ANYTHING = T.VariantType()
 
+# Paths to a variant's own value, and to where ``with_json`` leaves a document; moving it would copy it.
+ROOT, PARSED = "$", "$[0]"
+
 _VARIANT_KINDS = {TEXT: "STRING", FLAG: "BOOLEAN", INT: "BIGINT", LONG: "BIGINT"}
 _END_MARK = "end of document 5f0c1e7a"
 
@@ -33,15 +36,14 @@ def shape(
 
 
 def with_json(df: DataFrame, text: Column | str, name: str) -> DataFrame:
-    """Add the parsed ``text`` as the variant column ``name``; null unless it is one JSON value.
+    """Add the variant column ``name``, with the parsed ``text`` at ``PARSED``; null unless it is one JSON value.
 
     Of repeated keys the last counts. Spark offers that only as a session setting, made here.
     """
     df.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
     # The parser stops after the first value. Inside a list, it has to reach the end mark too.
     listed = df.withColumn(name, F.try_parse_json(F.concat(F.lit("["), text, F.lit(f',"{_END_MARK}"]'))))
-    whole = F.try_variant_get(name, "$[1]", "string") == _END_MARK
-    return listed.withColumn(name, F.when(whole, F.try_variant_get(name, "$[0]", "variant")))
+    return listed.withColumn(name, F.when(F.try_variant_get(name, "$[1]", "string") == _END_MARK, F.col(name)))
 
 
 def any_true(conditions: Iterable[Column]) -> Column:
@@ -53,7 +55,7 @@ def any_true(conditions: Iterable[Column]) -> Column:
 class Json:
     """A place inside a variant column: ``Json(column)["State"]["Pid"]``."""
 
-    def __init__(self, root: Column, path: str = "$"):
+    def __init__(self, root: Column, path: str = ROOT):
         self._root = root
         self._path = path
 
@@ -66,7 +68,7 @@ class Json:
         return Json(F.coalesce(*(self[spelling].variant() for spelling in spellings)))
 
     def variant(self) -> Column:
-        return self._root if self._path == "$" else self.read(ANYTHING)
+        return self._root if self._path == ROOT else self.read(ANYTHING)
 
     def read(self, kind: T.DataType) -> Column:
         """The value as ``kind``, converting freely; meant for documents already checked."""
@@ -94,6 +96,10 @@ class Json:
         """An object as a map from key to variant; null for anything else."""
         return self.read(T.MapType(TEXT, ANYTHING))
 
+    def is_malformed(self) -> Column:
+        """Whether the document that this place lies in could not be parsed."""
+        return self._root.isNull()
+
     def is_absent(self) -> Column:
         """Absent or null."""
         return self.variant().isNull() | F.is_variant_null(self.variant())
@@ -117,7 +123,7 @@ class Json:
         if isinstance(kind, T.MapType):
             return self._any_item_mistyped(F.map_values(self.members()), kind.valueType)
         if kind == INT:
-            return self.is_present() & self.read_exactly(INT).isNull()
+            return (self._kind() != "VOID") & self.read_exactly(INT).isNull()
         return ~self._kind().isin("VOID", _VARIANT_KINDS[kind])
 
     def is_incomplete(self, kind: T.DataType) -> Column:
@@ -157,7 +163,7 @@ class SplitObject(Json):
     Looking a key up in a variant scans the object's keys; looking it up here is a struct access.
     """
 
-    def __init__(self, root: Column, fields: Column, declared: T.StructType, path: str = "$"):
+    def __init__(self, root: Column, fields: Column, declared: T.StructType, path: str = ROOT):
         super().__init__(root, path)
         self._fields = fields
         self._declared = declared

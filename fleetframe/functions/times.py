@@ -24,7 +24,7 @@ def parse_time(text: Column) -> Column:
 
     Any other text, ``NEVER`` included, and impossible dates give null.
     """
-    extended = F.regexp_replace(F.regexp_extract(text, _API_TIME, 0), _TIME_PARTS, "$1-$2-$3T$4:$5:$6")
+    extended = F.when(text.rlike(_API_TIME), F.regexp_replace(text, _TIME_PARTS, "$1-$2-$3T$4:$5:$6"))
     instant = extended.try_cast("timestamp")
     return F.when(F.unix_seconds(instant).between(_FIRST_SECOND, _LAST_SECOND), instant)
 

@@ -14,6 +14,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from fleetframe.operators.skew import hot_join
 from fleetframe.sources.scratch import materialize
 
 INTERCEPT = "(mean)"
@@ -67,7 +68,8 @@ def _fit_feature(residuals: DataFrame, feature: str) -> DataFrame:
 
 
 def _with_effect(df: DataFrame, feature: str, effects: DataFrame) -> DataFrame:
-    return df.join(effects.select(F.col("value").alias(feature), "effect"), feature, "left").fillna(0.0, "effect")
+    by_value = effects.select(F.col("value").alias(feature), "effect")
+    return hot_join(df, by_value, [feature], "left").fillna(0.0, "effect")
 
 
 def _model_columns(feature: str, value: Column, effect: Column) -> list[Column]:

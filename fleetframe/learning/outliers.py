@@ -14,6 +14,7 @@ from fleetframe.functions import ports, settings
 from fleetframe.functions.image_names import without_tag
 from fleetframe.operators.current import CONTAINER_KEY
 from fleetframe.operators.ordered import numbered
+from fleetframe.operators.skew import hot_join
 
 # The fleet's rate weighs as much as this many containers of the image itself.
 PRIOR_CONTAINERS = 2.0
@@ -69,7 +70,9 @@ def learn(described: DataFrame) -> DataFrame:
     )
     fleet = holders.groupBy("trait").agg(F.sum("holders").alias("fleet_holders"))
     return (
-        holders.join(sizes, "repository").join(fleet, "trait").withColumn("fleet_containers", F.lit(described.count()))
+        holders.transform(hot_join, sizes, ["repository"])
+        .transform(hot_join, fleet, ["trait"])
+        .withColumn("fleet_containers", F.lit(described.count()))
     )
 
 
@@ -97,7 +100,7 @@ def rank(described: DataFrame, model: DataFrame) -> DataFrame:
         described.select(*CONTAINER_KEY, "repository", F.explode("traits").alias("trait"))
         .join(rare, ["repository", "trait"])
     )
-    lacks = described.join(usual, "repository").select(
+    lacks = hot_join(described, usual, ["repository"]).select(
         *CONTAINER_KEY, F.inline(F.filter("usual", lambda entry: ~F.array_contains("traits", entry["trait"])))
     )
 

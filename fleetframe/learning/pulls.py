@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from fleetframe.functions import image_names
 from fleetframe.functions.times import instant
 from fleetframe.learning import effects
+from fleetframe.operators.skew import hot_join
 from fleetframe.schemas import REQUEST_KEY
 from fleetframe.sources import outputs
 from fleetframe.sources.scratch import materialize
@@ -64,7 +65,7 @@ def with_warmth(pulls: DataFrame, successes: DataFrame) -> DataFrame:
     warmed = pulls
     for name in ("image", "repository"):
         first = successes.groupBy("host", name).agg(F.min("ended_at").alias(f"{name}_since"))
-        warmed = warmed.join(first, ["host", name], "left")
+        warmed = hot_join(warmed, first, ["host", name], "left")
     start = F.col("started_at")
     warmth = (
         F.when(F.col("image_since") < start, "image")
@@ -116,7 +117,7 @@ def _errors(training: DataFrame, scored: DataFrame, prediction: Column) -> DataF
     count, overall = training.agg(F.count("*"), F.avg("label")).first()
     means = training.groupBy("registry").agg(F.avg("label").alias("registry_mean"))
     baseline = F.coalesce("registry_mean", F.lit(overall))
-    return scored.join(means, "registry", "left").agg(
+    return hot_join(scored, means, ["registry"], "left").agg(
         F.lit(count).cast("long").alias("training_pulls"),
         F.count("*").alias("scored_pulls"),
         F.avg((prediction - F.col("label")) ** 2).alias("model_error"),

@@ -11,6 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fleetframe.functions.text import trimmed
+from fleetframe.operators.skew import hot_join
 from fleetframe.sources.scratch import iterate, materialize
 
 WILDCARD = "<*>"
@@ -43,7 +44,7 @@ def mine(messages: DataFrame, min_variants: int = 3) -> DataFrame:
 
     totals = learned.groupBy("source").agg(F.sum("occurrences").alias("total"))
     template = F.array_join("words", " ")
-    return learned.join(totals, "source").select(
+    return hot_join(learned, totals, ["source"]).select(
         "source",
         F.substring(F.sha2(template, 256), 1, 16).alias("template_id"),
         template.alias("template"),
@@ -84,7 +85,7 @@ def _generalise(forms: DataFrame, min_variants: int) -> DataFrame:
     )
     choices = (
         places.where(~is_masked & (F.col("fixed_words") > 2))
-        .join(variable, ["rest", "pos"])
+        .transform(hot_join, variable, ["rest", "pos"])
         .groupBy("form")
         .agg(F.max_by("pos", F.struct("variants", "pos")).alias("choice"))
     )

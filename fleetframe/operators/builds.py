@@ -11,7 +11,8 @@ from fleetframe.functions.times import millis_between
 from fleetframe.operators import decode
 from fleetframe.operators.calls import requests, requests_with_coverage
 from fleetframe.operators.ordered import OrderedGroups, joined_in_order, seq_slice
-from fleetframe.operators.transfers import fault_text, with_outcome
+from fleetframe.operators.skew import hot_join
+from fleetframe.operators.transfers import fault_text, faults, first_fault, with_outcome
 from fleetframe.schemas import REQUEST_KEY, ROW_KEY
 
 # What a build does when its request leaves an option out.
@@ -22,30 +23,37 @@ _CACHE_HIT = "=> cached"
 
 
 def outcomes(captures: DataFrame) -> DataFrame:
-    """One row per build, with its outcome, first error and that error's code."""
-    builds = requests_with_coverage(captures).where(F.col("op") == "image_build")
-    return with_outcome(builds, decode.build_messages(captures), "error_code")
+    """One row per build, with its outcome and first error."""
+    return with_outcome(_builds(captures), faults(decode.build_messages(captures)))
 
 
 def outcomes_with_transcripts(captures: DataFrame) -> DataFrame:
-    """As ``outcomes``, with every build's whole output in one text.
+    """As ``outcomes``, with the first error's code and every build's whole output in one text.
 
     A long build is sorted and joined slice by slice, so its last task only concatenates.
     """
-    outputs = decode.build_messages(captures).where(F.col("kind") == "output").select(*ROW_KEY, "text").distinct()
-    slices = outputs.groupBy(*REQUEST_KEY, seq_slice().alias("slice")).agg(
-        F.count("*").alias("outputs"), joined_in_order(F.col("text"), "\n", F.col("seq")).alias("text")
+    messages = decode.build_messages(captures).select(*ROW_KEY, "text", "error", "error_code", "error_reason")
+    slices = (
+        messages.distinct()
+        .groupBy(*REQUEST_KEY, seq_slice().alias("slice"))
+        .agg(
+            first_fault("error_code"),
+            F.count("text").alias("outputs"),
+            joined_in_order(F.col("text"), "\n", F.col("seq")).alias("text"),
+        )
     )
-    transcripts = slices.groupBy(*REQUEST_KEY).agg(
-        F.sum("outputs").alias("outputs"), joined_in_order(F.col("text"), "\n", F.col("slice")).alias("transcript")
+    summaries = slices.groupBy(*REQUEST_KEY).agg(
+        F.min("fault").alias("fault"),
+        F.sum("outputs").alias("outputs"),
+        joined_in_order(F.col("text"), "\n", F.col("slice")).alias("transcript"),
     )
-    has_output = F.col("ok") & F.col("outputs").isNotNull()
-    return outcomes(captures).join(transcripts, list(REQUEST_KEY), "left").select(
+    has_output = F.col("ok") & (F.col("outputs") > 0)
+    return with_outcome(_builds(captures), summaries).select(
         *REQUEST_KEY,
         "target",
         "outcome",
         "error",
-        "error_code",
+        "fault.error_code",
         F.when(has_output, F.col("outputs")).otherwise(0).alias("outputs"),
         F.when(has_output, F.col("transcript")).otherwise("").alias("transcript"),
         millis_between("started_at", "ended_at").alias("duration_ms"),
@@ -85,7 +93,7 @@ def steps(captures: DataFrame) -> DataFrame:
     )
     ends = requests(captures).where(F.col("op") == "image_build").select(*REQUEST_KEY, "ended_at")
     duration = F.greatest(millis_between("began_at", F.coalesce("next_at", "ended_at")), F.lit(0))
-    return per_step.join(ends, list(REQUEST_KEY)).select(
+    return hot_join(per_step, ends, REQUEST_KEY).select(
         *REQUEST_KEY, "step", "instruction", "cached", "failed", duration.alias("duration_ms")
     )
 
@@ -101,6 +109,11 @@ def step_times(steps: DataFrame) -> DataFrame:
     )
 
 
+def requested_files(context_files: DataFrame, build_requests: DataFrame) -> DataFrame:
+    """The files of the contexts that some build asks for."""
+    return hot_join(context_files, build_requests.select("context").distinct(), ["context"], "left_semi")
+
+
 def context_summaries(context_files: DataFrame) -> DataFrame:
     """Per context: its members, its files and their bytes, and the first unsafe path if it has one.
 
@@ -140,3 +153,7 @@ def report(build_requests: DataFrame, contexts: DataFrame, outcomes: DataFrame)
             "error",
         )
     )
+
+
+def _builds(captures: DataFrame) -> DataFrame:
+    return requests_with_coverage(captures).where(F.col("op") == "image_build")

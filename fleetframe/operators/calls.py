@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fleetframe.functions.calls import call_outcome, is_ok
+from fleetframe.functions.text import trimmed
 from fleetframe.functions.times import millis_between, utc_day
 from fleetframe.operators.ordered import OrderedGroups
 from fleetframe.schemas import REQUEST_KEY
@@ -84,6 +85,29 @@ def error_rollup(captures: DataFrame) -> DataFrame:
     )
 
 
+def failure_messages(captures: DataFrame) -> DataFrame:
+    """What hosts answered to failed calls: per op, outcome and message, how often, where and when.
+
+    The message is the trimmed first row of the response, with the call's target replaced by
+    ``<target>`` and each run of digits by ``#``.
+    """
+    text = F.coalesce(trimmed("body"), F.lit(""))
+    message = F.regexp_replace(F.coalesce(F.replace(text, "target", F.lit("<target>")), text), "[0-9]+", "#")
+    failed = captures.where((F.col("seq") == 0) & ~is_ok()).select(
+        *REQUEST_KEY, "op", "http_status", call_outcome().alias("outcome"), message.alias("message"), "ts"
+    )
+    return (
+        failed.distinct()
+        .groupBy("op", "http_status", "outcome", "message")
+        .agg(
+            F.count("*").alias("calls"),
+            F.count_distinct("host").alias("hosts"),
+            F.min("ts").alias("first_seen"),
+            F.max("ts").alias("last_seen"),
+        )
+    )
+
+
 def capture_completeness(captures: DataFrame) -> DataFrame:
     """Per host and day on which requests started, the rows that were repeated, lost or late."""
     return (

@@ -16,6 +16,7 @@ from fleetframe.functions.text import bare
 from fleetframe.functions.times import millis_between
 from fleetframe.operators.current import CONTAINER_KEY, name_holders
 from fleetframe.operators.ordered import OrderedGroups
+from fleetframe.operators.skew import hot_join
 from fleetframe.schemas import CAPTURE_ORDER
 
 
@@ -86,7 +87,7 @@ def links(inspections: DataFrame) -> DataFrame:
     targets = name_holders(inspections).select(
         "host", F.col("bare_name").alias("target_name"), F.col("container_id").alias("target_id")
     )
-    return edges.join(targets, ["host", "target_name"], "left").select(*edges.columns, "target_id")
+    return hot_join(edges, targets, ["host", "target_name"], "left").select(*edges.columns, "target_id")
 
 
 def privileges(inspections: DataFrame) -> DataFrame:

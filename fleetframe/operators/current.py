@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fleetframe.functions.arrays import sorted_set
@@ -11,11 +11,17 @@ from fleetframe.functions.image_names import UNTAGGED
 from fleetframe.functions.text import bare
 from fleetframe.operators import decode
 from fleetframe.operators.ordered import last_per_group
+from fleetframe.schemas import ROW_KEY
 
 CONTAINER_KEY = ("host", "container_id")
 IMAGE_KEY = ("host", "image_id")
 
 
+def is_up() -> Column:
+    """Whether a listed container is up, paused or not."""
+    return F.col("status").startswith("Up")
+
+
 def newest_lists(captures: DataFrame, op: str) -> DataFrame:
     """Each host's newest successful ``container_list`` or ``image_list`` row.
 
@@ -25,6 +31,14 @@ def newest_lists(captures: DataFrame, op: str) -> DataFrame:
     return last_per_group(captures.where(is_ok(op)), ["host"])
 
 
+def lists_with_newest_marked(captures: DataFrame, op: str) -> DataFrame:
+    """Every distinct successful list row, with ``is_newest``."""
+    newest = newest_lists(captures, op).select(*ROW_KEY, F.lit(True).alias("is_newest"))
+    # Dropping repeats by the join's own key lets both share one shuffle of the bodies.
+    lists = captures.where(is_ok(op)).dropDuplicates(list(ROW_KEY))
+    return lists.join(newest, list(ROW_KEY), "left").fillna(False, "is_newest")
+
+
 def containers(captures: DataFrame) -> DataFrame:
     """The valid elements of each host's newest container list, with ``up``."""
     return latest_containers(decode.containers(newest_lists(captures, "container_list"), valid_only=True))
@@ -32,7 +46,7 @@ def containers(captures: DataFrame) -> DataFrame:
 
 def latest_containers(listed: DataFrame) -> DataFrame:
     """From the valid elements of one list per host, the last for each id."""
-    return last_per_group(listed, CONTAINER_KEY, ["pos"]).withColumn("up", F.col("status").startswith("Up"))
+    return last_per_group(listed, CONTAINER_KEY, ["pos"]).withColumn("up", is_up())
 
 
 def images(captures: DataFrame) -> DataFrame:
@@ -48,7 +62,12 @@ def latest_images(listed: DataFrame) -> DataFrame:
 
 def inspections(captures: DataFrame) -> DataFrame:
     """The newest valid inspection of every container, even if it has gone since."""
-    return last_per_group(decode.inspections(captures, valid_only=True), CONTAINER_KEY)
+    return latest_inspections(decode.inspections(captures, valid_only=True))
+
+
+def latest_inspections(all_inspections: DataFrame) -> DataFrame:
+    """From valid inspections, the newest for each container."""
+    return last_per_group(all_inspections, CONTAINER_KEY)
 
 
 def image_tags(images: DataFrame) -> DataFrame:

@@ -8,18 +8,16 @@ put ``distinct_rows`` before them where repeats matter.
 
 from __future__ import annotations
 
-from functools import cache
+from collections.abc import Callable
+from functools import cache, reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from fleetframe.functions import image_names, records
+from fleetframe.functions import messages, records
 from fleetframe.functions.calls import is_ok
-from fleetframe.functions.reasons import Check, first_reason
-from fleetframe.functions.strict_json import (
-    INT, LONG, TEXT, Json, SplitObject, any_true, split_fields, with_json,
-)
-from fleetframe.functions.text import trimmed
+from fleetframe.functions.reasons import first_reason
+from fleetframe.functions.strict_json import PARSED, ROOT, Json, SplitObject, split_fields, with_json
 from fleetframe.schemas import MESSAGE_OPS, TRANSFER_OPS
 
 _DOC, _FIELDS = "_doc", "_fields"
@@ -40,31 +38,31 @@ def is_valid() -> Column:
 
 def containers(captures: DataFrame, valid_only: bool = False) -> DataFrame:
     """One row per element of every successful container list."""
-    docs = _bodies(captures.where(is_ok("container_list")), listed=F.lit(True))
-    return _decode(docs, records.CONTAINER, valid_only)
+    docs = _elements(captures.where(is_ok("container_list")), listed=F.lit(True))
+    return _decode(docs, ROOT, records.CONTAINER, valid_only)
 
 
 def images(captures: DataFrame, valid_only: bool = False) -> DataFrame:
     """One row per element of every successful image list, and per single-image response."""
-    docs = _bodies(captures.where(is_ok("image_list", "image_get")), listed=F.col("op") == "image_list")
-    return _decode(docs, records.IMAGE, valid_only)
+    docs = _elements(captures.where(is_ok("image_list", "image_get")), listed=F.col("op") == "image_list")
+    return _decode(docs, ROOT, records.IMAGE, valid_only)
 
 
 def inspections(captures: DataFrame, valid_only: bool = False) -> DataFrame:
     """One nested row per successful inspection: config, host config, mounts, state, network, node."""
     docs = _bodies(captures.where(is_ok("container_inspect")))
-    return _decode(docs, records.INSPECTION, valid_only)
+    return _decode(docs, PARSED, records.INSPECTION, valid_only)
 
 
 def create_responses(captures: DataFrame, valid_only: bool = False) -> DataFrame:
     """The id and warnings of every container that was created."""
     docs = _bodies(captures.where(is_ok("container_create")))
-    return _decode(docs, records.CREATE_RESPONSE, valid_only)
+    return _decode(docs, PARSED, records.CREATE_RESPONSE, valid_only)
 
 
 def documents(df: DataFrame, text: Column | str, kind: records.RecordKind) -> DataFrame:
     """Decode a column of JSON documents of one kind, beside the other columns."""
-    return _decode(with_json(df, text, _DOC), kind, valid_only=False)
+    return _decode(with_json(df, text, _DOC), PARSED, kind)
 
 
 def configs(df: DataFrame, column: str = "config") -> DataFrame:
@@ -100,7 +98,7 @@ def logins(login_files: DataFrame) -> DataFrame:
     An unreadable file gives one row without ``url``. No password or file text is in the result.
     """
     files = with_json(login_files, "login_json", _DOC)
-    entries = Json(F.col(_DOC)).members()
+    entries = Json(F.col(_DOC), PARSED).members()
     # A variant sorts its keys, so the order of the entries comes from the text.
     urls = F.when(entries.isNotNull(), F.array_distinct(F.json_object_keys("login_json")))
     located = files.select(
@@ -111,24 +109,24 @@ def logins(login_files: DataFrame) -> DataFrame:
     )
     doc = F.when(F.col("url").isNull(), F.col("unreadable")).otherwise(F.try_element_at("entries", "url"))
     docs = located.select("host", "ordinal", "url", doc.alias(_DOC))
-    return _decode(docs, records.LOGIN, valid_only=False)
+    return _decode(docs, ROOT, records.LOGIN)
 
 
 def transfer_messages(captures: DataFrame) -> DataFrame:
     """Classify pull and push chunks as progress, error, image_status or status: the first that fits."""
-    return _staged(_bodies(captures.where(is_ok(*TRANSFER_OPS) & _has_body())), _transfer_stages())
+    return _classify(_bodies(captures.where(is_ok(*TRANSFER_OPS) & _has_body())), PARSED, messages.transfer)
 
 
 def build_messages(captures: DataFrame) -> DataFrame:
     """Classify build chunks as output or error."""
-    return _staged(_bodies(captures.where(is_ok("image_build") & _has_body())), _build_stages())
+    return _classify(_bodies(captures.where(is_ok("image_build") & _has_body())), PARSED, messages.build)
 
 
 def removal_messages(captures: DataFrame) -> DataFrame:
     """Untagged and deleted events of image removals, sent one per chunk or as one list."""
     listed = ~F.col("chunked")
-    docs = _bodies(captures.where(is_ok("image_remove") & (listed | _has_body())), listed)
-    return _staged(docs, _removal_stages())
+    docs = _elements(captures.where(is_ok("image_remove") & (listed | _has_body())), listed)
+    return _classify(docs, ROOT, messages.removal)
 
 
 # The decoders of captures, by the name of the table that each fills.
@@ -151,14 +149,16 @@ def _has_body() -> Column:
     return F.col("body") != ""
 
 
-def _bodies(rows: DataFrame, listed: Column | None = None) -> DataFrame:
-    """One row per record, at ``pos``: the body, or its elements where ``listed`` says a list is due."""
-    parsed = with_json(rows, "body", _DOC)
-    if listed is None:
-        return parsed.withColumn("pos", F.lit(0))
-    elements = F.coalesce(Json(F.col(_DOC)).elements(), F.array(_stand_in()))
-    docs = F.when(listed, elements).otherwise(F.array(_DOC))
-    return parsed.select(*rows.columns, F.posexplode(docs).alias("pos", _DOC))
+def _bodies(rows: DataFrame) -> DataFrame:
+    """Each row's body as its one record, at the path ``PARSED``."""
+    return with_json(rows, "body", _DOC).withColumn("pos", F.lit(0))
+
+
+def _elements(rows: DataFrame, listed: Column) -> DataFrame:
+    """One row per record, at the path ``ROOT``: a body's elements where a list is due, else the body."""
+    body = Json(F.col(_DOC), PARSED)
+    docs = F.when(listed, F.coalesce(body.elements(), F.array(_stand_in()))).otherwise(F.array(body.variant()))
+    return with_json(rows, "body", _DOC).select(*rows.columns, F.posexplode(docs).alias("pos", _DOC))
 
 
 def _stand_in() -> Column:
@@ -166,22 +166,22 @@ def _stand_in() -> Column:
     return F.when(F.col(_DOC).isNotNull(), F.parse_json(F.lit("null")))
 
 
-def _decode(docs: DataFrame, kind: records.RecordKind, valid_only: bool) -> DataFrame:
+def _decode(docs: DataFrame, path: str, kind: records.RecordKind, valid_only: bool = False) -> DataFrame:
     """Judge every document, then read the fields that the rest of the query asks for."""
-    split = docs.withColumn(_FIELDS, split_fields(Json(F.col(_DOC)), kind.shape))
-    judged = _computed_once(split.withColumn("error_reason", _reason(kind)), _DOC, _FIELDS, "error_reason")
+    split = docs.withColumn(_FIELDS, split_fields(Json(F.col(_DOC), path), kind.shape))
+    judged = _computed_once(split.withColumn("error_reason", _reason(kind, path)), _DOC, _FIELDS, "error_reason")
     carried = [name for name in docs.columns if name != _DOC]
+    fields = _fields(kind, path).items()
     if valid_only:
-        return judged.where(is_valid()).select(*carried, *_columns(kind, masked=False))
-    return judged.select(*carried, *_columns(kind, masked=True), "error_reason")
+        return judged.where(is_valid()).select(*carried, *(value.alias(name) for name, value in fields))
+    return judged.select(*carried, *(F.when(is_valid(), value).alias(name) for name, value in fields), "error_reason")
 
 
-def _staged(docs: DataFrame, stages: list[dict[str, Column]]) -> DataFrame:
-    """Compute groups of columns that build on each other, and keep the last group."""
+def _classify(docs: DataFrame, path: str, decoder: Callable[[Json], messages.Stages]) -> DataFrame:
     carried = [name for name in docs.columns if name != _DOC]
-    for stage in stages:
-        docs = docs.withColumns(stage)
-    return _computed_once(docs.select(*carried, *stages[-1]), *stages[-1])
+    stages = _stages(decoder, path)
+    staged = reduce(lambda df, stage: df.withColumns(stage), stages, docs)
+    return _computed_once(staged.select(*carried, *stages[-1]), *stages[-1])
 
 
 def _computed_once(df: DataFrame, *names: str) -> DataFrame:
@@ -194,119 +194,17 @@ def _computed_once(df: DataFrame, *names: str) -> DataFrame:
     return df.select(*others, F.inline(F.array(F.struct(*names))))
 
 
-def _split_doc(kind: records.RecordKind) -> Json:
-    return SplitObject(F.col(_DOC), F.col(_FIELDS), kind.shape)
-
-
 # Building these expressions takes thousands of calls into the JVM, so each is built once.
 @cache
-def _reason(kind: records.RecordKind) -> Column:
-    return first_reason([("malformed_json", F.col(_DOC).isNull()), *kind.checks(_split_doc(kind))])
-
-
-@cache
-def _values(kind: records.RecordKind) -> dict[str, Column]:
-    return kind.fields(_split_doc(kind))
-
-
-@cache
-def _columns(kind: records.RecordKind, masked: bool) -> list[Column]:
-    valid = is_valid()
-    return [(F.when(valid, value) if masked else value).alias(name) for name, value in _values(kind).items()]
-
-
-def _message_reason(*checks: Check) -> Column:
-    return first_reason(
-        [
-            ("malformed_json", F.col(_DOC).isNull()),
-            ("wrong_type", F.col("kind").isNull() & ~Json(F.col(_DOC)).is_object()),
-            ("unknown_message", F.col("kind").isNull()),
-            *checks,
-        ]
-    )
-
-
-def _only_for(value: Column | str, *kinds: str) -> Column:
-    return F.when(F.col("kind").isin(*kinds), F.col(value) if isinstance(value, str) else value)
-
-
-def _all_present(*names: str) -> Column:
-    return F.expr(" AND ".join(f"{name} IS NOT NULL" for name in names))
-
-
-@cache
-def _transfer_stages() -> list[dict[str, Column]]:
-    doc, detail = Json(F.col(_DOC)), Json(F.col("_detail"))
-    texts = {"status": "status", "layer_id": "id", "progress": "progress", "error": "error"}
-    numbers = {"current_bytes": "current", "total_bytes": "total", "start_epoch": "start"}
-    is_progress = _all_present("status", "layer_id", "progress", "current_bytes") & ~F.col("_mistyped")
-    return [
-        {
-            **{name: doc.either_case(key).variant() for name, key in texts.items()},
-            "_detail": doc.either_case("progressDetail").variant(),
-        },
-        {name: detail.either_case(key).variant() for name, key in numbers.items()},
-        {
-            **{name: Json(F.col(name)).read_exactly(TEXT) for name in texts},
-            **{name: Json(F.col(name)).read_exactly(LONG) for name in numbers},
-            "_mistyped": any_true(Json(F.col(name)).is_mistyped(LONG) for name in ("total_bytes", "start_epoch")),
-        },
-        {
-            "kind": F.when(is_progress, "progress")
-            .when(_all_present("error"), "error")
-            .when(_all_present("status", "layer_id"), "image_status")
-            .when(_all_present("status"), "status")
-        },
-        {
-            "kind": F.col("kind"),
-            "status": _only_for("status", "progress", "image_status", "status"),
-            "layer_id": _only_for("layer_id", "progress", "image_status"),
-            "progress": _only_for("progress", "progress"),
-            "error": _only_for("error", "error"),
-            **{name: _only_for(name, "progress") for name in numbers},
-            "error_reason": _message_reason(),
-        },
-    ]
+def _reason(kind: records.RecordKind, path: str) -> Column:
+    return first_reason(kind.checks(SplitObject(F.col(_DOC), F.col(_FIELDS), kind.shape, path)))
 
 
 @cache
-def _build_stages() -> list[dict[str, Column]]:
-    doc = Json(F.col(_DOC))
-    code = doc.either_case("errorDetail").either_case("code")
-    return [
-        {
-            "stream": doc.either_case("stream").read_exactly(TEXT),
-            "error": doc.either_case("error").read_exactly(TEXT),
-            "error_message": doc.either_case("errorDetail").either_case("message").read_exactly(TEXT),
-        },
-        {
-            "kind": F.when(_all_present("stream"), "output").when(
-                _all_present("error", "error_message") & ~code.is_mistyped(INT), "error"
-            )
-        },
-        {
-            "kind": F.col("kind"),
-            "stream": F.col("stream"),
-            "text": trimmed("stream"),
-            "error": _only_for("error", "error"),
-            "error_code": _only_for(code.read(INT), "error"),
-            "error_message": _only_for("error_message", "error"),
-            "error_reason": _message_reason(),
-        },
-    ]
+def _fields(kind: records.RecordKind, path: str) -> dict[str, Column]:
+    return kind.fields(SplitObject(F.col(_DOC), F.col(_FIELDS), kind.shape, path))
 
 
 @cache
-def _removal_stages() -> list[dict[str, Column]]:
-    doc = Json(F.col(_DOC))
-    return [
-        {"image": doc["Untagged"].read_exactly(TEXT), "image_id": doc["Deleted"].read_exactly(TEXT)},
-        {"kind": F.when(_all_present("image"), "untagged").when(_all_present("image_id"), "deleted")},
-        {"error_reason": _message_reason(*image_names.checks(F.col("image")))},
-        {
-            "kind": F.when(is_valid(), F.col("kind")),
-            "image": F.when(is_valid(), image_names.canonical(F.col("image"))),
-            "image_id": _only_for("image_id", "deleted"),
-            "error_reason": F.col("error_reason"),
-        },
-    ]
+def _stages(decoder: Callable[[Json], messages.Stages], path: str) -> messages.Stages:
+    return decoder(Json(F.col(_DOC), path))

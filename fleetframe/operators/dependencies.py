@@ -12,6 +12,7 @@ from fleetframe.functions.arrays import named
 from fleetframe.functions.text import bare
 from fleetframe.operators import graphs
 from fleetframe.operators.current import CONTAINER_KEY, name_holders
+from fleetframe.operators.skew import hot_join
 
 
 def wiring(inspections: DataFrame) -> DataFrame:
@@ -34,9 +35,8 @@ def dependencies(inspections: DataFrame) -> DataFrame:
         F.transform("host_config.links.name", link), F.transform("host_config.volumes_from", inheritance)
     )
     holders = name_holders(inspections).select("host", "bare_name", F.col("container_id").alias("dst"))
-    return inspections.select("host", F.col("container_id").alias("src"), F.inline(mentions)).join(
-        holders, ["host", "bare_name"], "left"
-    )
+    edges = inspections.select("host", F.col("container_id").alias("src"), F.inline(mentions))
+    return hot_join(edges, holders, ["host", "bare_name"], "left")
 
 
 def groups(inspections: DataFrame) -> DataFrame:
@@ -46,7 +46,7 @@ def groups(inspections: DataFrame) -> DataFrame:
     return (
         inspections.join(least, list(CONTAINER_KEY), "left")
         .select(*CONTAINER_KEY, F.coalesce("least", "container_id").alias("group_id"))
-        .join(others, ["host", "group_id"], "left")
+        .transform(hot_join, others, ["host", "group_id"], "left")
         .select(*CONTAINER_KEY, "group_id", (F.zeroifnull("others") + 1).alias("group_size"))
     )
 

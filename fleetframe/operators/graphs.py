@@ -11,6 +11,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from fleetframe.operators.skew import hot_join
 from fleetframe.sources.scratch import iterate
 
 
@@ -50,7 +51,7 @@ def components(edges: DataFrame, scope: Sequence[str]) -> DataFrame:
     def attach(neighbours: DataFrame) -> DataFrame:
         """To each (node, other) add the least of the node and all its others."""
         least = neighbours.groupBy(*scope, "node").agg(F.least(F.min("other"), F.col("node")).alias("least"))
-        return neighbours.join(least, [*scope, "node"])
+        return hot_join(neighbours, least, [*scope, "node"])
 
     def to_stars(links: DataFrame) -> DataFrame:
         mirrored = links.select(*scope, F.col("other").alias("node"), F.col("node").alias("other"))
@@ -99,7 +100,7 @@ def longest_paths(edges: DataFrame, scope: Sequence[str]) -> DataFrame:
         )
         return (
             terms.where(is_open)
-            .join(nodes, [*scope, "dst"], "left")
+            .transform(hot_join, nodes, [*scope, "dst"], "left")
             .select(*scope, "src", F.inline(replacement))
             .unionByName(terms.where(~is_open))
             .groupBy(*scope, "src", "dst")

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from fleetframe.functions import image_names
 from fleetframe.functions.text import short_id
 from fleetframe.operators.current import CONTAINER_KEY, IMAGE_KEY, image_tags, running_inspections
+from fleetframe.operators.skew import hot_join
 
 
 def normalize_names(df: DataFrame, column: str) -> DataFrame:
@@ -91,7 +92,7 @@ def tag_drift(images: DataFrame) -> DataFrame:
         )
         .where(F.col("meanings") > 1)
     )
-    return meanings.join(drifting, "image").select(
+    return hot_join(meanings, drifting, ["image"]).select(
         *meanings.columns,
         (F.col("image_id") == F.col("newest_id")).alias("is_newest"),
         (F.col("hosts") / F.col("all_hosts")).alias("share"),
@@ -115,3 +116,24 @@ def stale_containers(inspections: DataFrame, containers: DataFrame, images: Data
             F.when(F.col("holders").isNull(), "tag_missing").otherwise("tag_moved").alias("finding"),
         )
     )
+
+
+def disk_usage(images: DataFrame, prune_plan: DataFrame) -> DataFrame:
+    """Per host, the bytes that its images take and those that ``lineage.prune_plan`` would free.
+
+    ``stored_bytes`` counts every layer once. ``unshared_bytes`` is what the tagged images would take
+    if they had no layers in common.
+    """
+    prunable = F.col("round_no").isNotNull()
+    totals = (
+        images.join(prune_plan.drop("size"), list(IMAGE_KEY), "left")
+        .groupBy("host")
+        .agg(
+            F.count("*").alias("images"),
+            F.try_sum("size").alias("stored_bytes"),
+            F.try_sum(F.when(F.size("tags") > 0, F.col("virtual_size")).otherwise(0)).alias("unshared_bytes"),
+            F.count_if(prunable).alias("prunable_images"),
+            F.try_sum(F.when(prunable, F.col("size")).otherwise(0)).alias("prunable_bytes"),
+        )
+    )
+    return totals.withColumn("prunable_share", F.try_divide("prunable_bytes", "stored_bytes"))

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from fleetframe.operators import graphs
 from fleetframe.operators.current import CONTAINER_KEY, IMAGE_KEY
+from fleetframe.operators.skew import hot_join
 from fleetframe.sources.scratch import iterate
 
 
@@ -103,7 +104,7 @@ def impact(images: DataFrame, inspections: DataFrame) -> DataFrame:
         .where(F.col("image").isNotNull())
     )
     parents = images.select("host", F.col("image_id").alias("src"), _parent().alias("dst")).dropna()
-    targets = images.join(bases, "image_id", "left_semi").select("host", F.col("image_id").alias("dst"))
+    targets = hot_join(images, bases, ["image_id"], "left_semi").select("host", F.col("image_id").alias("dst"))
     running = (
         inspections.where("state.running")
         .groupBy("host", F.col("image_id").alias("src"))
@@ -129,4 +130,6 @@ def _parent() -> Column:
 def _with_next(nodes: DataFrame) -> DataFrame:
     """Add the row of the image that ``next_id`` names as the struct ``up``; null if there is none."""
     above = nodes.select("host", F.col("image_id").alias("next_id"), F.struct(*nodes.columns).alias("up"))
-    return nodes.join(above, ["host", "next_id"], "left")
+    has_next = F.col("next_id").isNotNull()
+    climbing = hot_join(nodes.where(has_next), above, ["host", "next_id"], "left")
+    return climbing.unionByName(nodes.where(~has_next), allowMissingColumns=True)

@@ -11,7 +11,9 @@ from fleetframe.functions.calls import is_ok
 from fleetframe.functions.text import bare, short_id, trimmed
 from fleetframe.functions.times import instant, iso_time, millis_between
 from fleetframe.operators.current import CONTAINER_KEY
+from fleetframe.operators.lookups import resolve_containers
 from fleetframe.operators.ordered import OrderedGroups, joined_in_order, last_per_group, numbered
+from fleetframe.operators.skew import hot_join
 from fleetframe.schemas import CAPTURE_ORDER, CHANNELS, REQUEST_KEY, ROW_KEY
 
 _GROUP_LIMIT_SETTING = "spark.sql.optimizer.windowGroupLimitThreshold"
@@ -49,7 +51,8 @@ def fetch(
     """
     wanted = chunks.where(is_wanted(stdout, stderr, since))
     if containers is not None:
-        wanted = wanted.join(containers.select("host", "container").distinct(), ["host", "container"], "left_semi")
+        keys = ["host", "container"]
+        wanted = hot_join(wanted, containers.select(*keys).distinct(), keys, "left_semi")
     line = F.concat_ws(" ", iso_time("ts", 6), "text") if timestamps else F.col("text")
     return wanted.select(*ROW_KEY, "container", "ts", line.alias("line"))
 
@@ -65,7 +68,8 @@ def tail(chunks: DataFrame, limit: int | None = None) -> DataFrame:
         totals = chunks.groupBy(F.struct(*keys).alias("owner")).agg(F.count("*").alias("total"))
         ranked = (
             numbered(chunks, keys, CAPTURE_ORDER, "earlier")
-            .join(totals, F.struct(*keys) == F.col("owner"))
+            .withColumn("owner", F.struct(*keys))
+            .transform(hot_join, totals, ["owner"])
             .withColumn("from_end", (F.col("total") - F.col("earlier")).cast("int"))
         )
     kept = ranked if limit is None else ranked.where(F.col("from_end") <= limit)
@@ -134,6 +138,24 @@ def frequent_patterns(chunks: DataFrame, min_share: float = 0.01) -> DataFrame:
     return counts.join(F.broadcast(totals), "channel").where(F.col("chunks") / F.col("channel_chunks") >= min_share)
 
 
+def volume_by_image(chunks: DataFrame, inspections: DataFrame) -> DataFrame:
+    """How much each image's containers logged, whether a request named them by id, short id or name.
+
+    Logs whose container is unknown or ambiguous are counted under a null image.
+    """
+    written = chunks.groupBy("host", F.col("container").alias("lookup_key")).agg(
+        F.count("*").alias("chunks"),
+        F.count_if(F.col("channel") == "stderr").alias("stderr_chunks"),
+        F.sum(F.octet_length("text")).alias("bytes"),
+    )
+    owned = resolve_containers(written, inspections, carried=written.columns)
+    container = F.when(F.col("container_id").isNotNull(), F.struct(*CONTAINER_KEY))
+    return owned.groupBy("image").agg(
+        F.count_distinct(container).alias("containers"),
+        *(F.sum(name).alias(name) for name in ("chunks", "stderr_chunks", "bytes")),
+    )
+
+
 def crashes(all_inspections: DataFrame) -> DataFrame:
     """One row per distinct exit with a non-zero code, described by its newest inspection."""
     exits = all_inspections.select(*CONTAINER_KEY, *CAPTURE_ORDER, "name", "config.image", "state.*").where(
@@ -162,7 +184,7 @@ def last_words(crashes: DataFrame, chunks: DataFrame, lookback: timedelta = time
         chunks.where(F.col("channel") == "stderr")
         .groupBy("host", bare("container").alias("known_as"), F.unix_millis("ts").alias("ms"))
         .agg(F.count("*").alias("written"), F.max(F.struct(*CAPTURE_ORDER, "text")).alias("newest"))
-        .join(named, ["host", "known_as"], "left_semi")
+        .transform(hot_join, named.select("host", "known_as").distinct(), ["host", "known_as"], "left_semi")
     )
     events = markers.unionByName(moments, allowMissingColumns=True).withColumn("is_output", F.col("sign").isNull())
     timeline = OrderedGroups.by_range(

@@ -16,6 +16,7 @@ from fleetframe.functions.arrays import named
 from fleetframe.functions.text import bare, hostname, short_id
 from fleetframe.operators.current import image_tags
 from fleetframe.operators.decode import is_valid
+from fleetframe.operators.skew import hot_join
 
 # The registry of images whose name has none.
 DEFAULT_REGISTRY_URL = "https://index.hub.example/v1/"
@@ -23,8 +24,11 @@ DEFAULT_REGISTRY_URL = "https://index.hub.example/v1/"
 MATCH_LEVELS = ("id", "name", "short_id")
 
 
-def resolve_containers(keys: DataFrame, inspections: DataFrame) -> DataFrame:
-    """Look up each (lookup_id, host, lookup_key) by full id, else by name, else by short id."""
+def resolve_containers(keys: DataFrame, inspections: DataFrame, carried: Sequence[str] = ("lookup_id",)) -> DataFrame:
+    """Look up each (host, lookup_key) by full id, else by name, else by short id.
+
+    The columns ``carried`` are kept, and must tell the rows of ``keys`` apart.
+    """
     index = _index(
         inspections,
         F.col("container_id"),
@@ -32,14 +36,14 @@ def resolve_containers(keys: DataFrame, inspections: DataFrame) -> DataFrame:
         ["container_id", "config.image", "state.running", "network.ip_address"],
     )
     key = F.col("lookup_key")
-    return _resolve(keys, "lookup_id", key, bare(key), index)
+    return _resolve(keys, carried, key, bare(key), index)
 
 
-def resolve_images(keys: DataFrame, images: DataFrame) -> DataFrame:
-    """Look up each (lookup_id, host, lookup_key) by full id, else by any spelling of a tag, else by short id."""
+def resolve_images(keys: DataFrame, images: DataFrame, carried: Sequence[str] = ("lookup_id",)) -> DataFrame:
+    """As ``resolve_containers``: by full id, else by any spelling of a tag, else by short id."""
     index = _index(images, F.col("image_id"), F.col("tags"), ["image_id", "created", "virtual_size"])
     key = F.col("lookup_key")
-    return _resolve(keys, "lookup_id", key, image_names.try_canonical(key), index)
+    return _resolve(keys, carried, key, image_names.try_canonical(key), index)
 
 
 def plan_retags(requests: DataFrame, images: DataFrame) -> DataFrame:
@@ -47,9 +51,8 @@ def plan_retags(requests: DataFrame, images: DataFrame) -> DataFrame:
     source, target = F.col("source_ref"), F.col("target")
     index = _index(images, F.col("image_id"), F.col("tags"), ["image_id", "tags"])
     wanted = requests.withColumn("target", image_names.try_canonical(F.col("target_ref")))
-    sources = _resolve(
-        wanted, "retag_id", source, image_names.try_canonical(source), index, ["host", "target", "forced"]
-    )
+    carried = ["retag_id", "host", "target", "forced"]
+    sources = _resolve(wanted, carried, source, image_names.try_canonical(source), index)
     holders = image_tags(images).groupBy("host", F.col("image").alias("target")).agg(F.count("*").alias("holders"))
 
     has_target = F.array_contains("tags", target)
@@ -63,7 +66,7 @@ def plan_retags(requests: DataFrame, images: DataFrame) -> DataFrame:
         .when(has_target, "unchanged")
         .otherwise("tagged")
     )
-    return sources.join(holders, ["host", "target"], "left").select(
+    return hot_join(sources, holders, ["host", "target"], "left").select(
         "retag_id",
         "image_id",
         image_names.without_tag(target).alias("repo"),
@@ -91,8 +94,8 @@ def match_logins(df: DataFrame, logins: DataFrame, default_url: str = DEFAULT_RE
     )
     return (
         df.withColumns({"registry_url": registry_url, "registry_host": hostname(registry_url)})
-        .join(by_url, ["host", "registry_url"], "left")
-        .join(by_hostname, ["host", "registry_host"], "left")
+        .transform(hot_join, by_url, ["host", "registry_url"], "left")
+        .transform(hot_join, by_hostname, ["host", "registry_host"], "left")
         .withColumns({"matched_by": matched_by, "login": F.coalesce("exact", "similar")})
         .select(*df.columns, "registry_url", "matched_by", "login.*")
     )
@@ -109,14 +112,12 @@ def _index(things: DataFrame, identifier: Column, names: Column, details: Sequen
     )
 
 
-def _resolve(
-    keys: DataFrame, key_id: str, key: Column, as_name: Column, index: DataFrame, carried: Sequence[str] = ()
-) -> DataFrame:
+def _resolve(keys: DataFrame, carried: Sequence[str], key: Column, as_name: Column, index: DataFrame) -> DataFrame:
     """Probe the index at every level and keep, per key, the strongest level that matches."""
     probes = keys.select("*", F.posexplode(F.array(key, as_name, key)).alias("level", "term"))
     best = (
-        probes.join(index, ["host", "level", "term"], "left")
-        .groupBy(key_id, *carried)
+        hot_join(probes, index, ["host", "level", "term"], "left")
+        .groupBy(*carried)
         .agg(
             F.min_by(
                 F.struct("level", "matches", "details"), F.when(F.col("matches") > 0, F.col("level"))
@@ -125,7 +126,6 @@ def _resolve(
     )
     matches = F.zeroifnull("best.matches")
     return best.select(
-        key_id,
         *carried,
         F.when(matches == 0, "not_found").when(matches == 1, "found").otherwise("ambiguous").alias("outcome"),
         F.get(F.lit(list(MATCH_LEVELS)), F.col("best.level")).alias("matched_by"),

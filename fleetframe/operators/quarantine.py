@@ -26,9 +26,10 @@ def rejected(decoded: DataFrame) -> DataFrame:
     return decoded.where(~is_valid()).select(*RECORD_KEY, "op", "ts", "target", "error_reason", "body")
 
 
-def of_captures(rejected: DataFrame) -> DataFrame:
+def of_captures(decoded: DataFrame) -> DataFrame:
+    """One row per invalid record of decoded captures, under its op."""
     key = F.concat_ws(":", "request_id", F.col("seq").cast("string"))
-    return _layout(rejected, F.col("op"), key, F.col("pos"), F.col("body"))
+    return _layout(rejected(decoded), F.col("op"), key, F.col("pos"), F.col("body"))
 
 
 def of_specs(specs: DataFrame) -> DataFrame:

@@ -16,6 +16,7 @@ from fleetframe.functions.text import bare
 from fleetframe.operators.current import image_tags, name_holders
 from fleetframe.operators.decode import is_valid
 from fleetframe.operators.lookups import DEFAULT_REGISTRY_URL, match_logins
+from fleetframe.operators.skew import hot_join
 
 _HOST_PORT = ("host", "protocol", "host_port")
 
@@ -31,7 +32,7 @@ def missing_images(specs: DataFrame, images: DataFrame) -> DataFrame:
     )
     return (
         needed.join(held, ["host", "image"], "left_anti")
-        .join(holders, "image", "left")
+        .transform(hot_join, holders, ["image"], "left")
         .select(*needed.columns, F.zeroifnull("hosts_holding").alias("hosts_holding"))
     )
 
@@ -41,7 +42,7 @@ def plan(specs: DataFrame, images: DataFrame, logins: DataFrame, default_url: st
     wanted = specs.select(
         "spec_id", "rollout", "host", F.when(is_valid(), F.col("config.image")).alias("image"), "error_reason"
     )
-    checked = wanted.join(_held(images).withColumn("held", F.lit(True)), ["host", "image"], "left")
+    checked = hot_join(wanted, _held(images).withColumn("held", F.lit(True)), ["host", "image"], "left")
     action = F.when(~is_valid(), "rejected").when(F.col("held"), "run").otherwise("pull_then_run")
     return match_logins(checked, logins, default_url).select(
         "spec_id",
@@ -95,7 +96,7 @@ def drift(specs: DataFrame, inspections: DataFrame) -> DataFrame:
         .otherwise("drifted")
     )
     return (
-        wanted.join(actual, ["host", "bare_name"], "left")
+        hot_join(wanted, actual, ["host", "bare_name"], "left")
         .withColumn("differences", differences)
         .select("spec_id", "container_id", verdict.alias("verdict"), "differences")
     )
@@ -149,7 +150,7 @@ def _count_clashes(claims: DataFrame, bindings: DataFrame, port: Sequence[str],
         F.zeroifnull("on_all") + F.zeroifnull("on_ip")
     )
     return (
-        claims.join(per_port, list(port), "left")
-        .join(per_ip, [*port, "host_ip"], "left")
+        claims.transform(hot_join, per_port, port, "left")
+        .transform(hot_join, per_ip, [*port, "host_ip"], "left")
         .select(*claims.columns, clashes.alias(name))
     )

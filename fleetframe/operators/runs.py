@@ -11,7 +11,8 @@ from fleetframe.functions.times import millis_between
 from fleetframe.operators import decode
 from fleetframe.operators.calls import requests
 from fleetframe.operators.ordered import numbered
-from fleetframe.operators.transfers import fault_text
+from fleetframe.operators.skew import hot_join
+from fleetframe.operators.transfers import faults
 from fleetframe.schemas import REQUEST_KEY, ROW_KEY
 
 RUN_KEY = ("host", "run_id")
@@ -52,7 +53,7 @@ def events(captures: DataFrame) -> DataFrame:
 def timeline(captures: DataFrame) -> DataFrame:
     """The events of each run, numbered by phase, then by their request's start, then by seq."""
     starts = requests(captures).select(*REQUEST_KEY, "started_at")
-    placed = events(captures).join(starts, list(REQUEST_KEY)).distinct()
+    placed = hot_join(events(captures).distinct(), starts, REQUEST_KEY)
     return numbered(placed, RUN_KEY, ["phase", "started_at", "request_id", "seq"], "pos").select(
         *RUN_KEY,
         F.col("pos").cast("int").alias("pos"),
@@ -69,12 +70,7 @@ def timeline(captures: DataFrame) -> DataFrame:
 
 def outcomes(captures: DataFrame) -> DataFrame:
     """Per run: its image, and the container it started or the step at which it stopped."""
-    faulty = (
-        decode.transfer_messages(captures.where(F.col("op") == "image_pull"))
-        .where(fault_text().isNotNull())
-        .select(*REQUEST_KEY, F.lit(True).alias("faulty"))
-        .distinct()
-    )
+    faulty = faults(decode.transfer_messages(captures.where(F.col("op") == "image_pull")))
     calls = requests(captures).where(F.col("run_id").isNotNull()).join(faulty, list(REQUEST_KEY), "left")
 
     ok = F.col("ok")
@@ -85,7 +81,7 @@ def outcomes(captures: DataFrame) -> DataFrame:
         F.min(F.when(create, call)).alias("first_create"),
         F.min(F.when(start & ok, call)).alias("first_start"),
         F.bool_or(pull).alias("pulled"),
-        F.bool_or(pull & (~ok | F.col("faulty").isNotNull())).alias("pull_failed"),
+        F.bool_or(pull & (~ok | F.col("fault").isNotNull())).alias("pull_failed"),
         F.bool_or(start).alias("start_tried"),
         F.bool_or(create & ok).alias("created"),
     )

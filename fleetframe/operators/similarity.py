@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fleetframe.operators.current import image_tags
+from fleetframe.operators.skew import hot_join
 from fleetframe.sources.scratch import materialize
 
 # A join key with more rows than this is spread over several tasks.
@@ -52,7 +53,7 @@ def _tag_sets(images: DataFrame) -> DataFrame:
     held = image_tags(images).select("host", "image").distinct()
     frequencies = held.groupBy("image").agg(F.count("*").alias("holders"))
     return (
-        held.join(frequencies, "image")
+        hot_join(held, frequencies, ["image"])
         .groupBy("host")
         .agg(F.sort_array(F.collect_list(F.struct("holders", "image")))["image"].alias("tags"))
         .withColumn("set_id", F.sha2(F.to_json("tags"), 256))
@@ -73,8 +74,8 @@ def _candidates(sets: DataFrame, threshold: float, shard_rows: int) -> DataFrame
 
     larger, smaller = prefixes("a", threshold), prefixes("b", 2 * threshold / (1 + threshold))
     counts = smaller.groupBy("tag").agg(F.count("*").alias("rows"))
-    probes = larger.join(counts, "tag").withColumn("shard", _every_shard("rows", shard_rows))
-    index = smaller.join(counts, "tag").withColumn("shard", _one_shard("set_id_b", "rows", shard_rows))
+    probes = hot_join(larger, counts, ["tag"]).withColumn("shard", _every_shard("rows", shard_rows))
+    index = hot_join(smaller, counts, ["tag"]).withColumn("shard", _one_shard("set_id_b", "rows", shard_rows))
 
     size_a, size_b = F.col("size_a"), F.col("size_b")
     can_share = F.least(size_a - F.col("pos_a"), size_b - F.col("pos_b"))

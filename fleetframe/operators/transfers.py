@@ -18,59 +18,74 @@ def fault_text() -> Column:
     return F.coalesce("error", "error_reason")
 
 
-def with_outcome(requests: DataFrame, messages: DataFrame, *fault_columns: str) -> DataFrame:
-    """Fold each request's messages to failed with its first fault, succeeded or incomplete.
+def first_fault(*details: str) -> Column:
+    """Aggregate of decoded messages: the ``fault`` with the lowest seq, as (error_seq, error, *details).
 
-    ``requests`` comes from ``requests_with_coverage``. Adds ``outcome``, ``error``, ``error_seq``
-    and the first fault's ``fault_columns``.
+    The least of several such faults is again the first.
     """
-    fault = F.struct(fault_text().alias("error"), F.col("seq").alias("error_seq"), *fault_columns)
-    faults = messages.where(fault_text().isNotNull()).groupBy(*REQUEST_KEY).agg(F.min_by(fault, "seq").alias("fault"))
-    ok = F.col("ok")
-    outcome = (
-        F.when(~ok | F.col("fault").isNotNull(), "failed").when(F.col("complete"), "succeeded").otherwise("incomplete")
-    )
-    return requests.join(faults, list(REQUEST_KEY), "left").select(
-        *requests.columns,
-        outcome.alias("outcome"),
-        F.when(ok, F.col("fault.error")).otherwise(http_error()).alias("error"),
-        *(F.when(ok, F.col("fault")[name]).alias(name) for name in ("error_seq", *fault_columns)),
+    fault = F.struct(F.col("seq").alias("error_seq"), fault_text().alias("error"), *details)
+    return F.min(F.when(fault_text().isNotNull(), fault)).alias("fault")
+
+
+def faults(messages: DataFrame, *details: str) -> DataFrame:
+    """The first ``fault`` of each request that has one."""
+    return messages.where(fault_text().isNotNull()).groupBy(*REQUEST_KEY).agg(first_fault(*details))
+
+
+def with_outcome(requests: DataFrame, summaries: DataFrame) -> DataFrame:
+    """Judge each request as failed, succeeded or incomplete: adds ``outcome``, ``error`` and ``error_seq``.
+
+    ``requests`` comes from ``requests_with_coverage``. ``summaries`` has at most one row per request,
+    with its first ``fault``; its columns are kept.
+    """
+    ok, fault = F.col("ok"), F.col("fault")
+    outcome = F.when(~ok | fault.isNotNull(), "failed").when(F.col("complete"), "succeeded").otherwise("incomplete")
+    return requests.join(summaries, list(REQUEST_KEY), "left").withColumns(
+        {
+            "fault": F.when(ok, fault),
+            "outcome": outcome,
+            "error": F.when(ok, fault["error"]).otherwise(http_error()),
+            "error_seq": F.when(ok, fault["error_seq"]),
+        }
     )
 
 
 def outcomes(captures: DataFrame) -> DataFrame:
     """One row per pull or push, with its outcome, ``registry`` and ``duration_ms``."""
-    transfers = requests_with_coverage(captures).where(F.col("op").isin(*TRANSFER_OPS))
-    return with_outcome(transfers, decode.transfer_messages(captures)).withColumns(
-        {"registry": registry_label(F.col("target")), "duration_ms": millis_between("started_at", "ended_at")}
+    return _judged(captures, faults(decode.transfer_messages(captures)))
+
+
+def outcomes_with_bytes(captures: DataFrame) -> DataFrame:
+    """As ``outcomes``, with the ``bytes`` that its layers last reported. Messages are decoded once."""
+    layers = (
+        decode.transfer_messages(captures)
+        .where(F.col("current_bytes").isNotNull() | fault_text().isNotNull())
+        .groupBy(*REQUEST_KEY, "layer_id")
+        .agg(first_fault(), _last_reported("current_bytes").alias("bytes"))
     )
+    totals = layers.groupBy(*REQUEST_KEY).agg(F.min("fault").alias("fault"), F.try_sum("bytes").alias("bytes"))
+    return _judged(captures, totals)
 
 
 def layer_progress(messages: DataFrame) -> DataFrame:
     """The last status and byte counts reported for each layer of each transfer."""
-
-    def last(name: str) -> Column:
-        return F.max_by(name, F.when(F.col(name).isNotNull(), F.col("seq")))
-
     return (
         messages.where(F.col("layer_id").isNotNull())
         .groupBy(*REQUEST_KEY, "layer_id")
         .agg(
-            last("status").alias("last_status"),
-            last("current_bytes").alias("current_bytes"),
-            last("total_bytes").alias("total_bytes"),
+            _last_reported("status").alias("last_status"),
+            _last_reported("current_bytes").alias("current_bytes"),
+            _last_reported("total_bytes").alias("total_bytes"),
             F.count_distinct("seq").alias("messages"),
         )
     )
 
 
-def registry_reliability(outcomes: DataFrame, layers: DataFrame) -> DataFrame:
-    """Per registry, op and day: outcomes, the most frequent error and the bytes moved."""
-    moved = layers.groupBy(*REQUEST_KEY).agg(F.try_sum("current_bytes").alias("bytes"))
+def registry_reliability(outcomes: DataFrame) -> DataFrame:
+    """Per registry, op and day of ``outcomes_with_bytes``: outcomes, the most frequent error and bytes moved."""
     keys = ["registry", "op", "day"]
     per_error = (
-        outcomes.join(moved, list(REQUEST_KEY), "left")
-        .withColumn("day", utc_day("started_at"))
+        outcomes.withColumn("day", utc_day("started_at"))
         .groupBy(*keys, "outcome", "error")
         .agg(F.count("*").alias("transfers"), F.try_sum(F.zeroifnull("bytes")).alias("bytes"))
     )
@@ -100,3 +115,14 @@ def duration_quantiles(outcomes: DataFrame, accuracy: int = 10_000) -> DataFrame
             F.max("duration_ms").alias("max_ms"),
         )
     )
+
+
+def _judged(captures: DataFrame, summaries: DataFrame) -> DataFrame:
+    transfers = requests_with_coverage(captures).where(F.col("op").isin(*TRANSFER_OPS))
+    return with_outcome(transfers, summaries).withColumns(
+        {"registry": registry_label(F.col("target")), "duration_ms": millis_between("started_at", "ended_at")}
+    )
+
+
+def _last_reported(name: str) -> Column:
+    return F.max_by(name, F.when(F.col(name).isNotNull(), F.col("seq")))

@@ -15,10 +15,7 @@ def build_report(spark: SparkSession, data_dir: str, output_dir: str | None = No
     """Pack each requested context once, and write every request with its result to ``build_report``."""
     output = inputs.output_folder(spark, output_dir)
     requested = read_table(spark, data_dir, "build_requests")
-    files = (
-        read_table(spark, data_dir, "context_files")
-        .join(requested.select("context").distinct(), "context", "left_semi")
-    )
+    files = builds.requested_files(read_table(spark, data_dir, "context_files"), requested)
     contexts = materialize(builds.context_summaries(files))
     archives.pack(files, contexts, output)
     report = builds.report(requested, contexts, builds.outcomes(read_captures(spark, data_dir)))

@@ -21,6 +21,11 @@ def api_error_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
     return calls.error_rollup(read_captures(spark, data_dir))
 
 
+def failed_call_messages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The explanations that hosts gave for failed calls, grouped by their wording."""
+    return calls.failure_messages(read_captures(spark, data_dir))
+
+
 def capture_completeness(spark: SparkSession, data_dir: str) -> DataFrame:
     """How much of each host's recording was repeated, late or lost on each day."""
     return calls.capture_completeness(read_captures(spark, data_dir))
@@ -46,9 +51,7 @@ def layer_progress(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def registry_reliability(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per registry and day, how many transfers failed, why, and how many bytes moved."""
-    return transfers.registry_reliability(
-        transfers.outcomes(read_captures(spark, data_dir)), layer_progress(spark, data_dir)
-    )
+    return transfers.registry_reliability(transfers.outcomes_with_bytes(read_captures(spark, data_dir)))
 
 
 def approx_transfer_times(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -58,9 +61,8 @@ def approx_transfer_times(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def run_outcomes(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Write to ``run_outcomes`` the container that each run started, or where it stopped."""
-    return outputs.publish(
-        runs.outcomes(read_captures(spark, data_dir)), f"{inputs.output_folder(spark, output_dir)}/run_outcomes"
-    )
+    outcomes = runs.outcomes(read_captures(spark, data_dir))
+    return outputs.publish(outcomes, f"{inputs.output_folder(spark, output_dir)}/run_outcomes")
 
 
 def run_timeline(spark: SparkSession, data_dir: str) -> DataFrame:

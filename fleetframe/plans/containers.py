@@ -5,8 +5,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fleetframe.operators import audit, containers, current, decode, dependencies, lookups, quarantine
+from fleetframe.functions.calls import is_ok
+from fleetframe.operators import audit, changes, containers, current, decode, dependencies, lookups, quarantine
 from fleetframe.plans import inputs
+from fleetframe.schemas import RECORD_KEY, ROW_KEY
 from fleetframe.sources import outputs
 from fleetframe.sources.scratch import cached, materialize
 from fleetframe.sources.tables import read_captures
@@ -108,6 +110,14 @@ def container_history(spark: SparkSession, data_dir: str, output_dir: str | None
     return outputs.publish(history, f"{inputs.output_folder(spark, output_dir)}/container_history")
 
 
+def container_changes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The containers that appeared, vanished, started or stopped between consecutive lists of a host."""
+    lists = read_captures(spark, data_dir).where(is_ok("container_list"))
+    # Repeats of a list give equal elements, which fall together later, so bodies are never shuffled.
+    elements = decode.containers(lists).select(*RECORD_KEY, "container_id", "image", "status", "error_reason")
+    return changes.between_lists(lists.select(*ROW_KEY, "ts").distinct(), materialize(elements))
+
+
 def link_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """The groups of containers that links or shared volumes tie together."""
     return dependencies.groups(_wiring(spark, data_dir))

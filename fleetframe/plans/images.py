@@ -93,6 +93,13 @@ def image_prune_plan(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def host_disk_usage(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much disk each host's images take, and how much of it pruning would free."""
+    held = _stored_images(spark, data_dir)
+    inspections, containers = inputs.current_inspections(spark, data_dir), inputs.current_containers(spark, data_dir)
+    return images.disk_usage(held, lineage.prune_plan(held, inspections, containers))
+
+
 def base_image_impact(spark: SparkSession, data_dir: str) -> DataFrame:
     """The derived images, running containers and hosts that a fault in each image would affect."""
     return lineage.impact(_stored_images(spark, data_dir), inputs.current_inspections(spark, data_dir))
@@ -114,4 +121,5 @@ def similar_hosts(spark: SparkSession, data_dir: str, *, threshold: float = 0.5)
 
 
 def _stored_images(spark: SparkSession, data_dir: str) -> DataFrame:
-    return materialize(inputs.current_images(spark, data_dir).select(*current.IMAGE_KEY, "parent_id", "tags"))
+    columns = [*current.IMAGE_KEY, "parent_id", "tags", "size", "virtual_size"]
+    return materialize(inputs.current_images(spark, data_dir).select(*columns))

@@ -1,4 +1,8 @@
-"""The decoded inputs that several jobs start from."""
+"""The decoded inputs that several jobs start from.
+
+Containers, images, inspections and logs come from a data folder's raw captures. In a folder that
+instead holds the typed tables of ``ingest_fleet`` they come from those, and no JSON is parsed.
+"""
 
 from __future__ import annotations
 
@@ -6,46 +10,68 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fleetframe.operators import current, decode, logs
+from fleetframe.sources import filesystem, outputs, typed_tables
 from fleetframe.sources.scratch import new_folder
-from fleetframe.sources.tables import read_captures, read_table
+from fleetframe.sources.tables import read_captures, read_table, table_path
 
 
 def output_folder(spark: SparkSession, output_dir: str | None) -> str:
+    """Where a job writes: ``output_dir``, or else a new folder among the intermediate tables."""
     return output_dir.rstrip("/") if output_dir else new_folder(spark, "output")
 
 
 def current_containers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The valid elements of each host's newest container list."""
+    if _is_typed(spark, data_dir):
+        return current.latest_containers(typed_tables.newest_elements(spark, data_dir, "containers", "container_list"))
     return current.containers(read_captures(spark, data_dir))
 
 
 def current_images(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The valid elements of each host's newest image list."""
+    if _is_typed(spark, data_dir):
+        return current.latest_images(typed_tables.newest_elements(spark, data_dir, "images", "image_list"))
     return current.images(read_captures(spark, data_dir))
 
 
 def current_inspections(spark: SparkSession, data_dir: str) -> DataFrame:
-    return current.inspections(read_captures(spark, data_dir))
+    """The newest valid inspection of every container."""
+    return current.latest_inspections(all_inspections(spark, data_dir))
 
 
 def all_inspections(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every valid inspection, repeats included."""
+    """Every valid inspection; redelivered ones may repeat."""
+    if _is_typed(spark, data_dir):
+        return typed_tables.read(spark, data_dir, "inspections")
     return decode.inspections(read_captures(spark, data_dir), valid_only=True)
 
 
-def distinct_captures(spark: SparkSession, data_dir: str) -> DataFrame:
-    return decode.distinct_rows(read_captures(spark, data_dir))
-
-
 def log_chunks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every log chunk once."""
+    if _is_typed(spark, data_dir):
+        return typed_tables.read(spark, data_dir, "logs").drop("target", outputs.DAY)
     return logs.chunks(read_captures(spark, data_dir))
 
 
+def distinct_captures(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The raw captures without redelivered rows."""
+    return decode.distinct_rows(read_captures(spark, data_dir))
+
+
 def specs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every spec with both its documents decoded, or with a reject reason."""
     return decode.specs(read_table(spark, data_dir, "container_specs"))
 
 
 def logins(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The entries of every login file, without passwords."""
     return decode.logins(read_table(spark, data_dir, "login_files"))
 
 
 def lookup_keys(spark: SparkSession, data_dir: str, kind: str) -> DataFrame:
+    """What users look for, of the kind ``container`` or ``image``."""
     return read_table(spark, data_dir, "lookup_keys").where(F.col("kind") == kind)
+
+
+def _is_typed(spark: SparkSession, data_dir: str) -> bool:
+    return typed_tables.exist(spark, data_dir) and not filesystem.exists(spark, table_path(data_dir, "captures"))

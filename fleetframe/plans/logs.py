@@ -64,6 +64,11 @@ def frequent_log_patterns(spark: SparkSession, data_dir: str, *, min_share: floa
     return logs.frequent_patterns(inputs.log_chunks(spark, data_dir), min_share)
 
 
+def log_volume_by_image(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which images write the fleet's logs: chunks, error chunks and bytes per image."""
+    return logs.volume_by_image(inputs.log_chunks(spark, data_dir), inputs.current_inspections(spark, data_dir))
+
+
 def crash_last_words(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every container crash, with the last error output of the five minutes before it."""
     crashes = materialize(logs.crashes(inputs.all_inspections(spark, data_dir)))

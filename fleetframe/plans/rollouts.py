@@ -77,8 +77,7 @@ def migrate_specs(
 ) -> DataFrame:
     """Apply both kinds of rules and write the result as a new ``container_specs`` table.
 
-    Its documents are API-shaped JSON again, so every job here can take it as input. Invalid specs
-    go to ``quarantine``.
+    It has the layout of the input, with API-shaped JSON documents. Invalid specs go to ``quarantine``.
     """
     output = inputs.output_folder(spark, output_dir)
     with cached(inputs.specs(spark, data_dir)) as specs:

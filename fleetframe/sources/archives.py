@@ -28,7 +28,7 @@ from fleetframe.sources.scratch import materialize, new_folder
 
 FILE_MODE, DIRECTORY_MODE = 0o644, 0o755
 # A context that was delivered in more bytes than this is sorted and encoded by several tasks.
-LARGE_CONTEXT_BYTES = 1 << 30
+LARGE_CONTEXT_BYTES = 256 << 20
 
 _ARCHIVES = "context string, root string, path string"
 _MEMBERS = (

@@ -8,7 +8,7 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from fleetframe.functions.strict_json import Json, with_json
+from fleetframe.functions.strict_json import PARSED, Json, with_json
 from fleetframe.sources import filesystem
 from fleetframe.sources.files import with_contents
 
@@ -37,7 +37,8 @@ def read_dumps(index: DataFrame, folder: str) -> DataFrame:
         .when(F.col("body").isNull(), "unreadable_file")
         .when(F.col("doc").isNull(), "malformed_json")
     )
-    records = F.when(F.col("doc").isNotNull(), F.coalesce(F.array_size(Json(F.col("doc")).elements()), F.lit(1)))
+    elements = Json(F.col("doc"), PARSED).elements()
+    records = F.when(F.col("doc").isNotNull(), F.coalesce(F.array_size(elements), F.lit(1)))
     return with_json(decoded, "body", "doc").select(
         *index.drop("file_name", "charset").columns, "body", records.alias("records"), reason.alias("error_reason")
     )

@@ -95,7 +95,8 @@ def append_missing(df: DataFrame, table: str, key: Sequence[str]) -> DataFrame:
             known = known.where(F.col(DAY).between(*df.agg(F.min(DAY), F.max(DAY)).first()))
         missing = df.join(known, [*days, *key], "left_anti").select(*df.columns)
     # Rebalancing gives each day few files, and splits the days that are too large for one task.
-    missing.hint("rebalance", *days).write.mode("append").partitionBy(*days).parquet(table)
+    clustered = missing.hint("rebalance", *days).sortWithinPartitions(*days, *key)
+    clustered.write.mode("append").partitionBy(*days).parquet(table)
     return stored()
 
 

@@ -1,25 +1,47 @@
 """Intermediate tables in the cluster's shared checkpoint folder.
 
 A written table outlives any executor, cuts the lineage of iterative jobs and gives the optimizer
-true sizes. Results read these tables lazily, so the last ones stay behind under
-``<spark.checkpoint.dir>/fleetframe`` for the folder's own retention to expire.
+true sizes. Results read these tables lazily, so they stay under ``<spark.checkpoint.dir>/fleetframe``
+unless the job and the use of its result are wrapped in ``removed_afterwards``.
 """
 
 from __future__ import annotations
 
 import tempfile
 import uuid
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Collection, Iterator
+from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
+from typing import TypeVar
 
+from pyspark import inheritable_thread_target
 from pyspark.sql import Column, DataFrame, SparkSession
 
 from fleetframe.sources import filesystem
 
+_RUN_SETTING = "spark.fleetframe.runId"
+
+Item = TypeVar("Item")
+Result = TypeVar("Result")
+
 
 def new_folder(spark: SparkSession, label: str) -> str:
     """An unused location that all executors can reach."""
-    return f"{_shared_root(spark).rstrip('/')}/fleetframe/{label}-{uuid.uuid4().hex}"
+    run_id = spark.conf.get(_RUN_SETTING, spark.sparkContext.applicationId)
+    return f"{_run_folder(spark, run_id)}/{label}-{uuid.uuid4().hex}"
+
+
+@contextmanager
+def removed_afterwards(spark: SparkSession) -> Iterator[None]:
+    """Keep the session's intermediate tables in a new folder, and remove that when the block ends."""
+    run_id = f"run-{uuid.uuid4().hex}"
+    folder = _run_folder(spark, run_id)
+    spark.conf.set(_RUN_SETTING, run_id)
+    try:
+        yield
+    finally:
+        spark.conf.unset(_RUN_SETTING)
+        filesystem.remove_own_folder(spark, folder)
 
 
 def materialize(df: DataFrame, *partition_by: str) -> DataFrame:
@@ -39,6 +61,13 @@ def cached(df: DataFrame) -> Iterator[DataFrame]:
         df.unpersist()
 
 
+def concurrently(spark: SparkSession, work: Callable[[Item], Result], items: Collection[Item]) -> list[Result]:
+    """Submit the Spark jobs of a few independent outputs together, so that small ones leave no core idle."""
+    with ThreadPoolExecutor(len(items)) as pool:
+        futures = [pool.submit(inheritable_thread_target(spark)(work), item) for item in items]
+        return [future.result() for future in futures]
+
+
 def iterate(state: DataFrame, step: Callable[[DataFrame], DataFrame], measure: Column) -> DataFrame:
     """Apply ``step`` until the aggregate ``measure`` of the state is 0, null or stops changing."""
     spark = state.sparkSession
@@ -59,6 +88,10 @@ def _stored(df: DataFrame, folder: str, *partition_by: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(folder)
 
 
+def _run_folder(spark: SparkSession, run_id: str) -> str:
+    return f"{_shared_root(spark).rstrip('/')}/fleetframe/{run_id}"
+
+
 def _shared_root(spark: SparkSession) -> str:
     context = spark.sparkContext
     root = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()

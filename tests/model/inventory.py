@@ -2,7 +2,7 @@
 
 from collections import Counter
 from datetime import timedelta
-from itertools import combinations, count
+from itertools import combinations, count, pairwise
 
 from tests.model.documents import canonical, effective_env, port_texts
 from tests.model.fleet import bare, first_level, group, millis, order, row_key, tags
@@ -189,6 +189,40 @@ def container_history(fleet):
             yield *key, number, *seen(version[0]), version[0].ts, end, len(version)
 
 
+def container_changes(fleet):
+    elements = group(fleet.records("container_list"), row_key)
+    sound = [row for row in fleet.ok_rows("container_list") if not any(r.reason for r in elements[row_key(row)])]
+    for lists in group(sound, lambda row: row.host).values():
+        for earlier, later in pairwise(lists):
+            before, now = ({r.doc["Id"]: r.doc for r in elements[row_key(row)]} for row in (earlier, later))
+            for key, container in (before | now).items():
+                if key not in before or key not in now:
+                    change = "appeared" if key in now else "vanished"
+                elif _is_up(before[key]) != _is_up(container):
+                    change = "started" if _is_up(container) else "stopped"
+                else:
+                    continue
+                yield *row_key(later), key, change, container["Image"], later.ts
+
+
+def log_volume_by_image(fleet):
+    inspected = group(fleet.inspections.values(), lambda record: record.host)
+    owned = []
+    for (host, key), chunks in group(fleet.chunks, lambda chunk: (chunk.host, chunk.container)).items():
+        docs = [record.doc for record in inspected[host]]
+        _, found = first_level(
+            id=[doc for doc in docs if doc["Id"] == key],
+            name=[doc for doc in docs if bare(doc["Name"]) == bare(key)],
+            short_id=[doc for doc in docs if doc["Id"][:12] == key],
+        )
+        image, owner = (found[0]["Config"]["Image"], (host, found[0]["Id"])) if len(found) == 1 else (None, None)
+        owned += [(image, owner, chunk) for chunk in chunks]
+    for image, rows in group(owned, lambda row: row[0]).items():
+        _, owners, chunks = zip(*rows)
+        errors, size = sum(c.channel == "stderr" for c in chunks), sum(len(c.text.encode()) for c in chunks)
+        yield image, len(set(owners) - {None}), len(chunks), errors, size
+
+
 def upsert_container_inventory(fleet):
     for key, records in group(fleet.valid("container_list"), lambda r: (r.host, r.doc["Id"])).items():
         last = records[-1]
@@ -383,6 +417,14 @@ def image_prune_plan(fleet):
             yield *key, turn, remaining.pop(key)["Size"]
 
 
+def host_disk_usage(fleet):
+    prunable = group(image_prune_plan(fleet), lambda row: row[0])
+    for host, records in group(fleet.images.values(), lambda record: record.host).items():
+        stored, freed = sum(r.doc["Size"] for r in records), sum(row[-1] for row in prunable[host])
+        unshared = sum(r.doc["VirtualSize"] for r in records if tags(r.doc))
+        yield host, len(records), stored, unshared, len(prunable[host]), freed, freed / stored if stored else None
+
+
 def base_image_impact(fleet):
     running = Counter((key[0], i["Image"]) for key, i in _docs(fleet.inspections) if i["State"]["Running"])
     affected = group(((i["Id"], key) for key in fleet.images for i in _chain(fleet, key)), lambda pair: pair[0])

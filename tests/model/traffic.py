@@ -25,14 +25,8 @@ def classify_api_calls(fleet):
             return "server_error"
         if r.op == "container_stop" and r.http_status == 304:
             return "already_stopped"
-        if r.http_status == 404 and subject == "container" and verb in (
-            "inspect",
-            "start",
-            "stop",
-            "restart",
-            "remove",
-            "logs",
-        ):
+        names_container = subject == "container" and verb in ("inspect", "start", "stop", "restart", "remove", "logs")
+        if r.http_status == 404 and names_container:
             return "container_not_found"
         if r.http_status == 404 and (
             r.op == "container_create" or subject == "image" and verb in ("get", "push", "tag", "remove")
@@ -55,6 +49,18 @@ def api_error_rollup(fleet):
             yield level, *values, len(calls), failures, sum(r.http_status == 500 for r in calls), failures / len(calls)
 
 
+def failed_call_messages(fleet):
+    outcomes = {row[:2]: row[-1] for row in classify_api_calls(fleet)}
+
+    def key(row):
+        text = trim(row.body or "")
+        message = re.sub("[0-9]+", "#", text.replace(row.target, "<target>") if row.target else text)
+        return row.op, row.http_status, outcomes[row.host, row.request_id], message
+
+    for values, rows in group((row for row in fleet.rows if row.seq == 0 and not is_ok(row)), key).items():
+        yield *values, len(rows), len({row.host for row in rows}), rows[0].ts, rows[-1].ts
+
+
 def capture_completeness(fleet):
     copies = Counter(map(row_key, fleet.table("captures")))
     for key, requests in group(fleet.requests.values(), lambda r: (r.host, r.start.date())).items():

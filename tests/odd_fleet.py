@@ -24,14 +24,30 @@ IMAGES = [
     "localhost/tool",
     "localhost:5000",
     "reg.example:5000/team/app",
-    "old-reg.example:8443/team/a/b:v2", "REG.example/app", "app@sha256:ab12", "🚢x:1", "<none>:<none>",
+    "old-reg.example:8443/team/a/b:v2",
+    "REG.example/app",
+    "app@sha256:ab12",
+    "🚢x:1",
+    "<none>:<none>",
 ]
 BAD_IMAGES = ["", "a/b/c", "/app", "APP", "app:", "app:v1\n", "x" * 256]
 IPS = ["", "0.0.0.0", "127.0.0.1", "::"]
 BROKEN_BODIES = [None, "", " ", "{", "[1,", "{} x", "null", "7", '"text"', "[]", "{}", "[null, 3]", "<p>notice</p>"]
 LOG_TEXTS = [
-    None, "", "\n", "\r", "\r\n", "a", "b\nc", "one\r\ntwo\r\r\n\n", "ready to serve on 80\n", "ready to", " serve\n",
-    "größe 12 🚢\n", "\x00\x1b 7 \n", "\u2028x\x85\n",
+    None,
+    "",
+    "\n",
+    "\r",
+    "\r\n",
+    "a",
+    "b\nc",
+    "one\r\ntwo\r\r\n\n",
+    "ready to serve on 80\n",
+    "ready to",
+    " serve\n",
+    "größe 12 🚢\n",
+    "\x00\x1b 7 \n",
+    "\u2028x\x85\n",
 ]
 TRANSFER_CHUNKS = [
     "",
@@ -56,7 +72,9 @@ BUILD_CHUNKS = [
     {"Stream": "Step 22 : RUN a\nb\n"},
     {"stream": "Step 3 : "},
     {"stream": " => cached\n"},
-    {"stream": "\x1b[91mwarning: old\n"}, {"stream": "\n"}, {"stream": "\u00a0x\u00a0"},
+    {"stream": "\x1b[91mwarning: old\n"},
+    {"stream": "\n"},
+    {"stream": "\u00a0x\u00a0"},
 ]
 BUILD_FAULTS = [
     {"error": "broke", "errorDetail": {"code": 2, "message": "m"}},

@@ -138,4 +138,4 @@ def test_iterating_keeps_only_the_last_state(spark, tmp_path, monkeypatch):
         spark.range(9), lambda state: state.select(F.floor(F.col("id") / 2).alias("id")), F.max("id")
     )
     assert [row.id for row in halved.collect()] == [0] * 9
-    assert len(list(Path(tmp_path, "fleetframe").iterdir())) == 1
+    assert len(list(tmp_path.glob("fleetframe/*/*"))) == 1
