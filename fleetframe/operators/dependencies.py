@@ -91,7 +91,7 @@ def inherited_mounts(inspections: DataFrame) -> DataFrame:
         .withColumn("writable_only", F.explode(F.array_distinct(F.array(F.lit(False), "writable"))))
     )
     sources = inspections.where(F.size("mounts") > 0).select("host", F.col("container_id").alias("dst"), "mounts")
-    targets = steps.join(sources, ["host", "dst"], "left_semi")
+    targets = steps.select(*scope, "dst").distinct().join(sources, ["host", "dst"], "left_semi")
     routes = (
         graphs.distances(steps, targets, scope)
         .where(F.col("hops") > 0)

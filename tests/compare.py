@@ -1,7 +1,9 @@
 """Compare a job's result with expected rows, whatever their order."""
 
+import io
 import json
 from collections import Counter
+from contextlib import redirect_stdout
 
 from tests.model import inventory, records, traffic
 from tests.model.records import as_json
@@ -25,6 +27,13 @@ def rows_of(df, json_columns=()):
     ]
 
 
+def plan_of(df):
+    """The formatted physical plan; once ``df`` has been collected, as it was adapted."""
+    with redirect_stdout(io.StringIO()) as text:
+        df.explain("formatted")
+    return text.getvalue()
+
+
 def assert_same_rows(actual, expected):
     actual, expected = (Counter(tuple(map(_hashable, row)) for row in rows) for rows in (actual, expected))
     surplus, missing = actual - expected, expected - actual

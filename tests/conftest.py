@@ -1,4 +1,5 @@
 import os
+from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 
@@ -7,6 +8,8 @@ from tests.builders import write_data
 from tests.model.fleet import Fleet
 from tests.odd_fleet import odd_fleet
 
+_OUTCOME = pytest.StashKey()
+
 
 @pytest.fixture(scope="session")
 def spark():
@@ -46,3 +49,22 @@ def large_sample():
 @pytest.fixture(scope="session")
 def empty_dir(tmp_path_factory):
     return write_data(tmp_path_factory.mktemp("empty"))
+
+
+@pytest.fixture
+def side_by_side(request):
+    """Gives ``work(**parameters)`` of this case of a parametrised test, or raises what it raised.
+
+    The test's first case runs the work of all its selected cases in a few threads, since one Spark
+    job on little data leaves most cores idle.
+    """
+
+    def outcome(work):
+        if _OUTCOME not in request.node.stash:
+            with ThreadPoolExecutor(6) as pool:
+                for case in request.session.items:
+                    if case.function is request.function:
+                        case.stash[_OUTCOME] = pool.submit(work, **case.callspec.params)
+        return request.node.stash[_OUTCOME].result()
+
+    return outcome

@@ -21,18 +21,18 @@ def test_only_estimates_and_models_lack_an_exact_version():
 
 
 @pytest.mark.parametrize("name", EXACT)
-def test_on_odd_rows(spark, odd, name):
+def test_on_odd_rows(spark, odd, side_by_side, name):
     assert list(expected_rows(name)(odd)), "the odd rows should give this job something to do"
-    assert_matches_model(name, JOBS[name](spark, odd.data_dir), odd)
+    side_by_side(lambda name: assert_matches_model(name, JOBS[name](spark, odd.data_dir), odd))
 
 
 @pytest.mark.exhaustive
 @pytest.mark.parametrize("name", EXACT)
-def test_on_sample_tables(spark, sample, name):
-    assert_matches_model(name, JOBS[name](spark, sample.data_dir), sample)
+def test_on_sample_tables(spark, sample, side_by_side, name):
+    side_by_side(lambda name: assert_matches_model(name, JOBS[name](spark, sample.data_dir), sample))
 
 
 @pytest.mark.exhaustive
 @pytest.mark.parametrize("name", JOBS)
-def test_on_empty_tables(spark, empty_dir, name):
-    assert JOBS[name](spark, empty_dir).collect() == []
+def test_on_empty_tables(spark, empty_dir, side_by_side, name):
+    assert side_by_side(lambda name: JOBS[name](spark, empty_dir).collect()) == []

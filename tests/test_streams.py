@@ -44,17 +44,21 @@ class Feed:
 
 
 @pytest.mark.parametrize("name", STREAMS)
-def test_batches_restarts_and_replays_change_nothing(spark, odd, tmp_path, name):
+def test_batches_restarts_and_replays_change_nothing(spark, odd, tmp_path, side_by_side, name):
     rows = [vars(row) for row in odd.table("captures")]
-    feed = Feed(spark, tmp_path, jobs()[name], lateness=timedelta(days=30))
-    feed.deliver(*rows[0::3]).run()
-    feed.forget_last_commit()
-    feed.deliver(*rows[1::3], *rows[0::9]).deliver(*rows[2::3])
-    assert_matches_model(name, feed.run(max_files_per_batch=1, end_of_input=True), odd)
+
+    def interrupted_run(name):
+        feed = Feed(spark, tmp_path / name, jobs()[name], lateness=timedelta(days=30))
+        feed.deliver(*rows[0::3]).run()
+        feed.forget_last_commit()
+        feed.deliver(*rows[1::3], *rows[0::9]).deliver(*rows[2::3])
+        return feed.run(max_files_per_batch=1, end_of_input=True), f"{feed.output}/quarantine"
+
+    result, location = side_by_side(interrupted_run)
+    assert_matches_model(name, result, odd)
 
     quarantined = {"stream_messages": MESSAGES, "stream_container_state": ["container_inspect"]}.get(name)
     if quarantined:
-        location = f"{feed.output}/quarantine"
         stored = outputs.read_all(spark, location) if name == "stream_messages" else spark.read.parquet(location)
         expected = [
             (r.host, r.request_id, r.seq, r.pos, r.reason, r.body) for r in odd.records(*quarantined) if r.reason
