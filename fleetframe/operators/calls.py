@@ -33,8 +33,10 @@ def requests_with_coverage(captures: DataFrame) -> DataFrame:
     """
     bit = F.expr("shiftleft(1L, int(seq & 63))")
     delay = F.unix_micros("received_at") - F.unix_micros("ts")
-    words = captures.groupBy(*REQUEST_KEY, F.shiftright("seq", 6)).agg(
-        *_request_columns("seq", "ts", "ts"),
+    # With the texts among the keys and only numbers to aggregate, Spark hashes rows instead of sorting them.
+    words = captures.groupBy(*REQUEST_KEY, *_HEAD, F.shiftright("seq", 6)).agg(
+        F.min("ts").alias("started_at"),
+        F.max("ts").alias("ended_at"),
         F.min("seq").alias("first_seq"),
         F.max("seq").alias("last_seq"),
         F.bool_or("is_last").alias("ended"),

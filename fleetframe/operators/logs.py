@@ -91,34 +91,33 @@ def first_match(messages: DataFrame, requests: DataFrame, condition: Column) ->
 def lines(chunks: DataFrame) -> DataFrame:
     """Rebuild whole lines per response and channel from chunks that split or bundle them.
 
-    A piece's line number is the count of line feeds before it, so only the pieces of one line ever
-    meet. A line takes ``container`` and ``ts`` from the chunk that holds its first character.
+    A piece's line number is the count of line feeds before it, so only the pieces of a split line
+    ever meet. A line takes ``container`` and ``ts`` from the chunk that holds its first character.
     """
     stream = [*REQUEST_KEY, "channel"]
-    text = F.col("text")
+    text, offset = F.col("text"), F.col("offset")
     line_feeds = F.octet_length(text) - F.octet_length(F.replace(text, F.lit("\n")))
-    counted = OrderedGroups.by_seq(chunks.where(F.col("channel").isin(*CHANNELS) & (text != "")), stream).looking_back(
-        sums={"lines_before": line_feeds}
-    )
-    pieces = counted.rows.select(
+    terminated = text.endswith("\n")
+    in_order = OrderedGroups.by_seq(chunks.where(F.col("channel").isin(*CHANNELS) & (text != "")), stream)
+    counted = in_order.looking_back(sums={"lines_before": line_feeds}, latest={"after_line_feed": terminated})
+    cut = F.posexplode(F.regexp_extract_all(text, F.lit(r"[^\n]*+\n|[^\n]++"), 0)).alias("offset", "piece")
+    pieces = counted.rows.select("*", cut).select(
         *stream,
         "seq",
-        "container",
-        "ts",
-        "lines_before",
-        F.posexplode(F.regexp_extract_all(text, F.lit(r"[^\n]*+\n|[^\n]++"), 0)).alias("offset", "piece"),
-    )
-    whole = pieces.groupBy(*stream, (F.col("lines_before") + F.col("offset")).alias("line_no")).agg(
-        F.min_by(F.struct("container", "ts"), "seq").alias("origin"),
-        joined_in_order(F.col("piece"), "", F.col("seq")).alias("text"),
+        (F.col("lines_before") + offset).alias("line_no"),
+        F.struct("container", "ts").alias("origin"),
+        F.col("piece").alias("text"),
+        ((offset > 0) | F.coalesce("after_line_feed", F.lit(True))).alias("begins_line"),
     )
-    return whole.select(
-        *stream,
-        "line_no",
-        "origin.*",
-        F.regexp_replace(text, r"\r?\n\z", "").alias("line"),
-        text.endswith("\n").alias("terminated"),
+    is_whole = F.col("begins_line") & terminated
+    mended = (
+        pieces.where(~is_whole)
+        .groupBy(*stream, "line_no")
+        .agg(F.min_by("origin", "seq").alias("origin"), joined_in_order(text, "", F.col("seq")).alias("text"))
     )
+    whole = pieces.where(is_whole).select(*mended.columns).union(mended)
+    line = F.regexp_replace(text, r"\r?\n\z", "")
+    return whole.select(*stream, "line_no", "origin.*", line.alias("line"), terminated.alias("terminated"))
 
 
 def frequent_patterns(chunks: DataFrame, min_share: float = 0.01) -> DataFrame:

@@ -66,7 +66,7 @@ class OrderedGroups:
         sums, latest = sums or {}, latest or {}
         # As a struct, the key treats null as a value, and the join and the window share one shuffle.
         rows = self._rows.withColumn(_PART, F.struct(*self._keys, _SLICE))
-        place = F.struct(*self._order)
+        place = F.struct(*self._order) if len(self._order) > 1 else F.col(*self._order)
         summaries = rows.groupBy(_PART).agg(
             *(F.sum(value).alias(name) for name, value in sums.items()),
             *(F.max_by(value, F.when(value.isNotNull(), place)).alias(name) for name, value in latest.items()),

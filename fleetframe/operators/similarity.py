@@ -50,7 +50,7 @@ def similar_hosts(images: DataFrame, threshold: float = 0.5, shard_rows: int = S
 
 def _tag_sets(images: DataFrame) -> DataFrame:
     """Each host's tags, rarest first. They come from one captured list, which bounds them."""
-    held = image_tags(images).select("host", "image").distinct()
+    held = materialize(image_tags(images).select("host", "image").distinct())
     frequencies = held.groupBy("image").agg(F.count("*").alias("holders"))
     return (
         hot_join(held, frequencies, ["image"])

@@ -9,6 +9,13 @@ SETTINGS = {
     "spark.sql.adaptive.enabled": "true",
     # Split a hot join key even where that costs the next operator its partitioning.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # A megabyte of compressed JSON is seconds of decoding, so smaller partitions are worth a task.
+    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "128k",
+    # Streams remember days of rows, which belongs on the executors' disks and not in their heaps.
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
     # Recording a Python call site for every column expression slows plan building down.
     "spark.python.sql.dataFrameDebugging.enabled": "false",

@@ -2,8 +2,9 @@
 
 from __future__ import annotations
 
+from contextlib import ExitStack
 from datetime import datetime
-from functools import reduce
+from functools import partial, reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -12,7 +13,7 @@ from fleetframe.functions.calls import is_ok
 from fleetframe.operators import decode, logs, quarantine, runs
 from fleetframe.schemas import MESSAGE_OPS, RECORD_KEY
 from fleetframe.sources import outputs
-from fleetframe.sources.scratch import cached
+from fleetframe.sources.scratch import cached, concurrently
 from fleetframe.streaming.source import CaptureStream
 
 
@@ -36,27 +37,30 @@ def messages(stream: CaptureStream) -> DataFrame:
     """
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        with cached(batch):
-            decoded = {table: decoder(batch) for table, decoder in decode.MESSAGE_TABLES.items()}
-            for table, records in decoded.items():
-                outputs.commit_batch(quarantine.accepted(records), f"{stream.output}/{table}", batch_id)
-            rejects = reduce(DataFrame.union, map(quarantine.rejected, decoded.values()))
-            outputs.commit_batch(rejects, f"{stream.output}/quarantine", batch_id)
+        def commit(records: DataFrame, table: str) -> None:
+            outputs.commit_batch(records, f"{stream.output}/{table}", batch_id)
+
+        with ExitStack() as caches:
+            # Counting runs the filter for repeats once. A batch that only frees state writes nothing.
+            if caches.enter_context(cached(batch)).count() == 0 and batch_id > 0:
+                return
+            decoded = {
+                table: caches.enter_context(cached(quarantine.without_valid_text(decoder(batch))))
+                for table, decoder in decode.MESSAGE_TABLES.items()
+            }
+            concurrently(batch.sparkSession, lambda table: commit(quarantine.accepted(decoded[table]), table), decoded)
+            commit(reduce(DataFrame.union, map(quarantine.rejected, decoded.values())), "quarantine")
 
     stream.run(stream.distinct_rows(is_ok(*MESSAGE_OPS)).writeStream.foreachBatch(write))
-    return _in_one_layout(
-        *(outputs.read_all(stream.spark, f"{stream.output}/{table}") for table in decode.MESSAGE_TABLES)
-    )
+    tables = [outputs.read_all(stream.spark, f"{stream.output}/{table}") for table in decode.MESSAGE_TABLES]
+    return _in_one_layout(*tables)
 
 
 def _in_one_layout(transfers: DataFrame, builds: DataFrame, removals: DataFrame) -> DataFrame:
     shared = [*RECORD_KEY, "op", "target", "ts", "kind"]
-    others = (
-        builds.select(*shared, F.coalesce("error", "text"))
-        .union(removals.select(*shared, F.coalesce("image", "image_id")))
-    )
-    return transfers.select(
-        *shared, F.coalesce("error", "status").alias("detail"), "layer_id", "current_bytes"
-    ).unionByName(
-        others.toDF(*shared, "detail"), allowMissingColumns=True
-    )
+    parts = [
+        transfers.select(*shared, F.coalesce("error", "status").alias("detail"), "layer_id", "current_bytes"),
+        builds.select(*shared, F.coalesce("error", "text").alias("detail")),
+        removals.select(*shared, F.coalesce("image", "image_id").alias("detail")),
+    ]
+    return reduce(partial(DataFrame.unionByName, allowMissingColumns=True), parts)

@@ -2,8 +2,9 @@
 
 from __future__ import annotations
 
+import json
 from collections.abc import Iterator
-from dataclasses import astuple, dataclass, field
+from dataclasses import dataclass, field
 from datetime import timedelta
 from functools import partial
 
@@ -42,25 +43,23 @@ def transfer_outcomes(stream: CaptureStream, wait: timedelta = timedelta(days=1)
     """
     rows = stream.rows().where(F.col("op").isin(*TRANSFER_OPS))
     shared = [*ROW_KEY, "op", "target", "is_last", F.unix_millis("ts").alias("ms")]
-    faults = (
-        decode.transfer_messages(rows).select(*shared, fault_text().alias("error")).where(F.col("error").isNotNull())
+    faults = decode.transfer_messages(rows).select(*shared, fault_text().alias("error")).dropna(subset="error")
+    chunks = rows.select(*shared, F.when(~is_ok(), http_error()).alias("refusal"))
+    spans = chunks.unionByName(faults, allowMissingColumns=True).mapInPandas(_to_spans, _SPANS)
+
+    # Each column is converted to pandas once per transfer, which outweighs the work itself. So a
+    # span goes in as one text, and an outcome comes back as one.
+    packed = spans.select(
+        F.to_json(F.struct(*REQUEST_KEY)).alias("transfer"),
+        F.timestamp_millis("last_ms").alias("ts"),
+        F.to_json(F.struct(*spans.drop(*REQUEST_KEY).columns), {"ignoreNullFields": "false"}).alias("span"),
     )
-    chunks = (
-        rows.select(*shared, F.when(~is_ok(), http_error()).alias("refusal"))
-        .unionByName(faults, allowMissingColumns=True)
-    )
-
-    spans = chunks.mapInPandas(_to_spans, _SPANS).withColumn("ts", F.timestamp_millis("last_ms"))
+    track = partial(_track, wait_ms=wait // timedelta(milliseconds=1))
     outcomes = (
-        stream.in_event_time(spans)
-        .groupBy(*REQUEST_KEY)
-        .applyInPandasWithState(
-            partial(_track, wait_ms=wait // timedelta(milliseconds=1)),
-            _OUTCOMES,
-            _STATE,
-            "append",
-            GroupStateTimeout.EventTimeTimeout,
-        )
+        stream.in_event_time(packed)
+        .groupBy("transfer")
+        .applyInPandasWithState(track, "verdict string", _STATE, "append", GroupStateTimeout.EventTimeTimeout)
+        .select(F.inline(F.array(F.from_json("verdict", _OUTCOMES))))
     )
     dated = outcomes.withColumn("last_chunk_at", F.timestamp_millis("last_ms")).drop("last_ms")
     return stream.append_to(dated, "transfer_outcomes", day_of="last_chunk_at")
@@ -70,11 +69,9 @@ def _to_spans(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     """Collapse consecutive chunks into one row before the shuffle, so a long transfer sends few."""
     for chunks in batches:
         chunks = chunks.sort_values(list(ROW_KEY), ignore_index=True)
-        before = chunks[list(REQUEST_KEY)].shift()
-        begins = (
-            (chunks[list(REQUEST_KEY)] != before).any(axis=1) | (chunks["seq"] - chunks["seq"].shift(fill_value=0) > 1)
-        )
-        chunks["error_seq"] = chunks["seq"].where(chunks["error"].notna(), _NO_FAULT)
+        request, seq = chunks[list(REQUEST_KEY)], chunks["seq"]
+        begins = (request != request.shift()).any(axis=1) | (seq - seq.shift(fill_value=0) > 1)
+        chunks["error_seq"] = seq.where(chunks["error"].notna(), _NO_FAULT)
         totals = chunks.groupby(begins.cumsum()).agg(
             last_seq=("seq", "max"),
             last_ms=("ms", "max"),
@@ -129,14 +126,12 @@ class _Transfer:
 
     def outcome(self) -> dict:
         if self.refusal is not None:
-            result = ("failed", self.refusal, None)
+            verdict = {"outcome": "failed", "error": self.refusal}
         elif self.error is not None:
-            result = ("failed", self.error, self.error_seq)
+            verdict = {"outcome": "failed", "error": self.error, "error_seq": self.error_seq}
         else:
-            result = ("succeeded" if self.is_complete() else "incomplete", None, None)
-        return dict(
-            zip(("outcome", "error", "error_seq"), result), op=self.op, target=self.target, last_ms=self.last_ms
-        )
+            verdict = {"outcome": "succeeded" if self.is_complete() else "incomplete"}
+        return {"op": self.op, "target": self.target, "last_ms": self.last_ms, **verdict}
 
 
 def _track(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState, wait_ms: int) -> Iterator[pd.DataFrame]:
@@ -146,10 +141,10 @@ def _track(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState, wait_
         announce = not transfer.announced
     else:
         for batch in batches:
-            transfer.add(batch.to_dict("records"))
+            transfer.add([json.loads(span) for span in batch["span"]])
         announce = not transfer.announced and transfer.is_decided()
         transfer.announced = transfer.announced or announce
-        state.update(astuple(transfer))
+        state.update(tuple(vars(transfer).values()))
         state.setTimeoutTimestamp(max(transfer.last_ms + wait_ms, state.getCurrentWatermarkMs() + 1))
     if announce:
-        yield pd.DataFrame([{**dict(zip(REQUEST_KEY, key)), **transfer.outcome()}])
+        yield pd.DataFrame({"verdict": [json.dumps(json.loads(key[0]) | transfer.outcome())]})
