@@ -58,6 +58,11 @@ def is_ok(*ops: str) -> Column:
     return reduce(or_, successes)
 
 
+def success_status() -> Column:
+    """The status with which the row's ``op`` succeeds; null for an unknown operation."""
+    return F.coalesce(*(F.when(F.col("op").isin(*ops), status) for status, ops in SUCCESS_STATUS.items()))
+
+
 def call_outcome() -> Column:
     """``ok``, or the kind of failure that the row's ``op`` and ``http_status`` stand for."""
     op, status = F.col("op"), F.col("http_status")

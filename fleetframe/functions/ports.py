@@ -28,9 +28,7 @@ def is_port(text: Column) -> Column:
 
 
 def parse_port(text: Column) -> Column:
-    return named(
-        port=F.substring_index(text, "/", 1).try_cast("int"), protocol=F.substring_index(text, "/", -1)
-    )
+    return named(port=F.substring_index(text, "/", 1).try_cast("int"), protocol=F.substring_index(text, "/", -1))
 
 
 def port_text(port: Column) -> Column:

@@ -13,9 +13,7 @@ NEVER = "0001-01-01T00:00:00Z"
 # Epoch seconds of the first and last moment of the years 1 to 9999.
 _FIRST_SECOND, _LAST_SECOND = -62135596800, 253402300799
 
-_API_TIME = (
-    r"\A(?:\d{4}-\d\d-\d\dT\d\d:\d\d:\d\d|\d{8}T\d{6})\.\d{1,9}(?:Z|[+-]\d\d:?\d\d)\z"
-)
+_API_TIME = r"\A(?:\d{4}-\d\d-\d\dT\d\d:\d\d:\d\d|\d{8}T\d{6})\.\d{1,9}(?:Z|[+-]\d\d:?\d\d)\z"
 _TIME_PARTS = r"\A(\d{4})-?(\d\d)-?(\d\d)T(\d\d):?(\d\d):?(\d\d\.\d{1,3})\d*"
 
 

@@ -27,10 +27,8 @@ def fit(training: DataFrame, features: Sequence[str], label: str, default: float
     residuals = training.select(*features, (F.col(label) - mean).alias("residual"))
     for feature in features:
         parts.append(_fit_feature(residuals, feature))
-        residuals = (
-            _with_effect(residuals, feature, parts[-1])
-            .select(*features, (F.col("residual") - F.col("effect")).alias("residual"))
-        )
+        explained = _with_effect(residuals, feature, parts[-1])
+        residuals = explained.select(*features, (F.col("residual") - F.col("effect")).alias("residual"))
     return reduce(DataFrame.union, parts)
 
 
@@ -38,11 +36,8 @@ def predict(df: DataFrame, model: DataFrame, features: Sequence[str]) -> DataFra
     """Add the column ``prediction``."""
     scored = df.withColumn("prediction", F.lit(model.where(F.col("feature") == INTERCEPT).first()["effect"]))
     for feature in features:
-        effects = model.where(F.col("feature") == feature)
-        scored = (
-            _with_effect(scored, feature, effects)
-            .select(*df.columns, (F.col("prediction") + F.col("effect")).alias("prediction"))
-        )
+        matched = _with_effect(scored, feature, model.where(F.col("feature") == feature))
+        scored = matched.select(*df.columns, (F.col("prediction") + F.col("effect")).alias("prediction"))
     return scored
 
 

@@ -30,9 +30,8 @@ def describe(inspections: DataFrame) -> DataFrame:
 
     def order_of_magnitude(name: str) -> Column:
         limit = host["limits"][name]
-        return F.concat(
-            F.lit(f"{name}:"), F.when(limit > 0, F.format_string("2^%d", F.floor(F.log2(limit)))).otherwise("unset")
-        )
+        power = F.format_string("2^%d", F.floor(F.log2(limit)))
+        return F.concat(F.lit(f"{name}:"), F.when(limit > 0, power).otherwise("unset"))
 
     host = F.col("host_config")
     published = F.filter(host["port_bindings"], lambda port: F.size(port["bindings"]) > 0)
@@ -85,10 +84,8 @@ def rank(described: DataFrame, model: DataFrame) -> DataFrame:
         return (count - 1 + PRIOR_CONTAINERS * fleet_rate) / (F.col("containers") - 1 + PRIOR_CONTAINERS)
 
     holders, fleet_holders = F.col("holders"), F.col("fleet_holders")
-    rare = (
-        model.select("repository", "trait", likelihood(holders, fleet_holders).alias("likelihood"))
-        .where(F.col("likelihood") < UNUSUAL_BELOW)
-    )
+    likelihoods = model.select("repository", "trait", likelihood(holders, fleet_holders).alias("likelihood"))
+    rare = likelihoods.where(F.col("likelihood") < UNUSUAL_BELOW)
     lacking = likelihood(F.col("containers") - holders, F.col("fleet_containers") - fleet_holders)
     # Nearly every container of an image has these, so they are about as few as one container's traits.
     usual = (
@@ -96,10 +93,8 @@ def rank(described: DataFrame, model: DataFrame) -> DataFrame:
         .groupBy("repository")
         .agg(F.collect_list(F.struct("trait", lacking.alias("likelihood"))).alias("usual"))
     )
-    has = (
-        described.select(*CONTAINER_KEY, "repository", F.explode("traits").alias("trait"))
-        .join(rare, ["repository", "trait"])
-    )
+    held = described.select(*CONTAINER_KEY, "repository", F.explode("traits").alias("trait"))
+    has = held.join(rare, ["repository", "trait"])
     lacks = hot_join(described, usual, ["repository"]).select(
         *CONTAINER_KEY, F.inline(F.filter("usual", lambda entry: ~F.array_contains("traits", entry["trait"])))
     )
@@ -121,7 +116,6 @@ def rank(described: DataFrame, model: DataFrame) -> DataFrame:
         F.coalesce(bits, F.lit(0.0)).alias("score"),
         F.coalesce("found.finding", F.array()).alias("findings"),
     )
-    ranked = numbered(
-        scored.withColumn("usualness", -F.col("score")), [], ["usualness", *CONTAINER_KEY], "rank", first=1
-    )
+    keyed = scored.withColumn("usualness", -F.col("score"))
+    ranked = numbered(keyed, [], ["usualness", *CONTAINER_KEY], "rank", first=1)
     return ranked.select("rank", *scored.columns)

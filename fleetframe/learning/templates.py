@@ -70,11 +70,11 @@ def _generalise(forms: DataFrame, min_variants: int) -> DataFrame:
         lambda left, right: left.bitwiseXOR(right),
     )
     hashed = forms.withColumn("form", whole)
-    places = hashed.select(
-        "form",
-        F.size(F.array_remove("words", WILDCARD)).alias("fixed_words"),
-        F.posexplode("words").alias("pos", "word"),
-    ).withColumn("rest", F.col("form").bitwiseXOR(word_hash(F.col("word"), F.col("pos"))))
+    places = (
+        hashed.withColumn("fixed_words", F.size(F.array_remove("words", WILDCARD)))
+        .select("form", "fixed_words", F.posexplode("words").alias("pos", "word"))
+        .withColumn("rest", F.col("form").bitwiseXOR(word_hash(F.col("word"), F.col("pos"))))
+    )
 
     # A form that already has a wildcard here stands for enough variants on its own.
     is_masked = F.col("word") == WILDCARD

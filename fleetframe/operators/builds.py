@@ -109,6 +109,33 @@ def step_times(steps: DataFrame) -> DataFrame:
     )
 
 
+def provenance(pushes: DataFrame, builds: DataFrame) -> DataFrame:
+    """Each push with the last successful build of its image on its host before it, if there is one.
+
+    Both are tables of outcomes. They go on one timeline per image, so no push is compared with
+    every build.
+    """
+    image = try_canonical(F.col("target")).alias("image")
+    pushed = pushes.select(*REQUEST_KEY, image, F.col("started_at").alias("ts"), "outcome")
+    built = builds.where(F.col("outcome") == "succeeded").select(*REQUEST_KEY, image, F.col("ended_at").alias("ts"))
+    events = pushed.unionByName(built.dropna(), allowMissingColumns=True)
+
+    is_push = F.col("outcome").isNotNull()
+    timeline = OrderedGroups.by_range(
+        events.withColumn("is_push", is_push), ["host", "image"], ["ts", "is_push", "request_id"]
+    )
+    traced = timeline.looking_back(latest={"build": F.when(~is_push, F.struct("request_id", "ts"))})
+    return traced.rows.where(is_push).select(
+        *REQUEST_KEY,
+        "image",
+        "outcome",
+        F.col("ts").alias("pushed_at"),
+        F.col("build.request_id").alias("build_request_id"),
+        F.col("build.ts").alias("built_at"),
+        millis_between("build.ts", "ts").alias("age_ms"),
+    )
+
+
 def requested_files(context_files: DataFrame, build_requests: DataFrame) -> DataFrame:
     """The files of the contexts that some build asks for."""
     return hot_join(context_files, build_requests.select("context").distinct(), ["context"], "left_semi")

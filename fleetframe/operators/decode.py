@@ -20,6 +20,10 @@ from fleetframe.functions.reasons import first_reason
 from fleetframe.functions.strict_json import PARSED, ROOT, Json, SplitObject, split_fields, with_json
 from fleetframe.schemas import MESSAGE_OPS, TRANSFER_OPS
 
+# Each element of a list carries the list's ``body`` up to this size. A longer one would be copied
+# thousands of times, so it goes with the first element alone, as ``long_body``.
+SHORT_BODY_BYTES = 32 << 10
+
 _DOC, _FIELDS = "_doc", "_fields"
 
 
@@ -97,18 +101,16 @@ def logins(login_files: DataFrame) -> DataFrame:
 
     An unreadable file gives one row without ``url``. No password or file text is in the result.
     """
-    files = with_json(login_files, "login_json", _DOC)
-    entries = Json(F.col(_DOC), PARSED).members()
+
+    def entry(url: Column, ordinal: Column, doc: Column) -> Column:
+        return F.struct(ordinal.alias("ordinal"), url.alias("url"), doc.alias(_DOC))
+
     # A variant sorts its keys, so the order of the entries comes from the text.
-    urls = F.when(entries.isNotNull(), F.array_distinct(F.json_object_keys("login_json")))
-    located = files.select(
-        "host",
-        entries.alias("entries"),
-        _stand_in().alias("unreadable"),
-        F.posexplode(F.coalesce(urls, F.array(F.lit(None)))).alias("ordinal", "url"),
-    )
-    doc = F.when(F.col("url").isNull(), F.col("unreadable")).otherwise(F.try_element_at("entries", "url"))
-    docs = located.select("host", "ordinal", "url", doc.alias(_DOC))
+    urls = F.array_distinct(F.json_object_keys("login_json"))
+    ordinals = F.map_from_entries(F.transform(urls, lambda url, ordinal: F.struct(url, ordinal)))
+    entries = F.map_values(F.map_zip_with(ordinals, Json(F.col(_DOC), PARSED).members(), entry))
+    unreadable = F.array(entry(F.lit(None).cast("string"), F.lit(0), _stand_in()))
+    docs = with_json(login_files, "login_json", _DOC).select("host", F.inline(F.coalesce(entries, unreadable)))
     return _decode(docs, ROOT, records.LOGIN)
 
 
@@ -158,7 +160,11 @@ def _elements(rows: DataFrame, listed: Column) -> DataFrame:
     """One row per record, at the path ``ROOT``: a body's elements where a list is due, else the body."""
     body = Json(F.col(_DOC), PARSED)
     docs = F.when(listed, F.coalesce(body.elements(), F.array(_stand_in()))).otherwise(F.array(body.variant()))
-    return with_json(rows, "body", _DOC).select(*rows.columns, F.posexplode(docs).alias("pos", _DOC))
+    elements = with_json(rows, "body", _DOC).select(*rows.columns, F.posexplode(docs).alias("pos", _DOC))
+    text, is_long = F.col("body"), F.octet_length("body") > SHORT_BODY_BYTES
+    return elements.withColumns(
+        {"body": F.when(~is_long, text), "long_body": F.when(is_long & (F.col("pos") == 0), text)}
+    )
 
 
 def _stand_in() -> Column:

@@ -104,17 +104,13 @@ def stale_containers(inspections: DataFrame, containers: DataFrame, images: Data
     running = running_inspections(inspections, containers).select(
         *CONTAINER_KEY, "config.image", F.col("image_id").alias("running_image_id")
     )
-    # These sets come from one captured list each, which bounds them.
-    holders = image_tags(images).groupBy("host", "image").agg(F.collect_set("image_id").alias("holders"))
-    fresh = F.coalesce(F.array_contains("holders", F.col("running_image_id")), F.lit(False))
+    tags = image_tags(images).select("host", "image", F.col("image_id").alias("running_image_id"))
+    holders = tags.groupBy("host", "image").agg(F.min("running_image_id").alias("tagged_image_id"))
+    finding = F.when(F.col("tagged_image_id").isNull(), "tag_missing").otherwise("tag_moved")
     return (
-        running.join(holders, ["host", "image"], "left")
-        .where(~fresh)
-        .select(
-            *running.columns,
-            F.array_min("holders").alias("tagged_image_id"),
-            F.when(F.col("holders").isNull(), "tag_missing").otherwise("tag_moved").alias("finding"),
-        )
+        running.transform(hot_join, tags, tags.columns, "left_anti")
+        .transform(hot_join, holders, ["host", "image"], "left")
+        .select(*running.columns, "tagged_image_id", finding.alias("finding"))
     )
 
 

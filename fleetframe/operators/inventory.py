@@ -17,10 +17,8 @@ from fleetframe.schemas import CAPTURE_ORDER, ROW_KEY
 def changes(lists: DataFrame, listed: DataFrame, batch: str) -> DataFrame:
     """What distinct list rows and their valid elements add to the table, per value of ``batch``."""
     seen = [F.col("ts").alias("first_seen"), F.struct(*CAPTURE_ORDER).alias("last_list"), F.lit(1).alias("sightings")]
-    containers = (
-        last_per_group(listed, [*ROW_KEY, "container_id"], ["pos"])
-        .select(batch, *CONTAINER_KEY, "image", "status", *seen)
-    )
+    once_per_list = last_per_group(listed, [*ROW_KEY, "container_id"], ["pos"])
+    containers = once_per_list.select(batch, *CONTAINER_KEY, "image", "status", *seen)
     return _fold(containers.unionByName(lists.select(batch, "host", *seen), allowMissingColumns=True), batch)
 
 

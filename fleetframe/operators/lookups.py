@@ -49,14 +49,18 @@ def resolve_images(keys: DataFrame, images: DataFrame, carried: Sequence[str] =
 def plan_retags(requests: DataFrame, images: DataFrame) -> DataFrame:
     """What each tag request would do to its host's images, judged alone. Nothing is applied."""
     source, target = F.col("source_ref"), F.col("target")
-    index = _index(images, F.col("image_id"), F.col("tags"), ["image_id", "tags"])
+    index = _index(images, F.col("image_id"), F.col("tags"), ["image_id"])
     wanted = requests.withColumn("target", image_names.try_canonical(F.col("target_ref")))
     carried = ["retag_id", "host", "target", "forced"]
     sources = _resolve(wanted, carried, source, image_names.try_canonical(source), index)
-    holders = image_tags(images).groupBy("host", F.col("image").alias("target")).agg(F.count("*").alias("holders"))
+    holders = (
+        image_tags(images)
+        .groupBy("host", F.col("image").alias("target"))
+        .agg(F.count("*").alias("holders"), F.min("image_id").alias("holder"))
+    )
 
-    has_target = F.array_contains("tags", target)
-    taken = F.zeroifnull("holders") > has_target.cast("int")
+    has_target = F.col("holder") == F.col("image_id")
+    taken = (F.col("holders") > 1) | ~has_target
     outcome = (
         F.when(target.isNull(), "invalid_target")
         .when(F.col("outcome") == "not_found", "image_not_found")
@@ -115,15 +119,8 @@ def _index(things: DataFrame, identifier: Column, names: Column, details: Sequen
 def _resolve(keys: DataFrame, carried: Sequence[str], key: Column, as_name: Column, index: DataFrame) -> DataFrame:
     """Probe the index at every level and keep, per key, the strongest level that matches."""
     probes = keys.select("*", F.posexplode(F.array(key, as_name, key)).alias("level", "term"))
-    best = (
-        hot_join(probes, index, ["host", "level", "term"], "left")
-        .groupBy(*carried)
-        .agg(
-            F.min_by(
-                F.struct("level", "matches", "details"), F.when(F.col("matches") > 0, F.col("level"))
-            ).alias("best")
-        )
-    )
+    strongest = F.min_by(F.struct("level", "matches", "details"), F.when(F.col("matches") > 0, F.col("level")))
+    best = hot_join(probes, index, ["host", "level", "term"], "left").groupBy(*carried).agg(strongest.alias("best"))
     matches = F.zeroifnull("best.matches")
     return best.select(
         *carried,

@@ -6,14 +6,15 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fleetframe.operators.decode import is_valid
-from fleetframe.schemas import RECORD_KEY
+from fleetframe.operators.skew import hot_join
+from fleetframe.schemas import RECORD_KEY, ROW_KEY
 
 _SPEC_DETAILS = ("config_json", "config_error", "host_config_json", "host_config_error")
 
 
 def accepted(decoded: DataFrame) -> DataFrame:
     """The valid records, without the raw text they came from."""
-    return decoded.where(is_valid()).drop("error_reason", "body", *_SPEC_DETAILS)
+    return decoded.where(is_valid()).drop("error_reason", "body", "long_body", *_SPEC_DETAILS)
 
 
 def without_valid_text(decoded: DataFrame) -> DataFrame:
@@ -22,8 +23,16 @@ def without_valid_text(decoded: DataFrame) -> DataFrame:
 
 
 def rejected(decoded: DataFrame) -> DataFrame:
-    """The invalid records among decoded captures, each with its row's whole body."""
-    return decoded.where(~is_valid()).select(*RECORD_KEY, "op", "ts", "target", "error_reason", "body")
+    """The invalid records among decoded captures, each with its row's whole body.
+
+    The elements of lists are read twice, so cache them first.
+    """
+    invalid = decoded.where(~is_valid()).select(*RECORD_KEY, "op", "ts", "target", "error_reason", "body")
+    if "long_body" not in decoded.columns:
+        return invalid
+    long_bodies = decoded.select(*ROW_KEY, "long_body").dropna().distinct()
+    restored = hot_join(invalid, long_bodies, ROW_KEY, "left").withColumn("body", F.coalesce("body", "long_body"))
+    return restored.select(*invalid.columns)
 
 
 def of_captures(decoded: DataFrame) -> DataFrame:
@@ -50,9 +59,8 @@ def of_specs(specs: DataFrame) -> DataFrame:
 
 def of_logins(logins: DataFrame) -> DataFrame:
     """Invalid login entries. Their text may hold passwords, so it is never kept."""
-    return _layout(
-        logins.where(~is_valid()), F.lit("login"), F.col("host"), F.col("ordinal"), F.lit(None).cast("string")
-    )
+    no_text = F.lit(None).cast("string")
+    return _layout(logins.where(~is_valid()), F.lit("login"), F.col("host"), F.col("ordinal"), no_text)
 
 
 def _layout(invalid: DataFrame, origin: Column, source_key: Column, pos: Column, body: Column) -> DataFrame:

@@ -17,13 +17,14 @@ from fleetframe.operators.current import image_tags, name_holders
 from fleetframe.operators.decode import is_valid
 from fleetframe.operators.lookups import DEFAULT_REGISTRY_URL, match_logins
 from fleetframe.operators.skew import hot_join
+from fleetframe.sources.scratch import materialize
 
 _HOST_PORT = ("host", "protocol", "host_port")
 
 
 def missing_images(specs: DataFrame, images: DataFrame) -> DataFrame:
     """The (host, image) pairs that must be pulled, and how many other hosts could supply each."""
-    held = _held(images)
+    held = materialize(_held(images))
     holders = held.groupBy("image").agg(F.count("*").alias("hosts_holding"))
     needed = (
         specs.where(is_valid())

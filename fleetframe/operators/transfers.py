@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -50,9 +52,10 @@ def with_outcome(requests: DataFrame, summaries: DataFrame) -> DataFrame:
     )
 
 
-def outcomes(captures: DataFrame) -> DataFrame:
-    """One row per pull or push, with its outcome, ``registry`` and ``duration_ms``."""
-    return _judged(captures, faults(decode.transfer_messages(captures)))
+def outcomes(captures: DataFrame, ops: Sequence[str] = TRANSFER_OPS) -> DataFrame:
+    """One row per transfer, with its outcome, ``registry`` and ``duration_ms``; ``ops`` picks pulls or pushes."""
+    wanted = F.col("op").isin(*ops)
+    return _judged(captures, faults(decode.transfer_messages(captures.where(wanted)))).where(wanted)
 
 
 def outcomes_with_bytes(captures: DataFrame) -> DataFrame:
@@ -81,6 +84,31 @@ def layer_progress(messages: DataFrame) -> DataFrame:
     )
 
 
+def layer_downloads(messages: DataFrame) -> DataFrame:
+    """Per registry and layer of pull messages: how often it was downloaded, and what caching would save.
+
+    ``refetched_bytes`` went to hosts that downloaded the layer more than once. ``cacheable_bytes``
+    would not have left the registry had the fleet shared one cache.
+    """
+    registry = registry_label(F.max_by("target", "seq"))
+    downloads = (
+        messages.where((F.col("op") == "image_pull") & F.col("current_bytes").isNotNull())
+        .groupBy(*REQUEST_KEY, "layer_id")
+        .agg(registry.alias("registry"), F.max_by("current_bytes", "seq").alias("bytes"))
+    )
+    per_host = downloads.groupBy("registry", "layer_id", "host").agg(
+        F.count("*").alias("downloads"), F.try_sum("bytes").alias("bytes"), F.max("bytes").alias("needed")
+    )
+    total = F.try_sum("bytes")
+    return per_host.groupBy("registry", "layer_id").agg(
+        F.sum("downloads").alias("downloads"),
+        F.count("*").alias("hosts"),
+        total.alias("bytes"),
+        F.try_subtract(total, F.try_sum("needed")).alias("refetched_bytes"),
+        F.try_subtract(total, F.max("needed")).alias("cacheable_bytes"),
+    )
+
+
 def registry_reliability(outcomes: DataFrame) -> DataFrame:
     """Per registry, op and day of ``outcomes_with_bytes``: outcomes, the most frequent error and bytes moved."""
     keys = ["registry", "op", "day"]

@@ -3,8 +3,9 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from fleetframe.operators import builds
+from fleetframe.operators import builds, transfers
 from fleetframe.plans import inputs
 from fleetframe.sources import archives, outputs
 from fleetframe.sources.scratch import materialize
@@ -37,3 +38,9 @@ def build_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
 def build_step_times(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which build instructions cost the most time, miss the cache or fail."""
     return builds.step_times(builds.steps(read_captures(spark, data_dir)))
+
+
+def push_provenance(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which build made the image of each push, and which pushes have no recorded build."""
+    captures = read_captures(spark, data_dir)
+    return builds.provenance(transfers.outcomes(captures, ["image_push"]), builds.outcomes(captures))

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from fleetframe.operators import calls, decode, runs, transfers
+from fleetframe.operators import calls, commands, decode, runs, transfers
 from fleetframe.plans import inputs
 from fleetframe.schemas import REQUEST_KEY
 from fleetframe.sources import outputs
@@ -49,6 +49,11 @@ def layer_progress(spark: SparkSession, data_dir: str) -> DataFrame:
     return transfers.layer_progress(decode.transfer_messages(read_captures(spark, data_dir)))
 
 
+def layer_downloads(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How often each layer was pulled, and the bytes that keeping or caching it would save."""
+    return transfers.layer_downloads(decode.transfer_messages(read_captures(spark, data_dir)))
+
+
 def registry_reliability(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per registry and day, how many transfers failed, why, and how many bytes moved."""
     return transfers.registry_reliability(transfers.outcomes_with_bytes(read_captures(spark, data_dir)))
@@ -68,3 +73,14 @@ def run_outcomes(spark: SparkSession, data_dir: str, output_dir: str | None = No
 def run_timeline(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each run's events in order: its pull messages, then the container it started."""
     return runs.timeline(read_captures(spark, data_dir))
+
+
+def container_commands(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How often each container was started, stopped, restarted and removed, under any of its names."""
+    classified = calls.classify_calls(read_captures(spark, data_dir))
+    return commands.per_container(classified, inputs.current_inspections(spark, data_dir))
+
+
+def image_removal_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether each image removal went through, and how many tags and layers it took away."""
+    return commands.image_removals(read_captures(spark, data_dir))

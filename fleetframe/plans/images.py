@@ -53,10 +53,8 @@ def match_registry_logins(
     spark: SparkSession, data_dir: str, *, default_url: str = lookups.DEFAULT_REGISTRY_URL
 ) -> DataFrame:
     """The login that each valid name in ``image_refs`` would use on its host."""
-    names = (
-        read_table(spark, data_dir, "image_refs")
-        .select("ref_id", "host", try_canonical(F.col("image_ref")).alias("image"))
-    )
+    refs = read_table(spark, data_dir, "image_refs")
+    names = refs.select("ref_id", "host", try_canonical(F.col("image_ref")).alias("image"))
     return lookups.match_logins(names.dropna(subset="image"), inputs.logins(spark, data_dir), default_url).drop("host")
 
 
@@ -75,7 +73,7 @@ def stale_containers(spark: SparkSession, data_dir: str) -> DataFrame:
     return images.stale_containers(
         inputs.current_inspections(spark, data_dir),
         inputs.current_containers(spark, data_dir),
-        inputs.current_images(spark, data_dir),
+        _stored_images(spark, data_dir),
     )
 
 

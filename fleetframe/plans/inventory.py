@@ -36,16 +36,13 @@ def upsert_container_inventory(
         pending = pending.where(F.col("received_at") < _midnight(before))
 
     lists = decode.distinct_rows(pending).withColumn(_BATCH, utc_day("received_at"))
-    needed = [*RECORD_KEY, _BATCH, "op", "ts", "target", "body", "error_reason", "container_id", "image", "status"]
-    with cached(quarantine.without_valid_text(decode.containers(lists)).select(*needed)) as decoded:
+    elements = decode.containers(lists).drop("command", "created", "names", "ports", "labels")
+    with cached(quarantine.without_valid_text(elements)) as decoded:
         outputs.append_missing(outputs.with_day(quarantine.rejected(decoded)), f"{output}/quarantine", RECORD_KEY)
         changes = materialize(inventory.changes(lists, quarantine.accepted(decoded), _BATCH), _BATCH)
 
-    table = (
-        outputs.read_current(spark, location)
-        if done
-        else changes.drop(_BATCH).withColumn("present", F.lit(False)).limit(0)
-    )
+    empty = changes.drop(_BATCH).withColumn("present", F.lit(False)).limit(0)
+    table = outputs.read_current(spark, location) if done else empty
     days = sorted(row[_BATCH] for row in changes.select(_BATCH).distinct().collect())
     for number, day in enumerate(days, start=len(done) + 1):
         merged = inventory.merge(table, changes.where(F.col(_BATCH) == day).drop(_BATCH))

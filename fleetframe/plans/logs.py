@@ -46,9 +46,8 @@ def first_match(
     """The first chunk of every log or build response that holds a phrase, and how long it took."""
     captures = read_captures(spark, data_dir)
     columns = [*ROW_KEY, "op", "target", "ts", "text"]
-    log_chunks = (
-        logs.delivered_chunks(captures).withColumns({"op": F.lit("container_logs"), "target": F.col("container")})
-    )
+    as_request = {"op": F.lit("container_logs"), "target": F.col("container")}
+    log_chunks = logs.delivered_chunks(captures).withColumns(as_request)
     texts = log_chunks.select(*columns).union(decode.build_messages(captures).select(*columns))
     phrase = F.when(F.col("op") == "container_logs", log_phrase).otherwise(build_phrase)
     return logs.first_match(texts, calls.requests(captures), F.col("text").contains(phrase))

@@ -67,7 +67,7 @@ def _evaluate(
     evaluate: Callable[[DataFrame, datetime, str], pulls.Evaluation],
 ) -> DataFrame:
     output = inputs.output_folder(spark, output_dir)
-    finished = pulls.finished(transfers.outcomes(read_captures(spark, data_dir)))
+    finished = pulls.finished(transfers.outcomes(read_captures(spark, data_dir), ["image_pull"]))
     evaluation = evaluate(finished, cutoff, f"{output}/model")
     outputs.publish(evaluation.errors, f"{output}/errors")
     return evaluation.predictions

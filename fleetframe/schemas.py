@@ -9,22 +9,16 @@ CAPTURES = (
 TABLES = {
     "captures": CAPTURES,
     "response_dumps": (
-        "dump_id bigint, host string, op string, target string, ts timestamp, charset string, "
-        "content binary"
+        "dump_id bigint, host string, op string, target string, ts timestamp, charset string, content binary"
     ),
     "container_specs": (
-        "spec_id bigint, rollout string, host string, container_name string, config string, "
-        "host_config string"
+        "spec_id bigint, rollout string, host string, container_name string, config string, host_config string"
     ),
     "login_files": "host string, login_json string",
     "lookup_keys": "lookup_id bigint, host string, kind string, lookup_key string",
-    "retag_requests": (
-        "retag_id bigint, host string, source_ref string, target_ref string, forced boolean"
-    ),
+    "retag_requests": "retag_id bigint, host string, source_ref string, target_ref string, forced boolean",
     "image_refs": "ref_id bigint, host string, image_ref string",
-    "context_files": (
-        "context string, path string, is_dir boolean, size bigint, mode int, content binary"
-    ),
+    "context_files": "context string, path string, is_dir boolean, size bigint, mode int, content binary",
     "build_requests": (
         "request_id string, host string, sent_at timestamp, context string, image_ref string, "
         "use_cache boolean, remove_intermediate boolean, always_pull boolean"

@@ -31,6 +31,7 @@ FILE_MODE, DIRECTORY_MODE = 0o644, 0o755
 LARGE_CONTEXT_BYTES = 256 << 20
 
 _ARCHIVES = "context string, root string, path string"
+_SEGMENTS = "context string, first_path string, segment string"
 _MEMBERS = (
     "context string, pos int, name string, is_dir boolean, mode int, size bigint, sha256 string, "
     "owner string, uid int, gid int, mtime bigint"
@@ -79,11 +80,7 @@ def read_members(archives: DataFrame) -> DataFrame:
 def _pack_in_segments(members: DataFrame, staging: str, folder: str) -> DataFrame:
     """Encode ranges of paths in parallel. Only appending the finished bytes is left to one task."""
     in_order = members.distinct().repartitionByRange("context", "path").sortWithinPartitions("context", "path")
-    segments = materialize(
-        map_rows(
-            in_order, partial(_write_segments, folder=staging), "context string, first_path string, segment string"
-        )
-    )
+    segments = materialize(map_rows(in_order, partial(_write_segments, folder=staging), _SEGMENTS))
     per_context = segments.groupBy("context").agg(
         F.sort_array(F.collect_list(F.struct("first_path", "segment")))["segment"].alias("segments")
     )
@@ -143,13 +140,13 @@ def _read_members(archives: Iterator[Row]) -> Iterator[Row]:
     locate = locator()
     for row in archives:
         storage, root = locate(row["root"])
-        with storage.open_input_stream(root + row["path"]) as stream, tarfile.open(
-            fileobj=stream, mode="r|", encoding="utf-8"
-        ) as archive:
+        with (
+            storage.open_input_stream(root + row["path"]) as stream,
+            tarfile.open(fileobj=stream, mode="r|", encoding="utf-8") as archive,
+        ):
             for pos, member in enumerate(archive):
-                digest = (
-                    hashlib.file_digest(archive.extractfile(member), "sha256").hexdigest() if member.isfile() else None
-                )
+                content = archive.extractfile(member)
+                digest = hashlib.file_digest(content, "sha256").hexdigest() if content else None
                 yield {
                     "context": row["context"],
                     "pos": pos,

@@ -5,9 +5,10 @@ from __future__ import annotations
 import codecs
 
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from fleetframe.functions.calls import success_status
 from fleetframe.functions.strict_json import PARSED, Json, with_json
 from fleetframe.sources import filesystem
 from fleetframe.sources.files import with_contents
@@ -23,17 +24,12 @@ def read_dumps(index: DataFrame, folder: str) -> DataFrame:
     ``error_reason``: unknown_charset, unreadable_file or malformed_json. No row is ever dropped.
     """
     spark = index.sparkSession
-    located = index.withColumns(
-        {
-            "root": F.lit(filesystem.qualified(spark, folder)),
-            "path": F.concat(F.lit("/"), "file_name"),
-            "charset": F.upper(F.coalesce("charset", F.lit("UTF-8"))),
-        }
-    ).repartition(spark.sparkContext.defaultParallelism)
-    decoded = with_contents(located).withColumn("body", F.pandas_udf(_decode_all, "string")("content", "charset"))
+    root = F.lit(filesystem.qualified(spark, folder))
+    located = index.withColumns({"root": root, "path": F.concat(F.lit("/"), "file_name")})
+    decoded = with_contents(located.repartition(spark.sparkContext.defaultParallelism)).withColumn("body", _text())
 
     reason = (
-        F.when(~F.col("charset").isin(*CHARSETS), "unknown_charset")
+        F.when(~_charset().isin(*CHARSETS), "unknown_charset")
         .when(F.col("body").isNull(), "unreadable_file")
         .when(F.col("doc").isNull(), "malformed_json")
     )
@@ -44,6 +40,37 @@ def read_dumps(index: DataFrame, folder: str) -> DataFrame:
     )
 
 
+def as_captures(response_dumps: DataFrame) -> DataFrame:
+    """Each row of ``response_dumps`` as one successful, unchunked capture row, for the decoders.
+
+    Its ``request_id`` is ``dump-`` and its id. An unknown charset gives a null body.
+    """
+    no_text = F.lit(None).cast("string")
+    return response_dumps.select(
+        "host",
+        "op",
+        F.format_string("dump-%d", "dump_id").alias("request_id"),
+        F.lit(0).cast("long").alias("seq"),
+        no_text.alias("run_id"),
+        "ts",
+        "target",
+        success_status().alias("http_status"),
+        F.lit(False).alias("chunked"),
+        F.lit(True).alias("is_last"),
+        no_text.alias("channel"),
+        _text().alias("body"),
+        F.col("ts").alias("received_at"),
+    )
+
+
+def _charset() -> Column:
+    return F.upper(F.coalesce("charset", F.lit("UTF-8")))
+
+
+def _text() -> Column:
+    return F.pandas_udf(_decode_all, "string")("content", _charset())
+
+
 def _decode_all(contents: pd.Series, charsets: pd.Series) -> pd.Series:
     return pd.Series(list(map(_decode, contents, charsets)), dtype=object)
 

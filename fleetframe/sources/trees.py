@@ -40,10 +40,8 @@ def scan(roots: DataFrame, entries_per_walk: int = ENTRIES_PER_WALK) -> DataFram
     total_bytes = entries.agg(F.sum("size")).first()[0] or 0
     tasks = max(roots.sparkSession.sparkContext.defaultParallelism, total_bytes // BYTES_PER_TASK)
     files = with_contents(entries.repartition(tasks, "context", "path"))
-    return (
-        files.withColumn("size", F.coalesce(F.octet_length("content"), "size"))
-        .select(*schemas.column_names("context_files"))
-    )
+    measured = files.withColumn("size", F.coalesce(F.octet_length("content"), "size"))
+    return measured.select(*schemas.column_names("context_files"))
 
 
 def list_entries(roots: DataFrame, entries_per_walk: int = ENTRIES_PER_WALK) -> DataFrame:

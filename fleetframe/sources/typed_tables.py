@@ -24,7 +24,7 @@ _TRANSPORT_COLUMNS = ("http_status", "chunked", "is_last", "channel", "received_
 def load(captures: DataFrame, folder: str) -> DataFrame:
     """Add the records that the tables in ``folder`` lack.
 
-    Returns a (table_name, capture_date, host, valid) row for every record that is now stored.
+    Returns, per table and day, the accepted and rejected records that are now stored, and their hosts.
     """
     rows = by_op(captures.where(is_ok()))
 
@@ -44,7 +44,12 @@ def load(captures: DataFrame, folder: str) -> DataFrame:
     store("lists", _lists(rows))
 
     ledgers = [_ledger(table, valid=True) for table in (*tables, chunks)]
-    return reduce(DataFrame.union, ledgers, _ledger(quarantined, valid=False))
+    stored = reduce(DataFrame.union, ledgers, _ledger(quarantined, valid=False))
+    return stored.groupBy("table_name", outputs.DAY).agg(
+        F.count_if("valid").alias("accepted"),
+        F.count_if(~F.col("valid")).alias("rejected"),
+        F.count_distinct("host").alias("hosts"),
+    )
 
 
 def by_op(captures: DataFrame) -> DataFrame:

@@ -25,9 +25,7 @@ def call_windows(
     """
 
     def latest_totals(rows: DataFrame) -> DataFrame:
-        return (
-            rows.groupBy("window_start", "op").agg(F.max("calls").alias("calls"), F.max("failures").alias("failures"))
-        )
+        return rows.groupBy("window_start", "op").agg(*(F.max(name).alias(name) for name in ("calls", "failures")))
 
     totals = (
         stream.rows()

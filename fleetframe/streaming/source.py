@@ -64,12 +64,8 @@ class CaptureStream:
         """
         if not filesystem.exists(self.spark, self._end_folder):
             filesystem.touch(self.spark, f"{self._end_folder}/_created")
-        marker = self.spark.readStream.schema("ts timestamp").parquet(self._end_folder).select(
-            *(
-                (F.col("ts") if field.name == column else F.lit(0).cast(field.dataType)).alias(field.name)
-                for field in df.schema
-            )
-        )
+        values = [F.col("ts") if field.name == column else F.lit(0).cast(field.dataType) for field in df.schema]
+        marker = self.spark.readStream.schema("ts timestamp").parquet(self._end_folder).select(*values)
         watermarked = df.union(marker).withWatermark(column, as_interval(self.lateness))
         return watermarked.where(F.col(column) != F.lit(_END_OF_TIME))
 
@@ -83,9 +79,8 @@ class CaptureStream:
             if self.max_files_per_batch:
                 # The marker must not overtake files that are waiting for a later batch.
                 writer.start().awaitTermination()
-            self.spark.range(1, numPartitions=1).select(
-                F.lit(_END_OF_TIME).alias("ts")
-            ).write.mode("append").parquet(self._end_folder)
+            marker = self.spark.range(1, numPartitions=1).select(F.lit(_END_OF_TIME).alias("ts"))
+            marker.write.mode("append").parquet(self._end_folder)
         writer.start().awaitTermination()
 
     def append_to(self, df: DataFrame, table: str, day_of: str) -> DataFrame:

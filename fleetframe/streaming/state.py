@@ -39,15 +39,9 @@ def container_state(stream: CaptureStream) -> DataFrame:
             table.upsert(inspected.unionByName(removals, allowMissingColumns=True), batch_id)
 
     stream.run(stream.rows().where(is_ok("container_inspect", "container_remove")).writeStream.foreachBatch(write))
-    return table.read().where(F.col("seen").isNotNull()).select(
-        *CONTAINER_KEY,
-        "seen.name",
-        "seen.image",
-        "seen.running",
-        "seen.exit_code",
-        F.col("seen.ts").alias("inspected_at"),
-        "removed_at",
-    )
+    inspected = table.read().where(F.col("seen").isNotNull())
+    shown = [f"seen.{name}" for name in ("name", "image", "running", "exit_code")]
+    return inspected.select(*CONTAINER_KEY, *shown, F.col("seen.ts").alias("inspected_at"), "removed_at")
 
 
 def _fold(rows: DataFrame) -> DataFrame:

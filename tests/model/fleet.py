@@ -218,6 +218,19 @@ class Fleet:
                     return wanted, matched_by, *login
         return wanted, "none", None, None, None
 
+    @cached_property
+    def _inspections_by_host(self):
+        return group(self.inspections.values(), lambda record: record.host)
+
+    def find_containers(self, host, key):
+        """(matched_by, documents)."""
+        docs = [record.doc for record in self._inspections_by_host[host]]
+        return first_level(
+            id=[doc for doc in docs if doc["Id"] == key],
+            name=[doc for doc in docs if bare(doc["Name"]) == bare(key)],
+            short_id=[doc for doc in docs if doc["Id"][:12] == key],
+        )
+
     @cached_property
     def _images_by_host(self):
         return group(self.images.values(), lambda record: record.host)

@@ -35,15 +35,9 @@ def list_containers(fleet):
 
 
 def resolve_containers(fleet):
-    by_host = group(fleet.inspections.values(), lambda record: record.host)
     for row in fleet.table("lookup_keys"):
         if row.kind == "container":
-            docs, key = [record.doc for record in by_host[row.host]], row.lookup_key
-            matched_by, found = first_level(
-                id=[i for i in docs if i["Id"] == key],
-                name=[i for i in docs if bare(i["Name"]) == bare(key)],
-                short_id=[i for i in docs if i["Id"][:12] == key],
-            )
+            matched_by, found = fleet.find_containers(row.host, row.lookup_key)
             details = [
                 (i["Id"], i["Config"]["Image"], i["State"]["Running"], i["NetworkSettings"]["IPAddress"]) for i in found
             ]
@@ -206,15 +200,9 @@ def container_changes(fleet):
 
 
 def log_volume_by_image(fleet):
-    inspected = group(fleet.inspections.values(), lambda record: record.host)
     owned = []
     for (host, key), chunks in group(fleet.chunks, lambda chunk: (chunk.host, chunk.container)).items():
-        docs = [record.doc for record in inspected[host]]
-        _, found = first_level(
-            id=[doc for doc in docs if doc["Id"] == key],
-            name=[doc for doc in docs if bare(doc["Name"]) == bare(key)],
-            short_id=[doc for doc in docs if doc["Id"][:12] == key],
-        )
+        _, found = fleet.find_containers(host, key)
         image, owner = (found[0]["Config"]["Image"], (host, found[0]["Id"])) if len(found) == 1 else (None, None)
         owned += [(image, owner, chunk) for chunk in chunks]
     for image, rows in group(owned, lambda row: row[0]).items():

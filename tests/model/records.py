@@ -4,7 +4,7 @@ import json
 
 from tests.model import documents
 from tests.model.documents import HOST_FLAGS, LIMITS, STREAM_FLAGS, pairs, port_texts, trim
-from tests.model.fleet import DECODED, MESSAGES, TRANSFERS, group, row_key
+from tests.model.fleet import DECODED, MESSAGES, TRANSFERS, Fleet, extend, group, row_key
 
 POLICY_KINDS = {"": "never", "always": "always", "on-failure": "on_failure"}
 
@@ -17,10 +17,28 @@ def _pick(doc, *keys):
     return [(doc or {}).get(key) for key in keys]
 
 
+def dump_text(dump):
+    charset, content = "utf-8" if dump.charset is None else dump.charset.lower(), dump.content or b""
+    if charset not in ("utf-8", "utf-16", "utf-16le", "utf-16be", "iso-8859-1", "us-ascii"):
+        return None
+    if charset == "utf-16" and content[:2] not in (b"\xfe\xff", b"\xff\xfe"):
+        content = b"\xfe\xff" + content
+    return content.decode(charset, "replace")
+
+
+def ingest_response_dumps(fleet):
+    def as_capture(dump):
+        status = 201 if dump.op == "container_create" else 200
+        return extend(dump, http_status=status, chunked=False, body=dump_text(dump))
+
+    dumped = Fleet(fleet.data_dir)
+    dumped.rows = [as_capture(dump) for dump in fleet.table("response_dumps")]
+    return ingest_fleet(dumped)
+
+
 def ingest_fleet(fleet):
-    entries = [(DECODED[r.op][1], r, bool(r.doc)) for r in fleet.records(*DECODED)] + [
-        ("logs", c, True) for c in fleet.chunks
-    ]
+    entries = [(DECODED[r.op][1], r, bool(r.doc)) for r in fleet.records(*DECODED)]
+    entries += [("logs", chunk, True) for chunk in fleet.chunks]
     for key, members in group(entries, lambda entry: (entry[0], entry[1].ts.date())).items():
         accepted = sum(valid for _, _, valid in members)
         yield *key, accepted, len(members) - accepted, len({record.host for _, record, _ in members})

@@ -121,6 +121,47 @@ def layer_progress(fleet):
         yield *key, records[-1].doc["Status"], reported.get("Current"), reported.get("Total"), len(records)
 
 
+def layer_downloads(fleet):
+    reports = sorted((r for r in fleet.valid("image_pull") if "ProgressDetail" in r.doc), key=lambda r: r.seq)
+    last = {(r.host, r.request_id, r.doc["Id"]): r for r in reports}
+    for key, downloads in group(last.values(), lambda r: (registry_of(r.target), r.doc["Id"])).items():
+        per_host = group(downloads, lambda r: r.host).values()
+        sizes = [[r.doc["ProgressDetail"]["Current"] for r in records] for records in per_host]
+        total, needed = sum(map(sum, sizes)), [max(of_host) for of_host in sizes]
+        yield *key, len(downloads), len(sizes), total, total - sum(needed), total - max(needed)
+
+
+def push_provenance(fleet):
+    built = group((r for r in fleet.requests_of("image_build") if r.outcome == "succeeded"), lambda r: r.host)
+    for push in fleet.requests_of("image_push"):
+        image = canonical(push.target)
+        earlier = [r for r in built[push.host] if image and canonical(r.target) == image and r.end <= push.start]
+        built_at, build_id = max(((r.end, r.request_id) for r in earlier), default=(None, None))
+        age = millis(built_at, push.start)
+        yield push.host, push.request_id, image, push.outcome, push.start, build_id, built_at, age
+
+
+def image_removal_outcomes(fleet):
+    for r in fleet.requests_of("image_remove"):
+        kinds = Counter(message.doc["kind"] for message in r.messages if message.doc)
+        yield r.host, r.request_id, r.target, r.start, r.outcome, r.error, kinds["untagged"], kinds["deleted"]
+
+
+def container_commands(fleet):
+    def owner(request):
+        _, found = fleet.find_containers(request.host, request.target)
+        if len(found) == 1:
+            return request.host, found[0]["Id"], found[0]["Config"]["Image"]
+        return request.host, request.target, None
+
+    ops = [f"container_{verb}" for verb in ("start", "stop", "restart", "remove")]
+    for key, requests in group(fleet.requests_of(*ops), owner).items():
+        done = sorted((r for r in requests if r.ok), key=lambda r: (r.start, r.request_id))
+        failed = sum(not r.ok and (r.op, r.http_status) != ("container_stop", 304) for r in requests)
+        last = (done[-1].op, done[-1].start) if done else (None, None)
+        yield *key, *(sum(r.op == op for r in done) for op in ops), failed, *last
+
+
 def registry_reliability(fleet):
     moved = Counter()
     for host, request_id, _, _, current, _, _ in layer_progress(fleet):
@@ -134,9 +175,8 @@ def registry_reliability(fleet):
         errors = Counter(r.error for r in transfers if r.outcome == "failed")
         top_error = min(errors, key=lambda error: (-errors[error], error), default=None)
         rate = failed / (succeeded + failed) if succeeded + failed else None
-        yield *key, len(transfers), succeeded, failed, incomplete, rate, top_error, sum(
-            moved[r.host, r.request_id] for r in transfers
-        )
+        size = sum(moved[r.host, r.request_id] for r in transfers)
+        yield *key, len(transfers), succeeded, failed, incomplete, rate, top_error, size
 
 
 def stream_messages(fleet):

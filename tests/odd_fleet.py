@@ -388,6 +388,12 @@ class _Generator:
                     "content": content,
                 }
 
+    def dump(self):
+        row = self.pick(*self.rows)
+        declared, actual = self.pick((None, "utf-8"), ("utf-16", "utf-16-be"), ("US-ASCII", "utf-8"), ("odd", "utf-8"))
+        content = None if row["body"] is None else row["body"].encode(actual)
+        return {"op": row["op"], "ts": row["ts"], "charset": declared, "content": content}
+
     def tables(self):
         def with_repeats(rows):
             return rows + self.random.choices(rows, k=len(rows) // 8)
@@ -404,9 +410,8 @@ class _Generator:
         for row in self.rows:
             row["received_at"] = row["ts"] + timedelta(seconds=self.pick(-0.0005, 1, 3600, 3600.000001, 2 * 86400))
         self.random.shuffle(self.rows)
-        builds = {
-            (row["host"], row["request_id"]) for row in self.rows if row["op"] == "image_build"
-        } | {("edge", "crash"), ("unseen", "x")}
+        builds = {(row["host"], row["request_id"]) for row in self.rows if row["op"] == "image_build"}
+        builds |= {("edge", "crash"), ("unseen", "x")}
         contexts = [None, "unknown", "plain", "a/../b", "ünï 🚢", "unsafe1"]
         return {
             "captures": with_repeats(self.rows),
@@ -450,4 +455,5 @@ class _Generator:
                     for host, request_id in sorted(builds)
                 ]
             ),
+            "response_dumps": numbered("dump_id", 200, self.dump),
         }

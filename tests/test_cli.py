@@ -1,11 +1,12 @@
 """The command line."""
 
+import re
 from datetime import date, datetime, timedelta
 from pathlib import Path
 
 import pytest
 
-from fleetframe import cli
+from fleetframe import catalog, cli
 from fleetframe.sources import outputs, scratch
 from tests.compare import assert_matches_model, assert_same_rows, rows_of
 from tests.model import traffic
@@ -51,6 +52,11 @@ def test_incomplete_or_unreadable_arguments_are_refused(line):
         parse(line)
 
 
+def test_every_job_is_documented():
+    documented = re.findall(r"^\| `(\w+)`", (Path(__file__).parents[1] / "docs/jobs.md").read_text(), re.MULTILINE)
+    assert documented == [*catalog.loaders(), *catalog.jobs()]
+
+
 def test_a_result_is_saved_and_intermediate_tables_are_removed(spark, odd, run, tmp_path, monkeypatch):
     shared = tmp_path / "shared"
     monkeypatch.setattr(scratch, "_shared_root", lambda session: str(shared))
