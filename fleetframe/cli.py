@@ -4,12 +4,15 @@ from __future__ import annotations
 
 import argparse
 import inspect
+import json
 import re
 from collections.abc import Iterator, Sequence
 from datetime import date, datetime, timedelta
+from pathlib import Path
 from typing import Any
 
 from fleetframe import catalog
+from fleetframe.plans.rollouts import Rule
 from fleetframe.session import build_session
 from fleetframe.sources import scratch
 from fleetframe.streaming.source import CaptureStream
@@ -53,6 +56,14 @@ def duration(text: str) -> timedelta:
     return timedelta(**{_UNITS[match[2]]: int(match[1])})
 
 
+def rules_file(path: str) -> list[Rule]:
+    """Read a JSON list of ``{"where": SQL condition, "set": {field: new value}}``."""
+    try:
+        return [(rule["where"], rule["set"]) for rule in json.loads(Path(path).read_bytes())]
+    except (OSError, KeyError) as error:
+        raise argparse.ArgumentTypeError(f"cannot read rules from {path}: {error!r}") from error
+
+
 # How to read an option, by the annotation of its parameter.
 _READERS: dict[str, dict[str, Any]] = {
     "str": {},
@@ -63,6 +74,7 @@ _READERS: dict[str, dict[str, Any]] = {
     "date": {"type": date.fromisoformat},
     "datetime": {"type": datetime.fromisoformat},
     "timedelta": {"type": duration},
+    "Sequence[Rule]": {"type": rules_file, "metavar": "FILE"},
 }
 
 

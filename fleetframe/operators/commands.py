@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from fleetframe.operators import decode
 from fleetframe.operators.calls import requests_with_coverage
 from fleetframe.operators.lookups import resolve_containers
-from fleetframe.operators.transfers import first_fault, with_outcome
+from fleetframe.operators.transfers import with_outcome
 from fleetframe.schemas import RECORD_KEY, REQUEST_KEY
 
 # The commands that change a container, by the column that counts them.
@@ -51,12 +51,16 @@ def per_container(calls: DataFrame, inspections: DataFrame) -> DataFrame:
 def image_removals(captures: DataFrame) -> DataFrame:
     """One row per image removal: its outcome, judged like a transfer's, and what it untagged and deleted."""
     kinds = ("untagged", "deleted")
+    fault = F.struct(F.col("seq").alias("error_seq"), "pos", F.col("error_reason").alias("error"))
     summaries = (
         decode.removal_messages(captures)
-        .select(*RECORD_KEY, "kind", "error_reason", F.lit(None).cast("string").alias("error"))
+        .select(*RECORD_KEY, "kind", "error_reason")
         .distinct()
         .groupBy(*REQUEST_KEY)
-        .agg(first_fault(), *(F.count_if(F.col("kind") == kind).alias(kind) for kind in kinds))
+        .agg(
+            F.min(F.when(~decode.is_valid(), fault)).alias("fault"),
+            *(F.count_if(F.col("kind") == kind).alias(kind) for kind in kinds),
+        )
     )
     removals = requests_with_coverage(captures).where(F.col("op") == "image_remove")
     return with_outcome(removals, summaries).select(

@@ -51,7 +51,7 @@ def groups(inspections: DataFrame) -> DataFrame:
     )
 
 
-def start_order(inspections: DataFrame) -> DataFrame:
+def start_order(inspections: DataFrame, task_edges: int = graphs.TASK_EDGES) -> DataFrame:
     """The wave in which each container can start, after all it depends on; none if that loops."""
     edges = dependencies(inspections)
     resolved = F.col("dst").isNotNull()
@@ -62,7 +62,7 @@ def start_order(inspections: DataFrame) -> DataFrame:
         .groupBy("host", "src")
         .agg(F.count("dst").alias("dependencies"), F.count_if(~resolved).alias("unresolved"))
     )
-    waves = graphs.longest_paths(edges.where(resolved), ["host"])
+    waves = graphs.longest_paths(edges.where(resolved), ["host"], task_edges)
     blocked = (F.zeroifnull("dependencies") > 0) & F.col("length").isNull()
     return (
         inspections.select("host", F.col("container_id").alias("src"))

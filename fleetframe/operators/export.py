@@ -142,7 +142,7 @@ def spec_documents(specs: DataFrame) -> DataFrame:
 
 
 def messages(transfers: DataFrame, builds: DataFrame, removals: DataFrame) -> DataFrame:
-    """One JSON object per valid decoded message, with only the fields of its kind."""
+    """One JSON object per message, with only the fields of its kind. All must be valid."""
     detail = named(Current=F.col("current_bytes"), Total=F.col("total_bytes"), Start=F.col("start_epoch"))
     transfer = named(
         Status=F.col("status"),
@@ -159,7 +159,7 @@ def messages(transfers: DataFrame, builds: DataFrame, removals: DataFrame) -> Da
     removal = named(Untagged=F.col("image"), Deleted=F.col("image_id"))
 
     def rendered(decoded: DataFrame, body: Column) -> DataFrame:
-        return decoded.where(decode.is_valid()).select(*RECORD_KEY, "op", "kind", _json(body).alias("body"))
+        return decoded.select(*RECORD_KEY, "op", "kind", _json(body).alias("body"))
 
     return rendered(transfers, transfer).union(rendered(builds, build)).union(rendered(removals, removal))
 

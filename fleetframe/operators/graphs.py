@@ -7,12 +7,18 @@ taking one step, and its state is stored, so a lost executor repeats at most one
 from __future__ import annotations
 
 from collections.abc import Sequence
+from contextlib import suppress
+from graphlib import CycleError, TopologicalSorter
 
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fleetframe.operators.skew import hot_join
-from fleetframe.sources.scratch import iterate
+from fleetframe.sources.scratch import iterate, materialize
+
+# The most edges that one task is given to sort.
+TASK_EDGES = 200_000
 
 
 def distances(edges: DataFrame, targets: DataFrame, scope: Sequence[str]) -> DataFrame:
@@ -72,9 +78,39 @@ def components(edges: DataFrame, scope: Sequence[str]) -> DataFrame:
     return iterate(links, to_stars, fingerprint).withColumnRenamed("other", "least")
 
 
-def longest_paths(edges: DataFrame, scope: Sequence[str]) -> DataFrame:
+def longest_paths(edges: DataFrame, scope: Sequence[str], task_edges: int = TASK_EDGES) -> DataFrame:
     """The ``length`` of the longest path from each ``src``; null if it leads into a loop.
 
+    Joins cannot halve a ladder, in which every node has several successors, so they need a pass for
+    each of its rungs. A scope of at most ``task_edges`` edges is therefore sorted in one task.
+    """
+    edges = materialize(edges.select(*scope, "src", "dst").distinct())
+    large = materialize(edges.groupBy(*scope).count().where(F.col("count") > task_edges))
+    layout = edges.drop("dst").withColumn("length", F.lit(None).cast("long")).schema
+    lengths = hot_join(edges, large, scope, "left_anti").groupBy(*scope).applyInArrow(_lengths_by_sorting, layout)
+    if large.isEmpty():
+        return lengths
+    return lengths.unionByName(_lengths_by_substitution(hot_join(edges, large, scope, "left_semi"), scope))
+
+
+def _lengths_by_sorting(edges: pa.Table) -> pa.Table:
+    """Take away the nodes without successors, layer by layer. Those that remain lead into a loop."""
+    sorter = TopologicalSorter()
+    for src, dst in zip(edges["src"].to_pylist(), edges["dst"].to_pylist()):
+        sorter.add(src, dst)
+    with suppress(CycleError):
+        sorter.prepare()
+    lengths = {}
+    for length, layer in enumerate(iter(sorter.get_ready, ())):
+        lengths |= dict.fromkeys(layer, length)
+        sorter.done(*layer)
+    nodes = edges.group_by(edges.drop_columns("dst").column_names, use_threads=False).aggregate([])
+    return nodes.append_column("length", pa.array(map(lengths.get, nodes["src"].to_pylist()), pa.int64()))
+
+
+def _lengths_by_substitution(edges: DataFrame, scope: Sequence[str]) -> DataFrame:
+    """Longest paths by joins, for scopes of any size.
+
     A node's length is the greatest of its terms: constants, and ``length`` plus that of a ``dst``.
     Each pass replaces every ``dst`` that has at most one open term by that node's own terms. This
     halves chains and peels everything else, and a node never gains terms.
@@ -109,7 +145,5 @@ def longest_paths(edges: DataFrame, scope: Sequence[str]) -> DataFrame:
 
     # If a pass settles no node, every open one depends on another open one, and so on a loop.
     open_nodes = F.count_distinct(F.when(is_open, F.struct(*scope, "src")))
-    terms = iterate(
-        edges.select(*scope, "src", "dst", F.lit(1).cast("long").alias("length")).distinct(), substitute, open_nodes
-    )
+    terms = iterate(edges.withColumn("length", F.lit(1).cast("long")), substitute, open_nodes)
     return terms.groupBy(*scope, "src").agg(F.when(F.count("dst") == 0, F.max("length")).alias("length"))

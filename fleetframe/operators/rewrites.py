@@ -1,9 +1,10 @@
 """Replace fields of decoded container configs and host configs in bulk.
 
-A new value is a Column of the field's decoded type, or a plain Python value spelt as in the API:
+A condition is a Column or SQL text. A new value is a Column of the field's decoded type, or a plain
+Python value spelt as in the API:
 
     rewrite_configs(specs, F.col("rollout") == "batch", env={"OPTS": "a=1"}, exposed_ports=["9100/tcp"])
-    rewrite_host_configs(specs, F.col("host_config.privileged"), privileged=False, binds=["/a:/b:ro"])
+    rewrite_host_configs(specs, "host_config.privileged", privileged=False, binds=["/a:/b:ro"])
 
 Values replace and never append. The column ``matched`` says whether any rewrite so far applied to
 a row. An invalid value is the caller's mistake, not bad data, so it fails the job.
@@ -24,7 +25,7 @@ from fleetframe.functions.records import DEVICE_FIELDS, LIMITS, STREAM_FLAGS
 _NULL_WHEN_EMPTY = ("working_dir", "user_name", "hostname", "domain_name")
 
 
-def rewrite_configs(df: DataFrame, where: Column, **changes: Any) -> DataFrame:
+def rewrite_configs(df: DataFrame, where: Column | str, **changes: Any) -> DataFrame:
     """Set fields of ``config`` where the condition holds.
 
     The fields are image, entry_point, command, env (a mapping), exposed_ports, volumes,
@@ -37,7 +38,7 @@ def rewrite_configs(df: DataFrame, where: Column, **changes: Any) -> DataFrame:
     return _rewrite(df, "config", where, values)
 
 
-def rewrite_host_configs(df: DataFrame, where: Column, **changes: Any) -> DataFrame:
+def rewrite_host_configs(df: DataFrame, where: Column | str, **changes: Any) -> DataFrame:
     """Set fields of ``host_config`` where the condition holds.
 
     The fields are port_bindings (port to a list of (ip, host port)), publish_all_ports, links,
@@ -48,13 +49,13 @@ def rewrite_host_configs(df: DataFrame, where: Column, **changes: Any) -> DataFr
     return _rewrite(df, "host_config", where, _as_columns(changes, _HOST_CONFIG_VALUES))
 
 
-def _rewrite(df: DataFrame, column: str, where: Column, values: dict[str, Column]) -> DataFrame:
+def _rewrite(df: DataFrame, column: str, where: Column | str, values: dict[str, Column]) -> DataFrame:
     fields = df.schema[column].dataType
     _reject_unknown(values, fields.names)
     changed = F.col(column)
     for name, value in values.items():
         changed = changed.withField(name, value.cast(fields[name].dataType.simpleString()))
-    applies = F.coalesce(where, F.lit(False))
+    applies = F.coalesce(F.expr(where) if isinstance(where, str) else where, F.lit(False))
     return df.withColumns(
         {
             column: F.when(applies, changed).otherwise(F.col(column)),

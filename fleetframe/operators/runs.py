@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fleetframe.functions.calls import is_ok
@@ -18,18 +18,13 @@ from fleetframe.schemas import REQUEST_KEY, ROW_KEY
 RUN_KEY = ("host", "run_id")
 
 
-def is_event_row() -> Column:
-    """Whether a capture row can give a run event."""
-    return is_ok("image_pull", "container_start") & F.col("run_id").isNotNull()
-
-
-def events(captures: DataFrame) -> DataFrame:
+def events(captures: DataFrame, *carried: str) -> DataFrame:
     """Valid pull messages as ``creating_image`` and starts as ``container_started``, one per row.
 
-    This is stateless, so it serves streams too.
+    The columns ``carried`` are kept as well. This is stateless, so it serves streams too.
     """
-    rows = captures.where(is_event_row())
-    shared = [*ROW_KEY, "run_id", "ts"]
+    rows = captures.where(is_ok("image_pull", "container_start") & F.col("run_id").isNotNull())
+    shared = [*ROW_KEY, "run_id", "ts", *carried]
     pulls = (
         decode.transfer_messages(rows)
         .where(decode.is_valid())

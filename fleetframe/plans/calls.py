@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from fleetframe.operators import calls, commands, decode, runs, transfers
+from fleetframe.operators import calls, commands, runs, transfers
 from fleetframe.plans import inputs
 from fleetframe.schemas import REQUEST_KEY
 from fleetframe.sources import outputs
@@ -46,12 +46,12 @@ def transfer_outcomes(spark: SparkSession, data_dir: str, output_dir: str | None
 
 def layer_progress(spark: SparkSession, data_dir: str) -> DataFrame:
     """How far every layer of every pull and push got."""
-    return transfers.layer_progress(decode.transfer_messages(read_captures(spark, data_dir)))
+    return transfers.layer_progress(inputs.records(spark, data_dir, "transfer_messages", may_repeat=True))
 
 
 def layer_downloads(spark: SparkSession, data_dir: str) -> DataFrame:
     """How often each layer was pulled, and the bytes that keeping or caching it would save."""
-    return transfers.layer_downloads(decode.transfer_messages(read_captures(spark, data_dir)))
+    return transfers.layer_downloads(inputs.records(spark, data_dir, "transfer_messages", may_repeat=True))
 
 
 def registry_reliability(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -33,8 +33,7 @@ def export_inspections(spark: SparkSession, data_dir: str, output_dir: str | Non
 
 def export_messages(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Every valid transfer, build and removal message."""
-    rows = inputs.distinct_captures(spark, data_dir)
-    bodies = export.messages(*(decoder(rows) for decoder in decode.MESSAGE_TABLES.values()))
+    bodies = export.messages(*(inputs.records(spark, data_dir, table) for table in decode.MESSAGE_TABLES))
     return outputs.publish_json(bodies, f"{inputs.output_folder(spark, output_dir)}/messages")
 
 

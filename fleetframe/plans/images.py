@@ -108,7 +108,7 @@ def approx_image_reach(spark: SparkSession, data_dir: str, output_dir: str | Non
 
     The daily sketches are kept in ``daily_reach``; ``reach.between`` combines them to any period.
     """
-    listed = decode.containers(inputs.distinct_captures(spark, data_dir), valid_only=True)
+    listed = inputs.records(spark, data_dir, "containers")
     summaries = outputs.publish(reach.daily_summaries(listed), f"{inputs.output_folder(spark, output_dir)}/daily_reach")
     return reach.per_day_and_overall(summaries)
 

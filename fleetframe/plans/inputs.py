@@ -1,7 +1,7 @@
 """The decoded inputs that several jobs start from.
 
-Containers, images, inspections and logs come from a data folder's raw captures. In a folder that
-instead holds the typed tables of ``ingest_fleet`` they come from those, and no JSON is parsed.
+Records and logs come from a data folder's raw captures. In a folder that instead holds the typed
+tables of ``ingest_fleet`` they come from those, and no JSON is parsed.
 """
 
 from __future__ import annotations
@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fleetframe.operators import current, decode, logs
+from fleetframe.operators import current, decode, logs, quarantine
 from fleetframe.sources import filesystem, outputs, typed_tables
 from fleetframe.sources.scratch import new_folder
 from fleetframe.sources.tables import read_captures, read_table, table_path
@@ -46,6 +46,14 @@ def all_inspections(spark: SparkSession, data_dir: str) -> DataFrame:
     return decode.inspections(read_captures(spark, data_dir), valid_only=True)
 
 
+def records(spark: SparkSession, data_dir: str, table: str, *, may_repeat: bool = False) -> DataFrame:
+    """Every valid record of one of ``decode.RECORD_TABLES``. Allowing repeats saves a shuffle."""
+    if _is_typed(spark, data_dir):
+        return typed_tables.read(spark, data_dir, table)
+    captures = read_captures(spark, data_dir) if may_repeat else distinct_captures(spark, data_dir)
+    return quarantine.accepted(decode.RECORD_TABLES[table](captures))
+
+
 def log_chunks(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every log chunk once."""
     if _is_typed(spark, data_dir):

@@ -15,8 +15,8 @@ from fleetframe.plans import inputs
 from fleetframe.sources import outputs
 from fleetframe.sources.scratch import cached, materialize
 
-# A condition, and the new values by field; see ``operators.rewrites``.
-Rule = tuple[Column, Mapping[str, Any]]
+# A condition, as a Column or in SQL, and the new values by field; see ``operators.rewrites``.
+Rule = tuple[Column | str, Mapping[str, Any]]
 
 
 def prepare_rollout(

@@ -1,12 +1,7 @@
-WITH RECURSIVE mentions AS (
-    SELECT host, container_id, regexp_replace(split_part(entry, ':', 1), '^/', '') AS name
-    FROM current_inspections,
-        unnest((host_config ->> '$.Links[*]') || (host_config ->> '$.VolumesFrom[*]')) AS entries (entry)
-),
-ties AS (
+WITH RECURSIVE ties AS (
     SELECT host, unnest([container_id, holder_id]) AS member, unnest([holder_id, container_id]) AS other
     FROM mentions
-    JOIN name_holders USING (host, name)
+    WHERE holder_id IS NOT NULL
 ),
 reached AS (
     SELECT host, container_id, container_id AS member FROM current_inspections

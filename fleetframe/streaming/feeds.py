@@ -21,13 +21,14 @@ def follow_logs(
     stream: CaptureStream, stdout: bool = True, stderr: bool = False, since: datetime | None = None
 ) -> DataFrame:
     """Append every wanted log chunk to the table ``logs``, once."""
-    wanted = is_ok("container_logs") & logs.is_wanted(stdout, stderr, since)
-    return stream.append_to(logs.delivered_chunks(stream.distinct_rows(wanted)), "logs", day_of="ts")
+    wanted = stream.rows().where(is_ok("container_logs") & logs.is_wanted(stdout, stderr, since))
+    return stream.append_to(logs.delivered_chunks(stream.without_repeats(wanted)), "logs", day_of="ts")
 
 
 def run_events(stream: CaptureStream) -> DataFrame:
     """Append each run's pull messages and container starts to the table ``run_events``."""
-    return stream.append_to(runs.events(stream.distinct_rows(runs.is_event_row())), "run_events", day_of="ts")
+    events = stream.without_repeats(runs.events(stream.rows(), "received_at"))
+    return stream.append_to(events.drop("received_at"), "run_events", day_of="ts")
 
 
 def messages(stream: CaptureStream) -> DataFrame:
@@ -51,7 +52,7 @@ def messages(stream: CaptureStream) -> DataFrame:
             concurrently(batch.sparkSession, lambda table: commit(quarantine.accepted(decoded[table]), table), decoded)
             commit(reduce(DataFrame.union, map(quarantine.rejected, decoded.values())), "quarantine")
 
-    stream.run(stream.distinct_rows(is_ok(*MESSAGE_OPS)).writeStream.foreachBatch(write))
+    stream.run(stream.without_repeats(stream.rows().where(is_ok(*MESSAGE_OPS))).writeStream.foreachBatch(write))
     tables = [outputs.read_all(stream.spark, f"{stream.output}/{table}") for table in decode.MESSAGE_TABLES]
     return _in_one_layout(*tables)
 

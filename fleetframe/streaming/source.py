@@ -5,7 +5,7 @@ from __future__ import annotations
 from dataclasses import dataclass
 from datetime import datetime, timedelta, timezone
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
@@ -47,13 +47,13 @@ class CaptureStream:
             location = f"{folder or '.'}/{{{name}}}"
         return reader.parquet(location).select(*schemas.column_names("captures"))
 
-    def distinct_rows(self, condition: Column) -> DataFrame:
-        """The rows that meet ``condition``, each once.
+    def without_repeats(self, rows: DataFrame) -> DataFrame:
+        """Each of ``rows`` once; they need the key and ``received_at`` of their capture rows.
 
         The limit applies to the time of first arrival, which copies share. So a row is not lost for
         being days old when it arrives, and a copy that comes after its state is gone is dropped as late.
         """
-        watermarked = self.rows().where(condition).withWatermark("received_at", as_interval(self.lateness))
+        watermarked = rows.withWatermark("received_at", as_interval(self.lateness))
         return watermarked.dropDuplicates([*schemas.ROW_KEY, "received_at"])
 
     def in_event_time(self, df: DataFrame, column: str = "ts") -> DataFrame:

@@ -1,5 +1,6 @@
 """The command line."""
 
+import json
 import re
 from datetime import date, datetime, timedelta
 from pathlib import Path
@@ -45,6 +46,7 @@ def test_parameters_become_options(line, expected):
         "no_such_job --data-dir data",
         "ingest_fleet --data-dir data",
         "follow_logs --data-dir data --output-dir out --lateness soon",
+        "rewrite_host_configs --data-dir data --rules no-such-file.json",
     ],
 )
 def test_incomplete_or_unreadable_arguments_are_refused(line):
@@ -89,3 +91,12 @@ def test_loaders_take_their_locations_from_tables(spark, run, tmp_path):
     run(f"read_response_dumps --index {table} --dump-dir {folder} --output-dir {tmp_path}/out")
     assert outputs.read_current(spark, f"{tmp_path}/out/manifest").first().content == b"[1, 2]"
     assert outputs.read_current(spark, f"{tmp_path}/out/responses").first().records == 2
+
+
+def test_rewrite_rules_come_from_a_file(spark, odd, run, tmp_path):
+    changes = {"restart_policy": ["on_failure", 2], "port_bindings": {"53/udp": [["::", 53]]}}
+    (tmp_path / "rules.json").write_text(json.dumps([{"where": "rollout = 'r1'", "set": changes}]))
+    run(f"rewrite_host_configs --data-dir {odd.data_dir} --rules {tmp_path}/rules.json --save {tmp_path}/out")
+    matched = spark.read.parquet(f"{tmp_path}/out").where("matched").select("spec_id", "max_retries", "port_bindings")
+    expected = [(spec.spec_id, 2, ["53/udp=:::53"]) for spec in odd.valid_specs if spec.rollout == "r1"]
+    assert_same_rows(rows_of(matched), expected)

@@ -5,6 +5,8 @@ import random
 import pytest
 
 from fleetframe.catalog import jobs
+from fleetframe.operators import dependencies
+from fleetframe.plans import containers, inputs
 from fleetframe.sources import scratch
 from tests.builders import capture, image, inspection, write_data
 from tests.compare import assert_matches_model
@@ -62,15 +64,37 @@ def shapes(tmp_path_factory):
     return Fleet(write_data(tmp_path_factory.mktemp("shapes"), captures=captures))
 
 
+@pytest.fixture
+def passes(monkeypatch):
+    """Gives the number of passes that iterative jobs have made so far."""
+    labels, new_folder = [], scratch.new_folder
+
+    def noted(session, label):
+        labels.append(label)
+        return new_folder(session, label)
+
+    monkeypatch.setattr(scratch, "new_folder", noted)
+    return lambda: labels.count("iteration")
+
+
 @pytest.mark.parametrize(
-    "name",
-    ["image_ancestry", "image_prune_plan", "base_image_impact", "link_groups", "link_start_order", "inherited_mounts"],
+    "name", ["image_ancestry", "image_prune_plan", "base_image_impact", "link_groups", "inherited_mounts"]
 )
-def test_long_chains_take_few_passes(spark, shapes, name, monkeypatch):
-    labels = []
-    new_folder = scratch.new_folder
-    monkeypatch.setattr(
-        scratch, "new_folder", lambda session, label: labels.append(label) or new_folder(session, label)
-    )
+def test_long_chains_take_few_passes(spark, shapes, name, passes):
     assert_matches_model(name, jobs()[name](spark, shapes.data_dir), shapes)
-    assert 0 < labels.count("iteration") <= CHAIN.bit_length() + 4
+    assert 0 < passes() <= CHAIN.bit_length() + 4
+
+
+@pytest.mark.parametrize("task_edges", [0, 40])
+def test_hosts_too_large_for_one_task_are_ordered_by_joins(spark, shapes, task_edges, passes):
+    wiring = scratch.materialize(dependencies.wiring(inputs.current_inspections(spark, shapes.data_dir)))
+    assert_matches_model("link_start_order", dependencies.start_order(wiring, task_edges), shapes)
+    assert 0 < passes() <= CHAIN.bit_length() + 4
+
+
+def test_small_hosts_are_ordered_without_passes_even_in_a_long_ladder(spark, shapes, tmp_path, passes):
+    rungs = [inspection(f"r{n}", HostConfig={"Links": [f"r{n - 1}", f"r{n - 2}"]}) for n in range(CHAIN)]
+    captures = [*map(vars, shapes.rows), *(capture("container_inspect", doc["Id"], doc) for doc in rungs)]
+    fleet = Fleet(write_data(tmp_path, captures=captures))
+    assert_matches_model("link_start_order", containers.link_start_order(spark, fleet.data_dir), fleet)
+    assert passes() == 0
