@@ -15,6 +15,15 @@ LATE_AFTER_SECONDS = 3600
 _HEAD = ("op", "run_id", "target", "http_status", "chunked")
 
 
+def seq_word(seq: str) -> Column:
+    """Which 64-bit word of a response holds the bit for a seq value."""
+    return F.shiftright(seq, 6)
+
+
+def seq_bit(seq: str) -> Column:
+    return F.expr(f"shiftleft(1L, int({seq} & 63))")
+
+
 def requests(captures: DataFrame) -> DataFrame:
     """One row per request, with ``started_at``, ``ended_at`` and ``ok``.
 
@@ -31,10 +40,10 @@ def requests_with_coverage(captures: DataFrame) -> DataFrame:
     it arrived. Seq values are counted as bits in 64-bit words, which drops repeats and shrinks
     long responses before the shuffle.
     """
-    bit = F.expr("shiftleft(1L, int(seq & 63))")
+    bit = seq_bit("seq")
     delay = F.unix_micros("received_at") - F.unix_micros("ts")
     # With the texts among the keys and only numbers to aggregate, Spark hashes rows instead of sorting them.
-    words = captures.groupBy(*REQUEST_KEY, *_HEAD, F.shiftright("seq", 6)).agg(
+    words = captures.groupBy(*REQUEST_KEY, *_HEAD, seq_word("seq")).agg(
         F.min("ts").alias("started_at"),
         F.max("ts").alias("ended_at"),
         F.min("seq").alias("first_seq"),

@@ -20,9 +20,10 @@ from fleetframe.operators.skew import hot_join
 from fleetframe.schemas import CAPTURE_ORDER
 
 
-def list_containers(containers: DataFrame, show_all: bool = False) -> DataFrame:
-    """The containers that are up, paused ones included, or all of them."""
-    return (containers if show_all else containers.where("up")).select(
+def list_containers(containers: DataFrame, show_all: Column | bool = False) -> DataFrame:
+    """The containers that are up, paused ones included, or all of them where ``show_all`` holds."""
+    return containers.where(F.lit(show_all) | F.col("up")).select(
+        F.lit(show_all).alias("show_all"),
         *CONTAINER_KEY,
         "image",
         "command",

@@ -32,18 +32,19 @@ def normalize_names(df: DataFrame, column: str) -> DataFrame:
     )
 
 
-def list_images(images: DataFrame, show_all: bool = False) -> DataFrame:
-    """Every image, or all but the intermediate layers: untagged parents of another image."""
-    listing = images.select(*IMAGE_KEY, "parent_id", "tags", "created", "size", "virtual_size")
-    if show_all:
-        return listing
+def list_images(images: DataFrame, show_all: Column | bool = False) -> DataFrame:
+    """All but the intermediate layers, the untagged parents of another image; all where ``show_all`` holds."""
     parents = (
         images.where((F.col("parent_id") != "") & (F.col("parent_id") != F.col("image_id")))
         .select("host", F.col("parent_id").alias("image_id"), F.lit(True).alias("is_parent"))
         .distinct()
     )
-    flagged = listing.join(parents, list(IMAGE_KEY), "left")
-    return flagged.where(F.col("is_parent").isNull() | (F.size("tags") > 0)).drop("is_parent")
+    is_intermediate = F.col("is_parent").isNotNull() & (F.size("tags") == 0)
+    return (
+        images.join(parents, list(IMAGE_KEY), "left")
+        .where(F.lit(show_all) | ~is_intermediate)
+        .select(F.lit(show_all).alias("show_all"), *IMAGE_KEY, "parent_id", "tags", "created", "size", "virtual_size")
+    )
 
 
 def tag_index(images: DataFrame) -> DataFrame:

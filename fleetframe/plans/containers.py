@@ -24,11 +24,9 @@ def list_containers(spark: SparkSession, data_dir: str, output_dir: str | None =
     with cached(quarantine.without_valid_text(decode.containers(newest))) as decoded:
         outputs.publish(quarantine.rejected(decoded), f"{output}/quarantine")
         listed = current.latest_containers(quarantine.accepted(decoded))
-        up, every = (
-            containers.list_containers(listed, flag).select(F.lit(flag).alias("show_all"), "*")
-            for flag in (False, True)
-        )
-        return outputs.publish(up.union(every), f"{output}/containers")
+        listings = listed.withColumn("show_all", F.explode(F.lit([False, True])))
+        shown = containers.list_containers(listings, F.col("show_all"))
+        return outputs.publish(shown, f"{output}/containers")
 
 
 def resolve_containers(spark: SparkSession, data_dir: str) -> DataFrame:

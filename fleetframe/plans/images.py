@@ -28,10 +28,8 @@ def list_images(spark: SparkSession, data_dir: str, output_dir: str | None = Non
     with cached(quarantine.without_valid_text(decode.images(newest))) as decoded:
         outputs.publish(quarantine.rejected(decoded), f"{output}/quarantine")
         listed = current.latest_images(quarantine.accepted(decoded))
-        top, every = (
-            images.list_images(listed, flag).select(F.lit(flag).alias("show_all"), "*") for flag in (False, True)
-        )
-        return outputs.publish(top.union(every), f"{output}/images")
+        listings = listed.withColumn("show_all", F.explode(F.lit([False, True])))
+        return outputs.publish(images.list_images(listings, F.col("show_all")), f"{output}/images")
 
 
 def normalize_image_refs(spark: SparkSession, data_dir: str) -> DataFrame:

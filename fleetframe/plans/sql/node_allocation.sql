@@ -1,7 +1,8 @@
 WITH placed AS (
     SELECT
         host, doc ->> '$.Node.ID' AS node_id, running AS runs,
-        first_value(doc -> 'Node') OVER (PARTITION BY host, node_id ORDER BY ts DESC, request_id DESC, seq DESC) AS node,
+        first_value(doc -> 'Node') OVER (PARTITION BY host,
+        node_id ORDER BY ts DESC, request_id DESC, seq DESC) AS node,
         coalesce((host_config ->> 'Memory')::BIGINT, 0) AS memory,
         coalesce((host_config ->> 'CpuShares')::BIGINT, 0) AS shares
     FROM current_inspections

@@ -1,5 +1,6 @@
 WITH found AS (
-    SELECT lookup_id, k.host, matched_by, count(m.image_id) AS matches, if(matches = 1, min(m.image_id), NULL) AS image_id
+    SELECT lookup_id,
+    k.host, matched_by, count(m.image_id) AS matches, if(matches = 1, min(m.image_id), NULL) AS image_id
     FROM lookup_keys AS k
     LEFT JOIN image_matches AS m ON m.host = k.host AND key = lookup_key
     WHERE kind = 'image'

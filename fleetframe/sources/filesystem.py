@@ -23,6 +23,11 @@ def qualified(spark: SparkSession, location: str) -> str:
     return filesystem.makeQualified(path).toUri().toASCIIString()
 
 
+def make_folder(spark: SparkSession, location: str) -> None:
+    filesystem, path = _resolve(spark, location)
+    filesystem.mkdirs(path)
+
+
 def touch(spark: SparkSession, location: str) -> None:
     filesystem, path = _resolve(spark, location)
     filesystem.create(path, False).close()

@@ -94,10 +94,16 @@ def append_missing(df: DataFrame, table: str, key: Sequence[str]) -> DataFrame:
         if days:
             known = known.where(F.col(DAY).between(*df.agg(F.min(DAY), F.max(DAY)).first()))
         missing = df.join(known, [*days, *key], "left_anti").select(*df.columns)
+    append(missing, table, key)
+    return stored()
+
+
+def append(df: DataFrame, table: str, key: Sequence[str]) -> None:
+    """Add rows to a table, sorted by ``key`` and partitioned by ``capture_date`` if they have one."""
+    days = [DAY] if DAY in df.columns else []
     # Rebalancing gives each day few files, and splits the days that are too large for one task.
-    clustered = missing.hint("rebalance", *days).sortWithinPartitions(*days, *key)
+    clustered = df.hint("rebalance", *days).sortWithinPartitions(*days, *key)
     clustered.write.mode("append").partitionBy(*days).parquet(table)
-    return stored()
 
 
 def with_day(df: DataFrame) -> DataFrame:

@@ -62,8 +62,7 @@ class CaptureStream:
         That is done by a marker row, which only the watermark sees. Its other columns are not null,
         so that no join discards it earlier.
         """
-        if not filesystem.exists(self.spark, self._end_folder):
-            filesystem.touch(self.spark, f"{self._end_folder}/_created")
+        filesystem.make_folder(self.spark, self._end_folder)
         values = [F.col("ts") if field.name == column else F.lit(0).cast(field.dataType) for field in df.schema]
         marker = self.spark.readStream.schema("ts timestamp").parquet(self._end_folder).select(*values)
         watermarked = df.union(marker).withWatermark(column, as_interval(self.lateness))

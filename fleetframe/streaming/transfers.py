@@ -1,150 +1,96 @@
-"""Announce the outcome of each pull and push once, as soon as it is certain."""
+"""Announce the outcome of each pull and push once, as soon as it is certain.
+
+The state is a table of the undecided transfers, so every step is an aggregation or a join.
+``applyInPandasWithState`` would spend milliseconds per transfer on conversions alone.
+"""
 
 from __future__ import annotations
 
-import json
-from collections.abc import Iterator
-from dataclasses import dataclass, field
+from dataclasses import dataclass
 from datetime import timedelta
-from functools import partial
 
-import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
-from fleetframe.functions.calls import http_error, is_ok
-from fleetframe.operators import decode
-from fleetframe.operators.transfers import fault_text
-from fleetframe.schemas import REQUEST_KEY, ROW_KEY, TRANSFER_OPS
+from fleetframe.functions.times import utc_day
+from fleetframe.operators import verdicts
+from fleetframe.operators.skew import hot_join
+from fleetframe.schemas import REQUEST_KEY
+from fleetframe.sources import filesystem, outputs
+from fleetframe.sources.scratch import cached
 from fleetframe.streaming.source import CaptureStream
 
-_NO_FAULT = 2**63 - 1
-_SPANS = (
-    "host string, request_id string, first_seq bigint, last_seq bigint, last_ms bigint, op string, "
-    "target string, refusal string, ended boolean, error_seq bigint, error string"
-)
-_STATE = (
-    "firsts array<bigint>, lasts array<bigint>, last_ms bigint, op string, target string, "
-    "refusal string, ended boolean, error_seq bigint, error string, announced boolean"
-)
 _OUTCOMES = (
     "host string, request_id string, op string, target string, outcome string, error string, "
-    "error_seq bigint, last_ms bigint"
+    f"error_seq bigint, last_chunk_at timestamp, {outputs.DAY} date"
 )
 
 
 def transfer_outcomes(stream: CaptureStream, wait: timedelta = timedelta(days=1)) -> DataFrame:
     """Append one row per transfer to the table ``transfer_outcomes``.
 
-    A transfer is decided once every chunk up to its first fault or its end is there. One that stays
-    silent for ``wait`` beyond the lateness limit is judged on what was seen. Its state is kept until
-    then in either case, so that further chunks announce nothing.
+    A transfer is decided once every chunk up to its first fault or its end is there. Until then it
+    is in the table ``undecided``; after a silence of ``wait`` beyond the lateness limit it is judged
+    on what was seen. Chunks that follow an announcement within that time announce nothing. Time
+    here is that of arrival, so a host with a wrong clock times nothing out.
     """
-    rows = stream.rows().where(F.col("op").isin(*TRANSFER_OPS))
-    shared = [*ROW_KEY, "op", "target", "is_last", F.unix_millis("ts").alias("ms")]
-    faults = decode.transfer_messages(rows).select(*shared, fault_text().alias("error")).dropna(subset="error")
-    chunks = rows.select(*shared, F.when(~is_ok(), http_error()).alias("refusal"))
-    spans = chunks.unionByName(faults, allowMissingColumns=True).mapInPandas(_to_spans, _SPANS)
-
-    # Each column is converted to pandas once per transfer, which outweighs the work itself. So a
-    # span goes in as one text, and an outcome comes back as one.
-    packed = spans.select(
-        F.to_json(F.struct(*REQUEST_KEY)).alias("transfer"),
-        F.timestamp_millis("last_ms").alias("ts"),
-        F.to_json(F.struct(*spans.drop(*REQUEST_KEY).columns), {"ignoreNullFields": "false"}).alias("span"),
-    )
-    track = partial(_track, wait_ms=wait // timedelta(milliseconds=1))
-    outcomes = (
-        stream.in_event_time(packed)
-        .groupBy("transfer")
-        .applyInPandasWithState(track, "verdict string", _STATE, "append", GroupStateTimeout.EventTimeTimeout)
-        .select(F.inline(F.array(F.from_json("verdict", _OUTCOMES))))
-    )
-    dated = outcomes.withColumn("last_chunk_at", F.timestamp_millis("last_ms")).drop("last_ms")
-    return stream.append_to(dated, "transfer_outcomes", day_of="last_chunk_at")
-
-
-def _to_spans(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    """Collapse consecutive chunks into one row before the shuffle, so a long transfer sends few."""
-    for chunks in batches:
-        chunks = chunks.sort_values(list(ROW_KEY), ignore_index=True)
-        request, seq = chunks[list(REQUEST_KEY)], chunks["seq"]
-        begins = (request != request.shift()).any(axis=1) | (seq - seq.shift(fill_value=0) > 1)
-        chunks["error_seq"] = seq.where(chunks["error"].notna(), _NO_FAULT)
-        totals = chunks.groupby(begins.cumsum()).agg(
-            last_seq=("seq", "max"),
-            last_ms=("ms", "max"),
-            ended=("is_last", "any"),
-            error_seq=("error_seq", "min"),
-            error=("error", "first"),
-        )
-        heads = chunks.loc[begins, [*ROW_KEY, "op", "target", "refusal"]].rename(columns={"seq": "first_seq"})
-        yield pd.concat([heads.reset_index(drop=True), totals.reset_index(drop=True)], axis=1)
+    patience_ms = (wait + stream.lateness) // timedelta(milliseconds=1)
+    announcer = _Announcer(f"{stream.output}/transfer_outcomes", f"{stream.output}/undecided", patience_ms)
+    filesystem.make_folder(stream.spark, announcer.table)
+    stream.run(stream.rows().writeStream.foreachBatch(lambda batch, _: announcer.take(batch)))
+    if stream.end_of_input:
+        announcer.close(stream.spark)
+    return announcer.announced(stream.spark).drop(outputs.DAY)
 
 
 @dataclass
-class _Transfer:
-    """What has arrived of one transfer; ``firsts`` and ``lasts`` bound its spans of chunks."""
-
-    firsts: list[int] = field(default_factory=list)
-    lasts: list[int] = field(default_factory=list)
-    last_ms: int = 0
-    op: str | None = None
-    target: str | None = None
-    refusal: str | None = None
-    ended: bool = False
-    error_seq: int = _NO_FAULT
-    error: str | None = None
-    announced: bool = False
-
-    def add(self, spans: list[dict]) -> None:
-        head = min(spans, key=lambda span: span["first_seq"])
-        if not self.firsts or head["first_seq"] < self.firsts[0]:
-            self.op, self.target, self.refusal = head["op"], head["target"], head["refusal"]
-        fault = min(spans, key=lambda span: span["error_seq"])
-        if fault["error_seq"] < self.error_seq:
-            self.error_seq, self.error = fault["error_seq"], fault["error"]
-        self.ended = self.ended or any(span["ended"] for span in spans)
-        self.last_ms = max(self.last_ms, *(span["last_ms"] for span in spans))
-
-        bounds = sorted([*zip(self.firsts, self.lasts), *((span["first_seq"], span["last_seq"]) for span in spans)])
-        self.firsts, self.lasts = [], []
-        for first, last in bounds:
-            if self.lasts and first <= self.lasts[-1] + 1:
-                self.lasts[-1] = max(self.lasts[-1], last)
-            else:
-                self.firsts.append(first)
-                self.lasts.append(last)
-
-    def is_complete(self) -> bool:
-        return self.ended and self.firsts == [0]
-
-    def is_decided(self) -> bool:
-        failed = self.refusal is not None or self.error_seq <= self.lasts[0]
-        return self.firsts[0] == 0 and (failed or self.is_complete())
-
-    def outcome(self) -> dict:
-        if self.refusal is not None:
-            verdict = {"outcome": "failed", "error": self.refusal}
-        elif self.error is not None:
-            verdict = {"outcome": "failed", "error": self.error, "error_seq": self.error_seq}
-        else:
-            verdict = {"outcome": "succeeded" if self.is_complete() else "incomplete"}
-        return {"op": self.op, "target": self.target, "last_ms": self.last_ms, **verdict}
-
-
-def _track(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState, wait_ms: int) -> Iterator[pd.DataFrame]:
-    transfer = _Transfer(*state.get) if state.exists else _Transfer()
-    if state.hasTimedOut:
-        state.remove()
-        announce = not transfer.announced
-    else:
-        for batch in batches:
-            transfer.add([json.loads(span) for span in batch["span"]])
-        announce = not transfer.announced and transfer.is_decided()
-        transfer.announced = transfer.announced or announce
-        state.update(tuple(vars(transfer).values()))
-        state.setTimeoutTimestamp(max(transfer.last_ms + wait_ms, state.getCurrentWatermarkMs() + 1))
-    if announce:
-        yield pd.DataFrame({"verdict": [json.dumps(json.loads(key[0]) | transfer.outcome())]})
+class _Announcer:
+    table: str
+    undecided: str
+    patience_ms: int
+    # The version of ``undecided`` that this run wrote last, and removes once there is a newer one.
+    own_version: str | None = None
+
+    def announced(self, spark: SparkSession) -> DataFrame:
+        return spark.read.schema(_OUTCOMES).parquet(self.table)
+
+    def take(self, rows: DataFrame) -> None:
+        """Announce what ``rows`` decide or time out, and keep the rest. Taking them again changes nothing."""
+        arrived = verdicts.spans_of(rows)
+        if outputs.versions(rows.sparkSession, self.undecided):
+            arrived = arrived.unionByName(outputs.read_current(rows.sparkSession, self.undecided))
+        with cached(verdicts.merge(arrived)) as spans:
+            oldest_ms, newest_ms = _time_range(spans)
+            timed_out = F.unix_millis("last_chunk_at") < newest_ms - self.patience_ms
+            self._announce(spans, F.col("decided") | timed_out, oldest_ms)
+            self._keep(self._unannounced(spans, spans, oldest_ms))
+
+    def close(self, spark: SparkSession) -> None:
+        """Time out every undecided transfer."""
+        if outputs.versions(spark, self.undecided):
+            spans = outputs.read_current(spark, self.undecided)
+            self._announce(spans, F.lit(True), oldest_ms=_time_range(spans)[0])
+            self._keep(spans.limit(0))
+
+    def _announce(self, spans: DataFrame, is_due: Column, oldest_ms: int) -> None:
+        due = verdicts.judge(spans).where(is_due).drop("decided").withColumn(outputs.DAY, utc_day("last_chunk_at"))
+        outputs.append(self._unannounced(due, spans, oldest_ms), self.table, REQUEST_KEY)
+
+    def _keep(self, spans: DataFrame) -> None:
+        spark, superseded = spans.sparkSession, self.own_version
+        self.own_version = outputs.commit(spans, self.undecided, outputs.next_label(spark, self.undecided))
+        if superseded:
+            filesystem.remove_own_folder(spark, superseded)
+
+    def _unannounced(self, df: DataFrame, spans: DataFrame, oldest_ms: int) -> DataFrame:
+        """Recent outcomes are first narrowed to the transfers in ``spans``, so a small batch shuffles few."""
+        first_day = utc_day(F.timestamp_millis(F.lit(oldest_ms - self.patience_ms)))
+        recent = self.announced(df.sparkSession).where(F.col(outputs.DAY) >= first_day)
+        known = recent.join(spans.select(*REQUEST_KEY).distinct(), list(REQUEST_KEY), "left_semi")
+        return hot_join(df, known, REQUEST_KEY, "left_anti")
+
+
+def _time_range(spans: DataFrame) -> tuple[int, int]:
+    """The least and greatest ``last_chunk_at`` in epoch milliseconds; zeros without spans."""
+    heard_ms = F.unix_millis("last_chunk_at")
+    return spans.agg(F.zeroifnull(F.min(heard_ms)), F.zeroifnull(F.max(heard_ms))).first()

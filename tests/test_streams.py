@@ -79,12 +79,27 @@ def test_transfers_are_announced_when_decided_and_forgotten_later(spark, tmp_pat
     )
     assert announced() == [("whole", "succeeded", None)]
 
-    feed.deliver(chunk("gap", 1, {"error": "first"}), chunk("whole", 0, is_last=True))
+    from_a_wrong_clock = chunk("stalled", 1) | {"ts": at(9000 * HOUR)}
+    feed.deliver(chunk("gap", 1, {"error": "first"}), chunk("whole", 0, is_last=True), from_a_wrong_clock)
     assert announced() == [("gap", "failed", 1), ("whole", "succeeded", None)]
 
     feed.deliver(chunk("gap", 3, is_last=True), chunk("later", 0, seconds=3 * HOUR))
     assert announced() == [("gap", "failed", 1), ("stalled", "incomplete", None), ("whole", "succeeded", None)]
-    assert feed.state_rows() == 1
+    assert rows_of(outputs.read_current(spark, f"{feed.output}/undecided").select("request_id")) == [("later",)]
+
+
+def test_a_fault_decides_only_once_every_chunk_before_it_is_there(spark, tmp_path):
+    cases = [(fault, lost) for fault in (0, 63, 64, 130) for lost in (0, 1, 63, 64, 65, 129, 131) if fault != lost]
+    chunks = [
+        capture("image_pull", (fault, lost), {"error": "e"} if seq == fault else "", seq=seq, is_last=False)
+        for fault, lost in cases
+        for seq in range(140)
+        if seq != lost
+    ]
+    feed = Feed(spark, tmp_path, streams.stream_transfer_outcomes, max_files_per_batch=1)
+    announced = feed.deliver(*chunks[0::2]).deliver(*chunks[1::2]).run().select("request_id", "error_seq")
+    assert_same_rows(rows_of(announced), [(str((fault, lost)), fault) for fault, lost in cases if lost > fault])
+    assert len(outputs.versions(spark, f"{feed.output}/undecided")) == 1
 
 
 def test_a_late_chunk_joins_two_bursts_and_closed_bursts_leave_no_state(spark, tmp_path):
