@@ -1,33 +1,24 @@
-"""What happened to containers between one list of a host and the next."""
+"""What happened to containers and image tags between one list of a host and the next.
+
+``lists`` holds the key and ``ts`` of distinct lists, and ``elements`` their decoded records. A list
+with an invalid element cannot prove that something has gone, so it is passed over. A host's first
+list is the starting point and gives no changes.
+"""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from fleetframe.operators.current import CONTAINER_KEY, is_up
+from fleetframe.functions.image_names import UNTAGGED
+from fleetframe.operators.current import is_up
 from fleetframe.operators.decode import is_valid
-from fleetframe.operators.ordered import numbered
+from fleetframe.operators.ordered import last_per_group, numbered
 from fleetframe.schemas import CAPTURE_ORDER, ROW_KEY
 
 
-def between_lists(lists: DataFrame, elements: DataFrame) -> DataFrame:
-    """One row per container that appeared, vanished, started or stopped, at the list that shows it.
-
-    ``lists`` holds the key and ``ts`` of distinct container lists, and ``elements`` their decoded
-    records. A list with an invalid element cannot prove that a container has gone, so it is passed
-    over. A host's first list is the starting point and gives no changes.
-    """
-    sound = lists.join(elements.where(~is_valid()), list(ROW_KEY), "left_anti")
-    places = numbered(sound, ["host"], CAPTURE_ORDER, "list_no")
-
-    # Each element is filed under its own list and the next, so no step gathers a container's history.
-    filed = elements.drop("ts").join(places, list(ROW_KEY)).withColumn("ahead", F.explode(F.lit([0, 1])))
-    seen = F.struct("pos", "image", is_up().alias("up"))
-    compared = filed.groupBy(*CONTAINER_KEY, (F.col("list_no") + F.col("ahead")).alias("list_no")).agg(
-        F.max(F.when(F.col("ahead") == 0, seen)).alias("now"),
-        F.max(F.when(F.col("ahead") == 1, seen)).alias("before"),
-    )
+def of_containers(lists: DataFrame, elements: DataFrame) -> DataFrame:
+    """One row per container that appeared, vanished, started or stopped, at the list that shows it."""
     now, before = F.col("now"), F.col("before")
     change = (
         F.when(before.isNull(), "appeared")
@@ -35,14 +26,44 @@ def between_lists(lists: DataFrame, elements: DataFrame) -> DataFrame:
         .when(now["up"] & ~before["up"], "started")
         .when(before["up"] & ~now["up"], "stopped")
     )
-    return (
-        compared.where(change.isNotNull() & (F.col("list_no") > 0))
-        .join(places, ["host", "list_no"])
-        .select(
-            *ROW_KEY,
-            "container_id",
-            change.alias("change"),
-            F.coalesce(now["image"], before["image"]).alias("image"),
-            F.col("ts").alias("noticed_at"),
-        )
+    sightings = elements.withColumn("seen", F.struct("pos", "image", is_up().alias("up")))
+    return _changes(_sound_lists(lists, elements), sightings, "container_id", change).select(
+        *ROW_KEY, "container_id", "change", F.coalesce(now["image"], before["image"]).alias("image"), "noticed_at"
+    )
+
+
+def of_tags(lists: DataFrame, elements: DataFrame) -> DataFrame:
+    """One row per tag that appeared, vanished or moved to another image, at the list that shows it.
+
+    Of several images that claim a tag in one list, the last counts.
+    """
+    now, before = F.col("now.image_id"), F.col("before.image_id")
+    change = F.when(before.isNull(), "appeared").when(now.isNull(), "vanished").when(now != before, "moved")
+    sightings = last_per_group(elements, [*ROW_KEY, "image_id"], ["pos"]).select(
+        *ROW_KEY,
+        F.explode(F.array_remove("repo_tags", UNTAGGED)).alias("image"),
+        F.struct("pos", "image_id").alias("seen"),
+    )
+    return _changes(_sound_lists(lists, elements), sightings, "image", change).select(
+        *ROW_KEY, "image", "change", before.alias("old_image_id"), now.alias("new_image_id"), "noticed_at"
+    )
+
+
+def _sound_lists(lists: DataFrame, elements: DataFrame) -> DataFrame:
+    """The lists without an invalid element, numbered per host in ``list_no``."""
+    sound = lists.join(elements.where(~is_valid()), list(ROW_KEY), "left_anti")
+    return numbered(sound, ["host"], CAPTURE_ORDER, "list_no").withColumnRenamed("ts", "noticed_at")
+
+
+def _changes(lists: DataFrame, sightings: DataFrame, subject: str, change: Column) -> DataFrame:
+    """Judge each ``subject`` by what was ``seen`` of it ``now`` and ``before``; a null ``change`` is none.
+
+    Each sighting is filed under its own list and the next, so no step gathers a subject's history.
+    """
+    filed = sightings.join(lists, list(ROW_KEY)).withColumn("ahead", F.explode(F.lit([0, 1])))
+    compared = filed.groupBy("host", subject, (F.col("list_no") + F.col("ahead")).alias("list_no")).agg(
+        F.max(F.when(F.col("ahead") == 0, F.col("seen"))).alias("now"),
+        F.max(F.when(F.col("ahead") == 1, F.col("seen"))).alias("before"),
     )
+    changed = compared.withColumn("change", change).where(F.col("change").isNotNull() & (F.col("list_no") > 0))
+    return changed.join(lists, ["host", "list_no"])

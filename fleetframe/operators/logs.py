@@ -44,15 +44,19 @@ def fetch(
     stderr: bool = False,
     since: datetime | None = None,
     timestamps: bool = False,
+    limit: int | None = None,
 ) -> DataFrame:
     """The logs of the (host, container) pairs in ``containers``, or of all containers.
 
-    ``line`` is the chunk's text, after its time in UTC if ``timestamps`` is set.
+    ``line`` is the chunk's text, after its time in UTC if ``timestamps`` is set. ``limit`` keeps
+    only so many of each container's wanted chunks, the newest.
     """
     wanted = chunks.where(is_wanted(stdout, stderr, since))
     if containers is not None:
         keys = ["host", "container"]
         wanted = hot_join(wanted, containers.select(*keys).distinct(), keys, "left_semi")
+    if limit is not None:
+        wanted = tail(wanted, limit)
     line = F.concat_ws(" ", iso_time("ts", 6), "text") if timestamps else F.col("text")
     return wanted.select(*ROW_KEY, "container", "ts", line.alias("line"))
 

@@ -5,10 +5,19 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fleetframe.functions.calls import is_ok
-from fleetframe.operators import audit, changes, containers, current, decode, dependencies, lookups, quarantine
+from fleetframe.operators import (
+    audit,
+    changes,
+    containers,
+    current,
+    decode,
+    dependencies,
+    lookups,
+    quarantine,
+    removals,
+    volumes,
+)
 from fleetframe.plans import inputs
-from fleetframe.schemas import RECORD_KEY, ROW_KEY
 from fleetframe.sources import outputs
 from fleetframe.sources.scratch import cached, materialize
 from fleetframe.sources.tables import read_captures
@@ -110,10 +119,23 @@ def container_history(spark: SparkSession, data_dir: str, output_dir: str | None
 
 def container_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     """The containers that appeared, vanished, started or stopped between consecutive lists of a host."""
-    lists = read_captures(spark, data_dir).where(is_ok("container_list"))
-    # Repeats of a list give equal elements, which fall together later, so bodies are never shuffled.
-    elements = decode.containers(lists).select(*RECORD_KEY, "container_id", "image", "status", "error_reason")
-    return changes.between_lists(lists.select(*ROW_KEY, "ts").distinct(), materialize(elements))
+    lists, elements = inputs.list_history(spark, data_dir, "container_list", "container_id", "image", "status")
+    return changes.of_containers(lists, elements)
+
+
+def volume_usage(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Who mounts each host path: volumes that were left behind, and paths with several writers."""
+    return volumes.usage(inputs.current_inspections(spark, data_dir), inputs.current_containers(spark, data_dir))
+
+
+def plan_container_removals(spark: SparkSession, data_dir: str, *, force: bool = False) -> DataFrame:
+    """Check whether the containers of ``lookup_keys`` can be removed, and what depends on them."""
+    return removals.of_containers(
+        inputs.lookup_keys(spark, data_dir, "container"),
+        inputs.current_inspections(spark, data_dir),
+        inputs.current_containers(spark, data_dir),
+        force,
+    )
 
 
 def link_groups(spark: SparkSession, data_dir: str) -> DataFrame:

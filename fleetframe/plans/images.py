@@ -6,7 +6,18 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fleetframe.functions.image_names import try_canonical
-from fleetframe.operators import current, decode, images, lineage, lookups, quarantine, reach, similarity
+from fleetframe.operators import (
+    changes,
+    current,
+    decode,
+    images,
+    lineage,
+    lookups,
+    quarantine,
+    reach,
+    removals,
+    similarity,
+)
 from fleetframe.plans import inputs
 from fleetframe.sources import outputs
 from fleetframe.sources.scratch import cached, materialize
@@ -61,6 +72,24 @@ def plan_retags(spark: SparkSession, data_dir: str) -> DataFrame:
     return lookups.plan_retags(read_table(spark, data_dir, "retag_requests"), _stored_images(spark, data_dir))
 
 
+def plan_image_removals(spark: SparkSession, data_dir: str, *, force: bool = False, prune: bool = True) -> DataFrame:
+    """Check whether the images of ``lookup_keys`` can be removed, and how many bytes each would free."""
+    return removals.of_images(
+        inputs.lookup_keys(spark, data_dir, "image"),
+        inputs.current_images(spark, data_dir),
+        inputs.current_inspections(spark, data_dir),
+        inputs.current_containers(spark, data_dir),
+        force,
+        prune,
+    )
+
+
+def tag_changes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The tags that appeared, vanished or moved to another image between consecutive lists of a host."""
+    lists, elements = inputs.list_history(spark, data_dir, "image_list", "image_id", "repo_tags")
+    return changes.of_tags(lists, elements)
+
+
 def tag_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     """Tags that stand for different images on different hosts."""
     return images.tag_drift(inputs.current_images(spark, data_dir))

@@ -9,9 +9,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from fleetframe.functions.calls import is_ok
 from fleetframe.operators import current, decode, logs, quarantine
+from fleetframe.schemas import RECORD_KEY, ROW_KEY
 from fleetframe.sources import filesystem, outputs, typed_tables
-from fleetframe.sources.scratch import new_folder
+from fleetframe.sources.scratch import materialize, new_folder
 from fleetframe.sources.tables import read_captures, read_table, table_path
 
 
@@ -54,6 +56,17 @@ def records(spark: SparkSession, data_dir: str, table: str, *, may_repeat: bool
     return quarantine.accepted(decode.RECORD_TABLES[table](captures))
 
 
+def list_history(spark: SparkSession, data_dir: str, op: str, *fields: str) -> tuple[DataFrame, DataFrame]:
+    """Every distinct ``container_list`` or ``image_list``, and some fields of their elements, valid or not.
+
+    A redelivered list repeats its elements. Leaving that to the caller means bodies are never shuffled.
+    """
+    lists = read_captures(spark, data_dir).where(is_ok(op))
+    decoder = {"container_list": decode.containers, "image_list": decode.images}[op]
+    elements = decoder(lists).select(*RECORD_KEY, *fields, "error_reason")
+    return lists.select(*ROW_KEY, "ts").distinct(), materialize(elements)
+
+
 def log_chunks(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every log chunk once."""
     if _is_typed(spark, data_dir):

@@ -28,11 +28,15 @@ def filter_logs(
     stderr: bool = False,
     since: datetime | None = datetime(2025, 3, 8, tzinfo=timezone.utc),
     timestamps: bool = True,
+    tail: int | None = None,
 ) -> DataFrame:
-    """The logs of some (host, container) pairs, by default of the containers in ``lookup_keys``."""
+    """The logs of some (host, container) pairs, by default of the containers in ``lookup_keys``.
+
+    ``tail`` keeps only the last so many of the chunks that pass the other filters, per container.
+    """
     if containers is None:
         containers = inputs.lookup_keys(spark, data_dir, "container").withColumnRenamed("lookup_key", "container")
-    return logs.fetch(inputs.log_chunks(spark, data_dir), containers, stdout, stderr, since, timestamps)
+    return logs.fetch(inputs.log_chunks(spark, data_dir), containers, stdout, stderr, since, timestamps, tail)
 
 
 def tail_logs(spark: SparkSession, data_dir: str, *, limit: int | None = 20) -> DataFrame:

@@ -3,10 +3,20 @@
 from __future__ import annotations
 
 import re
+import uuid
 
 from pyspark.sql import SparkSession
 
 
+class OwnFolder(str):
+    """A location that ``own_folder`` named in this run. No other kind can be removed."""
+
+
+def own_folder(prefix: str) -> OwnFolder:
+    """An unused location: ``prefix`` followed by a random name."""
+    return OwnFolder(f"{prefix}{uuid.uuid4().hex}")
+
+
 def exists(spark: SparkSession, location: str) -> bool:
     filesystem, path = _resolve(spark, location)
     return filesystem.exists(path)
@@ -43,8 +53,10 @@ def escape_glob(location: str) -> str:
     return re.sub(r"([*?\[\]{}\\])", r"\\\1", location)
 
 
-def remove_own_folder(spark: SparkSession, location: str) -> None:
-    """Delete a folder that the calling job itself created in this run."""
+def remove_own_folder(spark: SparkSession, location: OwnFolder) -> None:
+    """Delete a folder of this run. A path from a caller, a setting or the data is refused."""
+    if not isinstance(location, OwnFolder):
+        raise TypeError(f"{location} was not made by this run, so it is not removed.")
     filesystem, path = _resolve(spark, location)
     filesystem.delete(path, True)
 

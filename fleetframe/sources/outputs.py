@@ -7,7 +7,6 @@ the earlier one in place. A *growing* table is plain Parquet that gains only the
 
 from __future__ import annotations
 
-import uuid
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -20,9 +19,9 @@ DAY = "capture_date"
 _MARKER = "_COMMITTED"
 
 
-def commit(df: DataFrame, output: str, label: str, file_format: str = "parquet") -> str:
+def commit(df: DataFrame, output: str, label: str, file_format: str = "parquet") -> filesystem.OwnFolder:
     """Write ``df`` as the version ``label`` of an output and return its folder."""
-    folder = f"{output}/{label}.{uuid.uuid4().hex[:8]}"
+    folder = filesystem.own_folder(f"{output}/{label}.")
     df.write.format(file_format).save(folder)
     filesystem.touch(df.sparkSession, f"{folder}/{_MARKER}")
     return folder

@@ -8,7 +8,6 @@ unless the job and the use of its result are wrapped in ``removed_afterwards``.
 from __future__ import annotations
 
 import tempfile
-import uuid
 from collections.abc import Callable, Collection, Iterator
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
@@ -19,24 +18,23 @@ from pyspark.sql import Column, DataFrame, SparkSession
 
 from fleetframe.sources import filesystem
 
-_RUN_SETTING = "spark.fleetframe.runId"
+_RUN_SETTING = "spark.fleetframe.runFolder"
 
 Item = TypeVar("Item")
 Result = TypeVar("Result")
 
 
-def new_folder(spark: SparkSession, label: str) -> str:
+def new_folder(spark: SparkSession, label: str) -> filesystem.OwnFolder:
     """An unused location that all executors can reach."""
-    run_id = spark.conf.get(_RUN_SETTING, spark.sparkContext.applicationId)
-    return f"{_run_folder(spark, run_id)}/{label}-{uuid.uuid4().hex}"
+    run_folder = spark.conf.get(_RUN_SETTING, None) or f"{_runs_root(spark)}/{spark.sparkContext.applicationId}"
+    return filesystem.own_folder(f"{run_folder}/{label}-")
 
 
 @contextmanager
 def removed_afterwards(spark: SparkSession) -> Iterator[None]:
     """Keep the session's intermediate tables in a new folder, and remove that when the block ends."""
-    run_id = f"run-{uuid.uuid4().hex}"
-    folder = _run_folder(spark, run_id)
-    spark.conf.set(_RUN_SETTING, run_id)
+    folder = filesystem.own_folder(f"{_runs_root(spark)}/run-")
+    spark.conf.set(_RUN_SETTING, folder)
     try:
         yield
     finally:
@@ -88,8 +86,8 @@ def _stored(df: DataFrame, folder: str, *partition_by: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(folder)
 
 
-def _run_folder(spark: SparkSession, run_id: str) -> str:
-    return f"{_shared_root(spark).rstrip('/')}/fleetframe/{run_id}"
+def _runs_root(spark: SparkSession) -> str:
+    return f"{_shared_root(spark).rstrip('/')}/fleetframe"
 
 
 def _shared_root(spark: SparkSession) -> str:

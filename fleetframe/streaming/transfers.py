@@ -49,7 +49,7 @@ class _Announcer:
     undecided: str
     patience_ms: int
     # The version of ``undecided`` that this run wrote last, and removes once there is a newer one.
-    own_version: str | None = None
+    own_version: filesystem.OwnFolder | None = None
 
     def announced(self, spark: SparkSession) -> DataFrame:
         return spark.read.schema(_OUTCOMES).parquet(self.table)

@@ -199,6 +199,85 @@ def container_changes(fleet):
                 yield *row_key(later), key, change, container["Image"], later.ts
 
 
+def tag_changes(fleet):
+    elements = group(fleet.records("image_list"), row_key)
+
+    def holders(row):
+        last = sorted({r.doc["Id"]: r for r in elements[row_key(row)]}.values(), key=lambda r: r.pos)
+        return {tag: r.doc["Id"] for r in last for tag in tags(r.doc)}
+
+    sound = [row for row in fleet.ok_rows("image_list") if not any(r.reason for r in elements[row_key(row)])]
+    for lists in group(sound, lambda row: row.host).values():
+        for earlier, later in pairwise(lists):
+            before, now = holders(earlier), holders(later)
+            for tag in before | now:
+                if before.get(tag) != now.get(tag):
+                    change = "appeared" if tag not in before else "moved" if tag in now else "vanished"
+                    yield *row_key(later), tag, change, before.get(tag), now.get(tag), later.ts
+
+
+def volume_usage(fleet):
+    bound = {(host, host_path) for host, _, _, host_path, _, _ in container_binds(fleet)}
+    for (host, host_path), mounts in group(container_mounts(fleet), lambda row: (row[0], row[3])).items():
+        users = {row[1] for row in mounts}
+        claims = [user for user in users if (host, user) in fleet.containers]
+        up = [user for user in claims if _is_up(fleet.containers[host, user].doc)]
+        writers = {user for _, user, _, _, rw in mounts if rw and user in up}
+        kind = "bind" if (host, host_path) in bound else "volume"
+        yield host, host_path, kind, len(users), len(claims), len(writers), claims[0] if len(claims) == 1 else None
+
+
+def plan_container_removals(fleet, force=False):
+    own_volumes = Counter((row[0], row[-1]) for row in volume_usage(fleet) if row[2] == "volume")
+    dependents = Counter()
+    for (host, user), i in _docs(fleet.inspections):
+        if (host, user) in fleet.containers:
+            entries = i["HostConfig"]["Links"] + i["HostConfig"]["VolumesFrom"]
+            dependents.update({(host, fleet.leads_to(host, e.split(":")[0])) for e in entries} - {(host, user)})
+    for row in fleet.table("lookup_keys"):
+        if row.kind == "container":
+            matched_by, found = fleet.find_containers(row.host, row.lookup_key)
+            if len(found) != 1:
+                yield row.lookup_id, row.host, None, _verdict(matched_by, found)[0], 0, 0
+            elif (key := (row.host, found[0]["Id"])) not in fleet.containers:
+                yield row.lookup_id, *key, "unlisted", 0, 0
+            else:
+                outcome = "running" if _is_up(fleet.containers[key].doc) and not force else "removed"
+                yield row.lookup_id, *key, outcome, dependents[key], own_volumes[key]
+
+
+def plan_image_removals(fleet, force=False, prune=True):
+    images = dict(_docs(fleet.images))
+    children = Counter((host, i["ParentId"]) for (host, _), i in images.items() if i["ParentId"])
+    listed = fleet.containers.keys() & fleet.inspections.keys()
+    users = group(listed, lambda key: (key[0], fleet.inspections[key].doc["Image"]))
+
+    def remove(host, matched_by, image):
+        key, names = (host, image["Id"]), len(tags(image))
+        if names > 1 and matched_by == "name":
+            return "untagged", 1, 0, 0
+        if any(not force or _is_up(fleet.containers[user].doc) for user in users[key]):
+            return "in_use", 0, 0, 0
+        if names > 1 and not force:
+            return "several_names", 0, 0, 0
+        if children[key]:
+            return "has_children", 0, 0, 0
+        gone = [image]
+        while prune and gone[-1]["ParentId"] and (key := (host, gone[-1]["ParentId"])) in images:
+            if tags(images[key]) or users[key] or children[key] > 1:
+                break
+            gone.append(images[key])
+        return "deleted", names, len(gone), sum(layer["Size"] for layer in gone)
+
+    for row in fleet.table("lookup_keys"):
+        if row.kind == "image":
+            matched_by, found = fleet.find_images(row.host, row.lookup_key)
+            if len(found) == 1:
+                yield row.lookup_id, row.host, found[0]["Id"], *remove(row.host, matched_by, found[0])
+            else:
+                yield row.lookup_id, row.host, None, _verdict(matched_by, found)[0], 0, 0, 0
+
+
 def log_volume_by_image(fleet):
     owned = []
     for (host, key), chunks in group(fleet.chunks, lambda chunk: (chunk.host, chunk.container)).items():

@@ -343,6 +343,8 @@ class _Generator:
             "far": "axyz",
         }.items():
             self.rows.append(capture("image_list", "list", [image(tag, tags=[tag]) for tag in tags], host=host))
+        superseded = [image("a", tags=["dropped"]), image("x", tags=["x", "y"]), image("a", tags=["a:latest", "y"])]
+        self.rows.append(capture("image_list", "earlier", superseded, host="far", ts=at(-1)))
 
     def login_file(self):
         def entry():

@@ -10,7 +10,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from fleetframe.plans import containers, ingestion, inventory, rollouts
-from fleetframe.sources import outputs, scratch
+from fleetframe.sources import filesystem, outputs, scratch
 from tests.builders import write_data
 from tests.compare import assert_matches_model, assert_same_rows, rows_of
 from tests.model import inventory as expected_inventory
@@ -139,3 +139,9 @@ def test_iterating_keeps_only_the_last_state(spark, tmp_path, monkeypatch):
     )
     assert [row.id for row in halved.collect()] == [0] * 9
     assert len(list(tmp_path.glob("fleetframe/*/*"))) == 1
+
+
+def test_a_folder_that_the_run_did_not_make_is_never_removed(spark, tmp_path):
+    with pytest.raises(TypeError):
+        filesystem.remove_own_folder(spark, str(tmp_path))
+    assert tmp_path.exists()
