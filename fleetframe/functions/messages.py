@@ -20,6 +20,27 @@ from fleetframe.functions.text import trimmed
 
 Stages = list[dict[str, Column]]
 
+# Patterns for the usual spelling of messages that report no error, and the longest that they vouch for.
+_STRING = r'"(?:[^"\\\x00-\x1f]++|\\["\\/bfnrt]|\\u00[0-9a-fA-F]{2})*+"'
+_COUNT = r'"[A-Za-z]++": ?(?:0|[1-9][0-9]{0,17}+)'
+_EXTRA = rf'(?:"(?:[iI]d|[pP]rogress)": ?{_STRING}|"[pP]rogressDetail": ?\{{(?:{_COUNT}(?:, ?{_COUNT})*+)?\}})'
+_ROUTINE_TRANSFER = rf'(?:{_EXTRA}, ?)*+"[sS]tatus": ?{_STRING}(?:, ?{_EXTRA})*+'
+_ROUTINE_BUILD = rf'"[sS]tream": ?{_STRING}'
+_ROUTINE_BYTES = 4096
+
+
+def is_routine(op: Column, body: Column) -> Column:
+    """Whether a pull, push or build chunk is, by its spelling alone, a valid message that is no error.
+
+    Nearly all chunks are, and telling so is much cheaper than decoding. False proves nothing.
+    """
+
+    def is_object_of(members: str) -> Column:
+        return body.rlike(rf"\A\{{{members}\}}[\r\n]*+\z")
+
+    usual = F.when(op == "image_build", is_object_of(_ROUTINE_BUILD)).otherwise(is_object_of(_ROUTINE_TRANSFER))
+    return (F.octet_length(body) <= _ROUTINE_BYTES) & usual
+
 
 def transfer(doc: Json) -> Stages:
     """The kinds are progress, error, image_status and status."""

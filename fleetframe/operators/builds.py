@@ -12,7 +12,7 @@ from fleetframe.operators import decode
 from fleetframe.operators.calls import requests, requests_with_coverage
 from fleetframe.operators.ordered import OrderedGroups, joined_in_order, seq_slice
 from fleetframe.operators.skew import hot_join
-from fleetframe.operators.transfers import fault_text, faults, first_fault, with_outcome
+from fleetframe.operators.transfers import fault_text, faults, first_fault, suspect_chunks, with_outcome
 from fleetframe.schemas import REQUEST_KEY, ROW_KEY
 
 # What a build does when its request leaves an option out.
@@ -24,7 +24,8 @@ _CACHE_HIT = "=> cached"
 
 def outcomes(captures: DataFrame) -> DataFrame:
     """One row per build, with its outcome and first error."""
-    return with_outcome(_builds(captures), faults(decode.build_messages(captures)))
+    suspects = suspect_chunks(captures.where(F.col("op") == "image_build"))
+    return with_outcome(_builds(captures), faults(decode.build_messages(suspects)))
 
 
 def outcomes_with_transcripts(captures: DataFrame) -> DataFrame:

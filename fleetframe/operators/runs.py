@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from fleetframe.functions.calls import is_ok
@@ -10,10 +10,11 @@ from fleetframe.functions.image_names import try_canonical
 from fleetframe.functions.times import millis_between
 from fleetframe.operators import decode
 from fleetframe.operators.calls import requests
-from fleetframe.operators.ordered import numbered
+from fleetframe.operators.ordered import OrderedGroups, seq_slice
 from fleetframe.operators.skew import hot_join
-from fleetframe.operators.transfers import faults
+from fleetframe.operators.transfers import faults, suspect_chunks
 from fleetframe.schemas import REQUEST_KEY, ROW_KEY
+from fleetframe.sources.scratch import materialize
 
 RUN_KEY = ("host", "run_id")
 
@@ -46,12 +47,21 @@ def events(captures: DataFrame, *carried: str) -> DataFrame:
 
 
 def timeline(captures: DataFrame) -> DataFrame:
-    """The events of each run, numbered by phase, then by their request's start, then by seq."""
+    """The events of each run, numbered by phase, then by their request's start, then by seq.
+
+    Only the slices of responses are put in order. An event adds its place in its slice to the number
+    of events in earlier ones, so no task gets the whole of a long pull.
+    """
+    slice_key = [*RUN_KEY, "phase", "request_id", "slice"]
+    sliced = materialize(events(captures).distinct().withColumn("slice", seq_slice()))
     starts = requests(captures).select(*REQUEST_KEY, "started_at")
-    placed = hot_join(events(captures).distinct(), starts, REQUEST_KEY)
-    return numbered(placed, RUN_KEY, ["phase", "started_at", "request_id", "seq"], "pos").select(
+    slices = hot_join(sliced.groupBy(*slice_key).count(), starts, REQUEST_KEY)
+    in_order = OrderedGroups.by_range(slices, RUN_KEY, ["phase", "started_at", "request_id", "slice"])
+    offsets = in_order.looking_back(sums={"earlier": F.col("count")}).rows.select(*slice_key, "earlier")
+    place = F.row_number().over(Window.partitionBy(*slice_key).orderBy("seq")) - 1
+    return sliced.join(offsets, slice_key).select(
         *RUN_KEY,
-        F.col("pos").cast("int").alias("pos"),
+        (F.col("earlier") + place).cast("int").alias("pos"),
         "phase",
         "kind",
         "request_id",
@@ -65,7 +75,7 @@ def timeline(captures: DataFrame) -> DataFrame:
 
 def outcomes(captures: DataFrame) -> DataFrame:
     """Per run: its image, and the container it started or the step at which it stopped."""
-    faulty = faults(decode.transfer_messages(captures.where(F.col("op") == "image_pull")))
+    faulty = faults(decode.transfer_messages(suspect_chunks(captures.where(F.col("op") == "image_pull"))))
     calls = requests(captures).where(F.col("run_id").isNotNull()).join(faulty, list(REQUEST_KEY), "left")
 
     ok = F.col("ok")

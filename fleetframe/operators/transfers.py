@@ -9,12 +9,18 @@ from pyspark.sql import functions as F
 
 from fleetframe.functions.calls import http_error
 from fleetframe.functions.image_names import registry_label
+from fleetframe.functions.messages import is_routine
 from fleetframe.functions.times import millis_between, utc_day
 from fleetframe.operators import decode
-from fleetframe.operators.calls import requests_with_coverage
+from fleetframe.operators.calls import requests_with_coverage, seq_bit, seq_word
 from fleetframe.schemas import REQUEST_KEY, TRANSFER_OPS
 
 
+def suspect_chunks(captures: DataFrame) -> DataFrame:
+    """The rows that have to be decoded in order to find every fault of pulls, pushes and builds."""
+    return captures.where(~is_routine(F.col("op"), F.col("body")))
+
+
 def fault_text() -> Column:
     """Of a decoded message: its error text or reject reason; null if it is no fault."""
     return F.coalesce("error", "error_reason")
@@ -55,7 +61,7 @@ def with_outcome(requests: DataFrame, summaries: DataFrame) -> DataFrame:
 def outcomes(captures: DataFrame, ops: Sequence[str] = TRANSFER_OPS) -> DataFrame:
     """One row per transfer, with its outcome, ``registry`` and ``duration_ms``; ``ops`` picks pulls or pushes."""
     wanted = F.col("op").isin(*ops)
-    return _judged(captures, faults(decode.transfer_messages(captures.where(wanted)))).where(wanted)
+    return _judged(captures, faults(decode.transfer_messages(suspect_chunks(captures.where(wanted))))).where(wanted)
 
 
 def outcomes_with_bytes(captures: DataFrame) -> DataFrame:
@@ -71,17 +77,26 @@ def outcomes_with_bytes(captures: DataFrame) -> DataFrame:
 
 
 def layer_progress(messages: DataFrame) -> DataFrame:
-    """The last status and byte counts reported for each layer of each transfer."""
-    return (
+    """The last status and byte counts reported for each layer of each transfer.
+
+    Messages are counted as bits in 64-bit words, which drops repeats and shrinks long transfers before the shuffle.
+    """
+    counts = ("current_bytes", "total_bytes")
+    words = (
         messages.where(F.col("layer_id").isNotNull())
-        .groupBy(*REQUEST_KEY, "layer_id")
+        .groupBy(*REQUEST_KEY, "layer_id", "status", seq_word("seq"))
         .agg(
-            _last_reported("status").alias("last_status"),
-            _last_reported("current_bytes").alias("current_bytes"),
-            _last_reported("total_bytes").alias("total_bytes"),
-            F.count_distinct("seq").alias("messages"),
+            F.bit_or(seq_bit("seq")).alias("seen"),
+            F.max("seq").alias("last_seq"),
+            *(_last_reported(name).alias(name) for name in counts),
+            *(F.max(_reported_at(name)).alias(f"{name}_seq") for name in counts),
         )
     )
+    return words.groupBy(*REQUEST_KEY, "layer_id").agg(
+        F.max_by("status", "last_seq").alias("last_status"),
+        *(F.max_by(name, f"{name}_seq").alias(name) for name in counts),
+        F.sum(F.bit_count("seen")).alias("messages"),
+    )
 
 
 def layer_downloads(messages: DataFrame) -> DataFrame:
@@ -153,4 +168,8 @@ def _judged(captures: DataFrame, summaries: DataFrame) -> DataFrame:
 
 
 def _last_reported(name: str) -> Column:
-    return F.max_by(name, F.when(F.col(name).isNotNull(), F.col("seq")))
+    return F.max_by(name, _reported_at(name))
+
+
+def _reported_at(name: str) -> Column:
+    return F.when(F.col(name).isNotNull(), F.col("seq"))

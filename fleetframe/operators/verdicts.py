@@ -14,7 +14,7 @@ from fleetframe.functions.calls import http_error, is_ok
 from fleetframe.operators import decode
 from fleetframe.operators.calls import seq_bit, seq_word
 from fleetframe.operators.skew import hot_join
-from fleetframe.operators.transfers import fault_text
+from fleetframe.operators.transfers import fault_text, suspect_chunks
 from fleetframe.schemas import REQUEST_KEY, TRANSFER_OPS
 
 _HEAD = ("op", "target", "refusal")
@@ -35,7 +35,8 @@ def spans_of(captures: DataFrame) -> DataFrame:
         F.col("received_at").alias("last_chunk_at"),
     ]
     fault = F.struct(F.col("seq").alias("error_seq"), fault_text().alias("error"))
-    faults = decode.transfer_messages(rows).where(fault_text().isNotNull()).select(*shared, fault.alias("fault"))
+    suspects = decode.transfer_messages(suspect_chunks(rows))
+    faults = suspects.where(fault_text().isNotNull()).select(*shared, fault.alias("fault"))
     return rows.select(*shared, seq_bit("seq").alias("seen")).unionByName(faults, allowMissingColumns=True)
 
 

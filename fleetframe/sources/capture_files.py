@@ -35,6 +35,7 @@ def load(
 
     The table is partitioned by ``capture_date`` and holds each row once, however often it was
     delivered or loaded. Lines that cannot be read or lack a required column go to ``quarantine``.
+    Nearly every job wants only some operations, so the rows of each are stored together.
     """
     parts = [read_json_lines(spark, folder) for folder in json_dirs] + [
         read_parquet(spark, folder) for folder in parquet_dirs
@@ -45,7 +46,7 @@ def load(
         rejects = rows.where(~decode.is_valid()).select("file", "line", "error_reason").distinct()
         outputs.append_missing(rejects, f"{output_dir}/quarantine", ["file", "line"])
         captures = outputs.with_day(rows.where(decode.is_valid()).select(*_COLUMNS))
-        return outputs.append_missing(captures, f"{output_dir}/captures.parquet", schemas.ROW_KEY)
+        return outputs.append_missing(captures, f"{output_dir}/captures.parquet", schemas.ROW_KEY, cluster_by=["op"])
 
 
 def read_json_lines(spark: SparkSession, folder: str) -> DataFrame:

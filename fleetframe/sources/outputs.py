@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fleetframe.functions.times import utc_day
@@ -75,11 +75,12 @@ def read_all(spark: SparkSession, output: str) -> DataFrame:
     return spark.read.parquet(*_complete_folders(spark, output))
 
 
-def append_missing(df: DataFrame, table: str, key: Sequence[str]) -> DataFrame:
+def append_missing(df: DataFrame, table: str, key: Sequence[str], cluster_by: Sequence[str] = ()) -> DataFrame:
     """Add the rows that a table lacks, and return the table; ``key`` is unique in ``df``.
 
     With a ``capture_date`` column the table is partitioned by it, and only the days of ``df`` are
-    compared. Finding those reads ``df`` a second time, unless the table is new.
+    compared. Finding those reads ``df`` a second time, unless the table is new. Each file is
+    sorted by ``cluster_by`` before ``key``, so that a filter on those columns can skip most of it.
     """
     spark = df.sparkSession
     days = [DAY] if DAY in df.columns else []
@@ -91,17 +92,17 @@ def append_missing(df: DataFrame, table: str, key: Sequence[str]) -> DataFrame:
     if filesystem.exists(spark, table):
         known = stored()
         if days:
-            known = known.where(F.col(DAY).between(*df.agg(F.min(DAY), F.max(DAY)).first()))
+            known = known.where(on_days_of(df))
         missing = df.join(known, [*days, *key], "left_anti").select(*df.columns)
-    append(missing, table, key)
+    append(missing, table, [*cluster_by, *key])
     return stored()
 
 
-def append(df: DataFrame, table: str, key: Sequence[str]) -> None:
-    """Add rows to a table, sorted by ``key`` and partitioned by ``capture_date`` if they have one."""
+def append(df: DataFrame, table: str, order: Sequence[str]) -> None:
+    """Add rows to a table, sorted by ``order`` and partitioned by ``capture_date`` if they have one."""
     days = [DAY] if DAY in df.columns else []
     # Rebalancing gives each day few files, and splits the days that are too large for one task.
-    clustered = df.hint("rebalance", *days).sortWithinPartitions(*days, *key)
+    clustered = df.hint("rebalance", *days).sortWithinPartitions(*days, *order)
     clustered.write.mode("append").partitionBy(*days).parquet(table)
 
 
@@ -109,6 +110,15 @@ def with_day(df: DataFrame) -> DataFrame:
     return df.withColumn(DAY, utc_day("ts"))
 
 
+def on_days_of(df: DataFrame) -> Column:
+    """A partition filter for the days that occur in ``df``, which are as few as the folders it is written to.
+
+    They are named one by one: a range would span all history as soon as one host's clock is wrong.
+    """
+    days = df.select(F.unix_date(DAY)).distinct().collect()
+    return F.unix_date(DAY).isin([day for (day,) in days])
+
+
 def _complete_folders(spark: SparkSession, output: str) -> list[str]:
     folders = list(versions(spark, output).values())
     if not folders:

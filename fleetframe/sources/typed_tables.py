@@ -25,6 +25,7 @@ def load(captures: DataFrame, folder: str) -> DataFrame:
     """Add the records that the tables in ``folder`` lack.
 
     Returns, per table and day, the accepted and rejected records that are now stored, and their hosts.
+    Only the days of ``captures`` are read and counted, so a load costs no more as history grows.
     """
     rows = by_op(captures.where(is_ok()))
 
@@ -45,7 +46,8 @@ def load(captures: DataFrame, folder: str) -> DataFrame:
 
     ledgers = [_ledger(table, valid=True) for table in (*tables, chunks)]
     stored = reduce(DataFrame.union, ledgers, _ledger(quarantined, valid=False))
-    return stored.groupBy("table_name", outputs.DAY).agg(
+    touched = stored.where(outputs.on_days_of(outputs.with_day(rows)))
+    return touched.groupBy("table_name", outputs.DAY).agg(
         F.count_if("valid").alias("accepted"),
         F.count_if(~F.col("valid")).alias("rejected"),
         F.count_distinct("host").alias("hosts"),

@@ -9,9 +9,9 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
-from fleetframe.plans import containers, ingestion, inventory, rollouts
+from fleetframe.plans import containers, ingestion, inventory, loading, rollouts
 from fleetframe.sources import filesystem, outputs, scratch
-from tests.builders import write_data
+from tests.builders import at, capture, write_data
 from tests.compare import assert_matches_model, assert_same_rows, rows_of
 from tests.model import inventory as expected_inventory
 from tests.model.fleet import DECODED
@@ -67,6 +67,24 @@ def test_ingest_resumes_after_a_stop_and_takes_in_further_captures(spark, odd, t
     )
 
 
+def test_a_further_load_reads_only_the_days_that_it_touches(spark, tmp_path):
+    def load(request_id, days):
+        chunks = [capture("container_logs", request_id, "x", seq=day, ts=at(day * 86400)) for day in days]
+        return ingestion.ingest_fleet(spark, write_data(tmp_path / request_id, captures=chunks), f"{tmp_path}/tables")
+
+    load("first", [0, 1, 2])
+    # Corrupted on purpose, so that reading the day in between would fail the job.
+    Path(tmp_path, "tables/logs/capture_date=2025-03-08/broken.parquet").write_text("not Parquet")
+    assert sorted(rows_of(load("second", [0, 2]))) == [("logs", date(2025, 3, day), 2, 0, 1) for day in (7, 9)]
+
+
+def test_loaded_captures_are_clustered_by_operation(spark, odd, tmp_path):
+    loading.read_captures(spark, str(tmp_path), parquet_dirs=[f"{odd.data_dir}/captures.parquet"])
+    files = [pq.ParquetFile(file).read()["op"].to_pylist() for file in tmp_path.glob("captures.parquet/*/part-*")]
+    assert any(len(set(ops)) > 1 for ops in files)
+    assert all(ops == sorted(ops) for ops in files)
+
+
 def test_inventory_resumes_without_rereading_finished_days(spark, odd, tmp_path, monkeypatch):
     output = f"{tmp_path}/out"
     stop_at_call(monkeypatch, "commit", 3)
