@@ -25,7 +25,7 @@ def without_valid_text(decoded: DataFrame) -> DataFrame:
 def rejected(decoded: DataFrame) -> DataFrame:
     """The invalid records among decoded captures, each with its row's whole body.
 
-    The elements of lists are read twice, so cache them first.
+    The elements of lists are read twice, so cache or store them first.
     """
     invalid = decoded.where(~is_valid()).select(*RECORD_KEY, "op", "ts", "target", "error_reason", "body")
     if "long_body" not in decoded.columns:

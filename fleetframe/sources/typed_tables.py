@@ -16,7 +16,7 @@ from fleetframe.operators import decode, logs, quarantine
 from fleetframe.operators.ordered import last_per_group
 from fleetframe.schemas import CAPTURES, RECORD_KEY, ROW_KEY
 from fleetframe.sources import filesystem, outputs
-from fleetframe.sources.scratch import cached, concurrently, materialize
+from fleetframe.sources.scratch import concurrently, materialize
 
 _TRANSPORT_COLUMNS = ("http_status", "chunked", "is_last", "channel", "received_at")
 
@@ -34,9 +34,10 @@ def load(captures: DataFrame, folder: str) -> DataFrame:
         return outputs.append_missing(outputs.with_day(records), f"{folder}/{name}", key)
 
     def store_valid(name: str) -> tuple[DataFrame, DataFrame]:
-        with cached(decoded(rows, name)) as records:
-            accepted, rejected = store(name, quarantine.accepted(records)), materialize(quarantine.rejected(records))
-        return _labelled(accepted, name), _labelled(rejected, name)
+        # Decoding is the main cost. Stored records are decoded once, even if executors are lost.
+        records = materialize(decoded(rows, name))
+        accepted = store(name, quarantine.accepted(records))
+        return _labelled(accepted, name), _labelled(quarantine.rejected(records), name)
 
     tables, rejects = zip(*concurrently(captures.sparkSession, store_valid, decode.RECORD_TABLES))
     chunks = _labelled(store("logs", _log_chunks(rows)), "logs")
