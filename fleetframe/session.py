@@ -11,9 +11,6 @@ SETTINGS = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # A megabyte of compressed JSON is seconds of decoding, so smaller partitions are worth a task.
     "spark.sql.adaptive.coalescePartitions.minPartitionSize": "128k",
-    "spark.sql.files.openCostInBytes": "1m",
-    # The decoders of one load or micro-batch generate more classes than the default cache holds.
-    "spark.sql.codegen.cache.maxEntries": "1000",
     # Streams remember days of rows, which belongs on the executors' disks and not in their heaps.
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
