@@ -47,6 +47,12 @@ class OrderedGroups:
         """Groups within one response, in ``seq`` order. Slicing these costs nothing."""
         return cls(rows.withColumn(_SLICE, seq_slice()), keys, ["seq"])
 
+    @classmethod
+    def by_hash(cls, rows: DataFrame, keys: Sequence[str], order: Sequence[str], slices: Column) -> OrderedGroups:
+        """Groups whose order starts with a 64-bit hash, each cut into ``slices`` equal ranges of that hash."""
+        from_least = F.shiftright(order[0], 32) + F.lit(1 << 31)
+        return cls(rows.withColumn(_SLICE, F.shiftright(from_least * slices, 32)), keys, order)
+
     @classmethod
     def by_range(cls, rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> OrderedGroups:
         """Groups in any order, cut into slices of even size whatever the distribution of values.
