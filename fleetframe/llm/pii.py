@@ -89,15 +89,14 @@ def _features(words: Words) -> Iterator[np.ndarray]:
     case = words.initial.astype(np.uint64) * np.uint64(16) + words.classes
     shape = case * np.uint64(8) + _LENGTH_CLASSES.take(words.end - words.start, mode="clip")
     kind = np.where(words.classes & DIGIT, np.uint64(DIGIT), case)
-    before = [words.shifted(words.hash, -distance) for distance in (1, 2, 3, 4)]
+    before = [words.shifted(words.hash, -distance) for distance in (1, 2, 3)]
     yield combined(0, shape)
     yield combined(1, words.hash)
     yield combined(2, words.stems[0], kind)
-    yield combined(3, kind, words.shifted(kind, -1))
-    yield combined(4, before[0], kind)
-    yield combined(5, before[1], before[0], kind)
-    yield combined(6, before[2], before[1], kind)
-    yield combined(7, before[3], before[2], before[1], kind)
+    yield combined(3, before[0], kind)
+    yield combined(4, before[1], before[0], kind)
+    yield combined(5, before[1], words.shifted(kind, -1), kind)
+    yield combined(6, before[2], before[1], words.shifted(kind, -1), kind)
 
 
 def _skip_edges(words: Words, marginals: np.ndarray) -> np.ndarray:

@@ -58,16 +58,15 @@ _DECOYS = (
     'version = "{number}"',
     "commit {checksum}",
     "the {place} Public Library",
-    "in {place}",
-    "by {place}",
-    "is {place}",
+    *(f"{word} {name}" for word in ("", "in", "by", "is") for name in ("{place}", "{place} {thing}")),
+    "{place} {thing} {place} {thing}",
 )
 
-_PASSAGE_CHARS = 160
+_PASSAGE_CHARS = 120
 
 
 def invented_examples(
-    docs: DataFrame, n_examples: int = 2_000, id_col: str = "doc_id", text_col: str = "text"
+    docs: DataFrame, n_examples: int = 3_000, id_col: str = "doc_id", text_col: str = "text"
 ) -> DataFrame:
     """``n_examples`` training rows (text, spans) for ``pii.fit_pii``, set in passages of as many documents.
 
@@ -84,11 +83,12 @@ def invented_examples(
 
 def _example(passage: str, rng: random.Random) -> tuple[str, list[Span]]:
     values = _invented_values(rng)
-    phrases = [rng.choice(rng.choice((_INTRODUCTIONS, _INTRODUCTIONS, _CREDENTIALS, _DECOYS)))]
+    phrases = [rng.choice(rng.choice((_INTRODUCTIONS, _INTRODUCTIONS, _CREDENTIALS)))]
     # A bare repeat can only be recognised through the mention that has a cue, which trains the skip edges.
     phrases += [bare for bare in ("{first}", "{last}", "{secret}") if bare in phrases[0] and rng.random() < 0.3]
-    parts = [[(word, None)] for word in passage.split()[1:-1]]
-    for phrase in phrases:
+    # A word with a digit may be a real secret, which must not be taught as harmless.
+    parts = [[(word, None)] for word in passage.split()[1:-1] if not any(map(str.isdigit, word))]
+    for phrase in (*phrases, rng.choice(_DECOYS)):
         parts.insert(rng.randint(0, len(parts)), [*_filled(phrase, values), (rng.choice(("", "", ",", ".")), None)])
     text, spans = "", []
     for part in parts:
@@ -121,6 +121,7 @@ def _invented_values(rng: random.Random) -> dict[str, tuple[str, str | None]]:
         "secret": (drawn(alphabet, 5, rng.choice((12, 48))) + rng.choice(string.digits), "secret"),
         "access_key": ("AKIA" + drawn(string.ascii_uppercase + "234567", 16, 16), "secret"),
         "place": (drawn(string.ascii_lowercase, 3, 12).title(), None),
+        "thing": (drawn(string.ascii_lowercase, 2, 12).title(), None),
         "number": (drawn(string.digits, 1, 6), None),
         "checksum": (drawn(hex_digits, 7, 40), None),
     }
