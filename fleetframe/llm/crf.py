@@ -23,7 +23,6 @@ EdgeRule = Callable[[np.ndarray], np.ndarray]
 
 # The head start of label 0, which is all that an untrained field knows.
 _PRIOR = 4.0
-_MIN_FEATURE_COUNT = 2
 _MAX_SWEEPS = 10
 _TOLERANCE = 0.01
 
@@ -66,16 +65,18 @@ def train(
     labels: np.ndarray,
     n_labels: int,
     edge_rule: EdgeRule | None = None,
+    min_count: int = 2,
     penalty: float = 0.1,
     steps: int = 60,
 ) -> Field:
     """Maximise the likelihood of the words' ``labels`` less an L2 ``penalty``, by resilient gradient steps.
 
     These need no value of the likelihood, which a graph with loops only has approximately.
+    Features that occur less than ``min_count`` times get no weight.
     """
     features = list(features)
     keys, counts = np.unique(np.concatenate(features), return_counts=True)
-    known = pd.Index(keys[counts >= _MIN_FEATURE_COUNT])
+    known = pd.Index(keys[counts >= min_count])
     feature_ids = [known.get_indexer(hashes) % (len(known) + 1) for hashes in features]
     shapes = [(n_labels - 1, len(known) + 1), (n_labels, n_labels), (n_labels, n_labels)]
     cuts = np.cumsum([rows * columns for rows, columns in shapes])

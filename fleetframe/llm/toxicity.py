@@ -12,22 +12,26 @@ from collections.abc import Iterator
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
-from fleetframe.llm.batches import map_batches, per_text, portions, run_starts, strings
+from fleetframe.llm.batches import map_batches, per_text, portions, run_starts, spread, strings
 from fleetframe.llm.crf import Field, labelled_spans, train, word_labels
 from fleetframe.llm.frames import bounded_sample, column, stored
 from fleetframe.llm.words import Words, combined, split_words
 
 THRESHOLD = 0.5
 
-_STEMS = (4, 5, 6)
+_STEMS = (3, 4, 5, 6, 7, 8)
 _PASSAGE_WORDS = 16
 # Marginals below this are noise that would otherwise add up in a long text.
 _NOISE_FLOOR = 0.1
-# A cue stands almost only in toxic documents, more often than chance allows (a log-likelihood ratio).
-_CUE_PRECISION, _CUE_EVIDENCE = 0.9, 8.0
+# A long text has more chances of a false alarm. Its odds are divided by its number of stretches of this
+# many words, but by no more than a clear insult outweighs.
+_STRETCH_WORDS, _MAX_DISCOUNT = 50, 20
+# A cue stands mostly in toxic documents, more often than chance allows (a log-likelihood ratio).
+_CUE_PRECISION, _CUE_EVIDENCE = 0.8, 10.0
+_USES_PER_DOCUMENT = 3
 # Beside a cue that is this many times as well attested, a word is taken for a bystander.
 _OUTSHINES = 4
 _SCORE = "struct<score double, spans array<struct<start long, end long, probability double>>>"
@@ -37,7 +41,7 @@ def score_toxicity(docs: DataFrame, model: Field, text_col: str = "text") -> Dat
     """Add ``toxicity``: a ``score`` from 0 to 1, and the offending ``spans`` in code points, end exclusive.
 
     A span is a run of words that are more likely toxic than not, with its highest marginal. The score
-    is the chance that any suspect word is toxic, so it does not grow with the amount of harmless text.
+    is the chance that any suspect word is toxic, with a bounded allowance for the length of the text.
 
     Texts of any length are read whole. Null and empty ones score 0. Each row is judged by its text
     alone, so repeated rows score alike. A column already named ``toxicity`` is replaced.
@@ -54,7 +58,8 @@ def fit_toxicity(tagged: DataFrame, max_passages: int = 5_000) -> Field:
     """Train on texts (``text``) whose toxic ``spans`` (start, end) are known.
 
     The texts are cut into passages of 16 words. The sample holds at most ``max_passages`` with a toxic
-    word, and as many without. Null texts and spans are empty. Without any span, nothing scores as toxic.
+    word, and as many without. Half of those are passages that a first model mistakes for toxic.
+    Null texts and spans are empty. Without any span, nothing scores as toxic.
     """
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
@@ -63,11 +68,19 @@ def fit_toxicity(tagged: DataFrame, max_passages: int = 5_000) -> Field:
                 yield _passages(strings(batch["text"][part]), batch["spans"][part].to_pylist())
 
     passages = stored(map_batches(tagged.select("text", "spans"), cut, "text string, labels array<int>"))
-    is_toxic = F.array_contains("labels", 1)
-    samples = (bounded_sample(passages.where(side), F.col("text"), max_passages) for side in (is_toxic, ~is_toxic))
-    rows = sorted(row for sample in samples for row in sample.collect())
-    words = split_words([row.text for row in rows], stems=_STEMS)
-    return train(words, _features(words), np.array([label for row in rows for label in row.labels], np.intp), 2)
+    toxic, harmless = (passages.where(F.array_contains("labels", 1) == side) for side in (True, False))
+
+    def drawn(pool: DataFrame, limit: int) -> list[Row]:
+        return sorted(bounded_sample(pool, F.col("text"), limit).collect())
+
+    def trained(rows: list[Row], steps: int) -> Field:
+        words = split_words([row.text for row in rows], stems=_STEMS)
+        labels = np.array([label for row in rows for label in row.labels], np.intp)
+        return train(words, _features(words), labels, 2, min_count=3, steps=steps)
+
+    rows = drawn(toxic, max_passages) + drawn(harmless, max_passages // 2)
+    mistaken = stored(harmless.where(_toxicity(F.col("text"), trained(rows, 20))["score"] > _NOISE_FLOOR / 4))
+    return trained(rows + drawn(mistaken, max_passages // 2), 50)
 
 
 def spans_from_labels(
@@ -81,8 +94,9 @@ def spans_from_labels(
     """Training rows (text, spans) for ``fit_toxicity``, from ``labels`` that mark whole documents ``toxic``.
 
     The sample holds at most ``max_documents`` toxic documents, and as many clean ones. A word of a
-    toxic one is labelled if it, or its stem, is among the ``max_cues`` best cues, and no much better
-    cue explains the document. Null labels and ids are ignored, and of conflicting labels toxic wins.
+    toxic one is labelled if it, or its stem, is among the ``max_cues`` best cues, unless a much better
+    cue explains every document that has it. Null labels and ids are ignored, and of conflicting labels
+    toxic wins.
     """
     verdicts = labels.groupBy(column(id_col).alias("id")).agg(F.max(F.col("toxic").cast("boolean")).alias("toxic"))
     toxic, clean = (
@@ -93,36 +107,43 @@ def spans_from_labels(
     cues = _cues(sample).orderBy(F.desc("support"), "cue").limit(max_cues).toArrow()
     known, support = pd.Index(cues["cue"].to_numpy().view(np.uint64)), np.append(cues["support"].to_numpy(), 0)
 
+    def leading_cues(texts: list[str]) -> Iterator[np.ndarray]:
+        words = split_words(texts, stems=_STEMS)
+        found = np.stack([known.get_indexer(hashes) for hashes in _forms(words)], axis=1)
+        for own in np.split(found, words.bounds(len(texts))[1:-1]):
+            yield np.unique(own[support[own] * _OUTSHINES >= support[own].max(initial=1)])
+
+    toxic_text = F.when(F.col("toxic"), F.col("text"))
+    leading = sample.select(F.explode(per_text(leading_cues, "array<long>", toxic_text))).distinct().toArrow()
+    blamed = known[leading[0].to_numpy()]
+
     def blame(texts: list[str]) -> list[list[tuple]]:
         words = split_words(texts, stems=_STEMS)
-        strength = np.max([support[known.get_indexer(hashes)] for hashes in (words.hash, *words.stems)], axis=0)
-        best = np.ones(len(texts), strength.dtype)
-        np.maximum.at(best, words.text, strength)
         spans = [[] for _ in texts]
-        for word in np.flatnonzero(strength * _OUTSHINES >= best[words.text]):
+        for word in np.flatnonzero(np.any([blamed.get_indexer(hashes) >= 0 for hashes in _forms(words)], axis=0)):
             spans[words.text[word]].append((words.start[word], words.end[word]))
         return spans
 
-    spans = per_text(blame, "array<struct<start long, end long>>", F.when(F.col("toxic"), F.col("text")))
-    return sample.select("text", spans.alias("spans"))
+    return sample.select("text", per_text(blame, "array<struct<start long, end long>>", toxic_text).alias("spans"))
 
 
 def _cues(sample: DataFrame) -> DataFrame:
     """The hashed words and stems that mark toxic documents, with their ``support``.
 
-    Support counts the different words that precede a cue's first use in toxic documents. Near copies
+    Support counts the different words that precede a cue's first few uses in toxic documents. Near copies
     of one document thus count about once, and its other rare words are not taken for cues.
     """
 
     def first_uses(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
         for batch in batches:
-            for part in portions(batch["text"], 1 << 21):
+            for part in portions(batch["text"], 1 << 20):
                 words = split_words(strings(batch["text"][part]), stems=_STEMS)
-                cue = np.stack([words.hash, *words.stems], axis=1).ravel().view(np.int64)
+                cue = _forms(words).T.ravel().view(np.int64)
                 order = np.argsort(cue, kind="stable")
-                cue, word = cue[order], order // (len(_STEMS) + 1)
-                firsts = run_starts(cue, words.text[word])
-                cue, word = cue[firsts], word[firsts]
+                uses = np.stack([cue[order], order // (len(_STEMS) + 1)])
+                cue, word = uses[:, run_starts(*uses)]
+                _, use = spread(np.diff(run_starts(cue, words.text[word]), append=len(cue)))
+                cue, word = cue[use < _USES_PER_DOCUMENT], word[use < _USES_PER_DOCUMENT]
                 toxic = batch["toxic"][part].to_numpy(zero_copy_only=False)[words.text[word]]
                 yield cue[toxic], words.shifted(words.hash, -1)[word[toxic]].view(np.int64), np.zeros(toxic.sum(), int)
                 clean_cues, counts = np.unique(cue[~toxic], return_counts=True)
@@ -151,13 +172,19 @@ def _passages(texts: list[str], spans: list[list[dict] | None]) -> tuple[list[st
     return [texts[text][start:end] for text, start, end in limits], pa.ListArray.from_arrays(bounds, labels)
 
 
+def _forms(words: Words) -> np.ndarray:
+    """Rows of hashes: each word, and its stems. A stem is a proper prefix, so a short word stands in for its own."""
+    is_proper = words.end - words.start > np.array(_STEMS)[:, None]
+    return np.vstack([words.hash, np.where(is_proper, combined(0, words.stems), words.hash)])
+
+
 def _features(words: Words) -> Iterator[np.ndarray]:
-    """A constant, the word, its stems, and the pairs that it forms with its neighbours."""
-    yield np.zeros(len(words), np.uint64)
-    for tag, hashes in enumerate((words.hash, *words.stems)):
-        yield combined(tag, hashes)
-    yield combined(10, words.shifted(words.hash, -1), words.hash)
-    yield combined(11, words.hash, words.shifted(words.hash, 1))
+    """The word, each of its stems or that it has none, and the pair that it forms with the word before."""
+    word, *stems = _forms(words)
+    yield word
+    for length, stem in zip(_STEMS, stems):
+        yield np.where(stem == word, np.uint64(length), stem)
+    yield combined(1, words.shifted(word, -1), word)
 
 
 def _toxicity(text: Column, model: Field) -> Column:
@@ -171,6 +198,8 @@ def _toxicity(text: Column, model: Field) -> Column:
         spans = [[] for _ in texts]
         for own, _, first, last in labelled_spans(words, toxic >= THRESHOLD):
             spans[own].append((words.start[first], words.end[last], toxic[first : last + 1].max()))
-        return zip(np.maximum(peak, 1 - all_harmless).tolist(), spans)
+        any_toxic = np.maximum(peak, 1 - all_harmless)
+        discount = np.clip(np.diff(words.bounds(len(texts))) / _STRETCH_WORDS, 1, _MAX_DISCOUNT)
+        return zip((any_toxic / (any_toxic + discount * (1 - any_toxic))).tolist(), spans)
 
     return per_text(judge, _SCORE, text)
