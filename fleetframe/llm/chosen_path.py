@@ -48,14 +48,15 @@ class Effort:
         The buckets that hold both sets of a pair form a branching process, and a run misses the pair
         only if that dies out. The sketch filter may cause a tenth of the allowed misses.
         """
-        if not (0.3 <= threshold <= 1 and 0 < recall < 1):
-            raise ValueError("The threshold must be from 0.3 to 1, and the recall between 0 and 1.")
+        if not (0.5 <= threshold <= 1 and 0 < recall < 1):
+            raise ValueError("The threshold must be from 0.5 to 1, and the recall between 0 and 1.")
         agreeing = np.arange(SKETCH_TOKENS + 1)
         ways = np.array([float(math.comb(SKETCH_TOKENS, count)) for count in agreeing])
         chance = ways * threshold**agreeing * (1 - threshold) ** agreeing[::-1]
         min_agreement = int(np.searchsorted(np.cumsum(chance), (1 - recall) / 10))
-        branches = math.ceil(2 / threshold**TOKENS_PER_SPLIT)
         together = (agreeing / SKETCH_TOKENS) ** TOKENS_PER_SPLIT
+        # A pair at the threshold expects to stay together in two branches, and the unluckiest sketch in one.
+        branches = math.ceil(max(2 / threshold**TOKENS_PER_SPLIT, 1 / together[min_agreement]))
         survives = np.ones(len(agreeing))
         # Each split leaves a third at most, so 30 of them exhaust any table.
         for _ in range(30):

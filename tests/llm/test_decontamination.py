@@ -11,15 +11,15 @@ QUESTION = "{0} walks {2} {4} to school and {1} walks {3} {4} to work. How much
 ORIGINAL = QUESTION.format("Tom", "Ada", 12, 7, "miles")
 SHORT = "What is the capital of Freedonia?"
 LONG = prose(1, 60)
-BENCHMARK = [(1, ORIGINAL), (1, ORIGINAL), (2, SHORT), (3, LONG), (4, None), (5, ""), (6, "the end"), (7, "1 2 3 4 5 6")]
+BENCHMARK = [(1, ORIGINAL), (1, ORIGINAL), (2, SHORT), (3, LONG), (4, None), (5, ""), (6, "the end"), (7, "1 2 3 4 5")]
 
 CASES = {
     "as it is": (ORIGINAL, (1, "verbatim")),
     "in one case and without signs": (ORIGINAL.upper().replace(".", "\n"), (1, "verbatim")),
     "with other values": (QUESTION.format("Mary Jane", "Éric", "3.5", "twenty", "km"), (1, "reparameterised")),
-    "with names that do not keep their roles": (ORIGINAL.replace("does Tom walk than Ada", "does Bo walk than Cy"), None),
+    "with names that change their roles": (ORIGINAL.replace("does Tom walk than Ada", "does Bo walk than Cy"), None),
     "with two names made one": (QUESTION.format("Bo", "Bo", 1, 2, "km").replace("km to work", "feet to work"), None),
-    "with a word for a number": (QUESTION.format("Tom", "Ada", "many", "few", "miles").replace("further", "less"), None),
+    "with words for numbers": (QUESTION.format("Tom", "Ada", "many", "few", "miles").replace("further", "less"), None),
     "twice with different values": (
         QUESTION.format("Bo", "Cy", 1, 2, "km") + QUESTION.format(" Di", "Ed", 3, 4, "feet"),
         (1, "reparameterised"),

@@ -47,7 +47,8 @@ def test_split_buckets_and_tiles_lose_no_link_and_count_none_twice(spark):
     docs = frame(spark, list(texts.items()))
     assert sorted(join.classes(docs).drop("copy_of").collect()) == all_classes(texts)
     first_copies = {doc_id: text for text, doc_id in {t: n for n, t in sorted(texts.items(), reverse=True)}.items()}
-    assert sorted(join.links(docs).collect()) == sorted((*pair, value) for pair, value in all_links(first_copies).items())
+    expected = [(*pair, similarity) for pair, similarity in all_links(first_copies).items()]
+    assert sorted(join.links(docs).collect()) == sorted(expected)
 
 
 def test_odd_rows(spark):

@@ -28,10 +28,11 @@ quickly = settings(max_examples=150, deadline=None, database=None, derandomize=T
 @given(st.lists(st.text("abAÉé1 \n.-😀", max_size=12), max_size=4), st.sampled_from(["drop", "attach", "alone"]))
 def test_words_are_those_of_a_regular_expression(texts, signs):
     pattern = {"drop": r"\w+", "attach": r"\S+", "alone": r"\w+|\S"}[signs]
-    expected = [(n, *match.span(), match[0].lower()) for n, text in enumerate(texts) for match in re.finditer(pattern, text)]
+    expected = [(n, *m.span(), m[0].lower()) for n, text in enumerate(texts) for m in re.finditer(pattern, text)]
     words = split_words(texts, signs, stems=[2])
     assert list(zip(words.text, words.start, words.end)) == [word[:3] for word in expected]
-    hashed = {*zip([word[3] for word in expected], words.hash), *zip([word[3][:2] for word in expected], words.stems[0])}
+    spelt = [word[3] for word in expected]
+    hashed = {*zip(spelt, words.hash), *zip([word[:2] for word in spelt], words.stems[0])}
     assert len(hashed) == len({text for text, _ in hashed}) == len({value for _, value in hashed})
 
 
@@ -63,8 +64,9 @@ def enumerated_marginals(potentials, text, transitions, skips=None, edges=()):
     totals = np.zeros_like(potentials)
     for labels in itertools.product(range(len(potentials)), repeat=len(text)):
         weight = potentials[labels, range(len(text))].prod()
-        weight *= np.prod([transitions[labels[n - 1], labels[n]] for n in range(1, len(text)) if text[n - 1] == text[n]])
-        totals[labels, range(len(text))] += weight * np.prod([skips[labels[one], labels[other]] for one, other in edges])
+        weight *= np.prod([transitions[labels[n - 1 : n + 1]] for n in range(1, len(text)) if text[n - 1] == text[n]])
+        weight *= np.prod([skips[labels[one], labels[other]] for one, other in edges])
+        totals[labels, range(len(text))] += weight
     return totals / totals.sum(axis=0)
 
 

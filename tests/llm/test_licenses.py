@@ -25,7 +25,7 @@ def index():
 def test_the_sample_has_just_the_notices_that_a_text_search_finds(spark, corpus_dir, corpus):
     rows = jobs.scan_licenses(spark, corpus_dir).collect()
     found = {(row.doc_id, corpus[row.doc_id][m.start : m.end], m.license) for row in rows for m in row.matches}
-    assert found == {(n, notice, name) for n, text in corpus.items() for notice, name in NOTICES.items() if notice in text}
+    assert found == {(n, notice, name) for n in corpus for notice, name in NOTICES.items() if notice in corpus[n]}
     assert len(rows) == len(corpus) and len(found) > 20
 
 
@@ -60,7 +60,8 @@ def test_every_template_is_told_from_its_relatives(index):
 
 
 def test_fragments_do_not_count_and_adjacent_notices_count_each(index):
-    assert [len(found) for found in index.matches([MIT[:250], "rights reserved", "All rights reserved. " * 50])] == [0, 0, 50]
+    found = index.matches([MIT[:250], "rights reserved", "All rights reserved. " * 50])
+    assert list(map(len, found)) == [0, 0, 50]
 
 
 def test_odd_rows(spark):

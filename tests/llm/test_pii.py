@@ -27,7 +27,7 @@ PLAIN_RULES = {
     "card": (r"[0-9]([ -]?[0-9])+", lambda text: 13 <= len(digits(text)) <= 19 and passes_luhn(digits(text))),
     "phone": (r"\+[0-9][ ().0-9-]+[0-9]", lambda text: 9 <= len(digits(text)) <= 15),
 }
-PARTS = ["a", "@", ".", "-", "+", " ", "_", "é", "1", "0001", "256", "1.2.3", "b.c", "4111 1111 1111 1111", "(555) 0100"]
+PARTS = [*"a@.-+ _é1", "0001", "256", "1.2.3", "b.c", "4111 1111 1111 1111", "(555) 0100"]
 
 
 def plain_spans(text):

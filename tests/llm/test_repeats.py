@@ -44,8 +44,9 @@ def test_cores_that_are_dealt_over_many_arrays_lose_no_repeat(spark):
 
 def test_odd_rows(spark):
     window, long = prose(4, 200).encode("ascii", "ignore")[:400].decode(), prose(5, 30_000)
-    odd = [(None, None), (1, ""), (None, f"<{window}>"), (2, window), (2, window[:399]), (3, window[:200]), (4, window[200:])]
-    odd += [(5, "a" * 400), (6, "b" * 401), (7, "word " * 100_000), (8, f"{long}é{long[70_000:70_500]}è")]
+    odd = [(None, None), (1, ""), (None, f"<{window}>"), (2, window), (2, window[:399])]
+    odd += [(3, window[:200]), (4, window[200:]), (5, "a" * 400), (6, "b" * 401)]
+    odd += [(7, "word " * 100_000), (8, f"{long}é{long[70_000:70_500]}è")]
     assert_exact(spark, odd + [(9, prose(6, 100))] * 3, 400)
 
 

@@ -14,8 +14,8 @@ DATE = "2025-03-03T00:00:00Z"
 
 
 def record(name, block):
-    head = f"WARC/1.0\r\nWARC-Type: resource\r\nWARC-Record-ID:\r\n <urn:{name}>\r\ncontent-length: {len(block)}\r\n\r\n"
-    return head.encode() + block + b"\r\n\r\n"
+    head = f"WARC/1.0\r\nWARC-Type: resource\r\nWARC-Record-ID:\r\n <urn:{name}>\r\ncontent-length: {len(block)}"
+    return head.encode() + b"\r\n\r\n" + block + b"\r\n\r\n"
 
 
 def read_back(pages, folder, **options):
