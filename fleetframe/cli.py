@@ -68,13 +68,14 @@ def rules_file(path: str) -> list[Rule]:
 _READERS: dict[str, dict[str, Any]] = {
     "str": {},
     "Sequence[str]": {"nargs": "+"},
+    "inputs.Containers": {"nargs": "+", "metavar": "HOST/CONTAINER"},
     "int": {"type": int},
     "float": {"type": float},
     "bool": {"action": argparse.BooleanOptionalAction},
     "date": {"type": date.fromisoformat},
     "datetime": {"type": datetime.fromisoformat},
     "timedelta": {"type": duration},
-    "Sequence[Rule]": {"type": rules_file, "metavar": "FILE"},
+    "Rules": {"type": rules_file, "metavar": "FILE"},
 }
 
 
@@ -89,7 +90,7 @@ def _parameters(job: catalog.Job) -> Iterator[inspect.Parameter]:
 
 
 def _add_option(command: argparse.ArgumentParser, parameter: inspect.Parameter) -> None:
-    kind, optional, _ = parameter.annotation.partition(" | None")
+    kind = parameter.annotation.removesuffix(" | None")
     if kind not in _READERS:
         return
     flag, default = parameter.name.replace("_", "-"), parameter.default
@@ -98,5 +99,3 @@ def _add_option(command: argparse.ArgumentParser, parameter: inspect.Parameter)
         command.add_argument(f"--{flag}", required=True, **_READERS[kind])
         return
     command.add_argument(f"--{flag}", default=default, help="default: %(default)s", **_READERS[kind])
-    if optional and default is not None:
-        command.add_argument(f"--no-{flag}", dest=parameter.name, action="store_const", const=None, default=default)

@@ -23,6 +23,9 @@ ROOT, PARSED = "$", "$[0]"
 
 _VARIANT_KINDS = {TEXT: "STRING", FLAG: "BOOLEAN", INT: "BIGINT", LONG: "BIGINT"}
 _END_MARK = "end of document 5f0c1e7a"
+# The variant parser refuses longer strings. The JSON reader builds the same variant and can be told not to.
+_VARIANT_PARSER_CHARS = 20_000_000
+_STRICT_WITHOUT_LIMIT = {"maxStringLen": "2147483647", "allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
 
 def shape(
@@ -42,7 +45,10 @@ def with_json(df: DataFrame, text: Column | str, name: str) -> DataFrame:
     """
     df.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
     # The parser stops after the first value. Inside a list, it has to reach the end mark too.
-    listed = df.withColumn(name, F.try_parse_json(F.concat(F.lit("["), text, F.lit(f',"{_END_MARK}"]'))))
+    marked = F.concat(F.lit("["), text, F.lit(f',"{_END_MARK}"]'))
+    as_field = F.from_json(F.concat(F.lit('{"list":'), marked, F.lit("}")), "list variant", _STRICT_WITHOUT_LIMIT)
+    is_long = F.octet_length(text) >= _VARIANT_PARSER_CHARS
+    listed = df.withColumn(name, F.when(is_long, as_field["list"]).otherwise(F.try_parse_json(marked)))
     return listed.withColumn(name, F.when(F.try_variant_get(name, "$[1]", "string") == _END_MARK, F.col(name)))
 
 

@@ -184,4 +184,4 @@ def report(build_requests: DataFrame, contexts: DataFrame, outcomes: DataFrame)
 
 
 def _builds(captures: DataFrame) -> DataFrame:
-    return requests_with_coverage(captures).where(F.col("op") == "image_build")
+    return requests_with_coverage(captures, F.col("op") == "image_build")

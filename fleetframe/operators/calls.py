@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from fleetframe.functions.calls import call_outcome, is_ok
 from fleetframe.functions.text import trimmed
 from fleetframe.functions.times import millis_between, utc_day
-from fleetframe.operators.ordered import OrderedGroups
+from fleetframe.operators.ordered import OrderedGroups, joined_in_order
 from fleetframe.schemas import REQUEST_KEY
 
 LATE_AFTER_SECONDS = 3600
@@ -33,17 +33,29 @@ def requests(captures: DataFrame) -> DataFrame:
     return captures.groupBy(*REQUEST_KEY).agg(*_request_columns("seq", "ts", "ts")).withColumn("ok", is_ok())
 
 
-def requests_with_coverage(captures: DataFrame) -> DataFrame:
+def requests_with_coverage(captures: DataFrame, wanted: Column | None = None) -> DataFrame:
     """As ``requests``, plus how much of each response was recorded.
 
     ``chunks`` counts distinct seq values and ``complete`` says that the end and everything before
-    it arrived. Seq values are counted as bits in 64-bit words, which drops repeats and shrinks
-    long responses before the shuffle.
+    it arrived. With ``wanted``, only the requests whose row with the lowest seq meets it are summarised.
+    That condition reaches the scan. Of the other rows only keys and numbers are read, to find the few
+    that belong to such a request.
     """
+    if wanted is None:
+        return _summarised(_words(captures, *_HEAD))
+    strays = _words(captures.where(~wanted)).join(
+        captures.where(wanted).select(*REQUEST_KEY).distinct(), list(REQUEST_KEY), "left_semi"
+    )
+    words = _words(captures.where(wanted), *_HEAD).unionByName(strays, allowMissingColumns=True)
+    return _summarised(words).where(F.col("op").isNotNull())
+
+
+def _words(captures: DataFrame, *texts: str) -> DataFrame:
+    """Count seq values as bits in 64-bit words, which drops repeats and shrinks long responses before the shuffle."""
     bit = seq_bit("seq")
     delay = F.unix_micros("received_at") - F.unix_micros("ts")
     # With the texts among the keys and only numbers to aggregate, Spark hashes rows instead of sorting them.
-    words = captures.groupBy(*REQUEST_KEY, *_HEAD, seq_word("seq")).agg(
+    return captures.groupBy(*REQUEST_KEY, *texts, seq_word("seq").alias("word")).agg(
         F.min("ts").alias("started_at"),
         F.max("ts").alias("ended_at"),
         F.min("seq").alias("first_seq"),
@@ -54,6 +66,9 @@ def requests_with_coverage(captures: DataFrame) -> DataFrame:
         F.bit_or(F.when(delay > LATE_AFTER_SECONDS * 1_000_000, bit).otherwise(0)).alias("late"),
         F.max(millis_between("ts", "received_at")).alias("max_delay_ms"),
     )
+
+
+def _summarised(words: DataFrame) -> DataFrame:
     totals = words.groupBy(*REQUEST_KEY).agg(
         *_request_columns("first_seq", "started_at", "ended_at"),
         F.sum(F.bit_count("seen")).alias("chunks"),
@@ -99,17 +114,22 @@ def error_rollup(captures: DataFrame) -> DataFrame:
 def failure_messages(captures: DataFrame) -> DataFrame:
     """What hosts answered to failed calls: per op, outcome and message, how often, where and when.
 
-    The message is the trimmed first row of the response, with the call's target replaced by
-    ``<target>`` and each run of digits by ``#``.
+    A call is judged and dated by its row with the lowest seq. The message is the text of all its failed
+    rows, trimmed, with each run of digits replaced by ``#``, and its target by ``<target>`` wherever
+    that is not part of a longer word.
     """
-    text = F.coalesce(trimmed("body"), F.lit(""))
-    message = F.regexp_replace(F.coalesce(F.replace(text, "target", F.lit("<target>")), text), "[0-9]+", "#")
-    failed = captures.where((F.col("seq") == 0) & ~is_ok()).select(
-        *REQUEST_KEY, "op", "http_status", call_outcome().alias("outcome"), message.alias("message"), "ts"
+    pieces = captures.where(~is_ok()).select(*REQUEST_KEY, "seq", "ts", "body").distinct()
+    explanations = pieces.groupBy(*REQUEST_KEY).agg(
+        joined_in_order(F.col("body"), "", F.col("seq")).alias("text"), F.min_by("ts", "seq").alias("ts")
     )
+    text = F.coalesce(trimmed("text"), F.lit(""))
+    quoted = F.regexp_replace(F.nullif("target", F.lit("")), r"\p{Punct}", r"\\$0")
+    whole_target = F.concat(F.lit(r"(?<![\p{L}\p{N}_-])"), quoted, F.lit(r"(?![\p{L}\p{N}_-])"))
+    message = F.regexp_replace(F.coalesce(F.regexp_replace(text, whole_target, "<target>"), text), "[0-9]+", "#")
     return (
-        failed.distinct()
-        .groupBy("op", "http_status", "outcome", "message")
+        requests_with_coverage(captures, ~is_ok())
+        .join(explanations, list(REQUEST_KEY))
+        .groupBy("op", "http_status", call_outcome().alias("outcome"), message.alias("message"))
         .agg(
             F.count("*").alias("calls"),
             F.count_distinct("host").alias("hosts"),

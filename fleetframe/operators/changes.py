@@ -1,8 +1,8 @@
 """What happened to containers and image tags between one list of a host and the next.
 
-``lists`` holds the key and ``ts`` of distinct lists, and ``elements`` their decoded records. A list
-with an invalid element cannot prove that something has gone, so it is passed over. A host's first
-list is the starting point and gives no changes.
+``lists`` holds the key and ``ts`` of distinct lists, and ``elements`` their decoded records. Every
+valid element counts. But a list with an invalid element cannot prove that something has gone, so
+that is noticed only at the next sound list. A host's first list is the starting point and gives no changes.
 """
 
 from __future__ import annotations
@@ -13,8 +13,9 @@ from pyspark.sql import functions as F
 from fleetframe.functions.image_names import UNTAGGED
 from fleetframe.operators.current import is_up
 from fleetframe.operators.decode import is_valid
-from fleetframe.operators.ordered import last_per_group, numbered
+from fleetframe.operators.ordered import OrderedGroups, last_per_group
 from fleetframe.schemas import CAPTURE_ORDER, ROW_KEY
+from fleetframe.sources.scratch import materialize
 
 
 def of_containers(lists: DataFrame, elements: DataFrame) -> DataFrame:
@@ -26,8 +27,8 @@ def of_containers(lists: DataFrame, elements: DataFrame) -> DataFrame:
         .when(now["up"] & ~before["up"], "started")
         .when(before["up"] & ~now["up"], "stopped")
     )
-    sightings = elements.withColumn("seen", F.struct("pos", "image", is_up().alias("up")))
-    return _changes(_sound_lists(lists, elements), sightings, "container_id", change).select(
+    sightings = elements.where(is_valid()).withColumn("seen", F.struct("pos", "image", is_up().alias("up")))
+    return _changes(_in_order(lists, elements), sightings, "container_id", change).select(
         *ROW_KEY, "container_id", "change", F.coalesce(now["image"], before["image"]).alias("image"), "noticed_at"
     )
 
@@ -39,31 +40,46 @@ def of_tags(lists: DataFrame, elements: DataFrame) -> DataFrame:
     """
     now, before = F.col("now.image_id"), F.col("before.image_id")
     change = F.when(before.isNull(), "appeared").when(now.isNull(), "vanished").when(now != before, "moved")
-    sightings = last_per_group(elements, [*ROW_KEY, "image_id"], ["pos"]).select(
+    sightings = last_per_group(elements.where(is_valid()), [*ROW_KEY, "image_id"], ["pos"]).select(
         *ROW_KEY,
         F.explode(F.array_remove("repo_tags", UNTAGGED)).alias("image"),
         F.struct("pos", "image_id").alias("seen"),
     )
-    return _changes(_sound_lists(lists, elements), sightings, "image", change).select(
+    return _changes(_in_order(lists, elements), sightings, "image", change).select(
         *ROW_KEY, "image", "change", before.alias("old_image_id"), now.alias("new_image_id"), "noticed_at"
     )
 
 
-def _sound_lists(lists: DataFrame, elements: DataFrame) -> DataFrame:
-    """The lists without an invalid element, numbered per host in ``list_no``."""
-    sound = lists.join(elements.where(~is_valid()), list(ROW_KEY), "left_anti")
-    return numbered(sound, ["host"], CAPTURE_ORDER, "list_no").withColumnRenamed("ts", "noticed_at")
+def _in_order(lists: DataFrame, elements: DataFrame) -> DataFrame:
+    """Each list with whether it is ``sound``, and how many lists and how many sound ones its host had before."""
+    spoilt = elements.where(~is_valid()).select(*ROW_KEY, F.lit(0).alias("sound")).distinct()
+    judged = lists.join(spoilt, list(ROW_KEY), "left").fillna(1, "sound")
+    counted = OrderedGroups.by_range(judged, ["host"], CAPTURE_ORDER).looking_back(
+        sums={"list_no": F.lit(1), "sound_no": F.col("sound")}
+    )
+    return materialize(counted.rows.withColumnRenamed("ts", "noticed_at"))
 
 
 def _changes(lists: DataFrame, sightings: DataFrame, subject: str, change: Column) -> DataFrame:
     """Judge each ``subject`` by what was ``seen`` of it ``now`` and ``before``; a null ``change`` is none.
 
-    Each sighting is filed under its own list and the next, so no step gathers a subject's history.
+    A sighting holds up to the next sound list, which must repeat it or else shows that the subject has gone.
     """
-    filed = sightings.join(lists, list(ROW_KEY)).withColumn("ahead", F.explode(F.lit([0, 1])))
-    compared = filed.groupBy("host", subject, (F.col("list_no") + F.col("ahead")).alias("list_no")).agg(
-        F.max(F.when(F.col("ahead") == 0, F.col("seen"))).alias("now"),
-        F.max(F.when(F.col("ahead") == 1, F.col("seen"))).alias("before"),
+    seen = (
+        sightings.groupBy(*ROW_KEY, subject)
+        .agg(F.max("seen").alias("now"))
+        .join(lists, list(ROW_KEY))
+        .withColumn("holds_until", F.col("sound_no") + F.col("sound"))
+    )
+    histories = OrderedGroups.by_range(seen, ["host", subject], ["list_no"])
+    present = histories.looking_back(latest={"last": F.struct("now", "holds_until")}).rows.withColumn(
+        "before", F.when(F.col("last.holds_until") == F.col("sound_no"), F.col("last.now"))
+    )
+    absent = (
+        histories.rows.groupBy("host", subject, F.col("holds_until").alias("sound_no"))
+        .agg(F.max_by("now", "list_no").alias("before"))
+        .join(histories.rows.where("sound = 1"), ["host", subject, "sound_no"], "left_anti")
+        .join(lists.where("sound = 1"), ["host", "sound_no"])
     )
-    changed = compared.withColumn("change", change).where(F.col("change").isNotNull() & (F.col("list_no") > 0))
-    return changed.join(lists, ["host", "list_no"])
+    compared = present.unionByName(absent, allowMissingColumns=True).withColumn("change", change)
+    return compared.where(F.col("change").isNotNull() & (F.col("list_no") > 0))

@@ -2,14 +2,19 @@
 
 from __future__ import annotations
 
+from datetime import timedelta
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fleetframe.operators import decode
 from fleetframe.operators.calls import requests_with_coverage
-from fleetframe.operators.lookups import resolve_containers
+from fleetframe.operators.current import CONTAINER_KEY
+from fleetframe.operators.lookups import resolve_containers, with_meant_container
+from fleetframe.operators.ordered import OrderedGroups
 from fleetframe.operators.transfers import with_outcome
 from fleetframe.schemas import RECORD_KEY, REQUEST_KEY
+from fleetframe.sources.scratch import materialize
 
 # The commands that change a container, by the column that counts them.
 CONTAINER_COMMANDS = {
@@ -48,6 +53,42 @@ def per_container(calls: DataFrame, inspections: DataFrame) -> DataFrame:
     )
 
 
+def restart_loops(captures: DataFrame, inspections: DataFrame, gap: timedelta, min_starts: int) -> DataFrame:
+    """The series of ``min_starts`` or more successful starts and restarts that follow each other within ``gap``.
+
+    Each call counts for the container that its target meant at the time. ``failed_starts`` counts the
+    failed ones from a series' first start to its last; they neither extend nor end it.
+    ``inspections`` come from ``current.identities``.
+    """
+    calls = requests_with_coverage(captures, F.col("op").isin("container_start", "container_restart"))
+    calls = materialize(calls.select("host", "target", "ok", F.col("started_at").alias("ts")))
+    starts = with_meant_container(calls, "target", inspections, at="ts").dropna(subset="container_id")
+    instants = starts.groupBy(*CONTAINER_KEY, "ts").agg(
+        F.count_if("ok").alias("starts"), F.count_if(~F.col("ok")).alias("failures")
+    )
+
+    succeeded, micros = F.col("starts") > 0, F.unix_micros("ts")
+    follows = F.coalesce(micros - F.col("last_start") <= gap // timedelta(microseconds=1), F.lit(False))
+    begins = (succeeded & ~follows).cast("int")
+    timeline = (
+        OrderedGroups.by_range(instants, CONTAINER_KEY, ["ts"])
+        .looking_back(sums={"failed_before": F.col("failures")}, latest={"last_start": F.when(succeeded, micros)})
+        .looking_back(sums={"earlier_series": begins})
+    )
+    series = (
+        timeline.rows.where(succeeded)
+        .groupBy(*CONTAINER_KEY, (F.col("earlier_series") + begins).alias("series"))
+        .agg(
+            F.min("ts").alias("began_at"),
+            F.max("ts").alias("ended_at"),
+            F.sum("starts").alias("starts"),
+            (F.max(F.col("failed_before") + F.col("failures")) - F.min("failed_before")).alias("failed_starts"),
+        )
+    )
+    described = inspections.select(*CONTAINER_KEY, "image", "restart_policy")
+    return series.where(F.col("starts") >= min_starts).drop("series").join(described, list(CONTAINER_KEY))
+
+
 def image_removals(captures: DataFrame) -> DataFrame:
     """One row per image removal: its outcome, judged like a transfer's, and what it untagged and deleted."""
     kinds = ("untagged", "deleted")
@@ -62,7 +103,7 @@ def image_removals(captures: DataFrame) -> DataFrame:
             *(F.count_if(F.col("kind") == kind).alias(kind) for kind in kinds),
         )
     )
-    removals = requests_with_coverage(captures).where(F.col("op") == "image_remove")
+    removals = requests_with_coverage(captures, F.col("op") == "image_remove")
     return with_outcome(removals, summaries).select(
         *REQUEST_KEY, "target", "started_at", "outcome", "error", *(F.zeroifnull(kind).alias(kind) for kind in kinds)
     )

@@ -70,6 +70,12 @@ def latest_inspections(all_inspections: DataFrame) -> DataFrame:
     return last_per_group(all_inspections, CONTAINER_KEY)
 
 
+def identities(inspections: DataFrame) -> DataFrame:
+    """The part of each inspection that tells which container a key means, and what kind it is."""
+    policy = F.col("host_config.restart_policy.kind").alias("restart_policy")
+    return inspections.select(*CONTAINER_KEY, "name", "created", "config.image", policy)
+
+
 def image_tags(images: DataFrame) -> DataFrame:
     """One row per current image and tag, which is in ``image``."""
     return images.withColumn("image", F.explode_outer("tags")).where(F.col("image").isNotNull())

@@ -7,18 +7,12 @@ taking one step, and its state is stored, so a lost executor repeats at most one
 from __future__ import annotations
 
 from collections.abc import Sequence
-from contextlib import suppress
-from graphlib import CycleError, TopologicalSorter
 
-import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from fleetframe.operators.skew import hot_join
-from fleetframe.sources.scratch import iterate, materialize
-
-# The most edges that one task is given to sort.
-TASK_EDGES = 200_000
+from fleetframe.sources.scratch import iterate, materialize, settle
 
 
 def distances(edges: DataFrame, targets: DataFrame, scope: Sequence[str]) -> DataFrame:
@@ -74,76 +68,44 @@ def components(edges: DataFrame, scope: Sequence[str]) -> DataFrame:
         .select(*scope, F.greatest("src", "dst").alias("node"), F.least("src", "dst").alias("other"))
         .distinct()
     )
-    fingerprint = F.when(F.count("*") > 0, F.struct(F.count("*"), F.bit_xor(F.xxhash64(*links.columns))))
+    fingerprint = F.when(F.count("*") > 0, F.concat_ws(":", F.count("*"), F.bit_xor(F.xxhash64(*links.columns))))
     return iterate(links, to_stars, fingerprint).withColumnRenamed("other", "least")
 
 
-def longest_paths(edges: DataFrame, scope: Sequence[str], task_edges: int = TASK_EDGES) -> DataFrame:
+def longest_paths(edges: DataFrame, scope: Sequence[str]) -> DataFrame:
     """The ``length`` of the longest path from each ``src``; null if it leads into a loop.
 
-    Joins cannot halve a ladder, in which every node has several successors, so they need a pass for
-    each of its rungs. A scope of at most ``task_edges`` edges is therefore sorted in one task.
-    """
-    edges = materialize(edges.select(*scope, "src", "dst").distinct())
-    large = materialize(edges.groupBy(*scope).count().where(F.col("count") > task_edges))
-    layout = edges.drop("dst").withColumn("length", F.lit(None).cast("long")).schema
-    lengths = hot_join(edges, large, scope, "left_anti").groupBy(*scope).applyInArrow(_lengths_by_sorting, layout)
-    if large.isEmpty():
-        return lengths
-    return lengths.unionByName(_lengths_by_substitution(hot_join(edges, large, scope, "left_semi"), scope))
-
-
-def _lengths_by_sorting(edges: pa.Table) -> pa.Table:
-    """Take away the nodes without successors, layer by layer. Those that remain lead into a loop."""
-    sorter = TopologicalSorter()
-    for src, dst in zip(edges["src"].to_pylist(), edges["dst"].to_pylist()):
-        sorter.add(src, dst)
-    with suppress(CycleError):
-        sorter.prepare()
-    lengths = {}
-    for length, layer in enumerate(iter(sorter.get_ready, ())):
-        lengths |= dict.fromkeys(layer, length)
-        sorter.done(*layer)
-    nodes = edges.group_by(edges.drop_columns("dst").column_names, use_threads=False).aggregate([])
-    return nodes.append_column("length", pa.array(map(lengths.get, nodes["src"].to_pylist()), pa.int64()))
-
-
-def _lengths_by_substitution(edges: DataFrame, scope: Sequence[str]) -> DataFrame:
-    """Longest paths by joins, for scopes of any size.
-
-    A node's length is the greatest of its terms: constants, and ``length`` plus that of a ``dst``.
-    Each pass replaces every ``dst`` that has at most one open term by that node's own terms. This
-    halves chains and peels everything else, and a node never gains terms.
+    A node's length is the greatest of its terms: a constant, and ``length`` plus that of each open
+    ``dst``. A pass turns the terms of settled nodes into constants, and replaces every other ``dst`` by
+    its own terms. That doubles their reach, so a path of n takes about log2(n) passes in any graph.
+    The price is one term per open node at exactly that distance, which is many in a deep and wide graph.
     """
-    is_open = F.col("dst").isNotNull()
-
-    def substitute(terms: DataFrame) -> DataFrame:
-        nodes = terms.groupBy(*scope, F.col("src").alias("dst")).agg(
-            F.count("dst").alias("open"),
-            F.max(F.when(~is_open, F.col("length"))).alias("at_least"),
-            F.max("dst").alias("next"),
-            F.max(F.when(is_open, F.col("length"))).alias("to_next"),
-        )
-        length, open_terms = F.col("length"), F.zeroifnull("open")
-        constant = F.struct(
-            F.lit(None).cast("string").alias("dst"), F.try_add(length, F.zeroifnull("at_least")).alias("length")
-        )
-        onward = F.struct(F.col("next").alias("dst"), F.try_add(length, "to_next").alias("length"))
-        replacement = (
-            F.when(open_terms == 0, F.array(constant))
-            .when(open_terms == 1, F.array(constant, onward))
-            .otherwise(F.array(F.struct("dst", "length")))
-        )
-        return (
-            terms.where(is_open)
-            .transform(hot_join, nodes, [*scope, "dst"], "left")
-            .select(*scope, "src", F.inline(replacement))
-            .unionByName(terms.where(~is_open))
-            .groupBy(*scope, "src", "dst")
-            .agg(F.max("length").alias("length"))
+    is_open, length = F.col("dst").isNotNull(), F.col("length")
+
+    def merged(terms: DataFrame) -> DataFrame:
+        return terms.groupBy(*scope, "src", "dst").agg(F.max("length").alias("length"))
+
+    def marked(terms: DataFrame) -> DataFrame:
+        return merged(terms).withColumn("settled", F.count("dst").over(Window.partitionBy(*scope, "src")) == 0)
+
+    def substituted(terms: DataFrame, known: DataFrame, is_leaf_if_unknown: bool = False) -> DataFrame:
+        """Replace each open ``dst`` by its terms among the ``known`` ones, if it has any."""
+        onward = known.select(*scope, F.col("src").alias("dst"), F.col("dst").alias("next"), length.alias("further"))
+        stays = F.col("further").isNull() & F.lit(not is_leaf_if_unknown)
+        longer = hot_join(terms.where(is_open), onward, [*scope, "dst"], "left").select(
+            *scope,
+            "src",
+            F.when(stays, F.col("dst")).otherwise(F.col("next")).alias("dst"),
+            (length + F.zeroifnull("further")).alias("length"),
         )
+        return longer.unionByName(terms.where(~is_open).select(*longer.columns))
+
+    def double(terms: DataFrame, settled: DataFrame) -> DataFrame:
+        resolved = merged(substituted(terms, settled))
+        return marked(substituted(resolved, resolved))
 
     # If a pass settles no node, every open one depends on another open one, and so on a loop.
-    open_nodes = F.count_distinct(F.when(is_open, F.struct(*scope, "src")))
-    terms = iterate(edges.withColumn("length", F.lit(1).cast("long")), substitute, open_nodes)
-    return terms.groupBy(*scope, "src").agg(F.when(F.count("dst") == 0, F.max("length")).alias("length"))
+    steps = materialize(edges.select(*scope, "src", "dst", F.lit(1).cast("long").alias("length")).distinct())
+    in_place = steps.select(*scope, "src", F.col("src").alias("dst"), F.lit(0).alias("length")).distinct()
+    terms = settle(marked(substituted(steps, in_place, is_leaf_if_unknown=True)), double, F.col("settled"))
+    return terms.groupBy(*scope, "src").agg(F.max(F.when(F.col("settled"), length)).alias("length"))

@@ -1,7 +1,8 @@
-"""A table of every container ever listed, built by merging batches of lists in any order.
+"""A table of every container ever listed, built from batches of lists in any order.
 
-Besides one row per container, the table has one per host, with a null ``container_id``. That row
-remembers the host's newest list even if it was empty or unreadable.
+A batch is reduced to its changes: a row per container that it shows, and a row per list, which has
+a null ``container_id``. The rows of lists say which are merged, and which is a host's newest even
+if it was empty or unreadable. Changes can be compacted in any grouping.
 """
 
 from __future__ import annotations
@@ -19,18 +20,34 @@ def changes(lists: DataFrame, listed: DataFrame, batch: str) -> DataFrame:
     seen = [F.col("ts").alias("first_seen"), F.struct(*CAPTURE_ORDER).alias("last_list"), F.lit(1).alias("sightings")]
     once_per_list = last_per_group(listed, [*ROW_KEY, "container_id"], ["pos"])
     containers = once_per_list.select(batch, *CONTAINER_KEY, "image", "status", *seen)
-    return _fold(containers.unionByName(lists.select(batch, "host", *seen), allowMissingColumns=True), batch)
+    return compacted(containers.unionByName(lists.select(batch, "host", *seen), allowMissingColumns=True), batch)
 
 
-def merge(table: DataFrame, changes: DataFrame) -> DataFrame:
-    """The table after one more batch. Containers that have vanished stay, with ``present`` false."""
-    merged = _fold(table.drop("present").unionByName(changes))
-    newest = merged.where(F.col("container_id").isNull()).select("host", "last_list", F.lit(True).alias("present"))
-    return merged.join(newest, ["host", "last_list"], "left").fillna(False, "present")
+def compacted(changes: DataFrame, *extra_keys: str) -> DataFrame:
+    """The same changes with one row per container."""
+    own_list = F.when(F.col("container_id").isNull(), F.col("last_list")).alias("own_list")
+    folded = changes.groupBy(*extra_keys, *CONTAINER_KEY, own_list).agg(
+        F.max_by("image", "last_list").alias("image"),
+        F.max_by("status", "last_list").alias("status"),
+        F.min("first_seen").alias("first_seen"),
+        F.max("last_list").alias("last_list"),
+        F.sum("sightings").alias("sightings"),
+    )
+    return folded.drop("own_list")
+
 
+def merged_lists(changes: DataFrame) -> DataFrame:
+    """The key and ``ts`` of every list that the changes hold."""
+    return changes.where(F.col("container_id").isNull()).select("host", "last_list.*")
 
-def containers(table: DataFrame) -> DataFrame:
-    return table.where(F.col("container_id").isNotNull()).select(
+
+def containers(changes: DataFrame) -> DataFrame:
+    """One row per container. Those that have vanished stay, with ``present`` false."""
+    newest = last_per_group(merged_lists(changes), ["host"]).select(
+        "host", F.struct(*CAPTURE_ORDER).alias("last_list"), F.lit(True).alias("present")
+    )
+    listed = compacted(changes.where(F.col("container_id").isNotNull())).join(newest, ["host", "last_list"], "left")
+    return listed.fillna(False, "present").select(
         *CONTAINER_KEY,
         "image",
         "status",
@@ -39,13 +56,3 @@ def containers(table: DataFrame) -> DataFrame:
         "sightings",
         "present",
     )
-
-
-def _fold(rows: DataFrame, *extra_keys: str) -> DataFrame:
-    return rows.groupBy(*extra_keys, *CONTAINER_KEY).agg(
-        F.max_by("image", "last_list").alias("image"),
-        F.max_by("status", "last_list").alias("status"),
-        F.min("first_seen").alias("first_seen"),
-        F.max("last_list").alias("last_list"),
-        F.sum("sightings").alias("sightings"),
-    )

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from fleetframe.operators import graphs
 from fleetframe.operators.current import CONTAINER_KEY, IMAGE_KEY
 from fleetframe.operators.skew import hot_join
-from fleetframe.sources.scratch import iterate
+from fleetframe.sources.scratch import iterate, settle
 
 
 def ancestry(images: DataFrame) -> DataFrame:
@@ -28,7 +28,7 @@ def ancestry(images: DataFrame) -> DataFrame:
         (F.size("tags") > 0).alias("tagged"),
     )
 
-    def climb(chains: DataFrame) -> DataFrame:
+    def climb(chains: DataFrame, closed: DataFrame) -> DataFrame:
         up = F.col("up")
         longer = {
             "root_id": up["root_id"],
@@ -36,18 +36,17 @@ def ancestry(images: DataFrame) -> DataFrame:
             "chain_bytes": F.try_add("chain_bytes", up["chain_bytes"]),
             "base_id": F.coalesce("base_id", F.when(up["tagged"], up["image_id"]), up["base_id"]),
         }
-        return _with_next(chains).select(
+        return _joined_with_next(chains, chains.unionByName(closed)).select(
             *IMAGE_KEY,
             up["next_id"].alias("next_id"),
-            F.coalesce(up["broken"], F.col("broken") | F.col("next_id").isNotNull()).alias("broken"),
+            F.coalesce(up["broken"], F.lit(True)).alias("broken"),
             *(F.when(up.isNull(), F.col(name)).otherwise(value).alias(name) for name, value in longer.items()),
             "tagged",
         )
 
     # While any chain with an end is open, one closes per pass. Those left open never end.
-    chains = iterate(start, climb, F.count("next_id"))
     ends = F.col("next_id").isNull()
-    return chains.select(
+    return settle(start, climb, ends).select(
         *IMAGE_KEY,
         F.when(~ends, "cyclic").when(F.col("broken"), "broken").otherwise("rooted").alias("chain_status"),
         *(F.when(ends, F.col(name)).alias(name) for name in ("root_id", "depth", "chain_bytes", "base_id")),
@@ -129,7 +128,10 @@ def _parent() -> Column:
 
 def _with_next(nodes: DataFrame) -> DataFrame:
     """Add the row of the image that ``next_id`` names as the struct ``up``; null if there is none."""
-    above = nodes.select("host", F.col("image_id").alias("next_id"), F.struct(*nodes.columns).alias("up"))
     has_next = F.col("next_id").isNotNull()
-    climbing = hot_join(nodes.where(has_next), above, ["host", "next_id"], "left")
-    return climbing.unionByName(nodes.where(~has_next), allowMissingColumns=True)
+    return _joined_with_next(nodes.where(has_next), nodes).unionByName(nodes.where(~has_next), allowMissingColumns=True)
+
+
+def _joined_with_next(climbing: DataFrame, nodes: DataFrame) -> DataFrame:
+    above = nodes.select("host", F.col("image_id").alias("next_id"), F.struct(*nodes.columns).alias("up"))
+    return hot_join(climbing, above, ["host", "next_id"], "left")

@@ -11,7 +11,7 @@ from fleetframe.functions.calls import is_ok
 from fleetframe.functions.text import bare, short_id, trimmed
 from fleetframe.functions.times import instant, iso_time, millis_between
 from fleetframe.operators.current import CONTAINER_KEY
-from fleetframe.operators.lookups import resolve_containers
+from fleetframe.operators.lookups import resolve_containers, with_meant_container
 from fleetframe.operators.ordered import OrderedGroups, joined_in_order, last_per_group, numbered
 from fleetframe.operators.skew import hot_join
 from fleetframe.schemas import CAPTURE_ORDER, CHANNELS, REQUEST_KEY, ROW_KEY
@@ -57,26 +57,44 @@ def fetch(
         wanted = hot_join(wanted, containers.select(*keys).distinct(), keys, "left_semi")
     if limit is not None:
         wanted = tail(wanted, limit)
-    line = F.concat_ws(" ", iso_time("ts", 6), "text") if timestamps else F.col("text")
-    return wanted.select(*ROW_KEY, "container", "ts", line.alias("line"))
+    return wanted.select(*ROW_KEY, "container", "ts", line(timestamps))
+
+
+def line(timestamps: bool) -> Column:
+    """A chunk's text, after its time in UTC if ``timestamps`` is set."""
+    return (F.concat_ws(" ", iso_time("ts", 6), "text") if timestamps else F.col("text")).alias("line")
+
+
+def of_containers(chunks: DataFrame, containers: DataFrame, inspections: DataFrame) -> DataFrame:
+    """The chunks that some (host, container_id) wrote under any of their names, with that ``container_id``."""
+    names = F.array("container_id", short_id("container_id"), "name")
+    followed = inspections.join(containers, list(CONTAINER_KEY), "left_semi")
+    spellings = followed.select("host", F.explode(F.transform(names, bare)).alias("known_as")).distinct()
+    # Only chunks under a name that such a container has had need a look at who bore it at their time.
+    likely = hot_join(chunks.withColumn("known_as", bare("container")), spellings, ["host", "known_as"], "left_semi")
+    owned = with_meant_container(likely, "container", inspections, at="ts")
+    return hot_join(owned, followed, CONTAINER_KEY, "left_semi").select(*chunks.columns, "container_id")
 
 
 def tail(chunks: DataFrame, limit: int | None = None) -> DataFrame:
-    """The last ``limit`` chunks of every container, or all; ``from_end`` is 1 for the newest."""
+    """The last ``limit`` chunks of every container, or all; ``from_end`` is 1 for the newest. Repeats count once."""
     keys = ["host", "container"]
+    chunks = chunks.select(*ROW_KEY, "container", "channel", "ts", "text")
+    is_kept = F.lit(True) if limit is None else F.col("from_end") <= limit
     if limit is not None and limit < int(chunks.sparkSession.conf.get(_GROUP_LIMIT_SETTING)):
-        # Up to this size Spark applies the limit in every input task, before the shuffle.
+        # Up to this size Spark applies the limit in every input task, before the shuffle. Copies tie.
         newest_first = Window.partitionBy(*keys).orderBy(*map(F.desc, CAPTURE_ORDER))
-        ranked = chunks.withColumn("from_end", F.row_number().over(newest_first))
+        kept = chunks.withColumn("from_end", F.dense_rank().over(newest_first)).where(is_kept).distinct()
     else:
+        chunks = chunks.distinct()
         totals = chunks.groupBy(F.struct(*keys).alias("owner")).agg(F.count("*").alias("total"))
-        ranked = (
+        kept = (
             numbered(chunks, keys, CAPTURE_ORDER, "earlier")
             .withColumn("owner", F.struct(*keys))
             .transform(hot_join, totals, ["owner"])
             .withColumn("from_end", (F.col("total") - F.col("earlier")).cast("int"))
+            .where(is_kept)
         )
-    kept = ranked if limit is None else ranked.where(F.col("from_end") <= limit)
     return kept.select(*ROW_KEY, "container", "from_end", "channel", "ts", "text")
 
 
@@ -120,8 +138,8 @@ def lines(chunks: DataFrame) -> DataFrame:
         .agg(F.min_by("origin", "seq").alias("origin"), joined_in_order(text, "", F.col("seq")).alias("text"))
     )
     whole = pieces.where(is_whole).select(*mended.columns).union(mended)
-    line = F.regexp_replace(text, r"\r?\n\z", "")
-    return whole.select(*stream, "line_no", "origin.*", line.alias("line"), terminated.alias("terminated"))
+    unterminated = F.regexp_replace(text, r"\r?\n\z", "")
+    return whole.select(*stream, "line_no", "origin.*", unterminated.alias("line"), terminated.alias("terminated"))
 
 
 def frequent_patterns(chunks: DataFrame, min_share: float = 0.01) -> DataFrame:

@@ -16,6 +16,7 @@ from fleetframe.functions.arrays import named
 from fleetframe.functions.text import bare, hostname, short_id
 from fleetframe.operators.current import image_tags
 from fleetframe.operators.decode import is_valid
+from fleetframe.operators.ordered import OrderedGroups
 from fleetframe.operators.skew import hot_join
 
 # The registry of images whose name has none.
@@ -23,6 +24,8 @@ DEFAULT_REGISTRY_URL = "https://index.hub.example/v1/"
 # The ways in which a key can match, strongest first.
 MATCH_LEVELS = ("id", "name", "short_id")
 
+_END_MS = (1 << 63) - 1
+
 
 def resolve_containers(keys: DataFrame, inspections: DataFrame, carried: Sequence[str] = ("lookup_id",)) -> DataFrame:
     """Look up each (host, lookup_key) by full id, else by name, else by short id.
@@ -39,6 +42,37 @@ def resolve_containers(keys: DataFrame, inspections: DataFrame, carried: Sequenc
     return _resolve(keys, carried, key, bare(key), index)
 
 
+def with_meant_container(rows: DataFrame, key: str, inspections: DataFrame, at: str | None = None) -> DataFrame:
+    """Add the ``container_id`` that each row's ``key`` means on its host, and an ``outcome`` that says why if none.
+
+    A key means the container with that id. Failing that, only containers created by the time ``at``
+    count: the latest with that name, or else the only one with that short id. ``outcome`` is ``found``,
+    ``ambiguous`` or ``unknown``. Containers and keys go on one timeline per name, so a name that is
+    reused without end multiplies no rows.
+    """
+    level, container = F.col("level"), F.col("container_id")
+    asked = rows.withColumn("_ms", F.unix_millis(at) if at else F.lit(_END_MS))
+    terms = F.posexplode(F.array(container, bare("name"), short_id(container))).alias("level", "term")
+    bearers = inspections.select("host", "container_id", "created", terms).select(
+        "host", "level", "term", container, F.when(level > 0, F.unix_millis("created")).alias("_ms")
+    )
+    probes = asked.select("host", F.col(key).alias("_key"), "_ms").dropna().distinct()
+    probes = probes.select("*", F.posexplode(F.array("_key", bare("_key"), "_key")).alias("level", "term"))
+    events = bearers.unionByName(probes, allowMissingColumns=True).withColumn("is_probe", container.isNull())
+    timeline = OrderedGroups.by_range(events, ["host", "level", "term"], ["_ms", "is_probe", "container_id", "_key"])
+    answered = timeline.looking_back(sums={"bearers": F.when(~F.col("is_probe"), 1)}, latest={"bearer": container})
+    is_clear = (level != MATCH_LEVELS.index("short_id")) | (F.col("bearers") == 1)
+    meanings = (
+        answered.rows.where(F.col("is_probe") & (F.col("bearers") > 0))
+        .groupBy("host", F.col("_key").alias(key), "_ms")
+        .agg(F.min(F.struct(level, F.when(is_clear, F.col("bearer")).alias("container_id"))).alias("_meant"))
+    )
+    meant = F.col("_meant.container_id")
+    outcome = F.when(meant.isNotNull(), "found").when(F.col("_meant").isNotNull(), "ambiguous").otherwise("unknown")
+    resolved = hot_join(asked, meanings, ["host", key, "_ms"], "left")
+    return resolved.select(*rows.columns, meant, outcome.alias("outcome"))
+
+
 def resolve_images(keys: DataFrame, images: DataFrame, carried: Sequence[str] = ("lookup_id",)) -> DataFrame:
     """As ``resolve_containers``: by full id, else by any spelling of a tag, else by short id."""
     index = _index(images, F.col("image_id"), F.col("tags"), ["image_id", "created", "virtual_size"])

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from fleetframe.operators.decode import is_valid
+from fleetframe.operators.decode import SHORT_BODY_BYTES, is_valid
 from fleetframe.operators.skew import hot_join
 from fleetframe.schemas import RECORD_KEY, ROW_KEY
 
@@ -22,23 +22,28 @@ def without_valid_text(decoded: DataFrame) -> DataFrame:
     return decoded.withColumn("body", F.when(~is_valid(), F.col("body")))
 
 
-def rejected(decoded: DataFrame) -> DataFrame:
+def rejected(decoded: DataFrame, rows: DataFrame | None = None) -> DataFrame:
     """The invalid records among decoded captures, each with its row's whole body.
 
-    The elements of lists are read twice, so cache or store them first.
+    A long list's body comes from its first element, or from the distinct capture ``rows`` if those are given.
+    Without them the elements are read twice, so cache or store them first.
     """
     invalid = decoded.where(~is_valid()).select(*RECORD_KEY, "op", "ts", "target", "error_reason", "body")
     if "long_body" not in decoded.columns:
         return invalid
-    long_bodies = decoded.select(*ROW_KEY, "long_body").dropna().distinct()
+    if rows is not None:
+        long_rows = rows.where(F.octet_length("body") > SHORT_BODY_BYTES).join(invalid, list(ROW_KEY), "left_semi")
+        long_bodies = long_rows.select(*ROW_KEY, F.col("body").alias("long_body"))
+    else:
+        long_bodies = decoded.select(*ROW_KEY, "long_body").dropna().distinct()
     restored = hot_join(invalid, long_bodies, ROW_KEY, "left").withColumn("body", F.coalesce("body", "long_body"))
     return restored.select(*invalid.columns)
 
 
-def of_captures(decoded: DataFrame) -> DataFrame:
+def of_captures(decoded: DataFrame, rows: DataFrame | None = None) -> DataFrame:
     """One row per invalid record of decoded captures, under its op."""
     key = F.concat_ws(":", "request_id", F.col("seq").cast("string"))
-    return _layout(rejected(decoded), F.col("op"), key, F.col("pos"), F.col("body"))
+    return _layout(rejected(decoded, rows), F.col("op"), key, F.col("pos"), F.col("body"))
 
 
 def of_specs(specs: DataFrame) -> DataFrame:

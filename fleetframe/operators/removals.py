@@ -1,6 +1,7 @@
 """What removing images or containers would do. Each request is judged alone, and nothing is applied.
 
-``keys`` holds (lookup_id, host, lookup_key); the other tables come from ``operators.current``.
+``requests`` hold (removal_id, host, lookup_key) and the options ``forced``, ``prune`` and
+``remove_volumes``. The other tables come from ``operators.current``.
 """
 
 from __future__ import annotations
@@ -16,55 +17,53 @@ from fleetframe.operators.skew import hot_join
 from fleetframe.sources.scratch import materialize
 
 
-def of_images(
-    keys: DataFrame,
-    images: DataFrame,
-    inspections: DataFrame,
-    containers: DataFrame,
-    force: bool = False,
-    prune: bool = True,
-) -> DataFrame:
-    """Per key, the tags, images and bytes that would go. ``outcome`` is the first that applies:
+def of_images(requests: DataFrame, images: DataFrame, inspections: DataFrame, containers: DataFrame) -> DataFrame:
+    """Per request, the tags, images and bytes that would go. ``outcome`` is the first that applies:
 
     - ``not_found`` or ``ambiguous``: the key names no image, or several.
     - ``untagged``: it is one of the image's several names, and only that name goes.
-    - ``in_use``: a listed container runs the image. ``force`` overrules those that are not up.
-    - ``several_names``: it is the id of an image with several names. ``force`` overrules this.
+    - ``in_use``: a listed container runs the image. ``forced`` overrules those that are not up.
+    - ``several_names``: it is the id of an image with several names. ``forced`` overrules this.
     - ``has_children``: other images are built on it.
     - ``deleted``: it goes, and with ``prune`` so do the untagged ancestors that nothing else needs.
     """
     held = materialize(_with_needs(images, inspections, containers))
-    effects = held.select(*IMAGE_KEY, F.size("tags").alias("names"), "children", "users", "users_up").join(
-        _freed_by_leaves(held, prune), list(IMAGE_KEY), "left"
+    effects = held.select(*IMAGE_KEY, F.size("tags").alias("names"), "size", "children", "users", "users_up").join(
+        _freed_by_leaves(held), list(IMAGE_KEY), "left"
     )
-    found = resolve_images(keys, held, carried=["lookup_id", "host"])
+    found = resolve_images(requests, held, carried=["removal_id", "host", "forced", "prune"])
 
-    has_other_names = F.col("names") > 1
+    has_other_names, forced = F.col("names") > 1, F.col("forced")
     outcome = (
         F.when(F.col("outcome") != "found", F.col("outcome"))
         .when(has_other_names & (F.col("matched_by") == "name"), "untagged")
-        .when(F.col("users_up" if force else "users") > 0, "in_use")
-        .when(has_other_names & F.lit(not force), "several_names")
+        .when(F.when(forced, F.col("users_up")).otherwise(F.col("users")) > 0, "in_use")
+        .when(has_other_names & ~forced, "several_names")
         .when(F.col("children") > 0, "has_children")
         .otherwise("deleted")
     )
     judged = hot_join(found, effects, IMAGE_KEY, "left").withColumn("outcome", outcome)
     deleted, untagged = F.col("outcome") == "deleted", F.col("outcome") == "untagged"
+    unpruned = {"deleted_images": F.lit(1), "freed_bytes": F.col("size")}
     return judged.select(
-        "lookup_id",
+        "removal_id",
         *IMAGE_KEY,
         "outcome",
         F.when(deleted, F.col("names")).when(untagged, 1).otherwise(0).alias("removed_tags"),
-        *(F.when(deleted, F.col(name)).otherwise(0).alias(name) for name in ("deleted_images", "freed_bytes")),
+        *(
+            F.when(~deleted, 0).when(F.col("prune"), F.col(name)).otherwise(alone).alias(name)
+            for name, alone in unpruned.items()
+        ),
     )
 
 
-def of_containers(keys: DataFrame, inspections: DataFrame, containers: DataFrame, force: bool = False) -> DataFrame:
-    """Per key, whether the container can be removed, and what hangs on it.
+def of_containers(requests: DataFrame, inspections: DataFrame, containers: DataFrame) -> DataFrame:
+    """Per request, whether the container can be removed, and what hangs on it.
 
     ``outcome`` is ``not_found``, ``ambiguous``, ``unlisted`` if its host no longer lists it, ``running``
-    if it is up and ``force`` is not set, or else ``removed``. ``dependents`` counts the other listed
+    if it is up and ``forced`` is not set, or else ``removed``. ``dependents`` counts the other listed
     containers that link to it or inherit its volumes, and ``own_volumes`` the volumes that it alone claims.
+    Those are the ``removed_volumes`` if it is removed with ``remove_volumes``.
     """
     inspected = materialize(
         inspections.select(
@@ -88,19 +87,21 @@ def of_containers(keys: DataFrame, inspections: DataFrame, containers: DataFrame
     ties = listed.join(_dependents(inspected, listed), list(CONTAINER_KEY), "left").join(
         own_volumes, list(CONTAINER_KEY), "left"
     )
-    found = resolve_containers(keys, inspected, carried=["lookup_id", "host"])
+    found = resolve_containers(requests, inspected, carried=["removal_id", "host", "forced", "remove_volumes"])
 
     outcome = (
         F.when(F.col("outcome") != "found", F.col("outcome"))
         .when(F.col("up").isNull(), "unlisted")
-        .when(F.col("up") & F.lit(not force), "running")
+        .when(F.col("up") & ~F.col("forced"), "running")
         .otherwise("removed")
     )
+    takes_volumes = (outcome == "removed") & F.col("remove_volumes")
     return hot_join(found, ties, CONTAINER_KEY, "left").select(
-        "lookup_id",
+        "removal_id",
         *CONTAINER_KEY,
         outcome.alias("outcome"),
         *(F.zeroifnull(name).alias(name) for name in ("dependents", "own_volumes")),
+        F.when(takes_volumes, F.zeroifnull("own_volumes")).otherwise(0).alias("removed_volumes"),
     )
 
 
@@ -121,16 +122,13 @@ def _with_needs(images: DataFrame, inspections: DataFrame, containers: DataFrame
     return counted.fillna(0, ["children", "users", "users_up"])
 
 
-def _freed_by_leaves(held: DataFrame, prune: bool) -> DataFrame:
-    """The ``deleted_images`` and ``freed_bytes`` of removing each image that has no children.
+def _freed_by_leaves(held: DataFrame) -> DataFrame:
+    """The ``deleted_images`` and ``freed_bytes`` of removing and pruning each image that has no children.
 
     Pruning climbs while the parent is there for one child alone. With all other links to parents
     cut, what goes with an image is its whole remaining ancestry.
     """
     is_leaf = F.col("children") == 0
-    if not prune:
-        leaves = held.where(is_leaf)
-        return leaves.select(*IMAGE_KEY, F.lit(1).alias("deleted_images"), F.col("size").alias("freed_bytes"))
     is_spare = (F.col("children") == 1) & (F.col("users") == 0) & (F.size("tags") == 0)
     spare_parents = held.where(is_spare).select("host", F.col("image_id").alias("parent_id"), F.lit(True).alias("goes"))
     chains = hot_join(held.where(is_leaf | is_spare), spare_parents, ["host", "parent_id"], "left").withColumn(

@@ -9,11 +9,11 @@ from fleetframe.functions.calls import is_ok
 from fleetframe.functions.image_names import try_canonical
 from fleetframe.functions.times import millis_between
 from fleetframe.operators import decode
-from fleetframe.operators.calls import requests
+from fleetframe.operators.calls import requests, requests_with_coverage
 from fleetframe.operators.ordered import OrderedGroups, seq_slice
 from fleetframe.operators.skew import hot_join
 from fleetframe.operators.transfers import faults, suspect_chunks
-from fleetframe.schemas import REQUEST_KEY, ROW_KEY
+from fleetframe.schemas import CAPTURE_ORDER, REQUEST_KEY, ROW_KEY
 from fleetframe.sources.scratch import materialize
 
 RUN_KEY = ("host", "run_id")
@@ -75,20 +75,26 @@ def timeline(captures: DataFrame) -> DataFrame:
 
 def outcomes(captures: DataFrame) -> DataFrame:
     """Per run: its image, and the container it started or the step at which it stopped."""
-    faulty = faults(decode.transfer_messages(suspect_chunks(captures.where(F.col("op") == "image_pull"))))
-    calls = requests(captures).where(F.col("run_id").isNotNull()).join(faulty, list(REQUEST_KEY), "left")
-
-    ok = F.col("ok")
     create, pull, start = (F.col("op") == op for op in ("container_create", "image_pull", "container_start"))
-    call = F.struct("started_at", "request_id", "target")
+    row = F.struct(*CAPTURE_ORDER, "target")
+    steps = captures.where(create | start).select(
+        *REQUEST_KEY,
+        F.when(create, row).alias("create"),
+        F.when(start & is_ok(), row).alias("start"),
+        start.alias("start_tried"),
+        (create & is_ok()).alias("created"),
+    )
+    faulty = faults(decode.transfer_messages(suspect_chunks(captures.where(pull))))
+    calls = requests_with_coverage(captures, F.col("run_id").isNotNull()).join(
+        steps.unionByName(faulty, allowMissingColumns=True), list(REQUEST_KEY), "left"
+    )
     per_run = calls.groupBy(*RUN_KEY).agg(
         F.min("started_at").alias("began_at"),
-        F.min(F.when(create, call)).alias("first_create"),
-        F.min(F.when(start & ok, call)).alias("first_start"),
+        F.min("create").alias("first_create"),
+        F.min("start").alias("first_start"),
         F.bool_or(pull).alias("pulled"),
-        F.bool_or(pull & (~ok | F.col("fault").isNotNull())).alias("pull_failed"),
-        F.bool_or(start).alias("start_tried"),
-        F.bool_or(create & ok).alias("created"),
+        F.bool_or(pull & (~F.col("ok") | F.col("fault").isNotNull())).alias("pull_failed"),
+        *(F.bool_or(name).alias(name) for name in ("start_tried", "created")),
     )
     outcome = (
         F.when(F.col("first_start").isNotNull(), "started")
@@ -103,5 +109,5 @@ def outcomes(captures: DataFrame) -> DataFrame:
         "pulled",
         outcome.alias("outcome"),
         F.col("first_start.target").alias("container_id"),
-        millis_between("began_at", "first_start.started_at").alias("wait_ms"),
+        millis_between("began_at", "first_start.ts").alias("wait_ms"),
     )

@@ -60,8 +60,8 @@ def with_outcome(requests: DataFrame, summaries: DataFrame) -> DataFrame:
 
 def outcomes(captures: DataFrame, ops: Sequence[str] = TRANSFER_OPS) -> DataFrame:
     """One row per transfer, with its outcome, ``registry`` and ``duration_ms``; ``ops`` picks pulls or pushes."""
-    wanted = F.col("op").isin(*ops)
-    return _judged(captures, faults(decode.transfer_messages(suspect_chunks(captures.where(wanted))))).where(wanted)
+    suspects = suspect_chunks(captures.where(F.col("op").isin(*ops)))
+    return _judged(captures, faults(decode.transfer_messages(suspects)), ops)
 
 
 def outcomes_with_bytes(captures: DataFrame) -> DataFrame:
@@ -160,8 +160,8 @@ def duration_quantiles(outcomes: DataFrame, accuracy: int = 10_000) -> DataFrame
     )
 
 
-def _judged(captures: DataFrame, summaries: DataFrame) -> DataFrame:
-    transfers = requests_with_coverage(captures).where(F.col("op").isin(*TRANSFER_OPS))
+def _judged(captures: DataFrame, summaries: DataFrame, ops: Sequence[str] = TRANSFER_OPS) -> DataFrame:
+    transfers = requests_with_coverage(captures, F.col("op").isin(*ops))
     return with_outcome(transfers, summaries).withColumns(
         {"registry": registry_label(F.col("target")), "duration_ms": millis_between("started_at", "ended_at")}
     )

@@ -2,12 +2,15 @@
 
 from __future__ import annotations
 
+from datetime import timedelta
+
 from pyspark.sql import DataFrame, SparkSession
 
-from fleetframe.operators import calls, commands, runs, transfers
+from fleetframe.operators import calls, commands, current, runs, transfers
 from fleetframe.plans import inputs
 from fleetframe.schemas import REQUEST_KEY
 from fleetframe.sources import outputs
+from fleetframe.sources.scratch import materialize
 from fleetframe.sources.tables import read_captures
 
 
@@ -81,6 +84,15 @@ def container_commands(spark: SparkSession, data_dir: str) -> DataFrame:
     return commands.per_container(classified, inputs.current_inspections(spark, data_dir))
 
 
+def restart_loops(
+    spark: SparkSession, data_dir: str, *, gap: timedelta = timedelta(minutes=5), min_starts: int = 5
+) -> DataFrame:
+    """The periods in which a container, staging hosts' included, was started again and again within ``gap``."""
+    captures = inputs.both_recordings(spark, data_dir)
+    inspections = materialize(current.identities(current.inspections(captures)))
+    return commands.restart_loops(captures, inspections, gap, min_starts)
+
+
 def image_removal_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether each image removal went through, and how many tags and layers it took away."""
     return commands.image_removals(read_captures(spark, data_dir))

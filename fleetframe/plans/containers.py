@@ -23,8 +23,10 @@ from fleetframe.sources.scratch import cached, materialize
 from fleetframe.sources.tables import read_captures
 
 
-def list_containers(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """List each host's containers: those that are up, and under ``show_all`` all of them.
+def list_containers(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, *, show_all: bool | None = None
+) -> DataFrame:
+    """List each host's containers: those that are up, under ``show_all`` all of them, and by default both listings.
 
     Writes the table ``containers``, and the invalid elements of the newest lists to ``quarantine``.
     """
@@ -33,16 +35,15 @@ def list_containers(spark: SparkSession, data_dir: str, output_dir: str | None =
     with cached(quarantine.without_valid_text(decode.containers(newest))) as decoded:
         outputs.publish(quarantine.rejected(decoded), f"{output}/quarantine")
         listed = current.latest_containers(quarantine.accepted(decoded))
-        listings = listed.withColumn("show_all", F.explode(F.lit([False, True])))
+        listings = listed.withColumn("show_all", F.explode(F.lit([False, True] if show_all is None else [show_all])))
         shown = containers.list_containers(listings, F.col("show_all"))
         return outputs.publish(shown, f"{output}/containers")
 
 
 def resolve_containers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Inspect the containers of ``lookup_keys`` by full id, name or short id."""
-    return lookups.resolve_containers(
-        inputs.lookup_keys(spark, data_dir, "container"), inputs.current_inspections(spark, data_dir)
-    )
+    keys = inputs.lookup_keys(spark, data_dir, "container")
+    return lookups.resolve_containers(keys, inputs.current_inspections(spark, data_dir).where(inputs.on_hosts_of(keys)))
 
 
 def container_ports(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -128,13 +129,17 @@ def volume_usage(spark: SparkSession, data_dir: str) -> DataFrame:
     return volumes.usage(inputs.current_inspections(spark, data_dir), inputs.current_containers(spark, data_dir))
 
 
-def plan_container_removals(spark: SparkSession, data_dir: str, *, force: bool = False) -> DataFrame:
-    """Check whether the containers of ``lookup_keys`` can be removed, and what depends on them."""
+def plan_container_removals(
+    spark: SparkSession, data_dir: str, *, force: bool = False, remove_volumes: bool = False
+) -> DataFrame:
+    """Check whether the containers of ``removal_requests`` can be removed, and what depends on them.
+
+    The options hold for the requests that leave them open.
+    """
     return removals.of_containers(
-        inputs.lookup_keys(spark, data_dir, "container"),
+        inputs.removal_requests(spark, data_dir, "container", forced=force, remove_volumes=remove_volumes),
         inputs.current_inspections(spark, data_dir),
         inputs.current_containers(spark, data_dir),
-        force,
     )
 
 

@@ -29,8 +29,10 @@ def image_usage(spark: SparkSession, data_dir: str) -> DataFrame:
     return images.usage(inputs.current_containers(spark, data_dir))
 
 
-def list_images(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """List each host's images without intermediate layers, and under ``show_all`` with them.
+def list_images(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, *, show_all: bool | None = None
+) -> DataFrame:
+    """List each host's images: without intermediate layers, under ``show_all`` with them, and by default both ways.
 
     Writes the table ``images``, and the invalid elements of the newest lists to ``quarantine``.
     """
@@ -39,7 +41,7 @@ def list_images(spark: SparkSession, data_dir: str, output_dir: str | None = Non
     with cached(quarantine.without_valid_text(decode.images(newest))) as decoded:
         outputs.publish(quarantine.rejected(decoded), f"{output}/quarantine")
         listed = current.latest_images(quarantine.accepted(decoded))
-        listings = listed.withColumn("show_all", F.explode(F.lit([False, True])))
+        listings = listed.withColumn("show_all", F.explode(F.lit([False, True] if show_all is None else [show_all])))
         return outputs.publish(images.list_images(listings, F.col("show_all")), f"{output}/images")
 
 
@@ -73,14 +75,15 @@ def plan_retags(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def plan_image_removals(spark: SparkSession, data_dir: str, *, force: bool = False, prune: bool = True) -> DataFrame:
-    """Check whether the images of ``lookup_keys`` can be removed, and how many bytes each would free."""
+    """Check whether the images of ``removal_requests`` can be removed, and how many bytes each would free.
+
+    The options hold for the requests that leave them open.
+    """
     return removals.of_images(
-        inputs.lookup_keys(spark, data_dir, "image"),
+        inputs.removal_requests(spark, data_dir, "image", forced=force, prune=prune),
         inputs.current_images(spark, data_dir),
         inputs.current_inspections(spark, data_dir),
         inputs.current_containers(spark, data_dir),
-        force,
-        prune,
     )
 
 

@@ -6,7 +6,9 @@ tables of ``ingest_fleet`` they come from those, and no JSON is parsed.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fleetframe.functions.calls import is_ok
@@ -16,6 +18,11 @@ from fleetframe.sources import filesystem, outputs, typed_tables
 from fleetframe.sources.scratch import materialize, new_folder
 from fleetframe.sources.tables import read_captures, read_table, table_path
 
+# A table of (host, container), or texts such as ``web-1/api``.
+Containers = DataFrame | Sequence[str]
+
+_MAX_PUSHED_HOSTS = 1_000
+
 
 def output_folder(spark: SparkSession, output_dir: str | None) -> str:
     """Where a job writes: ``output_dir``, or else a new folder among the intermediate tables."""
@@ -41,6 +48,11 @@ def current_inspections(spark: SparkSession, data_dir: str) -> DataFrame:
     return current.latest_inspections(all_inspections(spark, data_dir))
 
 
+def identities(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The name and creation time of every container, stored, as looking up keys reads them several times."""
+    return materialize(current.identities(current_inspections(spark, data_dir)))
+
+
 def all_inspections(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every valid inspection; redelivered ones may repeat."""
     if _is_typed(spark, data_dir):
@@ -67,11 +79,11 @@ def list_history(spark: SparkSession, data_dir: str, op: str, *fields: str) -> t
     return lists.select(*ROW_KEY, "ts").distinct(), materialize(elements)
 
 
-def log_chunks(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every log chunk once."""
+def log_chunks(spark: SparkSession, data_dir: str, *, may_repeat: bool = False) -> DataFrame:
+    """Every log chunk once. Allowing repeats saves a shuffle."""
     if _is_typed(spark, data_dir):
         return typed_tables.read(spark, data_dir, "logs").drop("target", outputs.DAY)
-    return logs.chunks(read_captures(spark, data_dir))
+    return (logs.delivered_chunks if may_repeat else logs.chunks)(read_captures(spark, data_dir))
 
 
 def distinct_captures(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -94,5 +106,37 @@ def lookup_keys(spark: SparkSession, data_dir: str, kind: str) -> DataFrame:
     return read_table(spark, data_dir, "lookup_keys").where(F.col("kind") == kind)
 
 
+def wanted_containers(spark: SparkSession, data_dir: str, containers: Containers | None) -> DataFrame:
+    """A table of (host, container), by default of the containers in ``lookup_keys``."""
+    if containers is None:
+        containers = lookup_keys(spark, data_dir, "container").withColumnRenamed("lookup_key", "container")
+    elif not isinstance(containers, DataFrame):
+        if not all("/" in name for name in containers):
+            raise ValueError("Name each container as host/container.")
+        pairs = [name.split("/", 1) for name in containers]
+        containers = spark.createDataFrame(pairs, "host string, container string")
+    return containers.select("host", "container")
+
+
+def on_hosts_of(keys: DataFrame) -> Column:
+    """A filter that lets a scan skip the hosts that no key asks about. It keeps all if very many are asked about."""
+    hosts = [host for (host,) in keys.select("host").distinct().take(_MAX_PUSHED_HOSTS + 1)]
+    return F.col("host").isin(hosts) if len(hosts) <= _MAX_PUSHED_HOSTS else F.lit(True)
+
+
+def removal_requests(spark: SparkSession, data_dir: str, kind: str, **defaults: bool) -> DataFrame:
+    """The removals of one kind that are to be checked, with ``defaults`` for the options that they leave open."""
+    requests = read_table(spark, data_dir, "removal_requests").where(F.col("kind") == kind)
+    return requests.withColumnRenamed("removal_key", "lookup_key").fillna(defaults)
+
+
+def both_recordings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The captures, together with those of staging hosts if the folder has any."""
+    captures = read_captures(spark, data_dir)
+    if not filesystem.exists(spark, table_path(data_dir, "staging_captures")):
+        return captures
+    return captures.unionByName(read_table(spark, data_dir, "staging_captures"))
+
+
 def _is_typed(spark: SparkSession, data_dir: str) -> bool:
     return typed_tables.exist(spark, data_dir) and not filesystem.exists(spark, table_path(data_dir, "captures"))

@@ -11,55 +11,52 @@ from fleetframe.functions.calls import is_ok
 from fleetframe.functions.times import instant, utc_day
 from fleetframe.operators import decode, inventory, quarantine
 from fleetframe.plans import inputs
-from fleetframe.schemas import RECORD_KEY
+from fleetframe.schemas import RECORD_KEY, ROW_KEY
 from fleetframe.sources import outputs
 from fleetframe.sources.scratch import cached, materialize
 from fleetframe.sources.tables import read_captures
+from fleetframe.streaming.upserts import UpsertTable
 
 _BATCH = "arrival_day"
 
 
 def upsert_container_inventory(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, *, before: date | None = None
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    *,
+    since: date | None = None,
+    before: date | None = None,
 ) -> DataFrame:
     """Merge each day's arrivals of container lists into the table ``inventory``, and return it.
 
-    Every merged day is a version of the table that is named after it, so the data and the record of
-    finished days are committed together. A later run reads only the other days. A day is merged
-    once, so a schedule should pass ``before``, the first day that is not over yet.
+    A batch stores only what it changes, together with the keys of its lists. So a later run decodes
+    just the lists that are not merged yet, on whichever day they arrived, and reads only the keys of
+    the others. ``since`` and ``before`` limit the days of arrival that it looks at.
     """
     output = inputs.output_folder(spark, output_dir)
-    location = f"{output}/inventory"
-    done = finished_days(spark, output)
-    pending = read_captures(spark, data_dir).where(is_ok("container_list") & ~_arrived_on(done))
+    table = UpsertTable(spark, f"{output}/inventory", inventory.compacted)
+    pending = read_captures(spark, data_dir).where(is_ok("container_list")).withColumn(_BATCH, utc_day("received_at"))
+    if since:
+        pending = pending.where(F.col("received_at") >= _midnight(since))
     if before:
         pending = pending.where(F.col("received_at") < _midnight(before))
+    if first_batch := table.batches():
+        pending = pending.join(inventory.merged_lists(table.parts()), list(ROW_KEY), "left_anti")
+    days = sorted(row[_BATCH] for row in pending.select(_BATCH).distinct().collect())
 
-    lists = decode.distinct_rows(pending).withColumn(_BATCH, utc_day("received_at"))
+    lists = decode.distinct_rows(pending.where(_arrived_on(days)))
     elements = decode.containers(lists).drop("command", "created", "names", "ports", "labels")
     with cached(quarantine.without_valid_text(elements)) as decoded:
         outputs.append_missing(outputs.with_day(quarantine.rejected(decoded)), f"{output}/quarantine", RECORD_KEY)
         changes = materialize(inventory.changes(lists, quarantine.accepted(decoded), _BATCH), _BATCH)
-
-    empty = changes.drop(_BATCH).withColumn("present", F.lit(False)).limit(0)
-    table = outputs.read_current(spark, location) if done else empty
-    days = sorted(row[_BATCH] for row in changes.select(_BATCH).distinct().collect())
-    for number, day in enumerate(days, start=len(done) + 1):
-        merged = inventory.merge(table, changes.where(F.col(_BATCH) == day).drop(_BATCH))
-        folder = outputs.commit(merged, location, f"{outputs.sequence_label(number)}_{day}")
-        table = spark.read.schema(merged.schema).parquet(folder)
-    return inventory.containers(table)
-
-
-def finished_days(spark: SparkSession, output_dir: str) -> list[date]:
-    """The days of arrival that the inventory already holds."""
-    return sorted(
-        date.fromisoformat(label.partition("_")[2]) for label in outputs.versions(spark, f"{output_dir}/inventory")
-    )
+    for batch_id, day in enumerate(days, start=first_batch):
+        table.upsert(changes.where(F.col(_BATCH) == day).drop(_BATCH), batch_id)
+    return inventory.containers(table.parts() if first_batch or days else changes.drop(_BATCH))
 
 
 def _arrived_on(days: list[date]) -> Column:
-    """One range of ``received_at`` per run of consecutive days, which lets the scan skip them."""
+    """One range of ``received_at`` per run of consecutive days, which lets the scan skip the others."""
     one_day, known = timedelta(days=1), set(days)
     firsts = [day for day in days if day - one_day not in known]
     lasts = [day for day in days if day + one_day not in known]

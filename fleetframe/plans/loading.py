@@ -30,6 +30,6 @@ def read_response_dumps(spark: SparkSession, index: str, dump_dir: str, output_d
 def scan_build_contexts(spark: SparkSession, roots: str, output_dir: str) -> DataFrame:
     """Walk many build-context folders into the table ``manifest``, file contents included.
 
-    ``roots`` is a Parquet table of (context, root).
+    ``roots`` is a Parquet table of (context, root). Those that cannot be listed are reported in ``unlisted``.
     """
     return trees.write_manifest(spark.read.parquet(roots), output_dir)

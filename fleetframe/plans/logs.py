@@ -2,12 +2,12 @@
 
 from __future__ import annotations
 
-from datetime import datetime, timezone
+from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fleetframe.operators import calls, decode, logs
+from fleetframe.operators import calls, decode, logs, lookups
 from fleetframe.plans import inputs
 from fleetframe.schemas import ROW_KEY
 from fleetframe.sources.scratch import materialize
@@ -23,30 +23,36 @@ def filter_logs(
     spark: SparkSession,
     data_dir: str,
     *,
-    containers: DataFrame | None = None,
+    containers: inputs.Containers | None = None,
+    any_name: bool = False,
     stdout: bool = True,
     stderr: bool = False,
-    since: datetime | None = datetime(2025, 3, 8, tzinfo=timezone.utc),
-    timestamps: bool = True,
+    since: datetime | None = None,
+    timestamps: bool = False,
     tail: int | None = None,
 ) -> DataFrame:
-    """The logs of some (host, container) pairs, by default of the containers in ``lookup_keys``.
+    """The logs of some ``containers``, by default of those in ``lookup_keys``.
 
-    ``tail`` keeps only the last so many of the chunks that pass the other filters, per container.
+    They are matched as written. With ``any_name`` a container's logs are found whether they were asked
+    for by id, short id or name, and are shown under its id. ``tail`` keeps only the last so many of the
+    chunks that pass the other filters, per container.
     """
-    if containers is None:
-        containers = inputs.lookup_keys(spark, data_dir, "container").withColumnRenamed("lookup_key", "container")
-    return logs.fetch(inputs.log_chunks(spark, data_dir), containers, stdout, stderr, since, timestamps, tail)
+    wanted, chunks = inputs.wanted_containers(spark, data_dir, containers), inputs.log_chunks(spark, data_dir)
+    if any_name:
+        inspections = inputs.identities(spark, data_dir)
+        meant = lookups.with_meant_container(wanted, "container", inspections)
+        owned = logs.of_containers(chunks.where(logs.is_wanted(stdout, stderr, since)), meant, inspections)
+        wanted, chunks = None, owned.withColumn("container", F.col("container_id"))
+    return logs.fetch(chunks, wanted, stdout, stderr, since, timestamps, tail)
 
 
-def tail_logs(spark: SparkSession, data_dir: str, *, limit: int | None = 20) -> DataFrame:
+def tail_logs(spark: SparkSession, data_dir: str, *, limit: int | None = None) -> DataFrame:
     """The last ``limit`` chunks of every container, on both channels; all of them without a limit."""
-    return logs.tail(inputs.log_chunks(spark, data_dir).where(logs.is_wanted(stdout=True, stderr=True)), limit)
+    chunks = inputs.log_chunks(spark, data_dir, may_repeat=True)
+    return logs.tail(chunks.where(logs.is_wanted(stdout=True, stderr=True)), limit)
 
 
-def first_match(
-    spark: SparkSession, data_dir: str, *, log_phrase: str = "ready to serve", build_phrase: str = "warning"
-) -> DataFrame:
+def first_match(spark: SparkSession, data_dir: str, *, log_phrase: str, build_phrase: str) -> DataFrame:
     """The first chunk of every log or build response that holds a phrase, and how long it took."""
     captures = read_captures(spark, data_dir)
     columns = [*ROW_KEY, "op", "target", "ts", "text"]

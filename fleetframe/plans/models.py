@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Callable
-from datetime import datetime, timezone
+from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -15,11 +15,9 @@ from fleetframe.sources import outputs
 from fleetframe.sources.scratch import materialize
 from fleetframe.sources.tables import read_captures
 
-DEFAULT_CUTOFF = datetime(2025, 3, 13, tzinfo=timezone.utc)
-
 
 def predict_pull_failure(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, *, cutoff: datetime = DEFAULT_CUTOFF
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, *, cutoff: datetime
 ) -> DataFrame:
     """Learn from the pulls before ``cutoff`` how likely each later one is to fail.
 
@@ -29,7 +27,7 @@ def predict_pull_failure(
 
 
 def predict_pull_duration(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, *, cutoff: datetime = DEFAULT_CUTOFF
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, *, cutoff: datetime
 ) -> DataFrame:
     """Learn from the successful pulls before ``cutoff`` how long each later one takes.
 

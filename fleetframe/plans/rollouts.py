@@ -2,13 +2,13 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from typing import Any
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fleetframe.functions import flat, image_names
+from fleetframe.functions import flat
 from fleetframe.operators import decode, export, quarantine, rewrites, rollouts
 from fleetframe.operators.lookups import DEFAULT_REGISTRY_URL
 from fleetframe.plans import inputs
@@ -17,6 +17,8 @@ from fleetframe.sources.scratch import cached, materialize
 
 # A condition, as a Column or in SQL, and the new values by field; see ``operators.rewrites``.
 Rule = tuple[Column | str, Mapping[str, Any]]
+# Columns can be built only once there is a session, so rules may also come from a function.
+Rules = Sequence[Rule] | Callable[[], Sequence[Rule]]
 
 
 def prepare_rollout(
@@ -55,14 +57,14 @@ def spec_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     return rollouts.drift(inputs.specs(spark, data_dir), inputs.current_inspections(spark, data_dir))
 
 
-def rewrite_container_configs(spark: SparkSession, data_dir: str, *, rules: Sequence[Rule] | None = None) -> DataFrame:
-    """The configs of valid specs after applying ``rules`` in order, by default ``config_policy``."""
+def rewrite_container_configs(spark: SparkSession, data_dir: str, *, rules: Rules) -> DataFrame:
+    """The configs of valid specs after applying ``rules`` in order."""
     specs = _valid_specs(spark, data_dir)
     return _with_configs_rewritten(specs, rules).select("spec_id", "matched", *flat.config_columns())
 
 
-def rewrite_host_configs(spark: SparkSession, data_dir: str, *, rules: Sequence[Rule] | None = None) -> DataFrame:
-    """The host configs of valid specs after applying ``rules`` in order, by default ``host_policy``."""
+def rewrite_host_configs(spark: SparkSession, data_dir: str, *, rules: Rules) -> DataFrame:
+    """The host configs of valid specs after applying ``rules`` in order."""
     specs = _valid_specs(spark, data_dir)
     return _with_host_configs_rewritten(specs, rules).select("spec_id", "matched", *flat.host_config_columns())
 
@@ -72,8 +74,8 @@ def migrate_specs(
     data_dir: str,
     output_dir: str | None = None,
     *,
-    config_rules: Sequence[Rule] | None = None,
-    host_rules: Sequence[Rule] | None = None,
+    config_rules: Rules = (),
+    host_rules: Rules = (),
 ) -> DataFrame:
     """Apply both kinds of rules and write the result as a new ``container_specs`` table.
 
@@ -86,66 +88,17 @@ def migrate_specs(
         return outputs.publish(export.spec_documents(rewritten), f"{output}/container_specs")
 
 
-def config_policy() -> list[Rule]:
-    """Move images off the retired registry, and run batch containers as uniform one-off jobs."""
-    image = F.col("config.image")
-    batch_job = {
-        "entry_point": [],
-        "command": ["work", "--once"],
-        "env": {"OPTS": "a=1"},
-        "exposed_ports": ["9100/tcp"],
-        "volumes": ["/spool"],
-        "working_dir": "",
-        "user_name": "svc",
-        "hostname": "",
-        "domain_name": "jobs.example",
-        "streams": ["attach_stderr"],
-        "labels": {"tier": "job"},
-        "network_disabled": True,
-    }
-    return [
-        (
-            image_names.registry(image) == "old-reg.example:8443",
-            {"image": image_names.with_registry(image, "reg.corp.example")},
-        ),
-        (F.try_element_at("config.labels", F.lit("tier")) == "batch", batch_job),
-    ]
-
-
-def host_policy() -> list[Rule]:
-    """Confine privileged containers, and put those on the host's network behind a proxy."""
-    confined = {
-        "privileged": False,
-        "read_only_rootfs": True,
-        "capabilities": {"add": ["NET_ADMIN"], "drop": ["ALL"]},
-        "devices": [],
-        "binds": ["/srv/safe:/data:ro"],
-        "volumes_from": [],
-        "limits": {"memory": 512 << 20},
-    }
-    proxied = {
-        "network_mode": "",
-        "publish_all_ports": False,
-        "port_bindings": {"80/tcp": [("0.0.0.0", 8080)]},
-        "links": ["gate:proxy"],
-        "dns": ["192.0.2.53"],
-        "dns_search": ["svc.example"],
-        "restart_policy": ("on_failure", 3),
-    }
-    return [(F.col("host_config.privileged"), confined), (F.col("host_config.network_mode") == "host", proxied)]
-
-
 def _valid_specs(spark: SparkSession, data_dir: str) -> DataFrame:
     return inputs.specs(spark, data_dir).where(decode.is_valid()).withColumn("matched", F.lit(False))
 
 
-def _with_configs_rewritten(specs: DataFrame, rules: Sequence[Rule] | None) -> DataFrame:
-    for where, changes in config_policy() if rules is None else rules:
+def _with_configs_rewritten(specs: DataFrame, rules: Rules) -> DataFrame:
+    for where, changes in rules() if callable(rules) else rules:
         specs = rewrites.rewrite_configs(specs, where, **changes)
     return specs
 
 
-def _with_host_configs_rewritten(specs: DataFrame, rules: Sequence[Rule] | None) -> DataFrame:
-    for where, changes in host_policy() if rules is None else rules:
+def _with_host_configs_rewritten(specs: DataFrame, rules: Rules) -> DataFrame:
+    for where, changes in rules() if callable(rules) else rules:
         specs = rewrites.rewrite_host_configs(specs, where, **changes)
     return specs

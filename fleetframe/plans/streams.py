@@ -1,13 +1,13 @@
 """The streaming jobs, reading the ``captures`` table of a data folder as its files arrive.
 
-With an ``output_dir`` a job works off what is new since its last run there and leaves open windows
-open. Without one it is a one-off run over a finished table, so it closes them. ``options`` are the
+With an ``output_dir`` a job works off what is new since its last run there and leaves open waits
+open. Without one it is a one-off run over a finished table, so it ends them. ``options`` are the
 further fields of ``CaptureStream``, such as ``lateness``, ``interval`` and ``end_of_input``.
 """
 
 from __future__ import annotations
 
-from datetime import datetime, timedelta, timezone
+from datetime import datetime, timedelta
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
@@ -25,13 +25,37 @@ def follow_logs(
     *,
     stdout: bool = True,
     stderr: bool = True,
-    since: datetime | None = datetime(2025, 3, 5, tzinfo=timezone.utc),
+    since: datetime | None = None,
     **options: Any,
 ) -> DataFrame:
     """Follow the logs of all containers, without repeats."""
     return feeds.follow_logs(_stream(spark, data_dir, output_dir, options), stdout, stderr, since)
 
 
+def follow_container_logs(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    *,
+    containers: inputs.Containers | None = None,
+    stdout: bool = True,
+    stderr: bool = False,
+    since: datetime | None = None,
+    timestamps: bool = False,
+    inspections_dir: str | None = None,
+    **options: Any,
+) -> DataFrame:
+    """Follow the logs of chosen containers, whether they are named by id, short id or name.
+
+    ``containers`` are by default those of ``lookup_keys``. Who bore which name when is read once, at the
+    start, from the data folder or from another one in ``inspections_dir``.
+    """
+    keys = inputs.wanted_containers(spark, data_dir, containers)
+    inspections = inputs.identities(spark, inspections_dir or data_dir)
+    stream = _stream(spark, data_dir, output_dir, options)
+    return feeds.follow_containers(stream, keys, inspections, stdout, stderr, since, timestamps)
+
+
 def stream_messages(spark: SparkSession, data_dir: str, output_dir: str | None = None, **options: Any) -> DataFrame:
     """Decode pull, push, build and removal messages into typed tables."""
     return feeds.messages(_stream(spark, data_dir, output_dir, options))
@@ -47,7 +71,7 @@ def stream_transfer_outcomes(
     data_dir: str,
     output_dir: str | None = None,
     *,
-    wait: timedelta = timedelta(days=1),
+    wait: timedelta = timedelta(days=7),
     **options: Any,
 ) -> DataFrame:
     """Announce each pull's or push's outcome once, when it is decided or times out."""

@@ -8,6 +8,7 @@ CAPTURES = (
 
 TABLES = {
     "captures": CAPTURES,
+    "staging_captures": CAPTURES,
     "response_dumps": (
         "dump_id bigint, host string, op string, target string, ts timestamp, charset string, content binary"
     ),
@@ -17,6 +18,10 @@ TABLES = {
     "login_files": "host string, login_json string",
     "lookup_keys": "lookup_id bigint, host string, kind string, lookup_key string",
     "retag_requests": "retag_id bigint, host string, source_ref string, target_ref string, forced boolean",
+    "removal_requests": (
+        "removal_id bigint, host string, kind string, removal_key string, "
+        "forced boolean, prune boolean, remove_volumes boolean"
+    ),
     "image_refs": "ref_id bigint, host string, image_ref string",
     "context_files": "context string, path string, is_dir boolean, size bigint, mode int, content binary",
     "build_requests": (

@@ -8,8 +8,9 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from fleetframe.functions.calls import success_status
+from fleetframe.functions.calls import STREAMED_OPS, success_status
 from fleetframe.functions.strict_json import PARSED, Json, with_json
+from fleetframe.schemas import REQUEST_KEY, TRANSFER_OPS
 from fleetframe.sources import filesystem
 from fleetframe.sources.files import with_contents
 
@@ -41,34 +42,67 @@ def read_dumps(index: DataFrame, folder: str) -> DataFrame:
 
 
 def as_captures(response_dumps: DataFrame) -> DataFrame:
-    """Each row of ``response_dumps`` as one successful, unchunked capture row, for the decoders.
+    """The rows of ``response_dumps`` that are in a known charset, as successful capture rows for the decoders.
 
-    Its ``request_id`` is ``dump-`` and its id. An unknown charset gives a null body.
+    The ``request_id`` is ``dump-`` and the dump's id. A saved pull, push or build has a message on each
+    line, and every line becomes a chunk. Any other dump is one row.
     """
-    no_text = F.lit(None).cast("string")
-    return response_dumps.select(
+    op, text, no_text = F.col("op"), F.col("text"), F.lit(None).cast("string")
+    lines = F.when(op.isin(*TRANSFER_OPS, "image_build"), F.split(text, r"\r?\n"))
+    chunks = (
+        _as_requests(response_dumps.where(_charset().isin(*CHARSETS)))
+        .withColumn("text", _text())
+        .withColumn("bodies", F.coalesce(lines, F.array(text)))
+        .select(*REQUEST_KEY, "op", "ts", "target", F.size("bodies").alias("chunks"), "bodies")
+        .select("*", F.posexplode("bodies").alias("seq", "body"))
+    )
+    return chunks.select(
         "host",
         "op",
-        F.format_string("dump-%d", "dump_id").alias("request_id"),
-        F.lit(0).cast("long").alias("seq"),
+        "request_id",
+        F.col("seq").cast("long").alias("seq"),
         no_text.alias("run_id"),
         "ts",
         "target",
         success_status().alias("http_status"),
-        F.lit(False).alias("chunked"),
-        F.lit(True).alias("is_last"),
+        op.isin(*STREAMED_OPS).alias("chunked"),
+        (F.col("seq") == F.col("chunks") - 1).alias("is_last"),
         no_text.alias("channel"),
-        _text().alias("body"),
+        "body",
         F.col("ts").alias("received_at"),
     )
 
 
+def in_unknown_charsets(response_dumps: DataFrame) -> DataFrame:
+    """The dumps that ``as_captures`` leaves out, as rejects. ``body`` shows each byte as its ISO-8859-1 character."""
+    return _as_requests(response_dumps.where(~_charset().isin(*CHARSETS))).select(
+        *REQUEST_KEY,
+        F.lit(0).cast("long").alias("seq"),
+        F.lit(0).alias("pos"),
+        "op",
+        "ts",
+        "target",
+        F.lit("unknown_charset").alias("error_reason"),
+        F.decode("content", "ISO-8859-1").alias("body"),
+    )
+
+
+def _as_requests(response_dumps: DataFrame) -> DataFrame:
+    return response_dumps.withColumn("request_id", F.format_string("dump-%d", "dump_id"))
+
+
 def _charset() -> Column:
     return F.upper(F.coalesce("charset", F.lit("UTF-8")))
 
 
 def _text() -> Column:
-    return F.pandas_udf(_decode_all, "string")("content", _charset())
+    """Only content that Spark might refuse is handed to Python."""
+    as_utf8 = F.col("content").cast("string")
+    is_utf8 = (_charset() == "UTF-8") | ((_charset() == "US-ASCII") & (F.length(as_utf8) == F.length("content")))
+    plain = F.when(is_utf8 & F.is_valid_utf8(as_utf8), as_utf8).when(
+        _charset() == "ISO-8859-1", F.decode("content", "ISO-8859-1")
+    )
+    return F.coalesce(plain, F.pandas_udf(_decode_all, "string")(F.when(plain.isNull(), F.col("content")), _charset()))
 
 
 def _decode_all(contents: pd.Series, charsets: pd.Series) -> pd.Series:

@@ -11,6 +11,9 @@ from pyspark.sql import SparkSession
 class OwnFolder(str):
     """A location that ``own_folder`` named in this run. No other kind can be removed."""
 
+    def __truediv__(self, name: str) -> OwnFolder:
+        return OwnFolder(f"{self}/{name}")
+
 
 def own_folder(prefix: str) -> OwnFolder:
     """An unused location: ``prefix`` followed by a random name."""
@@ -43,6 +46,13 @@ def touch(spark: SparkSession, location: str) -> None:
     filesystem.create(path, False).close()
 
 
+def names_in(spark: SparkSession, parent: str) -> list[str]:
+    """The sorted names directly below ``parent``; none if that does not exist."""
+    filesystem, path = _resolve(spark, parent)
+    statuses = filesystem.listStatus(path) if filesystem.exists(path) else []
+    return sorted(status.getPath().getName() for status in statuses)
+
+
 def folders_holding(spark: SparkSession, parent: str, file_name: str, prefix: str = "") -> list[str]:
     """The names of the folders directly below ``parent`` that start with ``prefix`` and hold a file."""
     filesystem, pattern = _resolve(spark, f"{escape_glob(parent)}/{prefix}*/{file_name}")
@@ -53,6 +63,24 @@ def escape_glob(location: str) -> str:
     return re.sub(r"([*?\[\]{}\\])", r"\\\1", location)
 
 
+def hand_over(spark: SparkSession, location: OwnFolder, target: str) -> None:
+    """Make the files of a folder of this run part of ``target``, as committing a write does. Nothing is replaced."""
+    if not isinstance(location, OwnFolder):
+        raise TypeError(f"{location} was not made by this run, so it is not moved.")
+    (filesystem, source), (_, destination) = _resolve(spark, location), _resolve(spark, target)
+
+    def move(source, destination) -> None:
+        if filesystem.isDirectory(destination):
+            for status in filesystem.listStatus(source):
+                move(status.getPath(), destination.suffix(f"/{status.getPath().getName()}"))
+        elif not filesystem.rename(source, destination):
+            raise OSError(f"Cannot move {source} to {destination}")
+
+    filesystem.mkdirs(destination)
+    if filesystem.exists(source):
+        move(source, destination)
+
+
 def remove_own_folder(spark: SparkSession, location: OwnFolder) -> None:
     """Delete a folder of this run. A path from a caller, a setting or the data is refused."""
     if not isinstance(location, OwnFolder):

@@ -8,6 +8,8 @@ the earlier one in place. A *growing* table is plain Parquet that gains only the
 from __future__ import annotations
 
 from collections.abc import Sequence
+from dataclasses import dataclass
+from datetime import timedelta
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -17,6 +19,7 @@ from fleetframe.sources import filesystem
 
 DAY = "capture_date"
 _MARKER = "_COMMITTED"
+_DAY_MICROS = 86_400_000_000
 
 
 def commit(df: DataFrame, output: str, label: str, file_format: str = "parquet") -> filesystem.OwnFolder:
@@ -27,16 +30,6 @@ def commit(df: DataFrame, output: str, label: str, file_format: str = "parquet")
     return folder
 
 
-def commit_batch(df: DataFrame, output: str, batch_id: int) -> None:
-    """Write one batch of a stream as its own version, unless an earlier attempt already did."""
-    label = sequence_label(batch_id)
-    if filesystem.folders_holding(df.sparkSession, output, _MARKER, prefix=f"{label}."):
-        # A replayed batch must still be run, so that stateful operators commit their state.
-        df.write.format("noop").mode("append").save()
-    else:
-        commit(df, output, label)
-
-
 def versions(spark: SparkSession, output: str) -> dict[str, str]:
     """The folders of an output's complete versions by label, in label order."""
     names = filesystem.folders_holding(spark, output, _MARKER)
@@ -65,62 +58,96 @@ def publish_json(df: DataFrame, output: str) -> DataFrame:
     return spark.read.schema(df.schema).json(commit(lines, output, next_label(spark, output), "text"))
 
 
+def publish_files(spark: SparkSession, files: filesystem.OwnFolder, output: str) -> None:
+    """Make files that this run has written the current version of a table, without writing them again."""
+    folder = filesystem.own_folder(f"{output}/{next_label(spark, output)}.")
+    filesystem.hand_over(spark, files, folder)
+    filesystem.touch(spark, f"{folder}/{_MARKER}")
+
+
 def read_current(spark: SparkSession, output: str, file_format: str = "parquet") -> DataFrame:
     """The latest complete version of an output."""
-    return spark.read.format(file_format).load(_complete_folders(spark, output)[-1])
+    folders = list(versions(spark, output).values())
+    if not folders:
+        raise FileNotFoundError(f"No complete version in {output}")
+    return spark.read.format(file_format).load(folders[-1])
+
 
+def read_like(df: DataFrame, table: str) -> DataFrame:
+    """A growing table with the columns of ``df``. It is empty until something is appended."""
+    spark = df.sparkSession
+    if not filesystem.exists(spark, table):
+        return spark.range(0).select(*(F.lit(None).cast(field.dataType).alias(field.name) for field in df.schema))
+    return spark.read.schema(df.schema).parquet(table).select(*df.columns)
 
-def read_all(spark: SparkSession, output: str) -> DataFrame:
-    """All complete versions together, for outputs that gain one version per batch."""
-    return spark.read.parquet(*_complete_folders(spark, output))
+
+def missing_from(df: DataFrame, table: str, key: Sequence[str], periods: Periods | None = None) -> DataFrame:
+    """The rows whose ``key`` a table lacks.
+
+    If it is partitioned by ``capture_date``, only the ``periods`` of ``df`` are compared. Finding those
+    reads ``df`` a second time, unless they are given or the table is new.
+    """
+    if not filesystem.exists(df.sparkSession, table):
+        return df
+    known = read_like(df, table)
+    if DAY in df.columns:
+        known = known.where((periods or Periods.of(df)).times())
+    return df.join(known, list(key), "left_anti").select(*df.columns)
 
 
 def append_missing(df: DataFrame, table: str, key: Sequence[str], cluster_by: Sequence[str] = ()) -> DataFrame:
     """Add the rows that a table lacks, and return the table; ``key`` is unique in ``df``.
 
-    With a ``capture_date`` column the table is partitioned by it, and only the days of ``df`` are
-    compared. Finding those reads ``df`` a second time, unless the table is new. Each file is
-    sorted by ``cluster_by`` before ``key``, so that a filter on those columns can skip most of it.
+    Each file is sorted by ``cluster_by`` before ``key``, so that a filter on those columns can skip most of it.
     """
-    spark = df.sparkSession
-    days = [DAY] if DAY in df.columns else []
+    append(missing_from(df, table, key), table, [*cluster_by, *key])
+    return read_like(df, table)
 
-    def stored() -> DataFrame:
-        return spark.read.schema(df.schema).parquet(table).select(*df.columns)
 
-    missing = df
-    if filesystem.exists(spark, table):
-        known = stored()
-        if days:
-            known = known.where(on_days_of(df))
-        missing = df.join(known, [*days, *key], "left_anti").select(*df.columns)
-    append(missing, table, [*cluster_by, *key])
-    return stored()
+def append(df: DataFrame, table: str, order: Sequence[str], partition_by: str = DAY) -> None:
+    """Add rows to a table, sorted by ``order``, and partitioned by ``partition_by`` if they have that column."""
+    parts = [partition_by] if partition_by in df.columns else []
+    # Rebalancing gives each partition few files, and splits those that are too large for one task.
+    clustered = df.hint("rebalance", *parts).sortWithinPartitions(*parts, *order)
+    clustered.write.mode("append").partitionBy(*parts).parquet(table)
 
 
-def append(df: DataFrame, table: str, order: Sequence[str]) -> None:
-    """Add rows to a table, sorted by ``order`` and partitioned by ``capture_date`` if they have one."""
-    days = [DAY] if DAY in df.columns else []
-    # Rebalancing gives each day few files, and splits the days that are too large for one task.
-    clustered = df.hint("rebalance", *days).sortWithinPartitions(*days, *order)
-    clustered.write.mode("append").partitionBy(*days).parquet(table)
+def with_day(df: DataFrame, time: str = "ts") -> DataFrame:
+    return df.withColumn(DAY, utc_day(time))
 
 
-def with_day(df: DataFrame) -> DataFrame:
-    return df.withColumn(DAY, utc_day("ts"))
+@dataclass(frozen=True)
+class Periods:
+    """The stretch of each day in which some rows lie, as its first and last epoch microsecond.
 
+    They are as few as the folders that the rows are written to. One range would span all history as
+    soon as one host's clock is wrong.
+    """
 
-def on_days_of(df: DataFrame) -> Column:
-    """A partition filter for the days that occur in ``df``, which are as few as the folders it is written to.
+    bounds: tuple[tuple[int, int], ...]
 
-    They are named one by one: a range would span all history as soon as one host's clock is wrong.
-    """
-    days = df.select(F.unix_date(DAY)).distinct().collect()
-    return F.unix_date(DAY).isin([day for (day,) in days])
+    @classmethod
+    def of(cls, df: DataFrame) -> Periods:
+        micros = F.unix_micros("ts")
+        days = df.groupBy(utc_day("ts")).agg(F.min(micros), F.max(micros)).collect()
+        return cls(tuple(sorted((first, last) for _, first, last in days)))
 
+    def widened(self, margin: timedelta) -> Periods:
+        micros = margin // timedelta(microseconds=1)
+        return Periods(tuple((first - micros, last + micros) for first, last in self.bounds))
 
-def _complete_folders(spark: SparkSession, output: str) -> list[str]:
-    folders = list(versions(spark, output).values())
-    if not folders:
-        raise FileNotFoundError(f"No complete version in {output}")
-    return folders
+    def days(self) -> Column:
+        """Whether a row's ``capture_date`` is touched."""
+        days = {day for first, last in self.bounds for day in range(first // _DAY_MICROS, last // _DAY_MICROS + 1)}
+        return F.unix_date(DAY).isin(sorted(days))
+
+    def times(self) -> Column:
+        """Whether a row's ``ts`` lies within. A scan then skips the other days, and the other files of these."""
+        return self.days() & _within(self.bounds)
+
+
+def _within(bounds: Sequence[tuple[int, int]]) -> Column:
+    """A balanced OR, which stays shallow for years of days."""
+    if len(bounds) > 1:
+        return _within(bounds[: len(bounds) // 2]) | _within(bounds[len(bounds) // 2 :])
+    return F.col("ts").between(*(F.timestamp_micros(F.lit(end)) for end in bounds[0])) if bounds else F.lit(False)

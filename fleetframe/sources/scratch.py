@@ -14,7 +14,8 @@ from contextlib import contextmanager
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
 
 from fleetframe.sources import filesystem
 
@@ -33,12 +34,21 @@ def new_folder(spark: SparkSession, label: str) -> filesystem.OwnFolder:
 @contextmanager
 def removed_afterwards(spark: SparkSession) -> Iterator[None]:
     """Keep the session's intermediate tables in a new folder, and remove that when the block ends."""
-    folder = filesystem.own_folder(f"{_runs_root(spark)}/run-")
-    spark.conf.set(_RUN_SETTING, folder)
+    outer = spark.conf.get(_RUN_SETTING, "")
+    with temporary(spark, filesystem.own_folder(f"{_runs_root(spark)}/run-")) as folder:
+        spark.conf.set(_RUN_SETTING, folder)
+        try:
+            yield
+        finally:
+            spark.conf.set(_RUN_SETTING, outer)
+
+
+@contextmanager
+def temporary(spark: SparkSession, folder: filesystem.OwnFolder) -> Iterator[filesystem.OwnFolder]:
+    """Remove a folder of this run when the block ends."""
     try:
-        yield
+        yield folder
     finally:
-        spark.conf.unset(_RUN_SETTING)
         filesystem.remove_own_folder(spark, folder)
 
 
@@ -47,6 +57,13 @@ def materialize(df: DataFrame, *partition_by: str) -> DataFrame:
     return _stored(df, new_folder(df.sparkSession, "table"), *partition_by)
 
 
+@contextmanager
+def staged(df: DataFrame, *partition_by: str) -> Iterator[DataFrame]:
+    """As ``materialize``, for a table that nothing reads after the block."""
+    with temporary(df.sparkSession, new_folder(df.sparkSession, "table")) as folder:
+        yield _stored(df, folder, *partition_by)
+
+
 @contextmanager
 def cached(df: DataFrame) -> Iterator[DataFrame]:
     """Keep ``df`` on the executors while it is written to several outputs.
@@ -71,16 +88,40 @@ def iterate(state: DataFrame, step: Callable[[DataFrame], DataFrame], measure: C
     spark = state.sparkSession
     folder, last_value = None, None
     while True:
-        superseded, folder = folder, new_folder(spark, "iteration")
-        state = _stored(state, folder)
+        superseded, folder, seen = folder, new_folder(spark, "iteration"), Observation()
+        state = _stored(state.observe(seen, measure.alias("value")), folder)
         if superseded:
             filesystem.remove_own_folder(spark, superseded)
-        value = state.agg(measure).first()[0]
+        value = seen.get["value"]
         if not value or value == last_value:
             return state
         state, last_value = step(state), value
 
 
+def settle(state: DataFrame, step: Callable[[DataFrame, DataFrame], DataFrame], is_settled: Column) -> DataFrame:
+    """Replace the open rows by ``step(open rows, settled rows)`` until a step settles none, and return all rows.
+
+    A settled row is written once, so the few rows that need many passes do not set the cost for the rest.
+    """
+    spark = state.sparkSession
+    settled_folders, open_folder = [], None
+    while True:
+        superseded, folder, seen = open_folder, new_folder(spark, "iteration"), Observation()
+        counted = state.observe(seen, F.count_if(is_settled).alias("settled"), F.count_if(~is_settled).alias("open"))
+        counted.withColumn("final", is_settled).write.partitionBy("final").parquet(folder)
+        if superseded:
+            filesystem.remove_own_folder(spark, superseded)
+        open_folder, counts, read = folder / "final=false", seen.get, spark.read.schema(state.schema).parquet
+        if counts["settled"]:
+            settled_folders.append(folder / "final=true")
+        if not counts["open"]:
+            return read(*settled_folders or [folder])
+        if superseded and not counts["settled"]:
+            return read(*settled_folders, open_folder)
+        open_rows = read(open_folder)
+        state = step(open_rows, read(*settled_folders) if settled_folders else open_rows.limit(0))
+
+
 def _stored(df: DataFrame, folder: str, *partition_by: str) -> DataFrame:
     df.write.partitionBy(*partition_by).parquet(folder)
     return df.sparkSession.read.schema(df.schema).parquet(folder)

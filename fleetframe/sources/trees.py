@@ -21,12 +21,22 @@ from fleetframe.sources.scratch import materialize
 ENTRIES_PER_WALK = 50_000
 BYTES_PER_TASK = 128 << 20
 
-_ENTRIES = "context string, root string, path string, is_dir boolean, size bigint, mode int, unvisited boolean"
+_ENTRIES = (
+    "context string, root string, path string, is_dir boolean, size bigint, mode int, "
+    "unvisited boolean, error_reason string"
+)
+_REASONS = {FileNotFoundError: "not_found", NotADirectoryError: "not_a_directory", PermissionError: "forbidden"}
 
 
 def write_manifest(roots: DataFrame, output_dir: str) -> DataFrame:
-    """Scan the trees into the table ``manifest``, contents included, and return its listing."""
-    manifest = outputs.publish(scan(roots), f"{output_dir}/manifest")
+    """Scan the trees into the table ``manifest``, contents included, and return its listing.
+
+    Roots and directories that cannot be listed go to the table ``unlisted`` with their reason.
+    """
+    entries = list_entries(roots)
+    unlisted = entries.dropna(subset="error_reason").select("context", "root", "path", "error_reason")
+    outputs.publish(unlisted, f"{output_dir}/unlisted")
+    manifest = outputs.publish(_read(entries), f"{output_dir}/manifest")
     return manifest.select("context", "path", "is_dir", "size", F.sha2("content", 256).alias("sha256"))
 
 
@@ -34,11 +44,15 @@ def scan(roots: DataFrame, entries_per_walk: int = ENTRIES_PER_WALK) -> DataFram
     """Everything below each (context, root), in the layout of the ``context_files`` table.
 
     Files are read in tasks of even size, whichever context they belong to. ``mode`` is null where
-    the file system has no permission bits.
+    the file system has no permission bits. ``list_entries`` tells what could not be listed.
     """
-    entries = list_entries(roots, entries_per_walk)
+    return _read(list_entries(roots, entries_per_walk))
+
+
+def _read(entries: DataFrame) -> DataFrame:
+    entries = entries.where(F.col("error_reason").isNull())
     total_bytes = entries.agg(F.sum("size")).first()[0] or 0
-    tasks = max(roots.sparkSession.sparkContext.defaultParallelism, total_bytes // BYTES_PER_TASK)
+    tasks = max(entries.sparkSession.sparkContext.defaultParallelism, total_bytes // BYTES_PER_TASK)
     files = with_contents(entries.repartition(tasks, "context", "path"))
     measured = files.withColumn("size", F.coalesce(F.octet_length("content"), "size"))
     return measured.select(*schemas.column_names("context_files"))
@@ -49,6 +63,7 @@ def list_entries(roots: DataFrame, entries_per_walk: int = ENTRIES_PER_WALK) ->
 
     A walk hands back the directories it has not entered after ``entries_per_walk`` entries, and the
     next pass spreads those over all tasks. Small trees take one pass, and no task walks a huge one.
+    A root or directory that cannot be listed gives a row with an ``error_reason``.
     """
     tasks = roots.sparkSession.sparkContext.defaultParallelism
     pending = roots.select("context", "root", F.lit("").alias("path")).distinct()
@@ -64,12 +79,21 @@ def list_entries(roots: DataFrame, entries_per_walk: int = ENTRIES_PER_WALK) ->
 def _walk(starts: Iterator[Row], limit: int) -> Iterator[Row]:
     locate = locator()
     for start in starts:
-        filesystem, root = locate(start["root"])
+        try:
+            filesystem, root = locate(start["root"] or "")
+        except ValueError:
+            yield {**start, "unvisited": False, "error_reason": "invalid_root"}
+            continue
         local = isinstance(filesystem, fs.LocalFileSystem)
         directories, seen = deque([start["path"]]), 0
         while directories and seen < limit:
             directory = directories.popleft()
-            for info in filesystem.get_file_info(fs.FileSelector(root + directory, allow_not_found=True)):
+            try:
+                listing = filesystem.get_file_info(fs.FileSelector(root + directory))
+            except tuple(_REASONS) as error:
+                yield {**start, "path": directory, "unvisited": False, "error_reason": _REASONS[type(error)]}
+                continue
+            for info in listing:
                 is_dir = info.type == fs.FileType.Directory
                 if not (is_dir or info.is_file):
                     continue

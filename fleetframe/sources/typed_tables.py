@@ -6,6 +6,8 @@ Beside them, ``lists`` notes every container and image list, as an empty one lea
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+from contextlib import contextmanager
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
@@ -16,38 +18,67 @@ from fleetframe.operators import decode, logs, quarantine
 from fleetframe.operators.ordered import last_per_group
 from fleetframe.schemas import CAPTURES, RECORD_KEY, ROW_KEY
 from fleetframe.sources import filesystem, outputs
-from fleetframe.sources.scratch import concurrently, materialize
+from fleetframe.sources.filesystem import OwnFolder
+from fleetframe.sources.scratch import concurrently, staged, temporary
+
+# The table that the responses of each operation go to.
+TABLE_OF_OP = {
+    "container_list": "containers",
+    "container_inspect": "inspections",
+    "container_create": "create_responses",
+    "container_logs": "logs",
+    "image_list": "images",
+    "image_get": "images",
+    "image_pull": "transfer_messages",
+    "image_push": "transfer_messages",
+    "image_build": "build_messages",
+    "image_remove": "removal_messages",
+}
 
 _TRANSPORT_COLUMNS = ("http_status", "chunked", "is_last", "channel", "received_at")
 
 
-def load(captures: DataFrame, folder: str) -> DataFrame:
-    """Add the records that the tables in ``folder`` lack.
+def load(captures: DataFrame, folder: str, unreadable: DataFrame | None = None) -> DataFrame:
+    """Add the records that the tables in ``folder`` lack, and the rejects in ``unreadable`` to its quarantine.
 
     Returns, per table and day, the accepted and rejected records that are now stored, and their hosts.
     Only the days of ``captures`` are read and counted, so a load costs no more as history grows.
+    Each row is shuffled once, and each record decoded and written once.
     """
-    rows = by_op(captures.where(is_ok()))
+    spark = captures.sparkSession
+    extra = [] if unreadable is None else [unreadable.where(F.col("op").isin(*TABLE_OF_OP))]
+    periods = outputs.Periods.of(reduce(DataFrame.union, (df.select("ts") for df in (captures.where(is_ok()), *extra))))
 
     def store(name: str, records: DataFrame) -> DataFrame:
         key = [column for column in RECORD_KEY if column in records.columns]
         return outputs.append_missing(outputs.with_day(records), f"{folder}/{name}", key)
 
-    def store_valid(name: str) -> tuple[DataFrame, DataFrame]:
-        # Decoding is the main cost. Stored records are decoded once, even if executors are lost.
-        records = materialize(decoded(rows, name))
-        accepted = store(name, quarantine.accepted(records))
-        return _labelled(accepted, name), _labelled(quarantine.rejected(records), name)
-
-    tables, rejects = zip(*concurrently(captures.sparkSession, store_valid, decode.RECORD_TABLES))
-    chunks = _labelled(store("logs", _log_chunks(rows)), "logs")
-    quarantined = store("quarantine", reduce(DataFrame.union, rejects))
-    # Written last, so that readers see a list only once its elements are stored.
-    store("lists", _lists(rows))
-
-    ledgers = [_ledger(table, valid=True) for table in (*tables, chunks)]
-    stored = reduce(DataFrame.union, ledgers, _ledger(quarantined, valid=False))
-    touched = stored.where(outputs.on_days_of(outputs.with_day(rows)))
+    def store_logs() -> DataFrame:
+        chunks, table = outputs.with_day(_log_chunks(captures)), f"{folder}/logs"
+        fresh = _distinct_in_order(outputs.missing_from(chunks, table, ROW_KEY, periods), outputs.DAY)
+        fresh.write.mode("append").partitionBy(outputs.DAY).parquet(table)
+        return outputs.read_like(chunks, table)
+
+    with by_op(captures) as rows, staging_in(spark, folder) as staging:
+
+        def store_valid(name: str) -> tuple[DataFrame, list[DataFrame]]:
+            if name == "logs":
+                return _labelled(store_logs(), name), []
+            records, table = outputs.with_day(decoded(rows, name)), f"{folder}/{name}"
+            files, set_aside = write_apart(outputs.missing_from(records, table, RECORD_KEY, periods), staging / name)
+            filesystem.hand_over(spark, files, table)
+            rejects = quarantine.rejected(set_aside, rows_for(rows, name))
+            return _labelled(outputs.read_like(records, table), name), [rejects]
+
+        tables, rejects = zip(*concurrently(spark, store_valid, [*decode.RECORD_TABLES, "logs"]))
+        table_name = F.create_map(*(F.lit(name) for entry in TABLE_OF_OP.items() for name in entry))[F.col("op")]
+        all_rejects = reduce(DataFrame.unionByName, sum(rejects, extra))
+        quarantined = store("quarantine", all_rejects.withColumn("table_name", table_name))
+        # Written last, so that readers see a list only once its elements are stored.
+        store("lists", _lists(rows))
+
+    ledgers = [_ledger(table, valid=True) for table in tables]
+    touched = reduce(DataFrame.union, ledgers, _ledger(quarantined, valid=False)).where(periods.days())
     return touched.groupBy("table_name", outputs.DAY).agg(
         F.count_if("valid").alias("accepted"),
         F.count_if(~F.col("valid")).alias("rejected"),
@@ -55,9 +86,36 @@ def load(captures: DataFrame, folder: str) -> DataFrame:
     )
 
 
-def by_op(captures: DataFrame) -> DataFrame:
-    """The distinct rows, stored by op: the input is read once, and each decoder reads only its own."""
-    return materialize(decode.distinct_rows(captures), "op")
+@contextmanager
+def by_op(captures: DataFrame) -> Iterator[DataFrame]:
+    """The distinct rows that hold records, staged by op and in order of time, so each decoder reads only its own."""
+    with staged(_distinct_in_order(captures.where(is_ok(*decode.DECODED_OPS)), "op", "ts"), "op") as rows:
+        yield rows
+
+
+@contextmanager
+def staging_in(spark: SparkSession, folder: str) -> Iterator[OwnFolder]:
+    """A temporary place beside the tables of ``folder``, from which files reach them without being copied."""
+    with temporary(spark, filesystem.own_folder(f"{folder}/staging-")) as staging:
+        yield staging
+
+
+def write_apart(records: DataFrame, folder: OwnFolder) -> tuple[OwnFolder, DataFrame]:
+    """Write decoded records in one pass. Returns the folder with the files of the valid ones, and the others.
+
+    Both kinds share a layout, so the valid ones have the columns that explain a reject, all null.
+    """
+    valid = decode.is_valid()
+    explanations = set(records.columns) - set(quarantine.accepted(records).columns)
+    slim = records.withColumns({name: F.when(~valid, F.col(name)) for name in explanations})
+    days = [outputs.DAY] if outputs.DAY in records.columns else []
+    slim.withColumn("valid", valid).write.partitionBy("valid", *days).parquet(folder)
+    return folder / "valid=true", outputs.read_like(slim, folder / "valid=false")
+
+
+def rows_for(rows: DataFrame, name: str) -> DataFrame:
+    """The capture rows that one table is filled from."""
+    return rows.where(F.col("op").isin([op for op, table in TABLE_OF_OP.items() if table == name]))
 
 
 def decoded(rows: DataFrame, name: str) -> DataFrame:
@@ -86,6 +144,11 @@ def newest_elements(spark: SparkSession, folder: str, name: str, op: str) -> Dat
     return read(spark, folder, name).join(newest, [outputs.DAY, *ROW_KEY], "left_semi")
 
 
+def _distinct_in_order(rows: DataFrame, *order: str) -> DataFrame:
+    """One shuffle both drops the repeats and gives each task an even, consecutive share of the order."""
+    return rows.repartitionByRange(*order, *ROW_KEY).distinct().sortWithinPartitions(*order, *ROW_KEY)
+
+
 def _log_chunks(rows: DataFrame) -> DataFrame:
     return logs.delivered_chunks(rows).withColumn("target", F.col("container"))
 

@@ -11,24 +11,51 @@ from pyspark.sql import functions as F
 
 from fleetframe.functions.calls import is_ok
 from fleetframe.operators import decode, logs, quarantine, runs
-from fleetframe.schemas import MESSAGE_OPS, RECORD_KEY
+from fleetframe.operators.lookups import with_meant_container
+from fleetframe.schemas import MESSAGE_OPS, RECORD_KEY, ROW_KEY
 from fleetframe.sources import outputs
-from fleetframe.sources.scratch import cached, concurrently
+from fleetframe.sources.scratch import cached, concurrently, materialize
 from fleetframe.streaming.source import CaptureStream
 
+_LINES = "host string, request_id string, seq bigint, container_id string, channel string, ts timestamp, line string"
+
 
 def follow_logs(
     stream: CaptureStream, stdout: bool = True, stderr: bool = False, since: datetime | None = None
 ) -> DataFrame:
     """Append every wanted log chunk to the table ``logs``, once."""
-    wanted = stream.rows().where(is_ok("container_logs") & logs.is_wanted(stdout, stderr, since))
-    return stream.append_to(logs.delivered_chunks(stream.without_repeats(wanted)), "logs", day_of="ts")
+    return stream.append_once(logs.delivered_chunks(stream.rows()).where(logs.is_wanted(stdout, stderr, since)), "logs")
+
+
+def follow_containers(
+    stream: CaptureStream,
+    keys: DataFrame,
+    inspections: DataFrame,
+    stdout: bool = True,
+    stderr: bool = False,
+    since: datetime | None = None,
+    timestamps: bool = False,
+) -> DataFrame:
+    """Append the wanted chunks of the containers that ``keys`` (host, container) mean to ``container_logs``, once.
+
+    Keys that mean no container among the ``inspections`` are reported in the table ``unresolved``.
+    """
+    meant = materialize(with_meant_container(keys.select("host", "container").distinct(), "container", inspections))
+    outputs.publish(meant.where(F.col("outcome") != "found").drop("container_id"), f"{stream.output}/unresolved")
+
+    def write(batch: DataFrame, _: int) -> None:
+        followed = logs.of_containers(batch, meant, inspections)
+        lines = followed.select(*ROW_KEY, "container_id", "channel", "ts", logs.line(timestamps)).distinct()
+        with cached(outputs.with_day(lines)) as dated:
+            outputs.append_missing(dated, f"{stream.output}/container_logs", ROW_KEY)
+
+    stream.run(logs.delivered_chunks(stream.rows()).where(logs.is_wanted(stdout, stderr, since)), write)
+    return stream.table("container_logs", _LINES).drop(outputs.DAY)
 
 
 def run_events(stream: CaptureStream) -> DataFrame:
-    """Append each run's pull messages and container starts to the table ``run_events``."""
-    events = stream.without_repeats(runs.events(stream.rows(), "received_at"))
-    return stream.append_to(events.drop("received_at"), "run_events", day_of="ts")
+    """Append each run's pull messages and container starts to the table ``run_events``, once."""
+    return stream.append_once(runs.events(stream.rows()), "run_events")
 
 
 def messages(stream: CaptureStream) -> DataFrame:
@@ -37,24 +64,25 @@ def messages(stream: CaptureStream) -> DataFrame:
     Returns all three tables in one layout.
     """
 
-    def write(batch: DataFrame, batch_id: int) -> None:
-        def commit(records: DataFrame, table: str) -> None:
-            outputs.commit_batch(records, f"{stream.output}/{table}", batch_id)
+    def store(records: DataFrame, table: str) -> None:
+        outputs.append_missing(outputs.with_day(records), f"{stream.output}/{table}", RECORD_KEY)
 
+    def write(batch: DataFrame, _: int) -> None:
         with ExitStack() as caches:
-            # Counting runs the filter for repeats once. A batch that only frees state writes nothing.
-            if caches.enter_context(cached(batch)).count() == 0 and batch_id > 0:
-                return
             decoded = {
-                table: caches.enter_context(cached(quarantine.without_valid_text(decoder(batch))))
+                table: caches.enter_context(cached(quarantine.without_valid_text(decoder(batch.distinct()))))
                 for table, decoder in decode.MESSAGE_TABLES.items()
             }
-            concurrently(batch.sparkSession, lambda table: commit(quarantine.accepted(decoded[table]), table), decoded)
-            commit(reduce(DataFrame.union, map(quarantine.rejected, decoded.values())), "quarantine")
+            concurrently(batch.sparkSession, lambda table: store(quarantine.accepted(decoded[table]), table), decoded)
+            store(reduce(DataFrame.union, map(quarantine.rejected, decoded.values())), "quarantine")
+
+    def stored(table: str) -> DataFrame:
+        layout = outputs.with_day(quarantine.accepted(decode.MESSAGE_TABLES[table](rows)))
+        return outputs.read_like(layout, f"{stream.output}/{table}")
 
-    stream.run(stream.without_repeats(stream.rows().where(is_ok(*MESSAGE_OPS))).writeStream.foreachBatch(write))
-    tables = [outputs.read_all(stream.spark, f"{stream.output}/{table}") for table in decode.MESSAGE_TABLES]
-    return _in_one_layout(*tables)
+    rows = stream.rows().where(is_ok(*MESSAGE_OPS))
+    stream.run(rows, write)
+    return _in_one_layout(*map(stored, decode.MESSAGE_TABLES))
 
 
 def _in_one_layout(transfers: DataFrame, builds: DataFrame, removals: DataFrame) -> DataFrame:

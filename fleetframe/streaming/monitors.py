@@ -1,18 +1,38 @@
-"""Live measures in event time: call volumes, start latencies and bursts of error output."""
+"""Live measures in event time: call volumes, start latencies and bursts of error output.
+
+Each job stores its few columns of every row once, in the table ``events``, and appends a new version
+of each result that a batch touches. Further events only make a count greater, a start earlier or a
+burst longer, so the current version is easy to tell, whatever was replayed. Nothing stays in memory
+between batches, and a result that no row touches is never read again.
+"""
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from datetime import timedelta
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.group import GroupedData
 
 from fleetframe.functions.calls import is_ok
-from fleetframe.functions.times import millis_between
+from fleetframe.functions.times import millis_between, utc_day
 from fleetframe.operators import decode, logs
-from fleetframe.schemas import REQUEST_KEY, ROW_KEY
+from fleetframe.operators.current import CONTAINER_KEY
+from fleetframe.operators.skew import hot_join
+from fleetframe.schemas import ROW_KEY
+from fleetframe.sources import outputs
+from fleetframe.sources.scratch import materialize
 from fleetframe.streaming.source import CaptureStream, as_interval
-from fleetframe.streaming.upserts import UpsertTable
+from fleetframe.streaming.upserts import Backlog
+
+_WINDOWS = "window_start timestamp, op string, calls bigint, failures bigint"
+_LATENCIES = (
+    "host string, request_id string, seq bigint, container_id string, created_at timestamp, "
+    "received_at timestamp, started_at timestamp"
+)
+_BURSTS = "host string, container string, began_at timestamp, ended_at timestamp, chunks bigint, bytes bigint"
+_WRITER = ("host", "container")
 
 
 def call_windows(
@@ -20,92 +40,147 @@ def call_windows(
 ) -> DataFrame:
     """Keep calls and failures per sliding window and op up to date in the table ``call_windows``.
 
-    A call is the first row of a response. Totals are visible as they grow, and a window's state is
-    freed once it is older than the lateness limit.
+    A call is the first row of a response. Totals are visible as they grow.
     """
+    key = ["window_start", "op"]
+
+    def in_windows(calls: DataFrame) -> DataFrame:
+        windowed = calls.withColumn("window", F.window("ts", as_interval(length), as_interval(slide)))
+        return windowed.withColumn("window_start", F.col("window.start"))
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        arrived, events, periods = _store_events(stream, batch, batch_id)
+        totals = (
+            in_windows(events.where(periods.widened(length).times()))
+            .groupBy(*key)
+            .agg(F.count("*").alias("calls"), F.count_if(~F.col("ok")).alias("failures"))
+            .join(in_windows(arrived).select(*key).distinct(), key, "left_semi")
+        )
+        outputs.append(outputs.with_day(totals, "window_start"), f"{stream.output}/call_windows", key)
 
-    def latest_totals(rows: DataFrame) -> DataFrame:
-        return rows.groupBy("window_start", "op").agg(*(F.max(name).alias(name) for name in ("calls", "failures")))
-
-    totals = (
-        stream.rows()
-        .where(F.col("seq") == 0)
-        .select(*REQUEST_KEY, "op", "ts", is_ok().alias("ok"))
-        .withWatermark("ts", as_interval(stream.lateness))
-        .dropDuplicates([*REQUEST_KEY, "ts"])
-        .groupBy(F.window("ts", as_interval(length), as_interval(slide)), "op")
-        .agg(F.count("*").alias("calls"), F.count_if(~F.col("ok")).alias("failures"))
-        .select(F.col("window.start").alias("window_start"), "op", "calls", "failures")
-    )
-    table = UpsertTable(stream.spark, f"{stream.output}/call_windows", latest_totals)
-    stream.run(totals.writeStream.outputMode("update").foreachBatch(table.upsert))
-    return table.read().withColumn("failure_rate", F.col("failures") / F.col("calls"))
+    stream.run(stream.rows().where(F.col("seq") == 0).select(*ROW_KEY, "op", "ts", is_ok().alias("ok")), write)
+    totals = stream.table("call_windows", _WINDOWS).groupBy(*key)
+    current = totals.agg(*(F.max(name).alias(name) for name in ("calls", "failures")))
+    return current.withColumn("failure_rate", F.col("failures") / F.col("calls"))
 
 
 def start_latency(stream: CaptureStream, wait: timedelta = timedelta(minutes=10)) -> DataFrame:
-    """Append each creation to ``start_latency`` once its wait is over, with its first start if any.
+    """Keep each creation with its first start in the table ``start_latency``.
 
-    The join key includes a time slot as long as the wait. That spreads a container that restarts
-    without end over many tasks, and a creation need only look in its own slot and the next.
+    A creation without one stays in ``waiting`` until rows arrive ``wait`` after it did, and is then
+    reported as timed out. A timely start that arrives even later corrects that.
     """
-
-    def slot(ts: str) -> Column:
-        return F.floor(F.unix_seconds(ts) / int(wait.total_seconds() + 1))
-
-    created = decode.create_responses(stream.rows(), valid_only=True).select(
-        *ROW_KEY,
-        "container_id",
-        F.col("ts").alias("created_at"),
-        F.explode(F.array(slot("ts"), slot("ts") + 1)).alias("slot"),
-    )
-    started = stream.rows().where(is_ok("container_start") & F.col("target").isNotNull()).select(
-        F.col("host").alias("start_host"), "target", slot("ts").alias("start_slot"), "ts"
-    )
-    in_time = (
-        (F.col("host") == F.col("start_host"))
-        & (F.col("container_id") == F.col("target"))
-        & (F.col("slot") == F.col("start_slot"))
-        & (F.col("ts") >= F.col("created_at"))
-        & (F.col("ts") <= F.col("created_at") + F.expr(f"INTERVAL {as_interval(wait)}"))
-    )
-    matches = (
-        stream.in_event_time(created, "created_at")
-        .join(stream.in_event_time(started), in_time, "left")
-        .select(*ROW_KEY, "container_id", "created_at", F.unix_micros("ts").alias("start_micros"))
-    )
-    # Taking the least start also folds redelivered rows, so neither side is deduplicated first.
-    first_starts = matches.groupBy(*ROW_KEY, "container_id", "created_at").agg(
-        F.timestamp_micros(F.min("start_micros")).alias("started_at")
-    )
-    latencies = first_starts.withColumns(
+    waiting, wait_micros = Backlog(f"{stream.output}/waiting"), wait // timedelta(microseconds=1)
+
+    def report(latencies: DataFrame, is_due: Column) -> None:
+        due = outputs.with_day(latencies.where(is_due), "created_at")
+        outputs.append(due, f"{stream.output}/start_latency", ROW_KEY)
+        waiting.keep(latencies.where(~is_due))
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        shared = [*ROW_KEY, "op", "ts", "received_at"]
+        created = decode.create_responses(batch, valid_only=True).select(*shared, "container_id")
+        started = batch.where(is_ok("container_start") & F.col("target").isNotNull()).select(*shared, "target")
+        arrived, events, periods = _store_events(stream, created.union(started), batch_id)
+        touched = hot_join(events, arrived.select(*CONTAINER_KEY).distinct(), CONTAINER_KEY, "left_semi")
+        matched = _with_starts(
+            touched.where((F.col("op") == "container_create") & periods.widened(wait).times()),
+            touched.where((F.col("op") == "container_start") & periods.widened(2 * wait).times()),
+            wait_micros,
+        )
+        now = batch.agg(F.zeroifnull(F.max(F.unix_micros("received_at")))).first()[0]
+        is_over = F.unix_micros("received_at") + wait_micros < now
+        report(materialize(_earliest(waiting.added_to(matched))), F.col("started_at").isNotNull() | is_over)
+
+    stream.run(stream.rows(), write)
+    if stream.end_of_input and (unstarted := waiting.read(stream.spark)) is not None:
+        report(unstarted, F.lit(True))
+    latencies = _earliest(stream.table("start_latency", _LATENCIES)).drop("received_at")
+    return latencies.withColumns(
         {"latency_ms": millis_between("created_at", "started_at"), "timed_out": F.col("started_at").isNull()}
     )
-    return stream.append_to(latencies, "start_latency", day_of="created_at")
 
 
 def stderr_bursts(stream: CaptureStream, pause: timedelta = timedelta(minutes=5), min_chunks: int = 3) -> DataFrame:
-    """Append each container's bursts of stderr to ``stderr_bursts`` as they close.
+    """Keep each container's bursts of stderr in ``stderr_bursts``, and return those of ``min_chunks`` or more.
 
-    A burst ends with a silence longer than ``pause``; a late chunk can still join two open ones.
+    A burst ends with a silence longer than ``pause``, and a chunk of any age can still join two. New
+    chunks are merged with the stored bursts around them, and a burst is filed under every day that it
+    lasts. So the cost of a batch does not depend on how many chunks a burst already has.
     """
-    # Merge sessions before the shuffle, so that a noisy container sends bursts instead of chunks.
-    stream.spark.conf.set("spark.sql.streaming.sessionWindow.merge.sessions.in.local.partition", "true")
-    chunks = (
-        logs.delivered_chunks(stream.rows())
-        .where((F.col("channel") == "stderr") & F.col("container").isNotNull())
-        .select(*ROW_KEY, "container", "ts", F.octet_length("text").alias("bytes"))
-    )
-    bursts = (
-        stream.in_event_time(chunks)
-        .dropDuplicates([*ROW_KEY, "ts"])
-        .groupBy("host", "container", F.session_window("ts", as_interval(pause)))
-        .agg(
-            F.min("ts").alias("began_at"),
-            F.max("ts").alias("ended_at"),
-            F.count("*").alias("chunks"),
-            F.sum("bytes").alias("bytes"),
+    table, pause_micros = f"{stream.output}/stderr_bursts", pause // timedelta(microseconds=1)
+
+    def current(versions: DataFrame) -> DataFrame:
+        return _burst_totals(_close_together(versions, pause_micros), F.max)
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        _, events, periods = _store_events(stream, batch, batch_id)
+        chunks = events.where(periods.times() & (F.col("batch") == batch_id)).withColumns(
+            {"began_at": F.col("ts"), "ended_at": F.col("ts"), "chunks": F.lit(1)}
+        )
+        # Chunks within one pause are merged before the shuffle, so that a noisy container sends few rows.
+        slots = chunks.groupBy(*_WRITER, _slot("ts", pause_micros).alias("slot"))
+        fresh = materialize(_burst_totals(slots, F.sum).drop("slot"))
+        around = outputs.read_like(outputs.with_day(fresh, "began_at"), table).where(
+            periods.widened(pause).days() & (F.col("batch") < batch_id)
         )
-        .where(F.col("chunks") >= min_chunks)
-        .drop("session_window")
+        known = current(around.join(fresh, list(_WRITER), "left_semi"))
+        grown = _burst_totals(_close_together(known.unionByName(fresh), pause_micros), F.sum)
+        days = F.explode(F.sequence(utc_day("began_at"), utc_day("ended_at")))
+        outputs.append(grown.where(F.col("batch") == batch_id).withColumn(outputs.DAY, days), table, _WRITER)
+
+    errors = logs.delivered_chunks(stream.rows()).where((F.col("channel") == "stderr") & F.col("container").isNotNull())
+    stream.run(errors.select(*ROW_KEY, "container", "ts", F.octet_length("text").alias("bytes")), write)
+    bursts = current(stream.table("stderr_bursts", f"{_BURSTS}, batch bigint"))
+    return bursts.where(F.col("chunks") >= min_chunks).drop("batch")
+
+
+def _store_events(
+    stream: CaptureStream, batch: DataFrame, batch_id: int
+) -> tuple[DataFrame, DataFrame, outputs.Periods]:
+    """The distinct events of a batch, all events so far with the ``batch`` that brought each, and its periods."""
+    arrived = materialize(outputs.with_day(batch.distinct()).withColumn("batch", F.lit(batch_id).cast("long")))
+    table, periods = f"{stream.output}/events", outputs.Periods.of(arrived)
+    outputs.append(outputs.missing_from(arrived, table, ROW_KEY, periods), table, ["ts"])
+    return arrived, outputs.read_like(arrived, table), periods
+
+
+def _slot(time: str, micros: int) -> Column:
+    return F.expr(f"unix_micros({time}) div {micros + 1}L - int(unix_micros({time}) % {micros + 1}L < 0)")
+
+
+def _with_starts(created: DataFrame, started: DataFrame, wait_micros: int) -> DataFrame:
+    """Each creation with each of its starts in time, or with none.
+
+    The join key includes a time slot as long as the wait. That spreads a container that restarts
+    without end over many tasks, and a creation need only look in its own slot and the next.
+    """
+    slot = _slot("ts", wait_micros)
+    creations = created.withColumn("slot", F.explode(F.array(slot, slot + 1))).withColumnRenamed("ts", "created_at")
+    starts = started.select(*CONTAINER_KEY, slot.alias("slot"), "ts")
+    in_time = (F.unix_micros("ts") - F.unix_micros("created_at")).between(0, wait_micros)
+    return creations.join(starts, [*CONTAINER_KEY, "slot"], "left").select(
+        *ROW_KEY, "container_id", "created_at", "received_at", F.when(in_time, F.col("ts")).alias("started_at")
     )
-    return stream.append_to(bursts, "stderr_bursts", day_of="began_at")
+
+
+def _earliest(latencies: DataFrame) -> DataFrame:
+    creations = latencies.groupBy(*ROW_KEY, "container_id", "created_at", "received_at")
+    return creations.agg(F.min("started_at").alias("started_at"))
+
+
+def _close_together(bursts: DataFrame, pause_micros: int) -> GroupedData:
+    """Groups of one container's bursts that overlap or lie at most a pause apart."""
+    reach = F.unix_micros("ended_at") - F.unix_micros("began_at") + pause_micros
+    gap = F.make_interval(secs=reach.cast("decimal(18)") / 10**6)
+    return bursts.groupBy(*_WRITER, F.session_window("began_at", gap))
+
+
+def _burst_totals(groups: GroupedData, total: Callable[[str], Column]) -> DataFrame:
+    """One burst per group, whose sizes are the sum of separate parts or the greatest of nested versions."""
+    return groups.agg(
+        F.min("began_at").alias("began_at"),
+        F.max("ended_at").alias("ended_at"),
+        *(total(name).alias(name) for name in ("chunks", "bytes")),
+        F.max("batch").alias("batch"),
+    ).drop("session_window")

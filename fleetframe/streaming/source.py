@@ -1,43 +1,49 @@
-"""Captures as a stream, with the limits and the checkpoint that one job runs under."""
+"""Captures as a stream, with the limits and the checkpoint that one job runs under.
+
+Files may come in any order, and hosts' clocks may be wrong. So no job judges a row late by a
+watermark on its times. What a job must remember is in tables that are partitioned by day, and a
+batch reads only the stretches of time that its own rows touch.
+"""
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from dataclasses import dataclass
-from datetime import datetime, timedelta, timezone
+from datetime import timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import DataStreamWriter
 
 from fleetframe import schemas
-from fleetframe.functions.times import utc_day
 from fleetframe.sources import filesystem, outputs
-
-_END_OF_TIME = datetime(9999, 1, 1, tzinfo=timezone.utc)
+from fleetframe.sources.scratch import materialize, removed_afterwards
 
 
 @dataclass(frozen=True)
 class CaptureStream:
     """Where a streaming job reads and writes. Run it again with the same ``output`` to resume.
 
-    ``lateness`` is how far a row may lag behind the newest one seen. State is kept for that long;
-    rows that lag more are dropped, and the batch form of the job is the way to take them in.
+    With a ``lateness`` limit, copies that are read within that time of each other are dropped by
+    stream state, which spares looking them up in stored days. Later copies are still found there, so
+    no limit changes a result. A checkpoint is either always run with a limit or never.
 
     With an ``interval`` the job runs until stopped. Without one it works off the files that are
     there, at most ``max_files_per_batch`` at a time, and returns. ``end_of_input`` then says that
-    no more will come, which closes every window, wait and burst that is still open.
+    no more will come, which ends every wait that is still open.
     """
 
     spark: SparkSession
     source: str
     output: str
-    lateness: timedelta = timedelta(days=7)
+    lateness: timedelta | None = None
     max_files_per_batch: int | None = None
     interval: timedelta | None = None
     end_of_input: bool = False
 
     def rows(self) -> DataFrame:
         reader = self.spark.readStream.schema(schemas.CAPTURES)
+        # By default Spark ignores a file that is a week older than the newest, such as one restored from a backup.
+        reader = reader.option("maxFileAge", "36500d")
         if self.max_files_per_batch:
             reader = reader.option("maxFilesPerTrigger", self.max_files_per_batch)
         location = self.source
@@ -47,52 +53,34 @@ class CaptureStream:
             location = f"{folder or '.'}/{{{name}}}"
         return reader.parquet(location).select(*schemas.column_names("captures"))
 
-    def without_repeats(self, rows: DataFrame) -> DataFrame:
-        """Each of ``rows`` once; they need the key and ``received_at`` of their capture rows.
+    def run(self, rows: DataFrame, write: Callable[[DataFrame, int], None]) -> None:
+        """Call ``write`` with each batch of ``rows``, which need the key of their capture rows, and its id.
 
-        The limit applies to the time of first arrival, which copies share. So a row is not lost for
-        being days old when it arrives, and a copy that comes after its state is gone is dropped as late.
+        After a restart the last batch may come again, and that must change nothing.
         """
-        watermarked = rows.withWatermark("received_at", as_interval(self.lateness))
-        return watermarked.dropDuplicates([*schemas.ROW_KEY, "received_at"])
 
-    def in_event_time(self, df: DataFrame, column: str = "ts") -> DataFrame:
-        """Give ``df`` a watermark that ``end_of_input`` moves past all of its rows.
-
-        That is done by a marker row, which only the watermark sees. Its other columns are not null,
-        so that no join discards it earlier.
-        """
-        filesystem.make_folder(self.spark, self._end_folder)
-        values = [F.col("ts") if field.name == column else F.lit(0).cast(field.dataType) for field in df.schema]
-        marker = self.spark.readStream.schema("ts timestamp").parquet(self._end_folder).select(*values)
-        watermarked = df.union(marker).withWatermark(column, as_interval(self.lateness))
-        return watermarked.where(F.col(column) != F.lit(_END_OF_TIME))
-
-    def run(self, writer: DataStreamWriter) -> None:
-        writer = writer.option("checkpointLocation", f"{self.output}/checkpoint")
-        if self.interval:
-            writer.trigger(processingTime=as_interval(self.interval)).start().awaitTermination()
-            return
-        writer = writer.trigger(availableNow=True)
-        if self.end_of_input and filesystem.exists(self.spark, self._end_folder):
-            if self.max_files_per_batch:
-                # The marker must not overtake files that are waiting for a later batch.
-                writer.start().awaitTermination()
-            marker = self.spark.range(1, numPartitions=1).select(F.lit(_END_OF_TIME).alias("ts"))
-            marker.write.mode("append").parquet(self._end_folder)
-        writer.start().awaitTermination()
-
-    def append_to(self, df: DataFrame, table: str, day_of: str) -> DataFrame:
-        """Run ``df`` into a table partitioned by the day of a column, exactly once, and return the table."""
-        location = f"{self.output}/{table}"
-        dated = df.withColumn(outputs.DAY, utc_day(day_of))
-        self.run(dated.writeStream.format("parquet").partitionBy(outputs.DAY).option("path", location))
-        plain_schema = ", ".join(f"{name} {kind}" for name, kind in dated.dtypes)
-        return self.spark.read.schema(plain_schema).parquet(location).drop(outputs.DAY)
-
-    @property
-    def _end_folder(self) -> str:
-        return f"{self.output}/end_of_input"
+        def write_batch(batch: DataFrame, batch_id: int) -> None:
+            with removed_afterwards(batch.sparkSession):
+                # Stream state moves on only if the batch is read in full.
+                write(materialize(batch) if self.lateness else batch, batch_id)
+
+        if self.lateness:
+            timed = rows.withColumn("read_at", F.now()).withWatermark("read_at", as_interval(self.lateness))
+            rows = timed.dropDuplicatesWithinWatermark(list(schemas.ROW_KEY)).drop("read_at")
+        trigger = {"processingTime": as_interval(self.interval)} if self.interval else {"availableNow": True}
+        writer = rows.writeStream.foreachBatch(write_batch).option("checkpointLocation", f"{self.output}/checkpoint")
+        writer.trigger(**trigger).start().awaitTermination()
+
+    def table(self, name: str, schema: str) -> DataFrame:
+        """A table of this job that is partitioned by day. It is empty until a batch reaches it."""
+        layout = self.spark.createDataFrame([], f"{schema}, {outputs.DAY} date")
+        return outputs.read_like(layout, f"{self.output}/{name}")
+
+    def append_once(self, rows: DataFrame, name: str) -> DataFrame:
+        """Run ``rows``, which have the key and ``ts`` of capture rows, into a table that holds each once."""
+        dated, table = outputs.with_day(rows), f"{self.output}/{name}"
+        self.run(dated, lambda batch, _: outputs.append_missing(batch.distinct(), table, schemas.ROW_KEY))
+        return outputs.read_like(dated, table).drop(outputs.DAY)
 
 
 def as_interval(duration: timedelta) -> str:

@@ -20,7 +20,7 @@ def container_state(stream: CaptureStream) -> DataFrame:
     """Upsert inspections and removals into ``container_state``; rejects go to ``quarantine``.
 
     The newest inspection and the first removal win in whatever order they arrive, so this job
-    keeps no stream state and has no lateness limit. A removal waits in the table for its inspection.
+    needs no stream state. A removal waits in the table for its inspection.
     """
     table = UpsertTable(stream.spark, f"{stream.output}/container_state", _fold)
 
@@ -38,7 +38,7 @@ def container_state(stream: CaptureStream) -> DataFrame:
             inspected = decoded.where(decode.is_valid()).select(*CONTAINER_KEY, "seen")
             table.upsert(inspected.unionByName(removals, allowMissingColumns=True), batch_id)
 
-    stream.run(stream.rows().where(is_ok("container_inspect", "container_remove")).writeStream.foreachBatch(write))
+    stream.run(stream.rows().where(is_ok("container_inspect", "container_remove")), write)
     inspected = table.read().where(F.col("seen").isNotNull())
     shown = [f"seen.{name}" for name in ("name", "image", "running", "exit_code")]
     return inspected.select(*CONTAINER_KEY, *shown, F.col("seen.ts").alias("inspected_at"), "removed_at")

@@ -12,85 +12,72 @@ from datetime import timedelta
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fleetframe.functions.times import utc_day
 from fleetframe.operators import verdicts
 from fleetframe.operators.skew import hot_join
-from fleetframe.schemas import REQUEST_KEY
-from fleetframe.sources import filesystem, outputs
-from fleetframe.sources.scratch import cached
+from fleetframe.schemas import REQUEST_KEY, TRANSFER_OPS
+from fleetframe.sources import outputs
+from fleetframe.sources.scratch import cached, materialize, staged
 from fleetframe.streaming.source import CaptureStream
+from fleetframe.streaming.upserts import Backlog
 
+_BUCKET, _BUCKETS = "key_bucket", 16
 _OUTCOMES = (
     "host string, request_id string, op string, target string, outcome string, error string, "
-    f"error_seq bigint, last_chunk_at timestamp, {outputs.DAY} date"
+    f"error_seq bigint, last_chunk_at timestamp, {_BUCKET} int"
 )
 
 
-def transfer_outcomes(stream: CaptureStream, wait: timedelta = timedelta(days=1)) -> DataFrame:
+def transfer_outcomes(stream: CaptureStream, wait: timedelta) -> DataFrame:
     """Append one row per transfer to the table ``transfer_outcomes``.
 
     A transfer is decided once every chunk up to its first fault or its end is there. Until then it
-    is in the table ``undecided``; after a silence of ``wait`` beyond the lateness limit it is judged
-    on what was seen. Chunks that follow an announcement within that time announce nothing. Time
-    here is that of arrival, so a host with a wrong clock times nothing out.
+    is in the table ``undecided``; after a silence of ``wait`` it is judged on what was seen. Time here
+    is that of arrival, so a host with a wrong clock times nothing out. A run that works off a backlog
+    times out only at its end, as the missing chunks may be in any of the files.
+
+    The table is partitioned by a hash of the transfer's key and is itself the record of what has been
+    announced. So chunks that follow an announcement announce nothing, however much later they come.
     """
-    patience_ms = (wait + stream.lateness) // timedelta(milliseconds=1)
-    announcer = _Announcer(f"{stream.output}/transfer_outcomes", f"{stream.output}/undecided", patience_ms)
-    filesystem.make_folder(stream.spark, announcer.table)
-    stream.run(stream.rows().writeStream.foreachBatch(lambda batch, _: announcer.take(batch)))
-    if stream.end_of_input:
-        announcer.close(stream.spark)
-    return announcer.announced(stream.spark).drop(outputs.DAY)
+    announcer = _Announcer(f"{stream.output}/transfer_outcomes", Backlog(f"{stream.output}/undecided"), wait)
+    chunks = stream.rows().where(F.col("op").isin(*TRANSFER_OPS))
+    stream.run(chunks, lambda batch, _: announcer.take(batch, time_out=bool(stream.interval)))
+    if (spans := announcer.undecided.read(stream.spark)) is not None:
+        announcer.announce(spans, F.lit(stream.end_of_input) | announcer.is_silent())
+    return announcer.announced(stream.spark).drop(_BUCKET)
 
 
 @dataclass
 class _Announcer:
     table: str
-    undecided: str
-    patience_ms: int
-    # The version of ``undecided`` that this run wrote last, and removes once there is a newer one.
-    own_version: filesystem.OwnFolder | None = None
+    undecided: Backlog
+    wait: timedelta
+    # The latest arrival that this run has seen, in epoch milliseconds.
+    now_ms: int = 0
 
     def announced(self, spark: SparkSession) -> DataFrame:
-        return spark.read.schema(_OUTCOMES).parquet(self.table)
-
-    def take(self, rows: DataFrame) -> None:
-        """Announce what ``rows`` decide or time out, and keep the rest. Taking them again changes nothing."""
-        arrived = verdicts.spans_of(rows)
-        if outputs.versions(rows.sparkSession, self.undecided):
-            arrived = arrived.unionByName(outputs.read_current(rows.sparkSession, self.undecided))
-        with cached(verdicts.merge(arrived)) as spans:
-            oldest_ms, newest_ms = _time_range(spans)
-            timed_out = F.unix_millis("last_chunk_at") < newest_ms - self.patience_ms
-            self._announce(spans, F.col("decided") | timed_out, oldest_ms)
-            self._keep(self._unannounced(spans, spans, oldest_ms))
-
-    def close(self, spark: SparkSession) -> None:
-        """Time out every undecided transfer."""
-        if outputs.versions(spark, self.undecided):
-            spans = outputs.read_current(spark, self.undecided)
-            self._announce(spans, F.lit(True), oldest_ms=_time_range(spans)[0])
-            self._keep(spans.limit(0))
-
-    def _announce(self, spans: DataFrame, is_due: Column, oldest_ms: int) -> None:
-        due = verdicts.judge(spans).where(is_due).drop("decided").withColumn(outputs.DAY, utc_day("last_chunk_at"))
-        outputs.append(self._unannounced(due, spans, oldest_ms), self.table, REQUEST_KEY)
-
-    def _keep(self, spans: DataFrame) -> None:
-        spark, superseded = spans.sparkSession, self.own_version
-        self.own_version = outputs.commit(spans, self.undecided, outputs.next_label(spark, self.undecided))
-        if superseded:
-            filesystem.remove_own_folder(spark, superseded)
-
-    def _unannounced(self, df: DataFrame, spans: DataFrame, oldest_ms: int) -> DataFrame:
-        """Recent outcomes are first narrowed to the transfers in ``spans``, so a small batch shuffles few."""
-        first_day = utc_day(F.timestamp_millis(F.lit(oldest_ms - self.patience_ms)))
-        recent = self.announced(df.sparkSession).where(F.col(outputs.DAY) >= first_day)
-        known = recent.join(spans.select(*REQUEST_KEY).distinct(), list(REQUEST_KEY), "left_semi")
-        return hot_join(df, known, REQUEST_KEY, "left_anti")
-
-
-def _time_range(spans: DataFrame) -> tuple[int, int]:
-    """The least and greatest ``last_chunk_at`` in epoch milliseconds; zeros without spans."""
-    heard_ms = F.unix_millis("last_chunk_at")
-    return spans.agg(F.zeroifnull(F.min(heard_ms)), F.zeroifnull(F.max(heard_ms))).first()
+        return outputs.read_like(spark.createDataFrame([], _OUTCOMES), self.table)
+
+    def is_silent(self) -> Column:
+        return F.unix_millis("last_chunk_at") < self.now_ms - self.wait // timedelta(milliseconds=1)
+
+    def take(self, rows: DataFrame, time_out: bool) -> None:
+        """Announce what ``rows`` decide, and keep the rest. Taking them again changes nothing."""
+        spans = materialize(verdicts.merge(self.undecided.added_to(verdicts.spans_of(rows))))
+        self.now_ms = max(self.now_ms, spans.agg(F.max(F.unix_millis("last_chunk_at"))).first()[0] or 0)
+        self.announce(spans, F.col("decided") | (F.lit(time_out) & self.is_silent()))
+
+    def announce(self, spans: DataFrame, is_due: Column) -> None:
+        """The announced keys are read once, and narrowed to those at hand before a small batch shuffles any."""
+        buckets = spans.agg(F.collect_set(_bucket())).first()[0]
+        keys = self.announced(spans.sparkSession).where(F.col(_BUCKET).isin(buckets)).select(*REQUEST_KEY)
+        known = keys.join(spans, list(REQUEST_KEY), "left_semi")
+        with (
+            staged(hot_join(spans, known, REQUEST_KEY, "left_anti")) as unannounced,
+            cached(verdicts.judge(unannounced).where(is_due).drop("decided")) as due,
+        ):
+            outputs.append(due.withColumn(_BUCKET, _bucket()), self.table, REQUEST_KEY, partition_by=_BUCKET)
+            self.undecided.keep(hot_join(unannounced, due, REQUEST_KEY, "left_anti"))
+
+
+def _bucket() -> Column:
+    return F.pmod(F.xxhash64(*REQUEST_KEY), F.lit(_BUCKETS)).cast("int")

@@ -1,4 +1,4 @@
-"""A keyed Parquet table that a stream upserts into."""
+"""Parquet tables that batches keep up to date without overwriting anything."""
 
 from __future__ import annotations
 
@@ -7,7 +7,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
-from fleetframe.sources import outputs
+from fleetframe.sources import filesystem, outputs
 
 
 @dataclass(frozen=True)
@@ -15,8 +15,9 @@ class UpsertTable:
     """A batch writes only the keys it changes; reading folds them onto the last full snapshot.
 
     ``fold`` reduces rows to one per key and must not depend on their order or grouping. A batch
-    therefore costs what it holds, not what the table holds, except for each ``compact_every``-th,
-    which writes a new snapshot. A batch that is replayed after a restart changes nothing.
+    therefore costs what it holds, not what the table holds. Each ``compact_every``-th starts a new
+    generation with a snapshot, and only the last generation is ever listed or read. A batch that is
+    replayed after a restart changes nothing.
     """
 
     spark: SparkSession
@@ -25,15 +26,54 @@ class UpsertTable:
     compact_every: int = 50
 
     def upsert(self, rows: DataFrame, batch_id: int) -> None:
-        outputs.commit_batch(self.fold(rows), f"{self.location}/changes", batch_id)
-        if (batch_id + 1) % self.compact_every == 0:
-            outputs.commit_batch(self.read(), f"{self.location}/snapshots", batch_id)
+        generation, versions = self._last_generation()
+        label = outputs.sequence_label(batch_id)
+        if label <= max(versions, default=""):
+            return
+        if len(versions) >= self.compact_every:
+            rows = rows.unionByName(self.parts())
+        if not 0 < len(versions) < self.compact_every:
+            generation = f"{self.location}/{label}"
+        outputs.commit(self.fold(rows), generation, label)
 
-    def read(self) -> DataFrame:
-        snapshots = outputs.versions(self.spark, f"{self.location}/snapshots")
-        changes = outputs.versions(self.spark, f"{self.location}/changes")
-        base = max(snapshots, default="")
-        folders = [folder for label, folder in changes.items() if label > base] + ([snapshots[base]] if base else [])
-        if not folders:
+    def batches(self) -> int:
+        """The id after that of the last batch that the table holds."""
+        return int(max(self._last_generation()[1], default=-1)) + 1
+
+    def parts(self) -> DataFrame:
+        """The last snapshot and the changes since, not yet folded."""
+        _, versions = self._last_generation()
+        if not versions:
             raise FileNotFoundError(f"No batch has reached {self.location}")
-        return self.fold(self.spark.read.parquet(*folders))
+        return self.spark.read.parquet(*versions.values())
+
+    def read(self) -> DataFrame:
+        return self.fold(self.parts())
+
+    def _last_generation(self) -> tuple[str, dict[str, str]]:
+        for name in reversed(filesystem.names_in(self.spark, self.location)):
+            if versions := outputs.versions(self.spark, f"{self.location}/{name}"):
+                return f"{self.location}/{name}", versions
+        return self.location, {}
+
+
+@dataclass
+class Backlog:
+    """The rows that a stream is still waiting on. Each batch replaces them all."""
+
+    location: str
+    # The version that this run wrote last, and removes once there is a newer one.
+    own_version: filesystem.OwnFolder | None = None
+
+    def read(self, spark: SparkSession) -> DataFrame | None:
+        return outputs.read_current(spark, self.location) if outputs.versions(spark, self.location) else None
+
+    def added_to(self, rows: DataFrame) -> DataFrame:
+        waiting = self.read(rows.sparkSession)
+        return rows if waiting is None else rows.unionByName(waiting)
+
+    def keep(self, rows: DataFrame) -> None:
+        spark, superseded = rows.sparkSession, self.own_version
+        self.own_version = outputs.commit(rows, self.location, outputs.next_label(spark, self.location))
+        if superseded:
+            filesystem.remove_own_folder(spark, superseded)

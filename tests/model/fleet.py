@@ -231,6 +231,15 @@ class Fleet:
             short_id=[doc for doc in docs if doc["Id"][:12] == key],
         )
 
+    def means(self, host, key, at=None):
+        """The id of the container that a key means at a time, if any."""
+        if (host, key) in self.inspections:
+            return key
+        docs = [r.doc for r in self._inspections_by_host[host] if at is None or r.doc["Created"] <= at]
+        named = [(doc["Created"], doc["Id"]) for doc in docs if bare(doc["Name"]) == bare(key)]
+        shortened = [doc["Id"] for doc in docs if doc["Id"][:12] == key]
+        return max(named)[1] if named else shortened[0] if len(shortened) == 1 else None
+
     @cached_property
     def _images_by_host(self):
         return group(self.images.values(), lambda record: record.host)

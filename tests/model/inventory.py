@@ -2,7 +2,7 @@
 
 from collections import Counter
 from datetime import timedelta
-from itertools import combinations, count, pairwise
+from itertools import combinations, count
 
 from tests.model.documents import canonical, effective_env, port_texts
 from tests.model.fleet import bare, first_level, group, millis, order, row_key, tags
@@ -183,37 +183,42 @@ def container_history(fleet):
             yield *key, number, *seen(version[0]), version[0].ts, end, len(version)
 
 
+def _successive_states(fleet, op, state_of):
+    """(list, what was known before it, what is known after it). Only a sound list makes anything be forgotten."""
+    elements = group(fleet.records(op), row_key)
+    for lists in group(fleet.ok_rows(op), lambda row: row.host).values():
+        known = {}
+        for row in lists:
+            records = elements[row_key(row)]
+            before, known = known, state_of([r for r in records if r.doc])
+            if any(r.reason for r in records):
+                known = before | known
+            if row is not lists[0]:
+                yield row, before, known
+
+
 def container_changes(fleet):
-    elements = group(fleet.records("container_list"), row_key)
-    sound = [row for row in fleet.ok_rows("container_list") if not any(r.reason for r in elements[row_key(row)])]
-    for lists in group(sound, lambda row: row.host).values():
-        for earlier, later in pairwise(lists):
-            before, now = ({r.doc["Id"]: r.doc for r in elements[row_key(row)]} for row in (earlier, later))
-            for key, container in (before | now).items():
-                if key not in before or key not in now:
-                    change = "appeared" if key in now else "vanished"
-                elif _is_up(before[key]) != _is_up(container):
-                    change = "started" if _is_up(container) else "stopped"
-                else:
-                    continue
-                yield *row_key(later), key, change, container["Image"], later.ts
+    for row, before, now in _successive_states(fleet, "container_list", lambda rs: {r.doc["Id"]: r.doc for r in rs}):
+        for key, container in (before | now).items():
+            if key not in before or key not in now:
+                change = "appeared" if key in now else "vanished"
+            elif _is_up(before[key]) != _is_up(container):
+                change = "started" if _is_up(container) else "stopped"
+            else:
+                continue
+            yield *row_key(row), key, change, container["Image"], row.ts
 
 
 def tag_changes(fleet):
-    elements = group(fleet.records("image_list"), row_key)
-
-    def holders(row):
-        last = sorted({r.doc["Id"]: r for r in elements[row_key(row)]}.values(), key=lambda r: r.pos)
+    def holders(records):
+        last = sorted({r.doc["Id"]: r for r in records}.values(), key=lambda r: r.pos)
         return {tag: r.doc["Id"] for r in last for tag in tags(r.doc)}
 
-    sound = [row for row in fleet.ok_rows("image_list") if not any(r.reason for r in elements[row_key(row)])]
-    for lists in group(sound, lambda row: row.host).values():
-        for earlier, later in pairwise(lists):
-            before, now = holders(earlier), holders(later)
-            for tag in before | now:
-                if before.get(tag) != now.get(tag):
-                    change = "appeared" if tag not in before else "moved" if tag in now else "vanished"
-                    yield *row_key(later), tag, change, before.get(tag), now.get(tag), later.ts
+    for row, before, now in _successive_states(fleet, "image_list", holders):
+        for tag in before | now:
+            if before.get(tag) != now.get(tag):
+                change = "appeared" if tag not in before else "moved" if tag in now else "vanished"
+                yield *row_key(row), tag, change, before.get(tag), now.get(tag), row.ts
 
 
 def volume_usage(fleet):
@@ -234,16 +239,22 @@ def plan_container_removals(fleet, force=False):
         if (host, user) in fleet.containers:
             entries = i["HostConfig"]["Links"] + i["HostConfig"]["VolumesFrom"]
             dependents.update({(host, fleet.leads_to(host, e.split(":")[0])) for e in entries} - {(host, user)})
-    for row in fleet.table("lookup_keys"):
+    for row in fleet.table("removal_requests"):
         if row.kind == "container":
-            matched_by, found = fleet.find_containers(row.host, row.lookup_key)
+            matched_by, found = fleet.find_containers(row.host, row.removal_key)
             if len(found) != 1:
-                yield row.lookup_id, row.host, None, _verdict(matched_by, found)[0], 0, 0
+                yield row.removal_id, row.host, None, _verdict(matched_by, found)[0], 0, 0, 0
             elif (key := (row.host, found[0]["Id"])) not in fleet.containers:
-                yield row.lookup_id, *key, "unlisted", 0, 0
+                yield row.removal_id, *key, "unlisted", 0, 0, 0
+            elif _is_up(fleet.containers[key].doc) and not _option(row.forced, force):
+                yield row.removal_id, *key, "running", dependents[key], own_volumes[key], 0
             else:
-                outcome = "running" if _is_up(fleet.containers[key].doc) and not force else "removed"
-                yield row.lookup_id, *key, outcome, dependents[key], own_volumes[key]
+                gone = own_volumes[key] if row.remove_volumes else 0
+                yield row.removal_id, *key, "removed", dependents[key], own_volumes[key], gone
+
+
+def _option(given, default):
+    return default if given is None else given
 
 
 def plan_image_removals(fleet, force=False, prune=True):
@@ -252,7 +263,7 @@ def plan_image_removals(fleet, force=False, prune=True):
     listed = fleet.containers.keys() & fleet.inspections.keys()
     users = group(listed, lambda key: (key[0], fleet.inspections[key].doc["Image"]))
 
-    def remove(host, matched_by, image):
+    def remove(host, matched_by, image, force, prune):
         key, names = (host, image["Id"]), len(tags(image))
         if names > 1 and matched_by == "name":
             return "untagged", 1, 0, 0
@@ -269,13 +280,14 @@ def plan_image_removals(fleet, force=False, prune=True):
             gone.append(images[key])
         return "deleted", names, len(gone), sum(layer["Size"] for layer in gone)
 
-    for row in fleet.table("lookup_keys"):
+    for row in fleet.table("removal_requests"):
         if row.kind == "image":
-            matched_by, found = fleet.find_images(row.host, row.lookup_key)
+            matched_by, found = fleet.find_images(row.host, row.removal_key)
             if len(found) == 1:
-                yield row.lookup_id, row.host, found[0]["Id"], *remove(row.host, matched_by, found[0])
+                options = _option(row.forced, force), _option(row.prune, prune)
+                yield row.removal_id, row.host, found[0]["Id"], *remove(row.host, matched_by, found[0], *options)
             else:
-                yield row.lookup_id, row.host, None, _verdict(matched_by, found)[0], 0, 0, 0
+                yield row.removal_id, row.host, None, _verdict(matched_by, found)[0], 0, 0, 0
 
 
 def log_volume_by_image(fleet):

@@ -27,18 +27,22 @@ def dump_text(dump):
 
 
 def ingest_response_dumps(fleet):
-    def as_capture(dump):
-        status = 201 if dump.op == "container_create" else 200
-        return extend(dump, http_status=status, chunked=False, body=dump_text(dump))
-
+    def as_captures(dump):
+        status, text = 201 if dump.op == "container_create" else 200, dump_text(dump)
+        by_line = dump.op in ("image_pull", "image_push", "image_build")
+        for body in text.replace("\r\n", "\n").split("\n") if by_line and text else [text]:
+            yield extend(dump, http_status=status, chunked=by_line or dump.op == "container_logs", body=body)
+
+    tables = {"container_logs": "logs", **{op: table for op, (_, table) in DECODED.items()}}
+    known = group(fleet.table("response_dumps"), lambda dump: dump_text(extend(dump, content=b"")) is not None)
     dumped = Fleet(fleet.data_dir)
-    dumped.rows = [as_capture(dump) for dump in fleet.table("response_dumps")]
-    return ingest_fleet(dumped)
+    dumped.rows = [row for dump in known[True] for row in as_captures(dump)]
+    return ingest_fleet(dumped, [(tables[dump.op], dump, False) for dump in known[False] if dump.op in tables])
 
 
-def ingest_fleet(fleet):
+def ingest_fleet(fleet, unreadable=()):
     entries = [(DECODED[r.op][1], r, bool(r.doc)) for r in fleet.records(*DECODED)]
-    entries += [("logs", chunk, True) for chunk in fleet.chunks]
+    entries += [("logs", chunk, True) for chunk in fleet.chunks] + list(unreadable)
     for key, members in group(entries, lambda entry: (entry[0], entry[1].ts.date())).items():
         accepted = sum(valid for _, _, valid in members)
         yield *key, accepted, len(members) - accepted, len({record.host for _, record, _ in members})

@@ -7,7 +7,19 @@ from datetime import datetime, timedelta, timezone
 from itertools import groupby
 
 from tests.model.documents import canonical, trim
-from tests.model.fleet import MESSAGES, TRANSFERS, bare, group, is_ok, is_safe, millis, order, registry_of, row_key
+from tests.model.fleet import (
+    MESSAGES,
+    TRANSFERS,
+    Fleet,
+    bare,
+    group,
+    is_ok,
+    is_safe,
+    millis,
+    order,
+    registry_of,
+    row_key,
+)
 
 CHANNELS = ("stdout", "stderr")
 
@@ -52,13 +64,31 @@ def api_error_rollup(fleet):
 def failed_call_messages(fleet):
     outcomes = {row[:2]: row[-1] for row in classify_api_calls(fleet)}
 
-    def key(row):
-        text = trim(row.body or "")
-        message = re.sub("[0-9]+", "#", text.replace(row.target, "<target>") if row.target else text)
-        return row.op, row.http_status, outcomes[row.host, row.request_id], message
-
-    for values, rows in group((row for row in fleet.rows if row.seq == 0 and not is_ok(row)), key).items():
-        yield *values, len(rows), len({row.host for row in rows}), rows[0].ts, rows[-1].ts
+    def key(call):
+        text = trim("".join(row.body or "" for row in call.rows if not is_ok(row)))
+        if call.target:
+            text = re.sub(rf"(?<![\w-]){re.escape(call.target)}(?![\w-])", "<target>", text)
+        return call.op, call.http_status, outcomes[call.host, call.request_id], re.sub("[0-9]+", "#", text)
+
+    for values, calls in group((call for call in fleet.requests.values() if not call.ok), key).items():
+        times = [call.ts for call in calls]
+        yield *values, len(calls), len({call.host for call in calls}), min(times), max(times)
+
+
+def restart_loops(fleet):
+    both = Fleet(fleet.data_dir)
+    both.rows = sorted({row_key(row): row for row in fleet.rows + fleet.table("staging_captures")}.values(), key=order)
+    starts = both.requests_of("container_start", "container_restart")
+    for key, calls in group(starts, lambda call: (call.host, both.means(call.host, call.target, call.start))).items():
+        series = []
+        for start in sorted(call.start for call in calls if call.ok and key[1] is not None):
+            if not series or start - series[-1][-1] > timedelta(minutes=5):
+                series.append([])
+            series[-1].append(start)
+        for times in (times for times in series if len(times) >= 5):
+            doc, failed = both.inspections[key].doc, sum(not c.ok and times[0] <= c.start <= times[-1] for c in calls)
+            policy = doc["HostConfig"]["RestartPolicy"]["Name"].replace("-", "_") or "never"
+            yield *key, times[0], times[-1], len(times), failed, doc["Config"]["Image"], policy
 
 
 def capture_completeness(fleet):
@@ -299,6 +329,15 @@ def follow_logs(fleet):
     return [row for row in ingest_logs(fleet) if row[4] in CHANNELS and row[5] >= _march(5)]
 
 
+def follow_container_logs(fleet):
+    keys = [row for row in fleet.table("lookup_keys") if row.kind == "container"]
+    followed = {(row.host, fleet.means(row.host, row.lookup_key)) for row in keys}
+    for c in fleet.chunks:
+        owner = fleet.means(c.host, c.container, c.ts)
+        if owner is not None and (c.host, owner) in followed and c.channel in CHANNELS:
+            yield *row_key(c), owner, c.channel, c.ts, f"{c.ts:%Y-%m-%dT%H:%M:%S.%fZ} {c.text}"
+
+
 def filter_logs(fleet):
     wanted = {
         (row.host, row.lookup_key)

@@ -346,6 +346,18 @@ class _Generator:
         superseded = [image("a", tags=["dropped"]), image("x", tags=["x", "y"]), image("a", tags=["a:latest", "y"])]
         self.rows.append(capture("image_list", "earlier", superseded, host="far", ts=at(-1)))
 
+    def staging_host(self):
+        """One name passes through all containers, which are started again and again under any of their keys."""
+        for number, container_id in enumerate(IDS):
+            doc = inspection(container_id, Name="/app", Created=f"{at(number // 2 * 3000):%Y%m%dT%H%M%S}.0Z")
+            yield capture("container_inspect", f"inspect-{number}", doc, host="staging")
+        seconds = -1000
+        for number in range(300):
+            seconds += self.pick(0, 20, 20, 60, 300, self.rarely([300.000001], 100, 0.5))
+            op, status = self.pick("container_start", "container_restart"), self.rarely([500], 204)
+            target = self.pick("app", "/app", "app", self.container_key())
+            yield capture(op, number, host="staging", ts=at(seconds), target=target, http_status=status)
+
     def login_file(self):
         def entry():
             credentials = self.pick(
@@ -458,4 +470,14 @@ class _Generator:
                 ]
             ),
             "response_dumps": numbered("dump_id", 200, self.dump),
+            "removal_requests": numbered(
+                "removal_id",
+                300,
+                lambda: {name: self.pick(None, True, False) for name in ("forced", "prune", "remove_volumes")}
+                | self.pick(
+                    {"kind": "container", "removal_key": self.container_key()},
+                    {"kind": "image", "removal_key": image_key()},
+                ),
+            ),
+            "staging_captures": with_repeats(list(self.staging_host())),
         }

@@ -27,8 +27,11 @@ def parse(line):
 @pytest.mark.parametrize(
     ("line", "expected"),
     [
-        ("tail_logs", {"limit": 20}),
-        ("tail_logs --no-limit", {"limit": None}),
+        ("tail_logs", {"limit": None}),
+        ("tail_logs --limit 20", {"limit": 20}),
+        ("filter_logs --containers h1/db h2//web", {"containers": ["h1/db", "h2//web"], "since": None}),
+        ("list_images --output-dir out --no-show-all", {"show_all": False}),
+        ("migrate_specs --output-dir out", {"config_rules": (), "host_rules": ()}),
         ("similar_hosts --threshold 0.8", {"threshold": 0.8}),
         ("filter_logs --no-stdout --since 2025-03-09T12:00", {"stdout": False, "since": datetime(2025, 3, 9, 12)}),
         ("upsert_container_inventory --output-dir out --before 2025-03-09", {"before": date(2025, 3, 9)}),
@@ -46,6 +49,7 @@ def test_parameters_become_options(line, expected):
         "no_such_job --data-dir data",
         "ingest_fleet --data-dir data",
         "follow_logs --data-dir data --output-dir out --lateness soon",
+        "rewrite_host_configs --data-dir data",
         "rewrite_host_configs --data-dir data --rules no-such-file.json",
     ],
 )
@@ -64,7 +68,7 @@ def test_a_result_is_saved_and_intermediate_tables_are_removed(spark, odd, run,
     monkeypatch.setattr(scratch, "_shared_root", lambda session: str(shared))
     of_another_job = scratch.materialize(spark.range(3))
 
-    run(f"tail_logs --data-dir {odd.data_dir} --no-limit --save {tmp_path}/tails")
+    run(f"tail_logs --data-dir {odd.data_dir} --save {tmp_path}/tails")
     assert_same_rows(rows_of(spark.read.parquet(f"{tmp_path}/tails")), traffic.tail_logs(odd, None))
     assert len(list(shared.glob("fleetframe/*/*"))) == 1
     assert of_another_job.count() == 3
@@ -75,7 +79,8 @@ def test_loaded_files_are_a_data_folder(spark, odd, run, tmp_path, capsys):
     assert "capture_date" in capsys.readouterr().out
     run(f"transfer_outcomes --data-dir {tmp_path}/data --output-dir {tmp_path}/out")
     assert_matches_model("transfer_outcomes", outputs.read_current(spark, f"{tmp_path}/out/transfer_outcomes"), odd)
-    run(f"follow_logs --data-dir {tmp_path}/data --output-dir {tmp_path}/live --save {tmp_path}/followed")
+    follow = f"follow_logs --since 2025-03-05T00:00Z --data-dir {tmp_path}/data"
+    run(f"{follow} --output-dir {tmp_path}/live --save {tmp_path}/followed")
     assert_matches_model("follow_logs", spark.read.parquet(f"{tmp_path}/followed"), odd)
 
 

@@ -4,13 +4,11 @@ import random
 
 import pytest
 
-from fleetframe.catalog import jobs
-from fleetframe.operators import dependencies
-from fleetframe.plans import containers, inputs
 from fleetframe.sources import scratch
 from tests.builders import capture, image, inspection, write_data
 from tests.compare import assert_matches_model
 from tests.model.fleet import Fleet
+from tests.settings import jobs
 
 CHAIN = 300
 
@@ -39,7 +37,7 @@ def dependency_maps():
     rng = random.Random(4)
     yield "chain", chain
     yield "chain-into-loop", chain | {names[0]: [names[4]]}
-    yield "ladder", {name: names[max(n - 2, 0) : n] for n, name in enumerate(names[:8])}
+    yield "ladder", {name: names[max(n - 2, 0) : n] for n, name in enumerate(names)}
     yield "hub", {name: [names[0]] for name in names[1:60]} | {names[0]: names[60:65]} | dict.fromkeys(names[60:65], [])
     yield "acyclic", {name: rng.sample(names[:n], min(n, rng.randrange(3))) for n, name in enumerate(names[:30])}
     yield "tangled", {name: rng.sample(names[:30], rng.randrange(3)) for name in names[:30]}
@@ -78,23 +76,9 @@ def passes(monkeypatch):
 
 
 @pytest.mark.parametrize(
-    "name", ["image_ancestry", "image_prune_plan", "base_image_impact", "link_groups", "inherited_mounts"]
+    "name",
+    ["image_ancestry", "image_prune_plan", "base_image_impact", "link_groups", "link_start_order", "inherited_mounts"],
 )
 def test_long_chains_take_few_passes(spark, shapes, name, passes):
     assert_matches_model(name, jobs()[name](spark, shapes.data_dir), shapes)
     assert 0 < passes() <= CHAIN.bit_length() + 4
-
-
-@pytest.mark.parametrize("task_edges", [0, 40])
-def test_hosts_too_large_for_one_task_are_ordered_by_joins(spark, shapes, task_edges, passes):
-    wiring = scratch.materialize(dependencies.wiring(inputs.current_inspections(spark, shapes.data_dir)))
-    assert_matches_model("link_start_order", dependencies.start_order(wiring, task_edges), shapes)
-    assert 0 < passes() <= CHAIN.bit_length() + 4
-
-
-def test_small_hosts_are_ordered_without_passes_even_in_a_long_ladder(spark, shapes, tmp_path, passes):
-    rungs = [inspection(f"r{n}", HostConfig={"Links": [f"r{n - 1}", f"r{n - 2}"]}) for n in range(CHAIN)]
-    captures = [*map(vars, shapes.rows), *(capture("container_inspect", doc["Id"], doc) for doc in rungs)]
-    fleet = Fleet(write_data(tmp_path, captures=captures))
-    assert_matches_model("link_start_order", containers.link_start_order(spark, fleet.data_dir), fleet)
-    assert passes() == 0

@@ -2,8 +2,8 @@
 
 import pytest
 
-from fleetframe.catalog import jobs
 from tests.compare import assert_matches_model, expected_rows
+from tests.settings import jobs
 
 JOBS = jobs()
 EXACT = [name for name in JOBS if expected_rows(name)]

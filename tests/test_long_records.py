@@ -5,10 +5,10 @@ import json
 
 import pytest
 
-from fleetframe.catalog import jobs
 from tests.builders import capture, image, listed_container, write_data
 from tests.compare import assert_matches_model
 from tests.model.fleet import Fleet
+from tests.settings import jobs
 
 LENGTH = 20_000
 

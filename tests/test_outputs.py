@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from fleetframe.plans import containers, ingestion, inventory, loading, rollouts
 from fleetframe.sources import filesystem, outputs, scratch
-from tests.builders import at, capture, write_data
+from tests.builders import at, capture, listed_container, write_data
 from tests.compare import assert_matches_model, assert_same_rows, rows_of
 from tests.model import inventory as expected_inventory
 from tests.model.fleet import DECODED
@@ -46,7 +46,7 @@ def test_an_unfinished_write_leaves_the_earlier_version_current(spark, tmp_path)
 def test_ingest_resumes_after_a_stop_and_takes_in_further_captures(spark, odd, tmp_path, monkeypatch):
     output = f"{tmp_path}/tables"
     first_half = write_data(f"{tmp_path}/half", captures=[vars(row) for row in odd.table("captures")][::2])
-    stop_at_call(monkeypatch, "append_missing", 4)
+    stop_at_call(monkeypatch, "missing_from", 4)
     with pytest.raises(Stopped):
         ingestion.ingest_fleet(spark, first_half, output)
     assert_matches_model("ingest_fleet", ingestion.ingest_fleet(spark, odd.data_dir, output), odd)
@@ -90,16 +90,13 @@ def test_inventory_resumes_without_rereading_finished_days(spark, odd, tmp_path,
     stop_at_call(monkeypatch, "commit", 3)
     with pytest.raises(Stopped):
         inventory.upsert_container_inventory(spark, odd.data_dir, output)
-    finished = inventory.finished_days(spark, output)
-    assert len(finished) == 2
+    merged = sorted({row.received_at.date() for row in odd.ok_rows("container_list")})[:2]
 
-    # If rows of finished days were read again, these renamed ones would show up as new hosts.
-    rows = [
-        vars(row) | ({"host": "reread"} if row.received_at.date() in finished else {}) for row in odd.table("captures")
-    ]
+    # If the lists of the merged days were decoded again, this made-up container would show up.
+    changed = {"body": json.dumps([listed_container("reread")])}
+    rows = [vars(row) | (changed if row.received_at.date() in merged else {}) for row in odd.table("captures")]
     data_dir = write_data(f"{tmp_path}/data", captures=rows)
     inventory.upsert_container_inventory(spark, data_dir, output, before=date(2025, 3, 10))
-    assert max(inventory.finished_days(spark, output)) < date(2025, 3, 10)
     for _ in range(2):
         assert_matches_model(
             "upsert_container_inventory", inventory.upsert_container_inventory(spark, data_dir, output), odd
@@ -109,6 +106,28 @@ def test_inventory_resumes_without_rereading_finished_days(spark, odd, tmp_path,
     )
 
 
+def test_inventory_takes_in_the_rest_of_a_merged_day_and_writes_only_that(spark, tmp_path):
+    lists = [
+        capture("container_list", "other", [listed_container("still")], host="h2"),
+        capture("container_list", "first", [listed_container("gone"), listed_container("kept")]),
+        capture("container_list", "second", [listed_container("kept")], ts=at(60)),
+    ]
+    for delivered in (lists[:2], lists):
+        data_dir = write_data(tmp_path / str(len(delivered)), captures=delivered)
+        table = inventory.upsert_container_inventory(spark, data_dir, f"{tmp_path}/out")
+    shown = sorted(rows_of(table.select("container_id", "sightings", "present")))
+    assert shown == [("gone", 1, False), ("kept", 2, True), ("still", 1, True)]
+    last_batch = max(tmp_path.glob("out/inventory/*/*"))
+    assert set(pq.read_table(last_batch)["container_id"].to_pylist()) == {"kept", None}
+
+
+def test_a_load_leaves_no_staging_behind(spark, odd, tmp_path, monkeypatch):
+    monkeypatch.setattr(scratch, "_shared_root", lambda session: f"{tmp_path}/shared")
+    ingestion.quarantine_records(spark, odd.data_dir, f"{tmp_path}/out")
+    assert not list(tmp_path.glob("shared/**/*.parquet")) and not list(tmp_path.glob("out/staging*"))
+    assert outputs.read_current(spark, f"{tmp_path}/out/valid/containers").count() == len(odd.valid("container_list"))
+
+
 def test_listing_quarantines_the_bad_elements_of_the_newest_lists(spark, odd, tmp_path):
     containers.list_containers(spark, odd.data_dir, str(tmp_path))
     newest = odd.newest_lists("container_list")

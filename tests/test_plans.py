@@ -4,8 +4,8 @@ import re
 
 import pytest
 
-from fleetframe.catalog import jobs
 from tests.compare import plan_of
+from tests.settings import jobs
 
 JOBS = jobs()
 
@@ -21,7 +21,7 @@ JOBS = jobs()
         ("image_tag_index", 1, 1),
         ("image_usage", 1, 2),
         ("ingest_containers", 1, 2),
-        ("tail_logs", 0, 2),
+        ("tail_logs", 0, 1),
         ("registry_reliability", 1, 6),
         ("build_outcomes", 1, 5),
     ],
@@ -43,6 +43,7 @@ def test_jobs_about_calls_never_read_bodies(spark, odd, name):
     [
         ("image_usage", ["EqualTo(op,container_list)", "EqualTo(http_status,200)"]),
         ("ingest_inspections", ["EqualTo(op,container_inspect)"]),
+        ("build_outcomes", ["[IsNotNull(op), EqualTo(op,image_build)]"]),
         ("filter_logs", ["EqualTo(op,container_logs)", "EqualTo(channel,stdout)", "GreaterThanOrEqual(ts,"]),
     ],
 )
@@ -51,6 +52,12 @@ def test_filters_reach_the_scan(spark, odd, name, conditions):
     assert all(condition in pushed for condition in conditions)
 
 
+def test_rows_of_other_operations_are_read_only_for_keys_and_numbers(spark, odd):
+    plan = plan_of(JOBS["build_outcomes"](spark, odd.data_dir))
+    (columns,) = re.findall(r"PushedFilters: .*Not\(EqualTo\(op,image_build\)\).*\nReadSchema: (.*)", plan)
+    assert re.findall(r"(\w+):string", columns) == ["host", "op", "request_id"]
+
+
 @pytest.mark.parametrize("name", ["image_usage", "container_env", "tail_logs"])
 def test_newest_rows_are_picked_before_the_shuffle(spark, odd, name):
-    assert re.search(r"row_number\(\), \d+, Partial", plan_of(JOBS[name](spark, odd.data_dir)))
+    assert re.search(r"(row_number|dense_rank)\(.*\), \d+, Partial", plan_of(JOBS[name](spark, odd.data_dir)))

@@ -32,12 +32,12 @@ IMAGE_REMOVALS = {
     "off-loop": ("deleted", 0, 1, 10),
     None: ("not_found", 0, 0, 0),
 }
-# Per key: outcome, dependents and own volumes.
+# Per key: outcome, dependents, own volumes and removed volumes.
 CONTAINER_REMOVALS = {
-    "db": ("running", 1, 1),
-    "/web": ("removed", 0, 0),
-    "old": ("unlisted", 0, 0),
-    "nobody": ("not_found", 0, 0),
+    "db": ("running", 1, 1, 0),
+    "/web": ("removed", 0, 0, 0),
+    "old": ("unlisted", 0, 0, 0),
+    "nobody": ("not_found", 0, 0, 0),
 }
 KEYS = [*(("image", key) for key in IMAGE_REMOVALS), *(("container", key) for key in CONTAINER_REMOVALS)]
 
@@ -60,7 +60,7 @@ def host(tmp_path_factory):
     earlier_images = [image("root", tags=["base"]), image("v1", tags=["app:latest", "retired"]), *IMAGES[5:7]]
     captures = [
         capture("image_list", "first", earlier_images),
-        capture("image_list", "unsound", [{"Id": "incomplete"}], ts=at(1)),
+        capture("image_list", "unsound", [{"Id": "incomplete"}, IMAGES[4], IMAGES[7]], ts=at(1)),
         capture("image_list", "last", IMAGES, ts=at(2)),
         capture("container_list", "list", [listed_container("db"), listed_container("web", Status="Exited (0)")]),
         *(capture("container_inspect", doc["Id"], doc) for doc in inspections),
@@ -69,12 +69,15 @@ def host(tmp_path_factory):
             for seq, channel in enumerate(["stdout", "stdout", "stdout", "stderr"])
         ),
     ]
-    keys = [{"lookup_id": n, "host": "h1", "kind": kind, "lookup_key": key} for n, (kind, key) in enumerate(KEYS)]
-    return Fleet(write_data(tmp_path_factory.mktemp("host"), captures=captures * 2, lookup_keys=keys))
+    requests = [
+        {"removal_id": n, "host": "h1", "kind": kind, "removal_key": key, "remove_volumes": True}
+        for n, (kind, key) in enumerate(KEYS)
+    ]
+    return Fleet(write_data(tmp_path_factory.mktemp("host"), captures=captures * 2, removal_requests=requests))
 
 
 def by_key(rows):
-    return {KEYS[lookup_id][1]: tuple(verdict) for lookup_id, _, _, *verdict in rows}
+    return {KEYS[removal_id][1]: tuple(verdict) for removal_id, _, _, *verdict in rows}
 
 
 @pytest.mark.parametrize(
@@ -91,7 +94,7 @@ def test_image_removals(spark, host, side_by_side, options, differences):
     assert_same_rows(rows, inventory.plan_image_removals(host, **options))
 
 
-@pytest.mark.parametrize(("force", "differences"), [(False, {}), (True, {"db": ("removed", 1, 1)})])
+@pytest.mark.parametrize(("force", "differences"), [(False, {}), (True, {"db": ("removed", 1, 1, 1)})])
 def test_container_removals(spark, host, side_by_side, force, differences):
     def plan(force, **_):
         return rows_of(containers.plan_container_removals(spark, host.data_dir, force=force))
@@ -110,15 +113,25 @@ def test_volumes_are_owned_shared_or_left_behind(spark, host):
     ]
 
 
-def test_tag_changes_pass_over_an_unsound_list(spark, host):
+def test_an_unsound_list_shows_new_and_moved_tags_but_no_vanished_ones(spark, host):
     assert sorted(rows_of(images.tag_changes(spark, host.data_dir).drop("host", "seq"))) == [
-        ("last", "app:latest", "moved", "v1", "leaf", at(2)),
-        ("last", "idle:latest", "appeared", None, "idle", at(2)),
         ("last", "retired:latest", "vanished", "v1", None, at(2)),
+        ("unsound", "app:latest", "moved", "v1", "leaf", at(1)),
+        ("unsound", "idle:latest", "appeared", None, "idle", at(1)),
     ]
 
 
 @pytest.mark.parametrize(("tail", "lines"), [(0, []), (2, ["line 1", "line 2"])])
 def test_the_tail_is_taken_after_the_other_filters(spark, host, tail, lines):
-    fetched = logs.filter_logs(spark, host.data_dir, since=None, timestamps=False, tail=tail)
+    fetched = logs.filter_logs(spark, host.data_dir, containers=["h1/db"], tail=tail)
     assert sorted(row.line for row in fetched.collect()) == lines
+
+
+@pytest.mark.parametrize(("any_name", "chunks"), [(False, 0), (True, 3)])
+def test_logs_are_found_under_another_name_only_on_request(spark, host, any_name, chunks):
+    assert logs.filter_logs(spark, host.data_dir, containers=["h1//db"], any_name=any_name).count() == chunks
+
+
+def test_one_listing_can_be_asked_for(spark, host):
+    listing = containers.list_containers(spark, host.data_dir, show_all=False)
+    assert rows_of(listing.select("show_all", "container_id")) == [(False, "db")]

@@ -4,6 +4,7 @@ import pytest
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
+from examples.rewrite_rules import config_policy, host_policy
 from fleetframe.functions import flat
 from fleetframe.operators import decode, rewrites
 from fleetframe.plans import rollouts
@@ -71,9 +72,10 @@ def test_an_invalid_value_fails_the_job(specs):
 
 
 def test_migrated_specs_are_valid_and_migrating_again_changes_no_setting(spark, odd, tmp_path):
-    def settings(data_dir, **rules):
-        return rows_of(rollouts.rewrite_container_configs(spark, data_dir, **rules).drop("matched"))
+    def settings(data_dir, rules=config_policy):
+        return rows_of(rollouts.rewrite_container_configs(spark, data_dir, rules=rules).drop("matched"))
 
-    migrated = write_data(tmp_path, container_specs=rollouts.migrate_specs(spark, odd.data_dir).toArrow().to_pylist())
+    specs = rollouts.migrate_specs(spark, odd.data_dir, config_rules=config_policy, host_rules=host_policy)
+    migrated = write_data(tmp_path, container_specs=specs.toArrow().to_pylist())
     assert_same_rows(settings(migrated, rules=[]), settings(odd.data_dir))
     assert_same_rows(settings(migrated), settings(odd.data_dir))

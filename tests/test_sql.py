@@ -6,10 +6,10 @@ import duckdb
 import pytest
 
 from fleetframe import schemas
-from fleetframe.catalog import jobs
 from fleetframe.plans import sql
 from fleetframe.sources.tables import table_path
 from tests.compare import assert_same_rows, rows_of
+from tests.settings import jobs
 
 
 @pytest.fixture(scope="module")

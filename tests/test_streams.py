@@ -1,19 +1,20 @@
 """Streams give the batch answer across batch boundaries, repeats, restarts and replays."""
 
+import random
 from datetime import timedelta
 from pathlib import Path
 
 import pytest
 
-from fleetframe.catalog import jobs
-from fleetframe.plans import streams
+from fleetframe.plans import inputs, streams
 from fleetframe.sources import outputs
 from fleetframe.streaming.upserts import UpsertTable
-from tests.builders import at, capture, write_rows
+from tests.builders import at, capture, inspection, write_data, write_rows
 from tests.compare import assert_matches_model, assert_same_rows, rows_of
-from tests.model.fleet import MESSAGES
+from tests.model.fleet import MESSAGES, Fleet, group
+from tests.settings import jobs
 
-STREAMS = [name for name, job in jobs().items() if job.__module__ == streams.__name__]
+STREAMS = [name for name, job in jobs().items() if job.func.__module__ == streams.__name__]
 HOUR = 3600
 
 
@@ -39,8 +40,20 @@ class Feed:
         last.unlink()
         last.with_name(f".{last.name}.crc").unlink(missing_ok=True)
 
-    def state_rows(self):
-        return self.spark.read.format("statestore").load(f"{self.output}/checkpoint").count()
+
+def feed_of(spark, folder, name, fleet):
+    """A feed for any of the jobs. One that follows chosen containers knows the whole fleet's beforehand."""
+    known = {"containers": inputs.wanted_containers(spark, fleet.data_dir, None), "inspections_dir": fleet.data_dir}
+    return Feed(spark, folder / name, jobs()[name], **known if name == "follow_container_logs" else {})
+
+
+@pytest.fixture(scope="module")
+def one_host_ahead(sample, tmp_path_factory):
+    """The sample tables, with the clock of one host 30 days ahead."""
+    rows = [vars(row) for row in sample.table("captures")]
+    rows = [row | {"ts": row["ts"] + timedelta(days=30 * (row["host"] == rows[0]["host"]))} for row in rows]
+    keys = [vars(row) for row in sample.table("lookup_keys")]
+    return Fleet(write_data(tmp_path_factory.mktemp("ahead"), captures=rows, lookup_keys=keys))
 
 
 @pytest.mark.parametrize("name", STREAMS)
@@ -48,7 +61,7 @@ def test_batches_restarts_and_replays_change_nothing(spark, odd, tmp_path, side_
     rows = [vars(row) for row in odd.table("captures")]
 
     def interrupted_run(name):
-        feed = Feed(spark, tmp_path / name, jobs()[name], lateness=timedelta(days=30))
+        feed = feed_of(spark, tmp_path, name, odd)
         feed.deliver(*rows[0::3]).run()
         feed.forget_last_commit()
         feed.deliver(*rows[1::3], *rows[0::9]).deliver(*rows[2::3])
@@ -59,21 +72,41 @@ def test_batches_restarts_and_replays_change_nothing(spark, odd, tmp_path, side_
 
     quarantined = {"stream_messages": MESSAGES, "stream_container_state": ["container_inspect"]}.get(name)
     if quarantined:
-        stored = outputs.read_all(spark, location) if name == "stream_messages" else spark.read.parquet(location)
+        stored = spark.read.parquet(location)
         expected = [
             (r.host, r.request_id, r.seq, r.pos, r.reason, r.body) for r in odd.records(*quarantined) if r.reason
         ]
         assert_same_rows(rows_of(stored.select("host", "request_id", "seq", "pos", "error_reason", "body")), expected)
 
 
-def test_transfers_are_announced_when_decided_and_forgotten_later(spark, tmp_path):
+@pytest.mark.exhaustive
+@pytest.mark.parametrize("order", ["reversed", "shuffled"])
+@pytest.mark.parametrize("name", STREAMS)
+def test_any_order_of_days_and_a_wrong_clock_lose_nothing(spark, one_host_ahead, tmp_path, side_by_side, name, order):
+    by_day = group(map(vars, one_host_ahead.table("captures")), lambda row: row["received_at"].date())
+
+    def interrupted_run(name, order):
+        days = sorted(by_day, reverse=True)
+        if order == "shuffled":
+            random.Random(1).shuffle(days)
+        feed = feed_of(spark, tmp_path / order, name, one_host_ahead)
+        for number, day in enumerate(days):
+            feed.deliver(*by_day[day])
+            if number == 5:
+                feed.run(max_files_per_batch=1)
+        return feed.run(max_files_per_batch=1, end_of_input=True)
+
+    assert_matches_model(name, side_by_side(interrupted_run), one_host_ahead)
+
+
+def test_transfers_are_announced_once_when_decided_or_timed_out(spark, tmp_path):
     def chunk(request_id, seq, body="", seconds=0, is_last=False):
         return capture("image_pull", request_id, body, seq=seq, ts=at(seconds), is_last=is_last)
 
     def announced():
         return sorted(rows_of(feed.run().select("request_id", "outcome", "error_seq")))
 
-    feed = Feed(spark, tmp_path, streams.stream_transfer_outcomes, lateness=timedelta(hours=1), wait=timedelta(hours=1))
+    feed = Feed(spark, tmp_path, streams.stream_transfer_outcomes, wait=timedelta(hours=2))
     feed.deliver(
         chunk("whole", 0, is_last=True), chunk("gap", 0), chunk("gap", 2, {"error": "second"}), chunk("stalled", 0)
     )
@@ -87,6 +120,9 @@ def test_transfers_are_announced_when_decided_and_forgotten_later(spark, tmp_pat
     assert announced() == [("gap", "failed", 1), ("stalled", "incomplete", None), ("whole", "succeeded", None)]
     assert rows_of(outputs.read_current(spark, f"{feed.output}/undecided").select("request_id")) == [("later",)]
 
+    feed.deliver(*(chunk(request_id, 9, seconds=30 * 24 * HOUR) for request_id in ("gap", "stalled", "whole")))
+    assert [row[0] for row in announced()] == ["gap", "later", "stalled", "whole"]
+
 
 def test_a_fault_decides_only_once_every_chunk_before_it_is_there(spark, tmp_path):
     cases = [(fault, lost) for fault in (0, 63, 64, 130) for lost in (0, 1, 63, 64, 65, 129, 131) if fault != lost]
@@ -102,32 +138,49 @@ def test_a_fault_decides_only_once_every_chunk_before_it_is_there(spark, tmp_pat
     assert len(outputs.versions(spark, f"{feed.output}/undecided")) == 1
 
 
-def test_a_late_chunk_joins_two_bursts_and_closed_bursts_leave_no_state(spark, tmp_path):
+def test_a_chunk_of_any_age_joins_two_bursts_even_across_midnight(spark, tmp_path):
     def chunk(seq, seconds):
         return capture("container_logs", "r", "é", seq=seq, ts=at(seconds), target="c", channel="stderr")
 
-    feed = Feed(spark, tmp_path, streams.stream_stderr_bursts, lateness=timedelta(hours=1))
-    assert feed.deliver(chunk(0, 0), chunk(2, 600)).run().count() == 0
-    bursts = feed.deliver(chunk(1, 300), chunk(3, 2 * HOUR)).run()
-    assert rows_of(bursts) == [("h1", "c", at(0), at(600), 3, 6)]
-    assert feed.state_rows() == 1
+    feed = Feed(spark, tmp_path, streams.stream_stderr_bursts)
+    assert feed.deliver(chunk(0, HOUR - 400), chunk(2, HOUR + 200), chunk(9, 900 * HOUR)).run().count() == 0
+    assert rows_of(feed.deliver(chunk(1, HOUR - 100)).run()) == [("h1", "c", at(HOUR - 400), at(HOUR + 200), 3, 6)]
+    assert rows_of(feed.deliver(chunk(3, HOUR + 500)).run()) == [("h1", "c", at(HOUR - 400), at(HOUR + 500), 4, 8)]
 
 
-def test_open_windows_are_visible_and_closed_ones_leave_no_state(spark, tmp_path):
-    feed = Feed(spark, tmp_path, streams.stream_call_windows, lateness=timedelta(hours=1))
-    assert feed.deliver(capture("ping", 1)).run().count() == 4
-    assert feed.deliver(capture("ping", 2, ts=at(5 * HOUR))).run().count() == 8
-    assert feed.state_rows() == 4
+def test_a_clock_far_ahead_silences_no_other_host_and_untouched_days_are_not_read(spark, tmp_path):
+    feed = Feed(spark, tmp_path, streams.stream_call_windows)
+    assert feed.deliver(capture("ping", 1), capture("ping", 1, host="ahead", ts=at(720 * HOUR))).run().count() == 8
+    # Corrupted on purpose, so that reading that day again would fail the job.
+    Path(feed.output, "events/capture_date=2025-04-06/broken.parquet").write_text("not Parquet")
+    assert sorted(row.calls for row in feed.deliver(capture("ping", 2)).run().collect()) == [1] * 4 + [2] * 4
 
 
-def test_an_unstarted_container_is_reported_once_its_wait_is_over(spark, tmp_path):
-    feed = Feed(spark, tmp_path, streams.stream_start_latency, lateness=timedelta(minutes=1))
-    assert feed.deliver(capture("container_create", 1, {"Id": "idle"})).run().count() == 0
-    later = [
-        capture("container_create", 2, {"Id": "next"}, ts=at(HOUR)),
-        capture("container_start", 3, target="next", ts=at(HOUR)),
-    ]
-    assert rows_of(feed.deliver(*later).run().select("container_id", "timed_out")) == [("idle", True)]
+def test_an_unstarted_container_is_reported_once_its_wait_is_over_and_corrected_by_a_late_start(spark, tmp_path):
+    def reported(*rows):
+        return sorted(rows_of(feed.deliver(*rows).run().select("container_id", "timed_out")))
+
+    feed = Feed(spark, tmp_path, streams.stream_start_latency)
+    from_a_wrong_clock = capture("ping", 2, ts=at(900 * HOUR), received_at=at(1))
+    assert reported(capture("container_create", 1, {"Id": "idle"}), from_a_wrong_clock) == []
+    assert reported(capture("ping", 3, ts=at(HOUR))) == [("idle", True)]
+    assert outputs.read_current(spark, f"{feed.output}/waiting").isEmpty()
+    late_start = capture("container_start", 4, target="idle", ts=at(5), received_at=at(900 * HOUR))
+    assert reported(late_start) == [("idle", False)]
+
+
+def test_a_reused_name_follows_its_latest_bearer_and_bad_keys_are_reported(spark, tmp_path):
+    old, new = (f"{'a' * 12}{ending}" for ending in ("old", "new"))
+    bearers = [inspection(old, Name="/app"), inspection(new, Name="/app", Created=f"{at(10):%Y%m%dT%H%M%S}.0Z")]
+    written = [("app", 9), ("/app", 10), (new, 0), (old, 11), (new[:12], 11)]
+    feed = Feed(spark, tmp_path, streams.follow_container_logs, containers=["h1/app", f"h1/{new[:12]}", "h2/app"])
+    feed.deliver(
+        *(capture("container_inspect", doc["Id"], doc) for doc in bearers),
+        *(capture("container_logs", key, key, target=key, ts=at(ts), channel="stdout") for key, ts in written),
+    )
+    assert sorted(rows_of(feed.run().select("container_id", "line"))) == [(new, "/app"), (new, new)]
+    unresolved = outputs.read_current(spark, f"{feed.output}/unresolved")
+    assert sorted(rows_of(unresolved)) == [("h1", new[:12], "ambiguous"), ("h2", "app", "unknown")]
 
 
 def test_old_rows_that_arrive_late_are_kept_but_their_copies_are_not(spark, tmp_path):
@@ -147,4 +200,4 @@ def test_upserts_survive_compaction_and_replay(spark, tmp_path):
     for batch_id in (0, 1, 1, 2, 2):
         table.upsert(spark.sql(f"SELECT explode(array('all', 'only {batch_id}')) AS key, 1L AS n"), batch_id)
     assert dict(table.read().collect()) == {"all": 3, "only 0": 1, "only 1": 1, "only 2": 1}
-    assert len(outputs.versions(spark, f"{tmp_path}/snapshots")) == 1
+    assert [len(outputs.versions(spark, str(generation))) for generation in sorted(tmp_path.iterdir())] == [2, 1]
