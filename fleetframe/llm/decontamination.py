@@ -14,11 +14,18 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from fleetframe.llm.frames import column, stored, text_key, text_or_empty, unused_name
+from fleetframe.llm.frames import (
+    BROADCAST_BYTES,
+    broadcast_if_small,
+    column,
+    stored,
+    text_key,
+    text_or_empty,
+    unused_name,
+)
 
 MIN_ITEM_TOKENS = 5
 MIN_WINDOW_WORDS = 2
-BROADCAST_BYTES = 64 << 20
 
 # Numbers as they are spelt out in English.
 NUMBER_WORDS = """zero one two three four five six seven eight nine ten eleven twelve thirteen fourteen fifteen sixteen
@@ -67,7 +74,8 @@ def find_leaks(
     """
     key = text_key(id_col, text_col).alias("key")
     texts = docs.select(key, text_or_empty(text_col).alias("text"))
-    alignments = stored(_alignments(texts, stored(_item_windows(benchmark, window)), broadcast_bytes))
+    index = broadcast_if_small(stored(_item_windows(benchmark, window)), broadcast_bytes)
+    alignments = broadcast_if_small(stored(_alignments(texts, index)), broadcast_bytes)
     consistent = _with_slots_checked(alignments, texts).where(F.col("consistency") >= min_consistency)
     by_form = consistent.groupBy("key", "item").agg(
         F.size(F.array_distinct(F.flatten(F.collect_set("covered")))).alias("matched_tokens"),
@@ -92,7 +100,7 @@ def find_leaks(
 def drop_contaminated(docs: DataFrame, leaks: DataFrame, id_col: str = "doc_id") -> DataFrame:
     """The documents whose id is not among the ``leaks``, with all their columns."""
     leaked = unused_name()
-    ids = stored(leaks.select(column(id_col).alias(leaked)).distinct())
+    ids = broadcast_if_small(stored(leaks.select(column(id_col).alias(leaked)).distinct()))
     return docs.join(ids, column(id_col).eqNullSafe(F.col(leaked)), "left_anti")
 
 
@@ -155,20 +163,19 @@ def _item_windows(benchmark: DataFrame, window: int) -> DataFrame:
     )
 
 
-def _alignments(texts: DataFrame, index: DataFrame, broadcast_bytes: int) -> DataFrame:
+def _alignments(texts: DataFrame, index: DataFrame) -> DataFrame:
     """Per text, its ``alignments``: an item, how far it is shifted, and the places and slots that match."""
-    row_bytes = 96 + F.octet_length(F.to_json("slots"))
-    widths, index_bytes = index.agg(F.collect_set("width"), F.zeroifnull(F.sum(row_bytes))).first()
+    widths = index.agg(F.collect_set("width")).first()[0]
     all_windows = F.array(*(_window_hashes(F.lit(width)) for width in sorted(widths) or [1]))
     windows = (
         _with_template(texts)
         .select("key", F.explode(all_windows).alias("windows"))
         .select("key", F.posexplode("windows").alias("place", "window"))
     )
-    hits = windows.join(F.broadcast(index) if index_bytes <= broadcast_bytes else index.hint("merge"), "window")
     places = F.sequence("start", F.col("start") + F.col("width") - 1)
     return (
-        hits.groupBy("key", "item", (F.col("place") - F.col("start")).alias("shift"))
+        windows.join(index, "window")
+        .groupBy("key", "item", (F.col("place") - F.col("start")).alias("shift"))
         .agg(
             F.array_distinct(F.flatten(F.collect_set(places))).alias("covered"),
             F.array_distinct(F.flatten(F.collect_set("slots"))).alias("slots"),

@@ -12,6 +12,9 @@ from pyspark.sql import functions as F
 from fleetframe.session import setting
 from fleetframe.sources.scratch import materialize
 
+BROADCAST_BYTES = 64 << 20
+
+_ROW_OVERHEAD_BYTES = 64
 _FREE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 _SAMPLE_RANGE = 1 << 53
 
@@ -22,6 +25,12 @@ def stored(df: DataFrame) -> DataFrame:
         return materialize(df)
 
 
+def broadcast_if_small(df: DataFrame, max_bytes: int = BROADCAST_BYTES) -> DataFrame:
+    """A stored table as one side of a join: broadcast if its rows take at most ``max_bytes``, and else shuffled."""
+    size = df.agg(F.zeroifnull(F.sum(F.octet_length(F.to_json(F.struct("*"))) + _ROW_OVERHEAD_BYTES))).first()[0]
+    return df.hint("broadcast" if size <= max_bytes else "merge")
+
+
 def column(name: str) -> Column:
     """The column of exactly this name, even if the name holds dots."""
     return F.col("`" + name.replace("`", "``") + "`")
