@@ -6,6 +6,7 @@ go on together. Similar sets tend to stay together, and the others part quickly.
 brute-forced on its sketches, and a large one is split again, in several ways so that few pairs are
 lost. One run finds a pair only by chance, so as many run side by side as the wanted recall takes.
 
+Spark splits a bucket until it fits in a task, and that task goes on from there.
 The candidates come as clusters and never as pairs, so they grow in proportion with the input.
 """
 
@@ -25,6 +26,7 @@ from xxhash import xxh3_64_intdigest
 from fleetframe.llm.batches import clustered, flat_bytes, groups, map_batches, run_starts
 from fleetframe.llm.frames import stored
 from fleetframe.llm.shingles import SKETCH_TOKENS, least_connected
+from fleetframe.llm.words import combined, mixed
 from fleetframe.operators.skew import hot_join
 
 TOKENS_PER_SPLIT = 3
@@ -68,21 +70,22 @@ class Effort:
         return cls(runs, branches, min_agreement)
 
 
-def candidate_clusters(sets: DataFrame, effort: Effort, bucket_rows: int) -> DataFrame:
-    """Overlapping clusters of the ``sets`` (id, sketch), as rows (cluster, id, least id in it).
+def candidate_clusters(sets: DataFrame, effort: Effort, bucket_rows: int, task_rows: int) -> DataFrame:
+    """Overlapping clusters of the ``sets`` (id, sketch), as rows (cluster, id, least id in it) that may repeat.
 
-    Similar sets share a cluster. Buckets of at most ``bucket_rows`` sets are brute-forced.
+    Similar sets share a cluster. A task takes buckets of at most ``task_rows`` sets, and those of at most
+    ``bucket_rows`` are brute-forced.
     """
     sketched = sets.select("id", "sketch")
     size = F.col("size")
-    small, dense = size <= bucket_rows, size > F.col("parent_size") * _DENSE_SHARE
+    fits, dense = size <= task_rows, size > F.col("parent_size") * _DENSE_SHARE
     levels = [_split(sketched.withColumns({"bucket": F.lit(0), "size": F.lit(math.inf)}), effort.runs)]
-    while not (crowded := levels[-1].where(~small & ~dense)).isEmpty():
+    while not (crowded := levels[-1].where(~fits & ~dense)).isEmpty():
         levels.append(_split(crowded.join(sketched, "id"), effort.branches))
     buckets = reduce(DataFrame.unionByName, levels)
-    compared = _brute_forced(buckets.where(small).select("bucket", "id").join(sketched, "id"), effort.min_agreement)
-    whole = buckets.where(~small & dense).select(F.col("bucket").alias("cluster"), "id", "least")
-    return stored(compared.unionByName(whole).distinct())
+    members = buckets.where(fits).select("bucket", "id").join(sketched.hint("shuffle_hash"), "id")
+    whole = buckets.where(~fits & dense).select(F.col("bucket").alias("cluster"), "id", "least")
+    return _searched(members, effort, bucket_rows).unionByName(whole)
 
 
 def _split(members: DataFrame, branches: int) -> DataFrame:
@@ -101,15 +104,17 @@ def _split(members: DataFrame, branches: int) -> DataFrame:
     return stored(hot_join(children, shared, ["bucket"]))
 
 
-def _brute_forced(members: DataFrame, min_agreement: int) -> DataFrame:
-    """The connected groups of agreeing sketches in each bucket, named by their members so that repeats coincide."""
+def _searched(members: DataFrame, effort: Effort, bucket_rows: int) -> DataFrame:
+    """The connected groups of candidates in each bucket, named by their members so that repeats coincide."""
 
-    def compare_sketches(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
+    def follow_paths(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
         for rows in groups(batches, ["bucket"], min_rows=4096):
             bucket, ids = rows["bucket"].to_numpy(), rows["id"].to_numpy()
             order = np.lexsort((ids, bucket))
             ids, tokens = ids[order], flat_bytes(rows["sketch"])[0].view(np.uint16).reshape(-1, SKETCH_TOKENS)[order]
-            least = least_connected(len(ids), *_agreeing(bucket, tokens, min_agreement))
+            least = np.arange(len(ids))
+            for one, other in _candidate_links(bucket.view(np.uint64), tokens, effort, bucket_rows):
+                least = least_connected(len(ids), least[one], least[other])[least]
             order = np.argsort(least, kind="stable")
             clusters = [found for found in np.split(ids[order], run_starts(least[order])) if len(found) > 1]
             if clusters:
@@ -117,16 +122,35 @@ def _brute_forced(members: DataFrame, min_agreement: int) -> DataFrame:
                 names = np.array([xxh3_64_intdigest(found) for found in clusters], np.uint64).view(np.int64)
                 yield names.repeat(sizes), np.concatenate(clusters), np.repeat([found[0] for found in clusters], sizes)
 
-    return map_batches(clustered(members, "bucket"), compare_sketches, "cluster long, id long, least long")
+    return map_batches(clustered(members, "bucket"), follow_paths, "cluster long, id long, least long")
 
 
-def _agreeing(bucket: np.ndarray, tokens: np.ndarray, min_agreement: int) -> np.ndarray:
-    """The pairs of rows within one bucket whose sketches agree. All buckets are compared at once, by distance."""
-    pairs, rows, distance = [], np.arange(len(bucket)), 0
+def _candidate_links(bucket: np.ndarray, tokens: np.ndarray, effort: Effort, bucket_rows: int) -> Iterator[np.ndarray]:
+    """Split sorted buckets level by level, and give pairs of rows that tie the candidates together."""
+    rows, parent_size = np.arange(len(bucket)), np.full(len(bucket), math.inf)
     while len(rows):
+        starts = run_starts(bucket)
+        sizes = np.diff(starts, append=len(rows))
+        size = sizes.repeat(sizes)
+        small, dense = size <= bucket_rows, size > parent_size * _DENSE_SHARE
+        yield _agreeing(bucket[small], rows[small], tokens, effort.min_agreement)
+        yield np.stack([rows, rows[starts].repeat(sizes)])[:, ~small & dense]
+
+        crowded = np.flatnonzero(~small & ~dense).repeat(effort.branches)
+        path = combined(0, bucket[crowded], np.arange(len(crowded), dtype=np.uint64) % effort.branches)
+        places = (mixed(combined(draw, path)) % SKETCH_TOKENS for draw in range(TOKENS_PER_SPLIT))
+        children = combined(0, path, *(tokens[rows[crowded], place] for place in places))
+        order = np.argsort(children)
+        bucket, rows, parent_size = children[order], rows[crowded[order]], size[crowded[order]]
+
+
+def _agreeing(bucket: np.ndarray, rows: np.ndarray, tokens: np.ndarray, min_agreement: int) -> np.ndarray:
+    """Brute force: the pairs of rows in one bucket whose sketches agree. All buckets go at once, by distance."""
+    pairs, here, distance = [np.empty((2, 0), np.intp)], np.arange(len(bucket)), 0
+    while len(here):
         distance += 1
-        rows = rows[rows + distance < len(bucket)]
-        rows = rows[bucket[rows] == bucket[rows + distance]]
-        close = rows[(tokens[rows] == tokens[rows + distance]).sum(axis=1, dtype=np.uint8) >= min_agreement]
-        pairs.append([close, close + distance])
+        here = here[here + distance < len(bucket)]
+        here = here[bucket[here] == bucket[here + distance]]
+        pair = np.stack([rows[here], rows[here + distance]])
+        pairs.append(pair[:, (tokens[pair[0]] == tokens[pair[1]]).sum(axis=1, dtype=np.uint8) >= min_agreement])
     return np.hstack(pairs)

@@ -54,7 +54,7 @@ class JaccardJoin:
     """Links documents whose sets of ``n`` words in a row have a similarity of ``threshold`` or more.
 
     No link is false. One exactly at the threshold is found with probability ``recall``, and stronger
-    ones more surely. ``bucket_rows`` and ``block_shingles`` bound what a task compares at once.
+    ones more surely. The last three fields bound what a task holds and compares at once.
     """
 
     threshold: float = 0.8
@@ -63,6 +63,7 @@ class JaccardJoin:
     id_col: str = "doc_id"
     text_col: str = "text"
     bucket_rows: int = 128
+    task_rows: int = 20_000
     block_shingles: int = 1 << 19
 
     def classes(self, docs: DataFrame) -> DataFrame:
@@ -79,11 +80,17 @@ class JaccardJoin:
                 yield np.hstack([_link_counts(tile) for tile in tiles_of(rows)])
 
         counts = stored(map_batches(self._tiles(docs, sets), count_links, "src long, dst long, linked long"))
-        linked = counts.groupBy(F.col("src").alias("id")).agg(F.sum("linked").alias("linked"))
-        roots = components(counts.select("src", "dst"), []).withColumnRenamed("node", "id")
-        by_set = sets.join(linked, "id", "left").join(roots, "id", "left").select(
+        linked = stored(
+            counts.groupBy(F.col("src").alias("id")).agg(
+                F.sum("linked").alias("linked"), F.min("dst").alias("node"), F.collect_set("dst").alias("roots")
+            )
+        )
+        # Each tile has connected what it could, so only the roots of sets that lie in several are left to join.
+        bridges = linked.select(F.col("node").alias("src"), F.explode("roots").alias("dst"))
+        rooted = hot_join(linked.drop("roots"), components(bridges, []), ["node"], "left")
+        by_set = sets.join(rooted, "id", "left").select(
             "fingerprint",
-            F.coalesce("least", "id").alias("class_id"),
+            F.coalesce("least", "node", "id").alias("class_id"),
             (F.zeroifnull("linked") + F.col("copies") - 1).alias("n_links"),
             F.col("id").alias("copy_of"),
         )
@@ -138,25 +145,39 @@ class JaccardJoin:
 
     def _tiles(self, docs: DataFrame, sets: DataFrame) -> DataFrame:
         """The shingles of each candidate, once for each block that it has to meet, clustered by tile."""
-        clusters = candidate_clusters(sets, Effort.for_recall(self.threshold, self.recall), self.bucket_rows)
-        homes = clusters.groupBy("id").agg(F.min("least").alias("home")).join(sets.drop("sketch"), "id")
+        effort = Effort.for_recall(self.threshold, self.recall)
+        candidates = stored(
+            candidate_clusters(sets, effort, self.bucket_rows, self.task_rows)
+            .groupBy("id")
+            .agg(F.min("least").alias("home"), F.collect_set("cluster").alias("clusters"))
+            .join(sets.select("id", "check", "size", "copies"), "id")
+        )
         weight = F.sum(F.greatest("size", F.lit(_MIN_WEIGHT)))
-        parts = homes.groupBy("home").agg(F.ceil(weight / self.block_shingles).alias("parts"))
+        parts = candidates.groupBy("home").agg(F.ceil(weight / self.block_shingles).alias("parts")).where("parts > 1")
         block = F.xxhash64("home", F.pmod(F.xxhash64("id"), "parts")).alias("block")
-        placed = stored(hot_join(homes, parts, ["home"]).select("id", "check", "copies", block))
-
-        blocks = clusters.join(placed, "id").select("cluster", F.col("block").alias("other_block")).distinct()
-        meetings = hot_join(clusters, blocks, ["cluster"]).select("id", "other_block").distinct()
+        placed = candidates.join(stored(parts), "home", "left").select(
+            "id", "check", "copies", block, F.explode("clusters").alias("cluster")
+        )
+        meetings = (
+            hot_join(placed, placed.groupBy("cluster").agg(F.collect_set("block").alias("blocks")), ["cluster"])
+            .groupBy("id")
+            .agg(
+                *(F.min(name).alias(name) for name in ("copies", "block")),
+                F.min("check").alias("wanted"),
+                F.array_distinct(F.flatten(F.collect_set("blocks"))).alias("blocks"),
+            )
+        )
+        # An equality would become a join key, and cost both sides their partitioning by id.
+        texts = self._texts(docs).join(meetings.hint("shuffle_hash"), "id").where("(check ^ wanted) = 0")
         shingles = per_text(partial(_packed_sets, n=self.n), "binary", F.col("text"))
-        candidates = self._texts(docs).join(placed, ["id", "check"])
         entries = (
-            last_per_group(candidates, ["id", "check"], ["block"])
-            .select("id", "copies", "block", shingles.alias("shingles"))
-            .join(meetings, "id")
+            last_per_group(texts, ["id"], ["block"])
+            .select("id", "copies", "block", shingles.alias("shingles"), "blocks")
+            .withColumn("other_block", F.explode("blocks"))
             .withColumn("low_block", F.least("block", "other_block"))
             .withColumn("high_block", F.greatest("block", "other_block"))
         )
-        return clustered(entries.drop("other_block"), *_TILE)
+        return clustered(entries.drop("blocks", "other_block"), *_TILE)
 
 
 def _summaries(texts: list[str], n: int) -> list[tuple]:

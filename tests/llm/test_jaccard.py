@@ -43,7 +43,7 @@ def test_the_sample_equals_brute_force(spark, corpus_dir, corpus):
 
 
 def test_split_buckets_and_tiles_lose_no_link_and_count_none_twice(spark):
-    texts, join = crowded_texts(), JaccardJoin(bucket_rows=16, block_shingles=10_000)
+    texts, join = crowded_texts(), JaccardJoin(bucket_rows=8, task_rows=40, block_shingles=10_000)
     docs = frame(spark, list(texts.items()))
     assert sorted(join.classes(docs).drop("copy_of").collect()) == all_classes(texts)
     first_copies = {doc_id: text for text, doc_id in {t: n for n, t in sorted(texts.items(), reverse=True)}.items()}
