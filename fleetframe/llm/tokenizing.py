@@ -1,7 +1,7 @@
 """Token ids from a file of the ``tokenizers`` library, at several times its speed for word-level BPE.
 
 Where a tokenizer encodes each word by itself, a batch needs every different word only once. Most of
-those are plain letters, and their merges are applied to thousands of words at a time. The library
+those are plain Latin, and their merges are applied to thousands of words at a time. The library
 encodes all other words, and all text for any tokenizer whose ids this shortcut would change.
 """
 
@@ -16,12 +16,12 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from tokenizers import Tokenizer
 
-from fleetframe.llm.batches import flat_bytes, portions, strings
+from fleetframe.llm.batches import binary_array, flat_bytes, portions, run_starts, strings
 
-# Latin letters that no Unicode normal form changes when composed, and then at most one sign.
-_PLAIN_WORD = r"\A[A-Za-zÀ-ÖØ-öø-ÿ]{1,40}[.,;:!?]?\z"
-_PROBE = "The QUICK naïve Überfahrt, don't\tsplit: aaaaaaa mañana! Größe?  x=12.5;\n\n(été) 東京 zzyzx."
-_WORDS_AT_ONCE = 1 << 15
+# Latin letters that composing leaves alone, digits, and the ASCII signs that start no contraction or special token.
+_PLAIN_WORD = r"\A[!-&(-;=-~À-ÖØ-öø-įı-ž]{1,40}\z"
+_PROBE = "The QUICK naïve Überfahrt, don't\tsplit: aaaaaaa mañana!?! Œuvre  x=12.5;\n\n(été) 東京 zzyzx."
+_WORDS_AT_ONCE = 1 << 14
 _TEXT_BYTES_AT_ONCE = 12 << 20
 
 
@@ -54,14 +54,11 @@ class Encoder:
         split = pc.ascii_split_whitespace(texts)
         word_bounds, words = split.offsets.to_numpy(), split.values.dictionary_encode()
         is_plain = pc.match_substring_regex(words.dictionary, _PLAIN_WORD).to_numpy(zero_copy_only=False)
-        plain, others = pc.utf8_lower(words.dictionary.filter(is_plain)), words.dictionary.filter(~is_plain)
-        encoded = pa.concat_arrays(
-            [self._merges.apply(plain.slice(done, _WORDS_AT_ONCE)) for done in range(0, len(plain), _WORDS_AT_ONCE)]
-            + [self._by_library(strings(others[part])) for part in portions(others)]
-        )
+        plain, others = words.dictionary.filter(is_plain), words.dictionary.filter(~is_plain)
+        by_library = [self._by_library(strings(others[part])) for part in portions(others)]
+        encoded = pa.concat_arrays([self._merges.encode(pc.utf8_lower(plain)), *by_library])
         place = np.where(is_plain, np.cumsum(is_plain), len(plain) + np.cumsum(~is_plain)).astype(np.int32) - 1
-        by_word = encoded.take(place[words.indices.to_numpy()])
-        return pa.ListArray.from_arrays(by_word.offsets.take(word_bounds), by_word.values)
+        return _joined(encoded, place[words.indices.to_numpy()], word_bounds)
 
 
 class _Merges:
@@ -71,42 +68,53 @@ class _Merges:
         vocabulary = model["vocab"]
         pairs = [merge.split(" ") if isinstance(merge, str) else merge for merge in model["merges"]]
         self._pairs = pd.Index([vocabulary[left] << 32 | vocabulary[right] for left, right in pairs], np.int64)
-        self._results = np.array([vocabulary[left + right] for left, right in pairs], np.int64)
+        self._results = np.array([vocabulary[left + right] for left, right in pairs], np.int32)
         # Byte-level models write printable bytes as themselves, and number the others from U+0100.
         unprintable = [byte for byte in range(256) if not chr(byte).isprintable() or byte == 32]
         signs = [chr(256 + unprintable.index(byte) if byte in unprintable else byte) for byte in range(256)]
         endings = ("", model["end_of_word_suffix"])
-        self._symbols = np.array([[vocabulary.get(sign + ending, 0) for sign in signs] for ending in endings])
+        self._symbols = np.array([[vocabulary.get(sign + end, 0) for sign in signs] for end in endings], np.int32)
 
-    def apply(self, words: pa.Array) -> pa.ListArray:
-        """The ids of lower-case plain words.
-
-        Words of one length form a matrix. Each row merges its best pair and joins the next shorter words,
-        or is done.
-        """
+    def encode(self, words: pa.Array) -> pa.ListArray:
+        """The ids of lower-case plain words. Runs of letters, runs of signs and single digits are merged apart."""
         data, bounds = flat_bytes(words)
-        has_sign = data[bounds[1:] - 1] < ord("A")
-        starts, ends = bounds[:-1], bounds[1:] - has_sign
-        ends_word = np.zeros(len(data), np.intp)
-        ends_word[ends - 1] = ends_word[bounds[1:] - 1] = 1
-        symbols = self._symbols[ends_word, data]
-        ids = np.full(len(data), -1, np.int32)
-        ids[ends[has_sign]] = symbols[ends[has_sign]]
-
-        lengths = ends - starts
-        origins, rows = np.empty(0, np.intp), np.empty((0, lengths.max()), np.int64)
-        for width in range(lengths.max(), 0, -1):
-            entering = starts[lengths == width]
-            origins = np.append(origins, entering)
-            rows = np.vstack([rows, symbols[entering[:, None] + np.arange(width)]])
-            pairs, ranks = rows[:, :-1] << 32 | rows[:, 1:], np.full(rows.shape, -1)
-            ranks[:, :-1] = self._pairs.get_indexer(pairs.ravel()).reshape(pairs.shape)
-            # As an unsigned number, the -1 of an unknown pair ranks last.
-            place = ranks.view(np.uint64).argmin(axis=1)
-            rank = ranks[np.arange(len(rows)), place]
-            done = rank < 0
-            ids[origins[done, None] + np.arange(width)] = rows[done]
-            origins, rows, place, rank = origins[~done], rows[~done], place[~done], rank[~done]
-            rows = np.where(np.arange(width - 1) < place[:, None], rows[:, :-1], rows[:, 1:])
-            rows[np.arange(len(rows)), place] = self._results[rank]
-        return pa.ListArray.from_arrays(np.append(0, np.cumsum(ids >= 0))[bounds], ids[ids >= 0])
+        is_letter, is_digit = (data >= 128) | (data - ord("a") < 26), data - ord("0") < 10
+        begins = np.append(is_digit, True)
+        begins[bounds] = begins[run_starts(is_letter, is_digit)] = True
+        cuts = np.flatnonzero(begins)
+        runs = binary_array(data, cuts).dictionary_encode()
+        # In order of length, the runs that are merged together fill few, large matrices.
+        order = np.argsort(np.diff(flat_bytes(runs.dictionary)[1]).astype(np.uint8), kind="stable")
+        chunks = np.split(order, range(_WORDS_AT_ONCE, len(order), _WORDS_AT_ONCE))
+        merged = pa.concat_arrays([self._merged(runs.dictionary.take(chunk)) for chunk in chunks])
+        place = np.empty_like(order)
+        place[order] = np.arange(len(order))
+        return _joined(merged, place[runs.indices.to_numpy()], np.searchsorted(cuts, bounds))
+
+    def _merged(self, runs: pa.Array) -> pa.ListArray:
+        """Runs of one length are the columns of a matrix. Each merges its best pair and joins the shorter ones."""
+        data, bounds = flat_bytes(runs)
+        symbols = self._symbols[0, data]
+        symbols[bounds[1:] - 1] = self._symbols[1, data[bounds[1:] - 1]]
+        ids, lengths = np.full(len(data), -1, np.int32), np.diff(bounds)
+        origins, matrix = np.empty(0, np.intp), np.empty((lengths.max(initial=0), 0), np.int32)
+        for height in range(len(matrix), 0, -1):
+            entering, places = bounds[:-1][lengths == height], np.arange(height, dtype=np.uint32)[:, None]
+            origins, matrix = np.append(origins, entering), np.hstack([matrix, symbols[entering + places]])
+            pairs = matrix[:-1].astype(np.int64) << 32 | matrix[1:]
+            # As an unsigned number, the -1 of an unknown pair ranks last. The low byte keeps the pair's place.
+            ranks = self._pairs.get_indexer(pairs.ravel()).astype(np.uint32).reshape(pairs.shape)
+            best = (ranks << 8 | places[:-1]).min(axis=0, initial=0xFFFFFFFF)
+            merging = best >> 8 < len(self._results)
+            ids[origins[~merging] + places] = matrix.compress(~merging, axis=1)
+            origins, matrix, best = origins[merging], matrix.compress(merging, axis=1), best[merging]
+            matrix = matrix[1:] + (places[:-1] < best & 0xFF) * (matrix[:-1] - matrix[1:])
+            matrix[best & 0xFF, np.arange(len(best))] = self._results[best >> 8]
+        kept = np.flatnonzero(ids >= 0)
+        return pa.ListArray.from_arrays(np.searchsorted(kept, bounds), ids[kept])
+
+
+def _joined(lists: pa.ListArray, chosen: np.ndarray, bounds: np.ndarray) -> pa.ListArray:
+    """The ``chosen`` lists, concatenated between each two ``bounds``."""
+    taken = lists.take(chosen)
+    return pa.ListArray.from_arrays(taken.offsets.take(bounds), taken.values)

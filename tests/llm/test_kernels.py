@@ -136,6 +136,7 @@ def test_the_schedule_equals_deficit_round_robin_step_by_step(queues, window, gr
 def test_the_encoder_gives_the_ids_of_the_library(name, corpus):
     tokenizer = Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], name))
     odd = ["", " \n", "a" * 41, "aaaaaaaa.", "J̌ é", "ΟΔΟΣ İ", "x y\x1fz\x0b", "it's<|endoftext|>a..", "😀"]
+    odd += [f"{sign} a{sign}b 1{sign}{sign}. ({sign}" for sign in map(chr, range(0x250))]
     encoder = Encoder(tokenizer.to_str())
     for texts in (odd + list(corpus.values())[:150], [""], ["word"], ["%"]):
         expected = [tokenizer.encode(text, add_special_tokens=False).ids for text in texts]
