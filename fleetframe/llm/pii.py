@@ -120,9 +120,13 @@ def _skip_edges(words: Words, marginals: np.ndarray) -> np.ndarray:
 
 
 def _masked(text: str, spans: list[Span]) -> str:
-    pieces, done = [], 0
-    for kind, start, end in sorted(spans, key=lambda span: span[1]):
-        if start >= done:
-            pieces += [text[done:start], f"<{kind.upper()}>"]
-        done = max(done, end)
-    return "".join(pieces) + text[done:]
+    """Masking can uncover a match, such as a card number that ran on from an IP address, so it goes on until none."""
+    while spans:
+        pieces, done = [], 0
+        for kind, start, end in sorted(spans, key=lambda span: span[1]):
+            if start >= done:
+                pieces += [text[done:start], f"<{kind.upper()}>"]
+            done = max(done, end)
+        text = "".join(pieces) + text[done:]
+        spans = pattern_spans(text)
+    return text

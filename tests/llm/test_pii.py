@@ -95,10 +95,11 @@ def test_odd_rows_are_masked_or_left_alone(spark, model):
         (2, "", ""),
         *[(3, "from 10.0.0.1@example.org to Mrs. Quill", "from <EMAIL> to Mrs. <NAME>")] * 2,
         (4, f"{long} +1 (555) 010-0199", f"{long} <PHONE>"),
+        (5, "10.0.0.1 4111111111111111", "<IP> <CARD>"),
     ]
     docs = frame(spark, [case[:2] for case in cases], clashing=["pii"])
     assert pii.mask_pii(docs, model).collect() == [(doc_id, masked, "unrelated") for doc_id, _, masked in cases]
-    assert [len(row.pii) for row in pii.find_pii(docs, model).select("pii").collect()] == [1, 0, 0, 3, 3, 1]
+    assert [len(row.pii) for row in pii.find_pii(docs, model).select("pii").collect()] == [1, 0, 0, 3, 3, 1, 1]
 
 
 def test_an_empty_corpus_still_gives_a_model(spark):
