@@ -58,7 +58,7 @@ def with_meant_container(rows: DataFrame, key: str, inspections: DataFrame, at:
     )
     probes = asked.select("host", F.col(key).alias("_key"), "_ms").dropna().distinct()
     probes = probes.select("*", F.posexplode(F.array("_key", bare("_key"), "_key")).alias("level", "term"))
-    events = bearers.unionByName(probes, allowMissingColumns=True).withColumn("is_probe", container.isNull())
+    events = probes.unionByName(bearers, allowMissingColumns=True).withColumn("is_probe", container.isNull())
     timeline = OrderedGroups.by_range(events, ["host", "level", "term"], ["_ms", "is_probe", "container_id", "_key"])
     answered = timeline.looking_back(sums={"bearers": F.when(~F.col("is_probe"), 1)}, latest={"bearer": container})
     is_clear = (level != MATCH_LEVELS.index("short_id")) | (F.col("bearers") == 1)
