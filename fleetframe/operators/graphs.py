@@ -63,13 +63,19 @@ def components(edges: DataFrame, scope: Sequence[str]) -> DataFrame:
         moved = F.when(F.col("other") == F.col("least"), F.col("node")).otherwise(F.col("other"))
         return attach(large).select(*scope, moved.alias("node"), F.col("least").alias("other")).distinct()
 
+    def are_stars(links: DataFrame) -> bool:
+        """Whether every node that points at another is in no further link."""
+        ends = links.select(*scope, F.posexplode(F.array("node", "other")).alias("side", "end"))
+        roles = ends.groupBy(*scope, "end").agg(F.min("side").alias("side"), F.count("*").alias("links"))
+        return roles.where("side = 0 AND links > 1").count() == 0
+
     links = (
         edges.where(F.col("src") != F.col("dst"))
         .select(*scope, F.greatest("src", "dst").alias("node"), F.least("src", "dst").alias("other"))
         .distinct()
     )
     fingerprint = F.when(F.count("*") > 0, F.concat_ws(":", F.count("*"), F.bit_xor(F.xxhash64(*links.columns))))
-    return iterate(links, to_stars, fingerprint).withColumnRenamed("other", "least")
+    return iterate(links, to_stars, fingerprint, are_stars).withColumnRenamed("other", "least")
 
 
 def longest_paths(edges: DataFrame, scope: Sequence[str]) -> DataFrame:

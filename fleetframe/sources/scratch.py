@@ -83,8 +83,16 @@ def concurrently(spark: SparkSession, work: Callable[[Item], Result], items: Col
         return [future.result() for future in futures]
 
 
-def iterate(state: DataFrame, step: Callable[[DataFrame], DataFrame], measure: Column) -> DataFrame:
-    """Apply ``step`` until the aggregate ``measure`` of the state is 0, null or stops changing."""
+def iterate(
+    state: DataFrame,
+    step: Callable[[DataFrame], DataFrame],
+    measure: Column,
+    is_final: Callable[[DataFrame], bool] | None = None,
+) -> DataFrame:
+    """Apply ``step`` until the aggregate ``measure`` of the state is 0, null or stops changing.
+
+    A test ``is_final`` spares the last step, which would only show that nothing changes.
+    """
     spark = state.sparkSession
     folder, last_value = None, None
     while True:
@@ -93,7 +101,7 @@ def iterate(state: DataFrame, step: Callable[[DataFrame], DataFrame], measure: C
         if superseded:
             filesystem.remove_own_folder(spark, superseded)
         value = seen.get["value"]
-        if not value or value == last_value:
+        if not value or value == last_value or (is_final and is_final(state)):
             return state
         state, last_value = step(state), value
 
