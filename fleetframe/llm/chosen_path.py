@@ -19,7 +19,7 @@ from functools import reduce
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from xxhash import xxh3_64_intdigest
 
@@ -77,31 +77,40 @@ def candidate_clusters(sets: DataFrame, effort: Effort, bucket_rows: int, task_r
     ``bucket_rows`` are brute-forced.
     """
     sketched = sets.select("id", "sketch")
-    size = F.col("size")
-    fits, dense = size <= task_rows, size > F.col("parent_size") * _DENSE_SHARE
-    levels = [_split(sketched.withColumns({"bucket": F.lit(0), "size": F.lit(math.inf)}), effort.runs)]
-    while not (crowded := levels[-1].where(~fits & ~dense)).isEmpty():
-        levels.append(_split(crowded.join(sketched, "id"), effort.branches))
-    buckets = reduce(DataFrame.unionByName, levels)
-    members = buckets.where(fits).select("bucket", "id").join(sketched.hint("shuffle_hash"), "id")
-    whole = buckets.where(~fits & dense).select(F.col("bucket").alias("cluster"), "id", "least")
-    return _searched(members, effort, bucket_rows).unionByName(whole)
+    parents = sketched.withColumns({"bucket": F.lit(0), "size": F.lit(math.inf)})
+    dense = F.col("size") > F.col("parent_size") * _DENSE_SHARE
+    branches, fitting, whole = effort.runs, [], []
+    while True:
+        children = _split(parents, branches)
+        totals = children.groupBy("bucket", "parent_size").agg(F.count("*").alias("size"), F.min("id").alias("least"))
+        crowded, children = stored(totals.where(F.col("size") > task_rows)), children.drop("parent_size")
+        if not crowded.count():
+            fitting.append(children)
+            break
+        fitting.append(hot_join(children, crowded, ["bucket"], "left_anti"))
+        members = stored(hot_join(children, crowded, ["bucket"]))
+        whole.append(members.where(dense).select(F.col("bucket").alias("cluster"), "id", "least"))
+        parents, branches = members.where(~dense).join(sketched, "id"), effort.branches
+
+    # Most sets are alone in their bucket, so those are dropped before any sketch is fetched.
+    company = F.count("*").over(Window.partitionBy("bucket"))
+    shared = reduce(DataFrame.union, fitting).withColumn("company", company).where("company > 1").drop("company")
+    searched = _searched(shared.join(sketched.hint("shuffle_hash"), "id"), effort, bucket_rows)
+    return reduce(DataFrame.unionByName, whole, searched)
 
 
 def _split(members: DataFrame, branches: int) -> DataFrame:
-    """Split every bucket in ``branches`` ways, and drop the sets that end up alone."""
+    """Split every bucket in ``branches`` ways."""
 
     def token(draw: int) -> Column:
         place = F.pmod(F.xxhash64("bucket", "branch", F.lit(draw)), F.lit(SKETCH_TOKENS)).cast("int")
         return F.substring("sketch", 2 * place + 1, 2)
 
-    children = members.withColumn("branch", F.explode(F.lit(list(range(branches))))).select(
+    return members.withColumn("branch", F.explode(F.lit(list(range(branches))))).select(
         F.xxhash64("bucket", "branch", *map(token, range(TOKENS_PER_SPLIT))).alias("bucket"),
         "id",
         F.col("size").cast("double").alias("parent_size"),
     )
-    shared = children.groupBy("bucket").agg(F.count("*").alias("size"), F.min("id").alias("least")).where("size > 1")
-    return stored(hot_join(children, shared, ["bucket"]))
 
 
 def _searched(members: DataFrame, effort: Effort, bucket_rows: int) -> DataFrame:

@@ -79,24 +79,23 @@ class JaccardJoin:
             for rows in groups(batches, _TILE, min_rows=256):
                 yield np.hstack([_link_counts(tile) for tile in tiles_of(rows)])
 
-        counts = stored(map_batches(self._tiles(docs, sets), count_links, "src long, dst long, linked long"))
-        linked = stored(
-            counts.groupBy(F.col("src").alias("id")).agg(
-                F.sum("linked").alias("linked"), F.min("dst").alias("node"), F.collect_set("dst").alias("roots")
+        counts = map_batches(self._tiles(docs, sets), count_links, "id long, root long, linked long")
+        linked = counts.groupBy("id").agg(F.sum("linked").alias("linked"), F.collect_set("root").alias("roots"))
+        by_set = stored(
+            sets.join(linked, "id", "left").select(
+                "fingerprint",
+                "roots",
+                F.coalesce(F.array_min("roots"), "id").alias("node"),
+                (F.zeroifnull("linked") + F.col("copies") - 1).alias("n_links"),
+                F.col("id").alias("copy_of"),
             )
         )
         # Each tile has connected what it could, so only the roots of sets that lie in several are left to join.
-        bridges = linked.select(F.col("node").alias("src"), F.explode("roots").alias("dst"))
-        rooted = hot_join(linked.drop("roots"), components(bridges, []), ["node"], "left")
-        by_set = sets.join(rooted, "id", "left").select(
-            "fingerprint",
-            F.coalesce("least", "node", "id").alias("class_id"),
-            (F.zeroifnull("linked") + F.col("copies") - 1).alias("n_links"),
-            F.col("id").alias("copy_of"),
-        )
-        return hot_join(members.select("id", "fingerprint"), by_set, ["fingerprint"], "left").select(
+        bridges = by_set.select(F.col("node").alias("src"), F.explode("roots").alias("dst"))
+        rooted = hot_join(by_set, components(bridges, []), ["node"], "left")
+        return hot_join(members.select("id", "fingerprint"), rooted, ["fingerprint"], "left").select(
             F.col("id").alias(self.id_col),
-            F.coalesce("class_id", "id").alias("class_id"),
+            F.coalesce("least", "node", "id").alias("class_id"),
             F.zeroifnull("n_links").alias("n_links"),
             F.coalesce("copy_of", "id").alias("copy_of"),
         )
@@ -135,7 +134,9 @@ class JaccardJoin:
         """Each document with the fingerprint of its set, and each set with its least id and number of copies."""
         summary = per_text(partial(_summaries, n=self.n), _SUMMARY, F.col("text"))
         summarised = self._texts(docs).select("id", "check", summary.alias("set")).select("id", "check", "set.*")
-        members = stored(last_per_group(summarised, ["id"], ["check"]))
+        members = stored(summarised)
+        if members.groupBy("id").count().where("count > 1").count():
+            members = stored(last_per_group(members, ["id"], ["check"]))
         sets = (
             members.where("size > 0")
             .groupBy("fingerprint")
