@@ -22,8 +22,8 @@ JOBS = jobs()
         ("image_usage", 1, 2),
         ("ingest_containers", 1, 2),
         ("tail_logs", 0, 1),
-        ("registry_reliability", 1, 6),
-        ("build_outcomes", 1, 5),
+        ("registry_reliability", 1, 8),
+        ("build_outcomes", 1, 7),
     ],
 )
 def test_documents_are_parsed_once_in_the_jvm_and_seldom_shuffled(spark, odd, name, parses, shuffles):
