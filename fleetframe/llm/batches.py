@@ -85,6 +85,8 @@ def map_batches(
                 for values, field in zip(columns, arrow_schema, strict=True)
             ]
             yield pa.RecordBatch.from_arrays(arrays, schema=arrow_schema)
+        # The worker outlives its task, and would otherwise hold on to its peak.
+        pa.default_memory_pool().release_unused()
 
     typed.__name__ = work.__name__
     return df.mapInArrow(typed, schema)

@@ -21,8 +21,9 @@ from tokenizers import Tokenizer
 from fleetframe.llm.batches import binary_array, flat_bytes, groups, map_batches, portions, run_starts, spread
 from fleetframe.llm.frames import column, shuffle_partitions, slices_by_share, stored, text_or_empty
 from fleetframe.llm.mixture import Schedule
-from fleetframe.llm.tokenizing import Encoder
+from fleetframe.llm.tokenizing import TEXT_BYTES_AT_ONCE, Encoder
 from fleetframe.operators.ordered import OrderedGroups
+from fleetframe.session import setting
 
 MAX_QUEUES = 256
 
@@ -59,7 +60,8 @@ def tokenize(
         column(source_col).cast("string").alias("source"),
         text_or_empty(text_col).alias("text"),
     )
-    return stored(map_batches(texts, encode, f"{_id_field(texts)}, source string, doc_tokens long, ids binary"))
+    with setting(docs.sparkSession, "spark.sql.execution.arrow.maxBytesPerBatch", str(TEXT_BYTES_AT_ONCE)):
+        return stored(map_batches(texts, encode, f"{_id_field(texts)}, source string, doc_tokens long, ids binary"))
 
 
 def pack(

@@ -12,6 +12,7 @@ import random
 import string
 from collections.abc import Iterator
 
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -76,9 +77,9 @@ def invented_examples(
     start = F.pmod(F.hash("text"), F.greatest(F.length("text") - _PASSAGE_CHARS, F.lit(1))) + 1
     passages = sorted(row[0] for row in sample.select(F.substring("text", start, _PASSAGE_CHARS)).collect()) or [""]
     examples = [_example(passages[number % len(passages)], random.Random(number)) for number in range(n_examples)]
-    return docs.sparkSession.createDataFrame(
-        examples, "text string, spans array<struct<kind string, start long, end long>>"
-    )
+    span = pa.struct({"kind": pa.string(), "start": pa.int64(), "end": pa.int64()})
+    rows = pa.array(examples, pa.struct({"text": pa.string(), "spans": pa.list_(span)}))
+    return docs.sparkSession.createDataFrame(pa.Table.from_struct_array(rows))
 
 
 def _example(passage: str, rng: random.Random) -> tuple[str, list[Span]]:

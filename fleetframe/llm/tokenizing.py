@@ -22,7 +22,7 @@ from fleetframe.llm.batches import binary_array, flat_bytes, portions, run_start
 _PLAIN_WORD = r"\A[!-&(-;=-~À-ÖØ-öø-įı-ž]{1,40}\z"
 _PROBE = "The QUICK naïve Überfahrt, don't\tsplit: aaaaaaa mañana!?! Œuvre  x=12.5;\n\n(été) 東京 zzyzx."
 _WORDS_AT_ONCE = 1 << 14
-_TEXT_BYTES_AT_ONCE = 12 << 20
+TEXT_BYTES_AT_ONCE = 12 << 20
 
 
 class Encoder:
@@ -40,7 +40,7 @@ class Encoder:
     @property
     def portion_bytes(self) -> int:
         """How much text to give ``encode`` at a time."""
-        return _TEXT_BYTES_AT_ONCE if self._merges else 1 << 20
+        return TEXT_BYTES_AT_ONCE if self._merges else 1 << 20
 
     def encode(self, texts: pa.Array) -> pa.ListArray:
         """The ids of each text, which must not be null."""

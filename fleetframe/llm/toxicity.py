@@ -124,7 +124,9 @@ def spans_from_labels(
             spans[words.text[word]].append((words.start[word], words.end[word]))
         return spans
 
-    return sample.select("text", per_text(blame, "array<struct<start long, end long>>", toxic_text).alias("spans"))
+    # Stored, so that no later task runs two Python steps and needs two workers.
+    spans = per_text(blame, "array<struct<start long, end long>>", toxic_text)
+    return stored(sample.select("text", spans.alias("spans")))
 
 
 def _cues(sample: DataFrame) -> DataFrame:
