@@ -75,7 +75,7 @@ def stream_transfer_outcomes(
     **options: Any,
 ) -> DataFrame:
     """Announce each pull's or push's outcome once, when it is decided or times out."""
-    return transfers.transfer_outcomes(_stream(spark, data_dir, output_dir, options), wait).drop("last_chunk_at")
+    return transfers.transfer_outcomes(_stream(spark, data_dir, output_dir, options), wait)
 
 
 def stream_container_state(

@@ -7,7 +7,7 @@ The state is a table of the undecided transfers, so every step is an aggregation
 from __future__ import annotations
 
 from dataclasses import dataclass
-from datetime import timedelta
+from datetime import datetime, timedelta, timezone
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -23,26 +23,28 @@ from fleetframe.streaming.upserts import Backlog
 _BUCKET, _BUCKETS = "key_bucket", 16
 _OUTCOMES = (
     "host string, request_id string, op string, target string, outcome string, error string, "
-    f"error_seq bigint, last_chunk_at timestamp, {_BUCKET} int"
+    f"error_seq bigint, {_BUCKET} int"
 )
+# Stands for the time of chunks that were just read, until the job has caught up and knows what time it is.
+_JUST_READ = datetime(9999, 1, 1, tzinfo=timezone.utc)
 
 
 def transfer_outcomes(stream: CaptureStream, wait: timedelta) -> DataFrame:
     """Append one row per transfer to the table ``transfer_outcomes``.
 
     A transfer is decided once every chunk up to its first fault or its end is there. Until then it
-    is in the table ``undecided``; after a silence of ``wait`` it is judged on what was seen. Time here
-    is that of arrival, so a host with a wrong clock times nothing out. A run that works off a backlog
-    times out only at its end, as the missing chunks may be in any of the files.
+    is in the table ``undecided``; after a silence of ``wait`` it is judged on what was seen. The time is
+    the latest arrival that the job has read once it has caught up, and a silence starts when a chunk is
+    read. So neither a host with a wrong clock nor an old file that comes late times anything out.
 
     The table is partitioned by a hash of the transfer's key and is itself the record of what has been
     announced. So chunks that follow an announcement announce nothing, however much later they come.
     """
     announcer = _Announcer(f"{stream.output}/transfer_outcomes", Backlog(f"{stream.output}/undecided"), wait)
     chunks = stream.rows().where(F.col("op").isin(*TRANSFER_OPS))
-    stream.run(chunks, lambda batch, _: announcer.take(batch, time_out=bool(stream.interval)))
+    stream.run(chunks, lambda batch, _: announcer.take(batch, caught_up=bool(stream.interval)))
     if (spans := announcer.undecided.read(stream.spark)) is not None:
-        announcer.announce(spans, F.lit(stream.end_of_input) | announcer.is_silent())
+        announcer.announce(spans, caught_up=True, end_of_input=stream.end_of_input)
     return announcer.announced(stream.spark).drop(_BUCKET)
 
 
@@ -57,23 +59,25 @@ class _Announcer:
     def announced(self, spark: SparkSession) -> DataFrame:
         return outputs.read_like(spark.createDataFrame([], _OUTCOMES), self.table)
 
-    def is_silent(self) -> Column:
-        return F.unix_millis("last_chunk_at") < self.now_ms - self.wait // timedelta(milliseconds=1)
-
-    def take(self, rows: DataFrame, time_out: bool) -> None:
+    def take(self, rows: DataFrame, caught_up: bool) -> None:
         """Announce what ``rows`` decide, and keep the rest. Taking them again changes nothing."""
-        spans = materialize(verdicts.merge(self.undecided.added_to(verdicts.spans_of(rows))))
-        self.now_ms = max(self.now_ms, spans.agg(F.max(F.unix_millis("last_chunk_at"))).first()[0] or 0)
-        self.announce(spans, F.col("decided") | (F.lit(time_out) & self.is_silent()))
+        self.now_ms = max(self.now_ms, rows.agg(F.max(F.unix_millis("received_at"))).first()[0] or 0)
+        arrived = verdicts.spans_of(rows).withColumn("last_chunk_at", F.lit(_JUST_READ))
+        self.announce(materialize(verdicts.merge(self.undecided.added_to(arrived))), caught_up)
 
-    def announce(self, spans: DataFrame, is_due: Column) -> None:
+    def announce(self, spans: DataFrame, caught_up: bool, end_of_input: bool = False) -> None:
         """The announced keys are read once, and narrowed to those at hand before a small batch shuffles any."""
+        heard, is_due = F.col("last_chunk_at"), F.col("decided") | F.lit(end_of_input)
+        if caught_up and self.now_ms:
+            now = F.timestamp_millis(F.lit(self.now_ms))
+            spans = spans.withColumn("last_chunk_at", F.when(heard == F.lit(_JUST_READ), now).otherwise(heard))
+            is_due |= F.unix_millis(heard) < self.now_ms - self.wait // timedelta(milliseconds=1)
         buckets = spans.agg(F.collect_set(_bucket())).first()[0]
         keys = self.announced(spans.sparkSession).where(F.col(_BUCKET).isin(buckets)).select(*REQUEST_KEY)
         known = keys.join(spans, list(REQUEST_KEY), "left_semi")
         with (
             staged(hot_join(spans, known, REQUEST_KEY, "left_anti")) as unannounced,
-            cached(verdicts.judge(unannounced).where(is_due).drop("decided")) as due,
+            cached(verdicts.judge(unannounced).where(is_due).drop("decided", "last_chunk_at")) as due,
         ):
             outputs.append(due.withColumn(_BUCKET, _bucket()), self.table, REQUEST_KEY, partition_by=_BUCKET)
             self.undecided.keep(hot_join(unannounced, due, REQUEST_KEY, "left_anti"))
