@@ -10,8 +10,11 @@ _NAMES = {
     "BSD-3-Clause": "the BSD 3-Clause License",
     "Apache-2.0": "the Apache License, Version 2.0",
     "MPL-2.0": "the Mozilla Public License, Version 2.0",
+    "EPL-2.0": "the Eclipse Public License, Version 2.0",
+    "BSL-1.0": "the Boost Software License, Version 1.0",
     "GPL-2.0": "the GNU General Public License, version 2",
     "GPL-3.0": "the GNU General Public License, version 3",
+    "LGPL-2.1": "the GNU Lesser General Public License, version 2.1",
     "LGPL-3.0": "the GNU Lesser General Public License, version 3",
     "AGPL-3.0": "the GNU Affero General Public License, version 3",
     "CC0-1.0": "CC0 1.0",
@@ -23,6 +26,9 @@ _NAMES = {
     "CC-BY-NC-ND-4.0": "CC BY-NC-ND 4.0",
 }
 
+# The words that a notice can do without and still name the same licence.
+FILLER_WORDS = "the license version licensed released"
+
 _MIT = """Permission is hereby granted, free of charge, to any person obtaining a copy of this software and associated
 documentation files (the "Software"), to deal in the Software without restriction, including without limitation the
 rights to use, copy, modify, merge, publish, distribute, sublicense, and/or sell copies of the Software, and to permit
@@ -67,9 +73,11 @@ TEMPLATES: tuple[tuple[str, str], ...] = (
     ("MPL-2.0", _MPL),
     ("GPL-2.0", _GNU.format("General", 2)),
     ("GPL-3.0", _GNU.format("General", 3)),
+    ("LGPL-2.1", _GNU.format("Lesser General", 2.1)),
     ("LGPL-3.0", _GNU.format("Lesser General", 3)),
     ("AGPL-3.0", _GNU.format("Affero General", 3)),
     ("Unlicense", _UNLICENSE),
     ("LicenseRef-All-Rights-Reserved", "All rights reserved."),
     *((spdx, f"{verb} under {name}") for spdx, name in _NAMES.items() for verb in ("Licensed", "Released")),
+    *((spdx, f"SPDX-License-Identifier: {spdx}") for spdx in (*_NAMES, "Unlicense")),
 )

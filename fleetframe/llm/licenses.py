@@ -20,22 +20,23 @@ from pyspark.sql import DataFrame
 
 from fleetframe.llm.batches import per_text, run_starts, spread
 from fleetframe.llm.frames import column
-from fleetframe.llm.license_texts import TEMPLATES
+from fleetframe.llm.license_texts import FILLER_WORDS, TEMPLATES
 from fleetframe.llm.words import Words, split_words
 
 GRAM_WORDS = 3
 WINNOW_WINDOW = 2
 MAX_TEMPLATE_CHARS = 20_000_000
+MAX_NOTICE_WORDS = 20
 
 _MATCH, _MISMATCH, _GAP = 2, -1, 1
 _MATCHES = "array<struct<license string, coverage double, identity double, start long, end long>>"
 
 
 class Alignment(NamedTuple):
-    """A template laid against the words from ``first`` to ``last``, of which ``matched`` agree with it."""
+    """A template laid against the words from ``first`` to ``last``, and its places that ``matched`` them."""
 
     score: int
-    matched: int
+    matched: list[int]
     first: int
     last: int
 
@@ -53,7 +54,8 @@ def scan_licenses(
     the span's words that belong to the template (``identity``), and its ``start`` and exclusive
     ``end`` in code points. Of overlapping matches the best aligned counts, then the one with more
     coverage, then the earlier template. Up to ``band`` words, and a quarter of the template, may be
-    put in or left out at one place.
+    put in or left out at one place. In a notice of up to 20 words, one word tells a licence from another,
+    so only fillers such as "the" and "version" may be missing.
 
     Texts of any length are scanned whole, and null and empty ones have no matches. Each row is judged
     alone, so repeated rows stay repeated. A column already named ``licenses`` is replaced.
@@ -72,6 +74,11 @@ class TemplateIndex:
         bounds = words.bounds(len(templates))
         self._names = [name for name, _ in templates]
         self._words = [words.hash[start:end] for start, end in pairwise(bounds)]
+        fillers = split_words([FILLER_WORDS]).hash
+        self._essential = [
+            set(np.flatnonzero(~np.isin(wording, fillers)) if len(wording) <= MAX_NOTICE_WORDS else ())
+            for wording in self._words
+        ]
         self._min_coverage = min_coverage
         self._slack = np.minimum(band, np.diff(bounds) // 4 + 1)
 
@@ -98,16 +105,20 @@ class TemplateIndex:
             wording, origin, slack = self._words[template], bounds[text], self._slack[template]
             diagonals = range(least - origin - slack, greatest - origin + slack + 1)
             aligned = align(wording, words.hash[origin : bounds[text + 1]], diagonals)
-            coverage = aligned.matched / len(wording)
-            if coverage >= self._min_coverage:
-                identity = aligned.matched / (aligned.last - aligned.first + 1)
+            coverage = len(aligned.matched) / len(wording)
+            if coverage >= self._min_coverage and self._essential[template].issubset(aligned.matched):
+                identity = len(aligned.matched) / (aligned.last - aligned.first + 1)
                 span = words.start[origin + aligned.first], words.end[origin + aligned.last]
                 match = (self._names[template], coverage, identity, *span)
                 found[text].append(((-aligned.score, -coverage, template), match))
         return [_without_overlaps(ranked) for ranked in found]
 
     def _candidates(self, words: Words) -> Iterator[tuple[int, int, int, int]]:
-        """(text, template, least and greatest word at which it would start) for each cluster of enough hits."""
+        """(text, template, least and greatest word at which it would start) for each cluster of enough hits.
+
+        A phrase that repeats on and on makes one endless cluster. That is cut into overlapping bands, so
+        the size of an alignment depends on the template alone.
+        """
         first, hashes = words.grams(GRAM_WORDS)
         fingerprint = self._fingerprints.get_indexer(hashes)
         first, fingerprint = first[fingerprint >= 0], fingerprint[fingerprint >= 0]
@@ -117,8 +128,11 @@ class TemplateIndex:
         diagonal, template, text = hits[:, np.lexsort(hits)]
         jumps = np.cumsum(np.diff(diagonal, prepend=0) > self._slack[template])
         for start, end in pairwise([*run_starts(text, template, jumps), len(text)]):
-            if end - start >= self._min_hits[template[start]]:
-                yield text[start], template[start], diagonal[start], diagonal[end - 1]
+            own = template[start]
+            if end - start >= self._min_hits[own]:
+                step, greatest = len(self._words[own]), diagonal[end - 1]
+                for least in range(diagonal[start], max(greatest - step, diagonal[start] + 1), step):
+                    yield text[start], own, least, min(least + 2 * step, greatest)
 
 
 def winnow(hashes: np.ndarray, window: int) -> np.ndarray:
@@ -142,17 +156,18 @@ def align(template: np.ndarray, words: np.ndarray, diagonals: range) -> Alignmen
         scores[row + 1, :-1] = np.maximum.accumulate(reached + ramp) - ramp
 
     row, lane = np.unravel_index(scores.argmax(), scores.shape)
-    matched = []
+    matched, found_at = [], []
     while scores[row, lane] > 0:
         if scores[row, lane] == scores[row - 1, lane] + gain[row - 1, lane]:
             row -= 1
             if equal[row, lane]:
-                matched.append(place[row, lane])
+                matched.append(row)
+                found_at.append(place[row, lane])
         elif scores[row, lane] == scores[row - 1, lane + 1] - _GAP:
             row, lane = row - 1, lane + 1
         else:
             lane -= 1
-    return Alignment(int(scores.max()), len(matched), min(matched, default=0), max(matched, default=0))
+    return Alignment(int(scores.max()), matched, min(found_at, default=0), max(found_at, default=0))
 
 
 def _without_overlaps(ranked: list[tuple[tuple, tuple]]) -> list[tuple]:

@@ -1,4 +1,5 @@
 import random
+import tracemalloc
 
 import numpy as np
 import pytest
@@ -64,6 +65,31 @@ def test_fragments_do_not_count_and_adjacent_notices_count_each(index):
     assert list(map(len, found)) == [0, 0, 50]
 
 
+@pytest.mark.parametrize(
+    "notice, names",
+    [
+        ("Licensed under the Zlib License", []),
+        ("Licensed under the Zope Public License, Version 2.0", []),
+        ("Licensed under the GNU General Public License, version 1", []),
+        ("Licensed under CC BY-NC 3.0", []),
+        ("Distributed under the MIT License", ["MIT"]),
+        ("Licensed under the Apache License 2.0", ["Apache-2.0"]),
+        ("// SPDX-License-Identifier: GPL-2.0-only", ["GPL-2.0"]),
+    ],
+)
+def test_a_notice_may_lack_fillers_but_not_the_name_of_its_licence(index, notice, names):
+    assert [match[0] for match in index.matches([notice])[0]] == names
+
+
+def test_an_endlessly_repeated_phrase_hides_no_licence_and_needs_little_memory(index):
+    chant = "copies of the software and " * 4_000
+    tracemalloc.start()
+    [found] = index.matches([f"{chant} {MIT} {chant} {MIT} {chant}"])
+    _, peak = tracemalloc.get_traced_memory()
+    tracemalloc.stop()
+    assert [match[:2] for match in found] == [("MIT", 1.0)] * 2 and peak < 20 << 20
+
+
 def test_odd_rows(spark):
     notice = "Released under the MIT License"
     odd = [(None, notice), (1, None), (2, ""), (3, notice), (3, notice), (4, f"{prose(5, 200_000)} {notice}")]
