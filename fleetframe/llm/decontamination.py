@@ -65,7 +65,8 @@ def find_leaks(
     its tokens, or the share ``min_coverage``. An alignment is consistent if at least the share
     ``min_consistency`` of its slots keep to one substitution, which is one-to-one for names.
     The columns are the id, ``item_id``, ``kind`` (``verbatim``, or ``reparameterised`` if slots
-    changed), ``matched_tokens``, ``coverage``, ``changed_slots`` and ``consistency``.
+    changed), ``matched_tokens``, ``coverage``, ``changed_slots``, ``consistency``, and a
+    ``text_hash`` that tells apart different texts with one id.
 
     Case, punctuation and spacing are ignored, and texts of any length are read whole. Null and empty
     texts match nothing, and neither do items of under five tokens or windows of under two plain
@@ -93,15 +94,17 @@ def find_leaks(
             "item_id",
             F.when(F.col("best.changed_slots") > 0, "reparameterised").otherwise("verbatim").alias("kind"),
             *(F.col("best")[name].alias(name) for name in figures),
+            F.col("key.check").alias("text_hash"),
         )
     )
 
 
-def drop_contaminated(docs: DataFrame, leaks: DataFrame, id_col: str = "doc_id") -> DataFrame:
-    """The documents whose id is not among the ``leaks``, with all their columns."""
+def drop_contaminated(docs: DataFrame, leaks: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+    """The rows that are not among the ``leaks``, unchanged. A clean text stays even if it shares its id with a leak."""
     leaked = unused_name()
-    ids = broadcast_if_small(stored(leaks.select(column(id_col).alias(leaked)).distinct()))
-    return docs.join(ids, column(id_col).eqNullSafe(F.col(leaked)), "left_anti")
+    key = F.struct(column(id_col).alias("id"), F.col("text_hash").alias("check"))
+    keys = broadcast_if_small(stored(leaks.select(key.alias(leaked)).distinct()))
+    return docs.join(keys, text_key(id_col, text_col) == F.col(leaked), "left_anti")
 
 
 def _tokens(text: Column) -> Column:

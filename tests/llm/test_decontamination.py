@@ -59,6 +59,12 @@ def test_odd_rows(spark):
     assert kept.columns == docs.columns and sorted(row.doc_id for row in kept.collect()) == [1, 2]
 
 
+def test_a_clean_text_stays_although_it_shares_its_id_with_a_leak(spark):
+    docs = frame(spark, [(None, ORIGINAL), (None, "clean"), (1, ORIGINAL), (1, "clean too")])
+    leaks = decontamination.find_leaks(docs, frame(spark, BENCHMARK, ITEMS))
+    assert set(decontamination.drop_contaminated(docs, leaks).collect()) == {(None, "clean"), (1, "clean too")}
+
+
 def test_empty_tables_have_no_leaks(spark):
     assert decontamination.find_leaks(frame(spark, []), frame(spark, BENCHMARK, ITEMS)).isEmpty()
     assert decontamination.find_leaks(frame(spark, [(1, ORIGINAL)]), frame(spark, [], ITEMS)).isEmpty()
