@@ -3,7 +3,8 @@
 Every vector is hashed into each table. A query probes several buckets per table, meets their vectors
 by a join on the bucket, and ranks them by their exact distance. How many buckets it probes is
 measured and not guessed: a sample of the queries is answered by brute force, and the probes grow
-until they find enough of those answers. A crowded bucket is cut into a grid of cells of bounded size.
+until they find enough of those answers. A crowded bucket is cut into a grid of cells of bounded size,
+and a vector with very many copies costs a query no more than one with a few.
 
 Vectors that are null, empty or zero, that hold null or non-finite components, that have another
 length than most, or that lack an id take no part. Ids are integers. Repeated rows count once, and of
@@ -14,6 +15,7 @@ from __future__ import annotations
 
 import math
 from collections.abc import Iterator
+from functools import reduce
 from typing import NamedTuple
 
 import numpy as np
@@ -25,6 +27,8 @@ from fleetframe.llm.batches import clustered, groups, map_batches
 from fleetframe.llm.frames import bounded_sample, column, stored
 from fleetframe.llm.polytopes import PolytopeHash
 from fleetframe.operators.ordered import last_per_group
+from fleetframe.operators.skew import hot_join
+from fleetframe.sources.scratch import staged
 
 _FOUND = "query_id long, vec_id long, score double"
 _CELL = ("bucket", "row_part", "query_part")
@@ -57,14 +61,14 @@ class NeighbourIndex:
         vector_col: str = "embedding",
     ):
         self._columns, self._cell_rows = (id_col, vector_col), cell_rows
-        usable = stored(_usable(vectors, *self._columns))
-        lengths = usable.groupBy(F.size("vector").alias("length")).count()
-        self._length, self._count = lengths.orderBy(F.desc("count"), "length").first() or (1, 0)
-        usable = usable.where(F.size("vector") == self._length)
-        sample = bounded_sample(usable, F.col("id"), max_sample).toArrow()["vector"].combine_chunks()
-        centred_on = _matrix(sample) if self._count else np.zeros((1, 1))
-        self._hash = PolytopeHash(centred_on, tables, self._count / bucket_rows, seed)
-        self._rows = stored(usable.withColumn("buckets", _buckets(self._hash, 1)))
+        with staged(_usable(vectors, *self._columns)) as any_length:
+            lengths = any_length.groupBy(F.size("vector").alias("length")).count()
+            self._length, count = lengths.orderBy(F.desc("count"), "length").first() or (1, 0)
+            usable = any_length.where(F.size("vector") == self._length)
+            sample = bounded_sample(usable, F.col("id"), max_sample).toArrow()["vector"].combine_chunks()
+            self._hash = PolytopeHash(_matrix(sample) if count else np.zeros((1, 1)), tables, count / bucket_rows, seed)
+            hashes = {"buckets": _buckets(self._hash, 1), "fingerprint": F.xxhash64("vector")}
+            self._rows = stored(usable.withColumns(hashes))
 
     def tune(self, queries: DataFrame, k: int = 10, recall: float = 0.97, max_queries: int = 200) -> Tuning:
         """The probes that find the share ``recall`` of the true neighbours of at most ``max_queries`` queries.
@@ -90,31 +94,52 @@ class NeighbourIndex:
                 return Tuning(probes, float(found / len(truth)) if truth else 1.0)
             probes = math.ceil(probes * 1.25)
 
-    def search(self, queries: DataFrame, probes: int, k: int = 10) -> DataFrame:
+    def search(self, queries: DataFrame, probes: int, k: int = 10, tables_at_once: int = 2) -> DataFrame:
         """The ``k`` nearest found for each query: ``query_id``, ``rank`` from 1, ``vec_id`` and distance ``score``.
 
         Distances are exact, in double precision, and ties go to the smaller id. A query does not find the
         row with its own id. One whose probes yield too few rows is compared with all rows, so it gets
         ``k`` if there are that many.
+
+        Every table shuffles the vectors in its probed buckets. Searching ``tables_at_once`` of them at a time
+        bounds the executors' disks at that many copies, and does not change the result.
         """
-        asked = self._asked(queries)
-        found = stored(self._search_buckets(asked.withColumn("buckets", _buckets(self._hash, probes)), k))
+        asked, rows = self._asked(queries), self._contenders(k)
+        cells = self._cells(rows, asked.withColumn("buckets", _buckets(self._hash, probes)))
+        width, n_buckets = (tables * self._hash.buckets_per_table for tables in (tables_at_once, self._hash.tables))
+        passes = [
+            stored(_reranked(cells.where(F.col("bucket").between(first, first + width - 1)), k))
+            for first in range(0, n_buckets, width)
+        ]
+        found = stored(_ranking(reduce(DataFrame.union, passes), k))
         served = found.where(F.col("rank") == k).select(F.col("query_id").alias("id"))
         short = stored(asked.join(served, "id", "left_anti"))
         if short.isEmpty():
             return found
         first_table = F.sequence(F.lit(0).cast("long"), F.lit(self._hash.buckets_per_table - 1))
-        exact = self._search_buckets(short.withColumn("buckets", first_table), k)
+        exact = _ranking(_reranked(self._cells(rows, short.withColumn("buckets", first_table)), k), k)
         return found.join(short, found.query_id == short.id, "left_anti").unionByName(exact)
 
     def _asked(self, queries: DataFrame) -> DataFrame:
         return _usable(queries, *self._columns).where(F.size("vector") == self._length)
 
-    def _search_buckets(self, queries: DataFrame, k: int) -> DataFrame:
-        """Rank the rows in the ``buckets`` of each query."""
+    def _contenders(self, k: int) -> DataFrame:
+        """The rows that can be among anyone's ``k`` nearest.
+
+        Equal vectors tie, and ties go to the smaller id. So only their first ``k`` can win, and one more
+        if the query is among those. Spark applies this limit before the shuffle too.
+        """
+        copy = F.row_number().over(Window.partitionBy("fingerprint").orderBy("id"))
+        numbered = self._rows.select("fingerprint", F.col("id").alias("last_id"), copy.alias("copy"))
+        limits = stored(numbered.where(F.col("copy") == k + 1).drop("copy"))
+        limited = hot_join(self._rows, limits, ["fingerprint"], "left").where("last_id IS NULL OR id <= last_id")
+        return limited.select("id", "vector", "buckets")
+
+    def _cells(self, rows: DataFrame, queries: DataFrame) -> DataFrame:
+        """Deal both sides to cells of bounded size, so that each query meets all rows in its ``buckets``."""
         is_query = F.col("is_query")
         entries = (
-            self._rows.withColumn("is_query", F.lit(False))
+            rows.withColumn("is_query", F.lit(False))
             .unionByName(stored(queries).withColumn("is_query", F.lit(True)))
             .select("is_query", "id", "vector", F.explode("buckets").alias("bucket"))
         )
@@ -128,22 +153,29 @@ class NeighbourIndex:
             own, every = F.array(F.pmod(F.xxhash64("id"), count)), F.sequence(F.lit(0), F.col(count) - 1)
             return F.explode(F.when(on_this_side, own).otherwise(every))
 
-        cells = (
+        return (
             entries.join(stored(grids.where("row_parts > 0 AND query_parts > 0")), "bucket")
             .withColumn("row_part", parts("row_parts", ~is_query))
             .withColumn("query_part", parts("query_parts", is_query))
             .drop("row_parts", "query_parts")
         )
 
-        def rerank(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
-            for cell in groups(batches, _CELL):
-                ids, points = cell["id"].to_numpy(), _matrix(cell["vector"])
-                asks = cell["is_query"].to_numpy(zero_copy_only=False)
-                query, row, score = _nearest(ids[asks], points[asks], ids[~asks], points[~asks], k)
-                yield ids[asks][query], ids[~asks][row], score
 
-        ranked = _best(map_batches(clustered(cells, *_CELL), rerank, _FOUND), k)
-        return ranked.select("query_id", "rank", "vec_id", "score").distinct()
+def _reranked(cells: DataFrame, k: int) -> DataFrame:
+    """The ``k`` nearest rows of each query in each of its cells, by their exact distance."""
+
+    def rerank(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
+        for cell in groups(batches, _CELL):
+            ids, points = cell["id"].to_numpy(), _matrix(cell["vector"])
+            asks = cell["is_query"].to_numpy(zero_copy_only=False)
+            query, row, score = _nearest(ids[asks], points[asks], ids[~asks], points[~asks], k)
+            yield ids[asks][query], ids[~asks][row], score
+
+    return map_batches(clustered(cells, *_CELL), rerank, _FOUND)
+
+
+def _ranking(found: DataFrame, k: int) -> DataFrame:
+    return _best(found, k).select("query_id", "rank", "vec_id", "score").distinct()
 
 
 def _usable(vectors: DataFrame, id_col: str, vector_col: str) -> DataFrame:

@@ -3,6 +3,7 @@ import os
 import numpy as np
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 
 from fleetframe.llm import jobs
 from fleetframe.llm.neighbours import NeighbourIndex
@@ -43,6 +44,14 @@ def test_unseen_queries_among_vectors_of_any_length_with_a_third_of_copies(spark
     assert tuning.probes < 20 and recall_of(rows, vectors, range(0, 3000, 10)) >= 0.93
 
 
+def test_a_huge_group_of_copies_answers_with_its_least_ids(spark):
+    table = spark.range(200_000).selectExpr("id AS vec_id", "array(1d, if(id % 1000 = 7, id, 0)) AS embedding")
+    found = NeighbourIndex(table).search(table.where("vec_id % 2 = 0"), probes=1, k=3)
+    answers = found.groupBy("query_id").agg(F.sort_array(F.collect_list("vec_id")).alias("ids"))
+    counts = {tuple(ids): count for ids, count in answers.groupBy("ids").count().collect()}
+    assert counts == {(1, 2, 3): 1, (0, 1, 3): 1, (0, 1, 2): 99_998}
+
+
 def test_odd_vectors_take_no_part_and_few_candidates_are_all_returned(spark):
     good = [(0, [1.0, 0.0]), (1, [-5.0, 0.0]), (1, [-5.0, 0.0]), (2, [1.0, 2.0]), (3, [1.0, -2.0])]
     bad = [None, [], [0.0, 0.0], [1.0, None], [float("nan"), 1.0], [float("-inf"), 1.0], [1.0, 0.0, 0.0]]
