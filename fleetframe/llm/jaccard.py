@@ -4,7 +4,8 @@ Documents with the same set of shingles are reduced to one. ``chosen_path`` prop
 the remaining sets, and an exact comparison follows. For that, sets with a common neighbour are
 put into blocks of bounded size, and a set is sent to meet a block only if they share a cluster.
 Two blocks meet in exactly one tile, so a link is counted once although no pair is ever shuffled.
-A huge group of near copies becomes many tiles.
+In a crowd of near copies, ``cliques`` proves the links among those close to its centre, so that only
+the others have to be compared, in as many tiles as that takes.
 
 Words are what lies between white space, in lower case. A text of fewer words than a shingle is one
 shingle. Null and blank texts have none and are like no other text. Texts of any length are read
@@ -25,16 +26,20 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from xxhash import xxh3_128_digest
 
-from fleetframe.llm.batches import clustered, flat_bytes, groups, map_batches, per_text, run_starts
+from fleetframe.llm.batches import clustered, groups, map_batches, per_text, run_starts
 from fleetframe.llm.chosen_path import Effort, candidate_clusters
-from fleetframe.llm.frames import column, stored, unused_name
-from fleetframe.llm.shingles import least_connected, shingle_sets, similarities, sketches
+from fleetframe.llm.cliques import clique_members
+from fleetframe.llm.frames import broadcast_if_small, column, stored, unused_name
+from fleetframe.llm.shingles import least_connected, shingle_sets, similarities, sketches, unpacked
 from fleetframe.operators.graphs import components
 from fleetframe.operators.ordered import last_per_group
 from fleetframe.operators.skew import hot_join
+from fleetframe.sources.scratch import staged
 
 # A set counts as this many shingles at least, which bounds the rows of a block as well as its bytes.
 _MIN_WEIGHT = 512
+# Sets with one home are a crowd if they fill this many blocks. With fewer, the tiles cost less than a clique saves.
+_CROWD_BLOCKS = 3
 _TILE = ("low_block", "high_block")
 _SUMMARY = "struct<fingerprint binary, size long, sketch binary>"
 
@@ -79,7 +84,9 @@ class JaccardJoin:
             for rows in groups(batches, _TILE, min_rows=256):
                 yield np.hstack([_link_counts(tile) for tile in tiles_of(rows)])
 
-        counts = map_batches(self._tiles(docs, sets), count_links, "id long, root long, linked long")
+        candidates = self._with_cliques(docs, self._candidates(sets))
+        compared = map_batches(self._tiles(docs, candidates), count_links, "id long, root long, linked long")
+        counts = compared.unionByName(_clique_counts(candidates))
         linked = counts.groupBy("id").agg(F.sum("linked").alias("linked"), F.collect_set("root").alias("roots"))
         by_set = stored(
             sets.join(linked, "id", "left").select(
@@ -113,7 +120,7 @@ class JaccardJoin:
                 for ids, _, one, other, similarity in tiles_of(rows):
                     yield ids[np.minimum(one, other)], ids[np.maximum(one, other)], similarity
 
-        tiles = self._tiles(docs, self._distinct_sets(docs)[1])
+        tiles = self._tiles(docs, self._candidates(self._distinct_sets(docs)[1]))
         return map_batches(tiles, list_links, "left_id long, right_id long, similarity double")
 
     def deduplicate(self, docs: DataFrame) -> DataFrame:
@@ -144,8 +151,11 @@ class JaccardJoin:
         )
         return members, stored(sets.select("fingerprint", "first.*", "copies"))
 
-    def _tiles(self, docs: DataFrame, sets: DataFrame) -> DataFrame:
-        """The shingles of each candidate, once for each block that it has to meet, clustered by tile."""
+    def _shingles(self) -> Column:
+        return per_text(partial(_packed_sets, n=self.n), "binary", F.col("text")).alias("shingles")
+
+    def _candidates(self, sets: DataFrame) -> DataFrame:
+        """The sets that lie in ``clusters``, with the least id in any of those as their ``home``, and no clique."""
         effort = Effort.for_recall(self.threshold, self.recall)
         candidates = stored(
             candidate_clusters(sets, effort, self.bucket_rows, self.task_rows)
@@ -153,14 +163,34 @@ class JaccardJoin:
             .agg(F.min("least").alias("home"), F.collect_set("cluster").alias("clusters"))
             .join(sets.select("id", "check", "size", "copies"), "id")
         )
-        weight = F.sum(F.greatest("size", F.lit(_MIN_WEIGHT)))
-        parts = candidates.groupBy("home").agg(F.ceil(weight / self.block_shingles).alias("parts")).where("parts > 1")
+        return candidates.withColumn("clique", F.lit(None).cast("long"))
+
+    def _large_homes(self, candidates: DataFrame, min_parts: int) -> DataFrame:
+        """The homes that fill ``min_parts`` blocks or more, with that number as ``parts``."""
+        parts = F.ceil(F.sum(F.greatest("size", F.lit(_MIN_WEIGHT))) / self.block_shingles)
+        return stored(candidates.groupBy("home").agg(parts.alias("parts")).where(F.col("parts") >= min_parts))
+
+    def _with_cliques(self, docs: DataFrame, candidates: DataFrame) -> DataFrame:
+        """Name the ``clique`` of the sets near the centre of a crowd, and give it a home of its own."""
+        crowded = self._large_homes(candidates, _CROWD_BLOCKS)
+        if not crowded.count():
+            return candidates
+        sampled = (F.pmod(F.xxhash64("id"), "parts") == 0).alias("sampled")
+        wanted = candidates.join(crowded, "home").select("id", "check", F.col("home").alias("crowd"), sampled)
+        texts = self._texts(docs).join(broadcast_if_small(stored(wanted)), ["id", "check"])
+        once_each = last_per_group(texts, ["id"], ["check"])
+        with staged(once_each.select("id", "crowd", "sampled", self._shingles())) as crowds:
+            members = clique_members(crowds, self.threshold)
+        return candidates.drop("clique").join(members, "id", "left").withColumn("home", F.xxhash64("home", "clique"))
+
+    def _tiles(self, docs: DataFrame, candidates: DataFrame) -> DataFrame:
+        """The shingles of each candidate, once for each block that it has to meet, clustered by tile."""
         block = F.xxhash64("home", F.pmod(F.xxhash64("id"), "parts")).alias("block")
-        placed = candidates.join(stored(parts), "home", "left").select(
-            "id", "check", "copies", block, F.explode("clusters").alias("cluster")
+        placed = candidates.join(self._large_homes(candidates, 2), "home", "left").select(
+            "id", "check", "copies", block, F.struct("clique").alias("side"), F.explode("clusters").alias("cluster")
         )
         meetings = (
-            hot_join(placed, placed.groupBy("cluster").agg(F.collect_set("block").alias("blocks")), ["cluster"])
+            hot_join(placed, _blocks_to_meet(placed), ["cluster", "side"])
             .groupBy("id")
             .agg(
                 *(F.min(name).alias(name) for name in ("copies", "block")),
@@ -170,10 +200,9 @@ class JaccardJoin:
         )
         # An equality would become a join key, and cost both sides their partitioning by id.
         texts = self._texts(docs).join(meetings.hint("shuffle_hash"), "id").where("(check ^ wanted) = 0")
-        shingles = per_text(partial(_packed_sets, n=self.n), "binary", F.col("text"))
         entries = (
             last_per_group(texts, ["id"], ["block"])
-            .select("id", "copies", "block", shingles.alias("shingles"), "blocks")
+            .select("id", "copies", "block", self._shingles(), "blocks")
             .withColumn("other_block", F.explode("blocks"))
             .withColumn("low_block", F.least("block", "other_block"))
             .withColumn("high_block", F.greatest("block", "other_block"))
@@ -181,6 +210,27 @@ class JaccardJoin:
         return clustered(entries.drop("blocks", "other_block"), *_TILE)
 
 
+def _blocks_to_meet(placed: DataFrame) -> DataFrame:
+    """Per cluster and ``side``, which is a clique or none, the cluster's ``blocks`` outside of that clique."""
+    present, clique = F.col("present"), F.col("side.clique")
+    others = F.filter(present, lambda other: F.coalesce(other["side"]["clique"] != clique, F.lit(True)))
+    return (
+        placed.groupBy("cluster")
+        .agg(F.collect_set(F.struct("side", "block")).alias("present"))
+        .withColumn("side", F.explode(F.array_distinct(present["side"])))
+        .select("cluster", "side", others["block"].alias("blocks"))
+        .where(F.size("blocks") > 0)
+    )
+
+
+def _clique_counts(candidates: DataFrame) -> DataFrame:
+    """As ``_link_counts``, for the links within each clique."""
+    members = candidates.where(F.col("clique").isNotNull()).select("id", "clique", "copies")
+    totals = members.groupBy("clique").agg(F.min("id").alias("root"), F.sum("copies").alias("total"))
+    linked = (F.col("total") - F.col("copies")).alias("linked")
+    return hot_join(members, totals, ["clique"]).select("id", "root", linked)
+
+
 def _summaries(texts: list[str], n: int) -> list[tuple]:
     sets = shingle_sets(texts, n)
     return [(xxh3_128_digest(shingles), len(shingles), row.tobytes()) for shingles, row in zip(sets, sketches(sets))]
@@ -193,8 +243,7 @@ def _packed_sets(texts: list[str], n: int) -> list[bytes]:
 def _compared(rows: pa.RecordBatch, threshold: float) -> Iterator[_Tile]:
     """Compare the two blocks of each tile in ``rows``, or its only block with itself."""
     ids, copies, block, low, high = (rows[name].to_numpy() for name in ("id", "copies", "block", *_TILE))
-    data, bounds = flat_bytes(rows["shingles"])
-    sets = np.split(data.view(np.uint64), bounds[1:-1] // 8)
+    sets = unpacked(rows["shingles"])
     for tile in np.split(np.lexsort((ids, high, low)), run_starts(low, high)[1:]):
         left, right = (np.flatnonzero(block[tile] == side[tile]) for side in (low, high))
         if low[tile[0]] == high[tile[0]]:

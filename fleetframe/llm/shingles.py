@@ -6,8 +6,9 @@ from collections.abc import Sequence
 from itertools import pairwise
 
 import numpy as np
+import pyarrow as pa
 
-from fleetframe.llm.batches import run_starts
+from fleetframe.llm.batches import flat_bytes, run_starts
 from fleetframe.llm.words import mixed, split_words
 
 SKETCH_TOKENS = 128
@@ -24,6 +25,12 @@ def shingle_sets(texts: Sequence[str], n: int) -> list[np.ndarray]:
     return [shingles[run_starts(shingles)] for shingles in ordered]
 
 
+def unpacked(packed: pa.Array) -> list[np.ndarray]:
+    """The sets whose hashes a binary column holds back to back."""
+    data, bounds = flat_bytes(packed)
+    return np.split(data.view(np.uint64), bounds[1:-1] // 8)
+
+
 def sketches(sets: Sequence[np.ndarray]) -> np.ndarray:
     """A row of 16-bit MinHash tokens per set. Two sets agree on a token as often as their Jaccard similarity says."""
     sets = [shingles if len(shingles) else np.zeros(1, np.uint64) for shingles in sets]

@@ -1,6 +1,8 @@
 import itertools
 from collections import Counter, defaultdict
 
+from pyspark.sql import functions as F
+
 from fleetframe.llm import jobs
 from fleetframe.llm.jaccard import JaccardJoin
 from tests.llm.texts import edited, frame, prose
@@ -51,6 +53,14 @@ def test_split_buckets_and_tiles_lose_no_link_and_count_none_twice(spark):
     assert sorted(join.links(docs).collect()) == sorted(expected)
 
 
+def test_the_billions_of_links_in_a_crowd_of_near_copies_are_counted_exactly(spark):
+    n, base = 60_000, prose(6, 60)
+    crowd = spark.range(n).select(F.col("id").alias("doc_id"), F.concat(F.lit(f"{base} "), "id").alias("text"))
+    fringe = frame(spark, [(n, f"{base} {prose(7, 12)}"), (n + 1, f"{base} {prose(8, 20)}")])
+    classes = JaccardJoin().classes(crowd.union(fringe)).groupBy("class_id", "n_links").count()
+    assert sorted(classes.collect()) == [(0, n, n + 1), (n + 1, 0, 1)]
+
+
 def test_odd_rows(spark):
     long, words = prose(4, 150_000), prose(5, 14).split()
     odd = [(None, "no id"), (1, None), (2, ""), (3, " "), (4, "Two words"), (4, "Two words"), (5, "two\n WORDS")]
