@@ -19,25 +19,25 @@ def distances(edges: DataFrame, targets: DataFrame, scope: Sequence[str]) -> Dat
     """The least ``hops`` from every node to each target ``dst`` that it reaches, 0 from itself.
 
     Besides the answer so far, only jumps of exactly 2^k hops are kept. Pairs of nodes that are of
-    no interest are never all listed, and a chain gives each answer once.
+    no interest are never all listed, and each answer is written once.
     """
     jumps = edges.select(*scope, "src", "dst", F.lit(1).cast("long").alias("hops"), F.lit(False).alias("found"))
     found = targets.select(
         *scope, F.col("dst").alias("src"), "dst", F.lit(0).cast("long").alias("hops"), F.lit(True).alias("found")
     )
 
-    def double(state: DataFrame) -> DataFrame:
-        first_legs = state.where(~F.col("found")).select(
+    def double(jumps: DataFrame, found: DataFrame) -> DataFrame:
+        first_legs = jumps.select(
             *scope, F.col("src").alias("origin"), F.col("dst").alias("src"), F.col("hops").alias("jumped")
         )
-        further = first_legs.join(state, [*scope, "src"]).select(
+        further = first_legs.join(jumps.unionByName(found), [*scope, "src"]).select(
             *scope, F.col("origin").alias("src"), "dst", (F.col("jumped") + F.col("hops")).alias("hops"), "found"
         )
-        known = state.where("found").unionByName(further)
-        return known.groupBy(*scope, "src", "dst", "found").agg(F.min("hops").alias("hops"))
+        key = [*scope, "src", "dst", "found"]
+        return further.groupBy(*key).agg(F.min("hops").alias("hops")).join(found, key, "left_anti")
 
     # Shortest distances have no gaps, so a pass that finds nothing new is the last.
-    state = iterate(jumps.unionByName(found).distinct(), double, F.count_if("found"))
+    state = settle(jumps.unionByName(found).distinct(), double, F.col("found"))
     return state.where("found").select(*scope, "src", "dst", "hops")
 
 

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from fleetframe.operators import graphs
 from fleetframe.operators.current import CONTAINER_KEY, IMAGE_KEY
 from fleetframe.operators.skew import hot_join
-from fleetframe.sources.scratch import iterate, settle
+from fleetframe.sources.scratch import settle
 
 
 def ancestry(images: DataFrame) -> DataFrame:
@@ -72,9 +72,13 @@ def prune_plan(images: DataFrame, inspections: DataFrame, containers: DataFrame)
         F.lit(0).cast("long").alias("height"),
         ((F.size("tags") > 0) | F.col("in_use").isNotNull()).alias("kept"),
         F.lit(True).alias("growing"),
+        F.lit(False).alias("settled"),
     )
+    # An image is settled once no more distant descendant reports, and stays open while it has an ancestor to tell.
+    growing = F.col("height_below").isNotNull()
+    settles, stays_open = F.col("growing") & ~growing, growing | F.col("up.next_id").isNotNull()
 
-    def report_upwards(nodes: DataFrame) -> DataFrame:
+    def report_upwards(nodes: DataFrame, _: DataFrame) -> DataFrame:
         reports = nodes.groupBy("host", F.col("next_id").alias("image_id")).agg(
             F.max(F.col("height") + F.col("span")).alias("height_below"), F.bool_or("kept").alias("kept_below")
         )
@@ -85,12 +89,13 @@ def prune_plan(images: DataFrame, inspections: DataFrame, containers: DataFrame)
             (F.col("span") * 2).alias("span"),
             F.greatest("height", "height_below").alias("height"),
             F.greatest("kept", "kept_below").alias("kept"),
-            F.col("height_below").isNotNull().alias("growing"),
+            growing.alias("growing"),
+            F.explode(F.array_compact(F.array(F.when(settles, True), F.when(stays_open, False)))).alias("settled"),
         )
 
     # Only the images in a loop keep hearing from ever more distant descendants.
-    nodes = iterate(start, report_upwards, F.count_if("growing"))
-    return nodes.where(~F.col("kept") & ~F.col("growing")).select(
+    nodes = settle(start, report_upwards, F.col("settled"))
+    return nodes.where(F.col("settled") & ~F.col("kept")).select(
         *IMAGE_KEY, (F.col("height") + 1).cast("int").alias("round_no"), "size"
     )
 
