@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Callable, Mapping, Sequence
+from operator import call
 from typing import Any
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -13,7 +14,7 @@ from fleetframe.operators import decode, export, quarantine, rewrites, rollouts
 from fleetframe.operators.lookups import DEFAULT_REGISTRY_URL
 from fleetframe.plans import inputs
 from fleetframe.sources import outputs
-from fleetframe.sources.scratch import cached, materialize
+from fleetframe.sources.scratch import cached, concurrently, materialize
 
 # A condition, as a Column or in SQL, and the new values by field; see ``operators.rewrites``.
 Rule = tuple[Column | str, Mapping[str, Any]]
@@ -31,14 +32,18 @@ def prepare_rollout(
     """
     output = inputs.output_folder(spark, output_dir)
     with cached(inputs.specs(spark, data_dir)) as specs:
-        outputs.publish(quarantine.of_specs(specs), f"{output}/quarantine")
-        outputs.publish_json(export.create_requests(specs), f"{output}/create_requests")
-        actions = rollouts.plan(
-            specs, inputs.current_images(spark, data_dir), inputs.logins(spark, data_dir), default_url
-        )
-        plan = outputs.publish(actions, f"{output}/plan")
-    outputs.publish(rollouts.pulls(plan), f"{output}/pulls")
-    return plan
+
+        def publish_requests() -> None:
+            outputs.publish(quarantine.of_specs(specs), f"{output}/quarantine")
+            outputs.publish_json(export.create_requests(specs), f"{output}/create_requests")
+
+        def publish_plan() -> DataFrame:
+            images, logins = inputs.current_images(spark, data_dir), inputs.logins(spark, data_dir)
+            plan = outputs.publish(rollouts.plan(specs, images, logins, default_url), f"{output}/plan")
+            outputs.publish(rollouts.pulls(plan), f"{output}/pulls")
+            return plan
+
+        return concurrently(spark, call, [publish_requests, publish_plan])[-1]
 
 
 def missing_images(spark: SparkSession, data_dir: str) -> DataFrame:
