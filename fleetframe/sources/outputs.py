@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fleetframe.functions.times import utc_day
-from fleetframe.sources import filesystem
+from fleetframe.sources import filesystem, portions
 
 DAY = "capture_date"
 _MARKER = "_COMMITTED"
@@ -104,6 +104,18 @@ def append_missing(df: DataFrame, table: str, key: Sequence[str], cluster_by: Se
     return read_like(df, table)
 
 
+def append_distinct(
+    df: DataFrame, table: str, key: Sequence[str], cluster_by: Sequence[str] = (), periods: Periods | None = None
+) -> DataFrame:
+    """As ``append_missing``, for a bulk of flat rows that have a ``capture_date`` and may repeat.
+
+    One shuffle both drops the repeats and brings each day's rows together. Sizing it reads ``df`` once more.
+    """
+    fresh = portions.distinct(missing_from(df, table, key, periods), [F.col(DAY)], key, part_of=df)
+    fresh.sortWithinPartitions(DAY, *cluster_by, *key).write.mode("append").partitionBy(DAY).parquet(table)
+    return read_like(df, table)
+
+
 def append(df: DataFrame, table: str, order: Sequence[str], partition_by: str = DAY) -> None:
     """Add rows to a table, sorted by ``order``, and partitioned by ``partition_by`` if they have that column."""
     parts = [partition_by] if partition_by in df.columns else []

@@ -14,10 +14,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fleetframe.functions.calls import is_ok
+from fleetframe.functions.times import utc_day
 from fleetframe.operators import decode, logs, quarantine
 from fleetframe.operators.ordered import last_per_group
 from fleetframe.schemas import CAPTURES, RECORD_KEY, ROW_KEY
-from fleetframe.sources import filesystem, outputs
+from fleetframe.sources import filesystem, outputs, portions
 from fleetframe.sources.filesystem import OwnFolder
 from fleetframe.sources.scratch import concurrently, staged, temporary
 
@@ -54,10 +55,8 @@ def load(captures: DataFrame, folder: str, unreadable: DataFrame | None = None)
         return outputs.append_missing(outputs.with_day(records), f"{folder}/{name}", key)
 
     def store_logs() -> DataFrame:
-        chunks, table = outputs.with_day(_log_chunks(captures)), f"{folder}/logs"
-        fresh = _distinct_in_order(outputs.missing_from(chunks, table, ROW_KEY, periods), outputs.DAY)
-        fresh.write.mode("append").partitionBy(outputs.DAY).parquet(table)
-        return outputs.read_like(chunks, table)
+        chunks = outputs.with_day(_log_chunks(captures))
+        return outputs.append_distinct(chunks, f"{folder}/logs", ROW_KEY, periods=periods)
 
     with by_op(captures) as rows, staging_in(spark, folder) as staging:
 
@@ -88,8 +87,9 @@ def load(captures: DataFrame, folder: str, unreadable: DataFrame | None = None)
 
 @contextmanager
 def by_op(captures: DataFrame) -> Iterator[DataFrame]:
-    """The distinct rows that hold records, staged by op and in order of time, so each decoder reads only its own."""
-    with staged(_distinct_in_order(captures.where(is_ok(*decode.DECODED_OPS)), "op", "ts"), "op") as rows:
+    """The distinct rows that hold records, staged by op and day by day, so each decoder reads only its own."""
+    distinct = portions.distinct(captures.where(is_ok(*decode.DECODED_OPS)), [F.col("op"), utc_day("ts")], ROW_KEY)
+    with staged(distinct.sortWithinPartitions("op", "ts", *ROW_KEY), "op") as rows:
         yield rows
 
 
@@ -144,11 +144,6 @@ def newest_elements(spark: SparkSession, folder: str, name: str, op: str) -> Dat
     return read(spark, folder, name).join(newest, [outputs.DAY, *ROW_KEY], "left_semi")
 
 
-def _distinct_in_order(rows: DataFrame, *order: str) -> DataFrame:
-    """One shuffle both drops the repeats and gives each task an even, consecutive share of the order."""
-    return rows.repartitionByRange(*order, *ROW_KEY).distinct().sortWithinPartitions(*order, *ROW_KEY)
-
-
 def _log_chunks(rows: DataFrame) -> DataFrame:
     return logs.delivered_chunks(rows).withColumn("target", F.col("container"))
 
