@@ -14,7 +14,7 @@ from fleetframe.functions.records import RecordKind
 from fleetframe.functions.strict_json import FLAG, INT, LONG, TEXT, Json, any_true, shape
 from fleetframe.operators import decode
 from fleetframe.sources import outputs
-from fleetframe.sources.scratch import cached
+from fleetframe.sources.scratch import staged
 
 _TIMES = ("ts", "received_at")
 _REQUIRED = {
@@ -42,11 +42,11 @@ def load(
     ]
     if not parts:
         raise ValueError("Name at least one folder to load.")
-    with cached(reduce(DataFrame.unionByName, parts).distinct()) as rows:
+    with staged(reduce(DataFrame.unionByName, parts)) as rows:
         rejects = rows.where(~decode.is_valid()).select("file", "line", "error_reason").distinct()
         outputs.append_missing(rejects, f"{output_dir}/quarantine", ["file", "line"])
         captures = outputs.with_day(rows.where(decode.is_valid()).select(*_COLUMNS))
-        return outputs.append_missing(captures, f"{output_dir}/captures.parquet", schemas.ROW_KEY, cluster_by=["op"])
+        return outputs.append_distinct(captures, f"{output_dir}/captures.parquet", schemas.ROW_KEY, cluster_by=["op"])
 
 
 def read_json_lines(spark: SparkSession, folder: str) -> DataFrame:

@@ -1,17 +1,18 @@
 """However large a load is, and however uneven its rows, each task holds a bounded part of it."""
 
 import json
+import re
 from urllib.parse import urlparse
 
 import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
-from fleetframe.plans import ingestion
+from fleetframe.plans import ingestion, loading
 from fleetframe.sources import portions, typed_tables
 from fleetframe.sources.tables import read_captures
 from tests.builders import at, capture, listed_container, write_data
-from tests.compare import assert_same_rows, rows_of
+from tests.compare import assert_same_rows, plan_of, rows_of
 
 TASK_BYTES = 256 << 10
 
@@ -52,3 +53,20 @@ def test_only_whole_copies_are_dropped_whatever_is_null(spark, monkeypatch):
     rows = [(group, key, text) for group in ("a", "", None) for key in (1, 2, None) for text in ("x", "", None)]
     table = spark.createDataFrame(2 * rows, "group string, key long, text string")
     assert_same_rows(rows_of(portions.distinct(table, [F.col("group")], ["key"])), rows)
+
+
+def test_capture_files_are_shuffled_once_into_bounded_tasks(spark, tmp_path, monkeypatch):
+    frame, plans = type(spark.range(0)), []
+    writer_of = frame.write.fget
+
+    def recording(df):
+        if "body" in df.columns:
+            plans.append(plan_of(df))
+        return writer_of(df)
+
+    monkeypatch.setattr(frame, "write", property(recording))
+    data_dir = write_data(tmp_path, captures=uneven_captures(400))
+    loaded = loading.read_captures(spark, f"{tmp_path}/out", parquet_dirs=[f"{data_dir}/captures.parquet"])
+    assert_same_rows(rows_of(loaded.drop("capture_date")), rows_of(read_captures(spark, data_dir).distinct()))
+    assert len(re.findall(r"^\(\d+\) Exchange", "\n".join(plans), re.MULTILINE)) == 1
+    assert most_text_in_a_file(tmp_path.glob("out/captures.parquet/*/part-*"), "body") < 1.5 * TASK_BYTES
