@@ -55,6 +55,24 @@ def test_only_whole_copies_are_dropped_whatever_is_null(spark, monkeypatch):
     assert_same_rows(rows_of(portions.distinct(table, [F.col("group")], ["key"])), rows)
 
 
+def test_the_quarantine_is_whole_when_its_input_is_cut_into_portions(spark, tmp_path, monkeypatch):
+    decoded, largest = typed_tables.decoded, []
+
+    def measuring(rows, name):
+        largest.append(most_text_in_a_file(rows.inputFiles(), "body"))
+        return decoded(rows, name)
+
+    monkeypatch.setattr(typed_tables, "decoded", measuring)
+    # Made up for the test: lists that break off.
+    broken = [capture("container_list", f"broken{n}", "[" + " " * 5_000, ts=at(n * 60)) for n in range(100)]
+    rejects = ingestion.quarantine_records(spark, write_data(tmp_path, captures=uneven_captures(200) + 2 * broken))
+    assert_same_rows(
+        rows_of(rejects.select("source_key", "error_reason", "body")),
+        [(f"{row['request_id']}:0", "malformed_json", row["body"]) for row in broken],
+    )
+    assert max(largest) < 1.5 * TASK_BYTES
+
+
 def test_capture_files_are_shuffled_once_into_bounded_tasks(spark, tmp_path, monkeypatch):
     frame, plans = type(spark.range(0)), []
     writer_of = frame.write.fget
