@@ -7,18 +7,22 @@ are as many as a setting says, or are merged by their compressed size. Here the
 from __future__ import annotations
 
 import math
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
+from contextlib import contextmanager
 from itertools import accumulate
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from fleetframe.session import setting
+
 # Uncompressed. A task needs a few times as much memory to drop the repeats and to sort.
 TASK_BYTES = 64 << 20
 
 _LEAST_TASK_BYTES = 1 << 20
 _FIELD_BYTES = 12
+_JSON_COMPRESSION = 8
 _GROUP, _START, _SIZE, _TASK = "_group", "_start", "_size", "_task"
 
 
@@ -48,6 +52,20 @@ def distinct(
     return dealt.repartitionById(tasks, _TASK).distinct().drop(_TASK)
 
 
+@contextmanager
+def read_apart(spark: SparkSession) -> Iterator[None]:
+    """Until the block ends, the session's scans give a task one file, or about ``TASK_BYTES`` of JSON from a long one.
+
+    Spark packs files into tasks by their compressed size, which would bring dozens of stored portions together again.
+    """
+    split = str(TASK_BYTES // _JSON_COMPRESSION)
+    with (
+        setting(spark, "spark.sql.files.maxPartitionBytes", split),
+        setting(spark, "spark.sql.files.openCostInBytes", split),
+    ):
+        yield
+
+
 def _row_bytes(rows: DataFrame) -> Column:
     """About the bytes that a flat row takes in memory."""
     texts = (F.zeroifnull(F.octet_length(name)) for name, kind in rows.dtypes if kind in ("string", "binary"))

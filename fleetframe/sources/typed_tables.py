@@ -87,10 +87,14 @@ def load(captures: DataFrame, folder: str, unreadable: DataFrame | None = None)
 
 @contextmanager
 def by_op(captures: DataFrame) -> Iterator[DataFrame]:
-    """The distinct rows that hold records, staged by op and day by day, so each decoder reads only its own."""
+    """The distinct rows that hold records, staged by op and day by day, so each decoder reads only its own.
+
+    Within the block a task reads one portion at most, since ``write_apart`` sorts all the records of a task.
+    """
     distinct = portions.distinct(captures.where(is_ok(*decode.DECODED_OPS)), [F.col("op"), utc_day("ts")], ROW_KEY)
     with staged(distinct.sortWithinPartitions("op", "ts", *ROW_KEY), "op") as rows:
-        yield rows
+        with portions.read_apart(rows.sparkSession):
+            yield rows
 
 
 @contextmanager

@@ -73,6 +73,26 @@ def test_the_quarantine_is_whole_when_its_input_is_cut_into_portions(spark, tmp_
     assert max(largest) < 1.5 * TASK_BYTES
 
 
+@pytest.fixture
+def few_cores(spark):
+    """Scans pack their files as they do when a load has far more of them than there are cores."""
+    spark.conf.set("spark.sql.files.minPartitionNum", "1")
+    yield
+    spark.conf.unset("spark.sql.files.minPartitionNum")
+
+
+@pytest.mark.parametrize(
+    ("job", "table"), [(ingestion.quarantine_records, "valid/containers"), (ingestion.ingest_fleet, "containers")]
+)
+def test_a_task_decodes_one_portion_however_well_they_compress(spark, tmp_path, few_cores, job, table):
+    split_bytes = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    job(spark, write_data(tmp_path, captures=uneven_captures(200)), f"{tmp_path}/out")
+    files = list(tmp_path.glob(f"out/{table}/*/part-*"))
+    assert sum(pq.read_metadata(file).num_rows for file in files) == 200
+    assert most_text_in_a_file(files, "command") < 1.5 * TASK_BYTES
+    assert spark.conf.get("spark.sql.files.maxPartitionBytes") == split_bytes
+
+
 def test_capture_files_are_shuffled_once_into_bounded_tasks(spark, tmp_path, monkeypatch):
     frame, plans = type(spark.range(0)), []
     writer_of = frame.write.fget
